@@ -1,0 +1,98 @@
+"""Document-term matrices, as one row per entry or as one sparse vector per document.
+
+Entries are restricted to a vocabulary before they are grouped by document. So a group never has
+more rows than the vocabulary has terms, however much text shares one document id.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tallyforge.operators.vocabulary import Vocabulary, term_counts
+from tallyforge.runtime import materialize
+
+SEARCH_VOCABULARY_SIZE = 20_000
+
+
+def term_frequencies(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``tf``: each entry's share of its document's vocabulary terms."""
+    return entries.withColumn("tf", F.col("n") / F.sum("n").over(Window.partitionBy(*keys)))
+
+
+def sparse_vectors(entries: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """``(*keys, indices, values)`` in index order. Entries without ``term_index`` add nothing."""
+    entry = F.struct("term_index", value.cast("double").alias("value"))
+    collected = F.collect_list(F.when(F.col("term_index").isNotNull(), entry))
+    vectors = entries.groupBy(*keys).agg(F.sort_array(collected).alias("entries"))
+    return vectors.select(
+        *keys, F.col("entries.term_index").alias("indices"), F.col("entries.value").alias("values")
+    )
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def normalize(vectors: DataFrame, order: int) -> DataFrame:
+    """Scale positive ``values`` to a sum of one (``order`` 1) or a length of one (``order`` 2)."""
+    norm = array_sum(F.transform("values", lambda value: value**order)) ** (1 / order)
+    scaled = F.transform("values", lambda value: value / F.col("norm"))
+    # Unpacking the norm from an array keeps the optimizer from recomputing it for each element.
+    measured = vectors.withColumn("norm", F.explode(F.array(norm)))
+    return measured.withColumn("values", scaled).drop("norm")
+
+
+def as_ml_vectors(vectors: DataFrame, width: int) -> DataFrame:
+    """Replace ``indices`` and ``values`` with ``features``, a sparse MLlib vector.
+
+    MLlib stores a vector as a struct, but SQL cannot cast to it. Passing the struct through Arrow
+    under the vector's type does so without touching a row.
+    """
+    others = vectors.drop("indices", "values")
+    stored = F.struct(
+        F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"), "indices", "values"
+    )
+    schema = StructType([*others.schema, StructField("features", VectorUDT())])
+    return vectors.select(*others.columns, stored.alias("features")).mapInArrow(_unchanged, schema)
+
+
+def _unchanged(batches):
+    return batches
+
+
+@dataclass(frozen=True)
+class TfIdfIndex:
+    """A collection's term counts per ``doc_id`` with the vocabulary fitted on them."""
+
+    counts: DataFrame
+    vocabulary: Vocabulary
+
+    @classmethod
+    def fit(cls, docs: DataFrame, vocabulary_size: int = SEARCH_VOCABULARY_SIZE) -> "TfIdfIndex":
+        """Index ``(doc_id, text)`` rows. The text is read and tokenized once."""
+        counts = materialize(term_counts(docs, ["doc_id"]))
+        return cls(counts, Vocabulary.fit(counts, vocabulary_size))
+
+    def weights(self) -> DataFrame:
+        """``(doc_id, term, term_index, tf, weight)``, where the weight is ``tf * ln(N / df)``."""
+        entries = term_frequencies(self.vocabulary.encode(self.counts), ["doc_id"])
+        weight = (F.col("tf") * self.vocabulary.idf()).alias("weight")
+        return entries.select("doc_id", "term", "term_index", "tf", weight)
+
+    def document_vectors(self) -> DataFrame:
+        """``(doc_id, indices, values)`` of unit length, for documents with a weighted term."""
+        return self._unit_vectors(self.counts, "doc_id")
+
+    def query_vectors(self, queries: DataFrame) -> DataFrame:
+        """The same for ``(query_id, text)`` rows, weighted by the collection's statistics."""
+        return self._unit_vectors(term_counts(queries, ["query_id"]), "query_id")
+
+    def _unit_vectors(self, counts: DataFrame, key: str) -> DataFrame:
+        informative = self.vocabulary.encode(counts).where(F.col("df") < self.vocabulary.n_rows)
+        weight = F.col("n") * self.vocabulary.idf()
+        return normalize(sparse_vectors(informative, [key], weight), order=2)
