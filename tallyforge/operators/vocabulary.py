@@ -118,7 +118,8 @@ def frequent_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row, rather than a failure, when there is nothing to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

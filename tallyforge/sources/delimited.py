@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Quotes inside a quoted field are doubled, and a backslash is a plain character (RFC 4180).
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+# How Python and pandas spell these values. "NaN" and "Infinity" are understood as well.
+SPECIAL_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 QUOTED_FIELD_PATTERN = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
@@ -61,7 +64,9 @@ def read_csv(
 
     ``multi_line`` allows line breaks in quoted values, at the price of one task per file.
     """
-    reader = spark.read.options(header=True, sep=sep, multiLine=multi_line, **CSV_DIALECT)
+    reader = spark.read.options(
+        header=True, sep=sep, multiLine=multi_line, **CSV_DIALECT, **SPECIAL_FLOATS
+    )
     if schema is None:
         return normalize_columns(reader.csv(path, inferSchema=True))
 

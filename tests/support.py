@@ -1,8 +1,11 @@
 """Helpers for comparing results and for writing small inputs."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyforge.sources.filesystem import Folder
 from tallyforge.sources.schemas import TABLES
 from tallyforge.sources.tables import table_path
 
@@ -51,6 +55,18 @@ def tagged(doc_id: object, text: str) -> str:
     return f'<doc id="{doc_id}" url="https://pages.example/{doc_id}" title="Title">{text}</doc>'
 
 
+def stop_before_publishing():
+    """A context in which every write to a stored table stops after its data has been written."""
+    return mock.patch.object(Folder, "publish_text", side_effect=InterruptedError("stopped"))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The formatted plan of ``df``."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows of ``df`` as sorted tuples."""
     return sorted(map(tuple, df.collect()), key=_sort_key)
