@@ -1,7 +1,4 @@
-"""Arithmetic on one block of sparse vectors, for use inside a task.
-
-In a DataFrame a sparse vector is a pair of array columns, ``indices`` and ``values``.
-"""
+"""Arithmetic on one batch of sparse vectors, for use inside a task."""
 
 from typing import NamedTuple
 
@@ -21,16 +18,37 @@ class SparseBlock(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, vectors: pa.Array | pa.ChunkedArray) -> "SparseBlock":
+        """From structs of ``indices`` and ``values``."""
+        indices, values = vectors.flatten()
+        rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(indices))
+        return cls(len(vectors), rows, *(np.asarray(pc.list_flatten(a)) for a in (indices, values)))
+
+    @classmethod
+    def from_tokens(cls, documents: pa.Array, terms: pa.Array) -> "SparseBlock":
+        """From lists of tokens: one column per term, holding its occurrences."""
+        slots = pc.index_in(pc.list_flatten(documents), terms)
+        rows = np.asarray(pc.list_parent_indices(documents).filter(slots.is_valid()))
+        cells, counts = np.unique(rows * len(terms) + slots.drop_null(), return_counts=True)
+        return cls(len(documents), *np.divmod(cells, len(terms)), counts.astype(float))
+
+    def to_arrow(self) -> pa.StructArray:
+        """The inverse of :meth:`from_arrow`."""
+        lists = [self.per_row(self.columns.astype(np.int32)), self.per_row(self.values)]
+        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+    def per_row(self, items: np.ndarray | pa.Array) -> pa.ListArray:
+        """Cut one item per entry into a list per vector."""
+        return pa.ListArray.from_arrays(np.searchsorted(self.rows, range(self.height + 1)), items)
+
+    def row_sums(self, items: np.ndarray) -> np.ndarray:
+        """Add up one number per entry to a sum per vector."""
+        return np.bincount(self.rows, items, self.height).astype(float, copy=False)
 
-def sparse_block(vectors: pa.Table | pa.RecordBatch) -> SparseBlock:
-    """The ``indices`` and ``values`` columns of an Arrow batch as one block."""
-    lengths = np.asarray(pc.list_value_length(vectors["indices"]))
-    return SparseBlock(
-        len(vectors),
-        np.repeat(np.arange(len(vectors)), lengths),
-        np.asarray(pc.list_flatten(vectors["indices"])),
-        np.asarray(pc.list_flatten(vectors["values"])),
-    )
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """Each vector's dot product with a dense one."""
+        return self.row_sums(self.values * weights[self.columns])
 
 
 def inner_products(left: SparseBlock, right: SparseBlock) -> np.ndarray:

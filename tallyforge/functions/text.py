@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# The only two characters outside ASCII whose lower case holds an ASCII letter.
+ASCII_WHEN_LOWERED = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 # The ids of court rulings carry this marker; those of encyclopedia pages do not.
 RULING_MARKER = "AU"
 
 
 def letter_tokens(text: Column) -> Column:
-    """The maximal runs of ASCII letters in ``text``, lower-cased.
-
-    Runs are cut before lower-casing, because some other characters, such as the Kelvin sign,
-    have an ASCII letter as their lower case.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit("[a-zA-Z]+"), 0), lambda run: F.lower(run))
+    """The maximal runs of ASCII letters in ``text``, lower-cased."""
+    for character in ASCII_WHEN_LOWERED:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
 
 
 def whitespace_tokens(text: Column) -> Column:

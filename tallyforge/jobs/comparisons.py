@@ -42,15 +42,14 @@ def compare_text_classifiers(
     with _timed("vectorising"):
         train_docs = read_corpus(spark, train_path, "train")
         docs = train_docs.unionByName(read_corpus(spark, test_path, "test"))
-        features = TextFeatures.fit(docs, vocabulary_size)
+        features = TextFeatures(docs, vocabulary_size)
         train, test, selection = run_together(
             spark,
             features.training_set,
-            lambda: materialize(features.examples("test")),
+            partial(materialize, features.examples("test")),
             features.select_terms(selected_terms).where("selected").collect,
         )
-    first_terms = features.vocabulary.terms.orderBy("term_index").head(10)
-    log.info("first vocabulary terms: %s", [row.term for row in first_terms])
+    log.info("first vocabulary terms: %s", features.vocabulary.terms[:10].to_pylist())
     slots = sorted(row.term_index for row in selection)
 
     def judge(kind: str, feature_set: str) -> DataFrame:

@@ -6,21 +6,19 @@ is in the document's id. Without examples of both classes there is no model, and
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyforge.operators.logistic import FULL_BATCH, Fit, Schedule
 from tallyforge.operators.metrics import classification_metrics, with_outcome
 from tallyforge.operators.optimizers import RULES, standard_optimizer
-from tallyforge.operators.text_classifier import DICTIONARY_SIZE, TextModel, TrainingCorpus
-from tallyforge.operators.vocabulary import (
-    build_vocabulary,
-    term_counts,
-    vocabulary_lookup,
-    word_counts,
+from tallyforge.operators.text_classifier import (
+    DICTIONARY_SIZE,
+    TextModel,
+    TrainingCorpus,
+    predict_linear,
 )
+from tallyforge.operators.vocabulary import build_vocabulary, vocabulary_lookup, word_counts
 from tallyforge.runtime import materialize
 from tallyforge.sources.datasets import read_corpus
 from tallyforge.sources.local import local_frame
@@ -51,7 +49,7 @@ def fit_model(
     spark: SparkSession, train_path: str, optimizer: str = "rmsprop", schedule: Schedule = FULL_BATCH
 ) -> TextModel | None:
     """Train one classifier and log the cost of every iteration."""
-    corpus = TrainingCorpus.of(read_corpus(spark, train_path, "train"))
+    corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
     fits = _train(corpus, [optimizer], schedule)
     return corpus.model(fits[0]) if fits else None
 
@@ -69,11 +67,11 @@ def train_classifier(
 
     Returns the log of the run: ``(iteration, batch, cost, intercept, norm)``.
     """
-    corpus = TrainingCorpus.of(read_corpus(spark, train_path, "train"))
+    corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
     schedule = Schedule(iterations, batch_size)
     fits = _train(corpus, [optimizer], schedule)
     if fits:
-        StoredTable(spark, model_folder).replace(corpus.model(fits[0]).as_table())
+        StoredTable(spark, model_folder).replace(corpus.model(fits[0]).as_table(spark))
         log.info("model stored in %s", model_folder)
     return corpus.training_log(fits, schedule)
 
@@ -93,15 +91,16 @@ def rank_ruling_terms(
     model = fit_model(spark, train_path, optimizer, Schedule(iterations, batch_size))
     if model is None:
         return local_frame(spark, [], "term string, coefficient double, rank int")
-    log.info("top terms: %s", [row.term for row in model.top_terms(5).orderBy("rank").collect()])
-    return model.top_terms(model.size)
+    ranking = model.top_terms(spark, model.dictionary.size)
+    log.info("top terms: %s", [row.term for row in ranking.orderBy("rank").head(5)])
+    return ranking
 
 
 def classify_test_corpus(spark: SparkSession, model: TextModel | None, test_path: str) -> DataFrame:
     """``(doc_id, label, margin, prediction)`` for every test document."""
     if model is None:
         return local_frame(spark, [], PREDICTION_COLUMNS)
-    return model.classify(term_counts(read_corpus(spark, test_path, "test"), ["doc_id"]))
+    return model.classify(read_corpus(spark, test_path, "test"))
 
 
 def evaluate_classifier(
@@ -132,26 +131,22 @@ def compare_optimizers(
 
     All optimizers share each pass over the examples.
     """
-    corpus = TrainingCorpus.of(read_corpus(spark, train_path, "train"))
+    corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
     fits = _train(corpus, RULES, Schedule(iterations, batch_size=None))
-    counts = materialize(term_counts(read_corpus(spark, test_path, "test"), ["doc_id"]))
-
-    def judge(predictions: DataFrame, rule: str, steps: int, cost: float) -> DataFrame:
-        scores = classification_metrics(predictions).drop("n_positive", "n_negative")
-        training = {"optimizer": rule, "iterations": steps, "cost": cost}
-        return scores.select(*(F.lit(value).alias(name) for name, value in training.items()), "*")
-
-    no_rows = judge(local_frame(spark, [], PREDICTION_COLUMNS), "", 0, 0.0).limit(0)
-    rows = [
-        judge(
-            corpus.model(fit).classify(counts),
-            fit.optimizer.rule,
-            len(fit.history),
-            fit.history[-1].cost,
-        )
-        for fit in fits
-    ]
-    return reduce(DataFrame.union, rows, no_rows)
+    if fits:
+        models = [fit.state.coefficients for fit in fits]
+        verdicts = predict_linear(read_corpus(spark, test_path, "test"), corpus.dictionary, models)
+    else:
+        verdicts = local_frame(spark, [], f"model int, {PREDICTION_COLUMNS}")
+    runs = local_frame(
+        spark,
+        [(i, f.optimizer.rule, len(f.history), f.history[-1].cost) for i, f in enumerate(fits)],
+        "model int, optimizer string, iterations int, cost double",
+    )
+    # Each run also stands as a row without a verdict, so that it is listed without test documents.
+    judged = verdicts.join(runs, "model").unionByName(runs, allowMissingColumns=True)
+    scores = classification_metrics(judged, "optimizer", "iterations", "cost")
+    return scores.drop("n_positive", "n_negative")
 
 
 def _train(corpus: TrainingCorpus, rules: Sequence[str], schedule: Schedule) -> list[Fit]:

@@ -4,12 +4,13 @@ The table remembers the names of the deliveries in it. Applying one again change
 after a stop the same call is simply repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.text import letter_tokens
+from tallyforge.functions.vectors import bag_of_words
 from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.operators.trips import clean_trips, earnings_totals, mean_earnings
-from tallyforge.operators.vocabulary import term_counts
 from tallyforge.sources.datasets import read_pages, read_trips
 from tallyforge.sources.stored_table import DEFAULT_BUCKETS, Delivery, StoredTable, hash_buckets
 from tallyforge.sources.tables import is_table
@@ -45,20 +46,18 @@ def merge_term_index(
     """Merge a delivery of new and revised pages into the index of term counts per page.
 
     The revision with the highest ``line_no`` wins, whenever it arrives, so a delivery must be a
-    table that has the dump's own line numbers. Returns ``(doc_id, term, line_no, n)`` after the
-    merge. A revision without terms is stored as a hidden entry, which keeps older ones out.
+    table that has the dump's own line numbers. A page is stored as one row, which a revision
+    replaces whole, even one without terms. Returns ``(doc_id, term, line_no, n)`` after the merge.
     """
     if not is_table(pages_path):
         raise ValueError(f"text files have no line numbers to order revisions by: {pages_path}")
     table = StoredTable(spark, table_folder)
-    pages = top_k_per_group(read_pages(spark, pages_path), "doc_id", 1, F.desc("line_no"))
-    entries = term_counts(pages, ["doc_id", "line_no"]).select("doc_id", "term", "line_no", "n")
-    table.merge(entries, _latest_revisions, hash_buckets("doc_id", buckets), Delivery(delivery))
-    return table.read().where(F.col("term").isNotNull())
+    terms = bag_of_words(letter_tokens(F.col("text"))).alias("terms")
+    pages = _latest_revisions(read_pages(spark, pages_path).select("doc_id", "line_no", terms))
+    table.merge(pages, _latest_revisions, hash_buckets("doc_id", buckets), Delivery(delivery))
+    entries = table.read().select("doc_id", "line_no", F.inline("terms"))
+    return entries.select("doc_id", "term", "line_no", "n")
 
 
-def _latest_revisions(entries: DataFrame) -> DataFrame:
-    """Keep one revision per page. There are at most two here: the stored and the delivered one."""
-    latest = F.max("line_no").over(Window.partitionBy("doc_id"))
-    current = entries.withColumn("latest", latest).where(F.col("line_no") == F.col("latest"))
-    return current.drop("latest").distinct()
+def _latest_revisions(pages: DataFrame) -> DataFrame:
+    return top_k_per_group(pages, "doc_id", 1, F.desc("line_no")).drop("rank")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import categories
 from tallyforge.operators.ranking import group_size_stats
-from tallyforge.operators.vectors import SEARCH_VOCABULARY_SIZE, TfIdfIndex
-from tallyforge.operators.vocabulary import Vocabulary
+from tallyforge.operators.term_matrix import SEARCH_VOCABULARY_SIZE, TfIdfIndex
 from tallyforge.runtime import materialize
 from tallyforge.sources.datasets import read_links, read_pages
 from tallyforge.sources.local import local_frame
@@ -48,7 +47,7 @@ def predict_text_categories(
     if len(output_folders) != len(texts):
         raise ValueError(f"{len(texts)} texts need as many folders, not {len(output_folders)}")
     index = TfIdfIndex.fit(read_pages(spark, pages_path), vocabulary_size)
-    _report_vocabulary(index.vocabulary)
+    _report_index(index)
     links, queries = read_links(spark, links_path), numbered_queries(spark, texts)
     votes = materialize(categories.predict_categories(index, links, queries, k))
     line = pair_line(F.col("category"), F.col("votes"))
@@ -73,10 +72,8 @@ def summarize_categories(
     )
 
 
-def _report_vocabulary(vocabulary: Vocabulary) -> None:
-    index = F.col("term_index")
-    ends = vocabulary.terms.where((index < 10) | (index >= vocabulary.size - 20)).collect()
-    ends.sort(key=lambda entry: entry.term_index)
-    log.info("documents: %d", vocabulary.n_rows)
-    log.info("most frequent terms: %s", [(entry.term, entry.n) for entry in ends[:10]])
-    log.info("last vocabulary entries: %s", [(entry.term, entry.term_index) for entry in ends[-20:]])
+def _report_index(index: TfIdfIndex) -> None:
+    terms, occurrences = index.vocabulary.terms.to_pylist(), index.vocabulary.occurrences.tolist()
+    log.info("documents: %d", index.n_rows)
+    log.info("most frequent terms: %s", list(zip(terms, occurrences))[:10])
+    log.info("last vocabulary entries: %s", [(term, i) for i, term in enumerate(terms)][-20:])

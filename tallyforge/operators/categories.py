@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.neighbours import cosine_knn, knn_categories
 from tallyforge.operators.ranking import by_score, most_frequent, top_k_per_group
 from tallyforge.operators.skew import sized_join
-from tallyforge.operators.vectors import TfIdfIndex
+from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize
 
 
@@ -39,8 +39,7 @@ def category_top_terms(
     chosen = top_categories(links, n_categories).select("category")
     pages = sized_join(links.select("doc_id", "category"), chosen, "category", n_categories)
     scores = (
-        index.weights()
-        .join(pages.distinct(), "doc_id")
+        index.weights(index.counts.join(pages.distinct(), "doc_id"))
         .groupBy("category", "term")
         .agg(F.sum("weight").alias("score"))
         .where(F.col("score") > 0)

@@ -71,9 +71,9 @@ def assemble_features(df: DataFrame, names: Sequence[str], *, intercept: bool =
 
 
 def chi_square_select(entries: DataFrame, classes: ClassSizes, k: int = 200) -> DataFrame:
-    """``(term, term_index, statistic, dof, selected)``: Pearson's test of count against label.
+    """``(term_index, statistic, dof, selected)``: Pearson's test of count against label.
 
-    ``entries`` has one row ``(label, term, term_index, n)`` per document and vocabulary term in
+    ``entries`` has one row ``(label, term_index, n)`` per document and vocabulary term in
     it, and ``classes`` counts all documents. Every count of a term is a category. The documents
     that lack the term are found by subtraction, so the matrix is never made dense. The ``k``
     terms with the smallest p-values are selected.
@@ -84,14 +84,14 @@ def chi_square_select(entries: DataFrame, classes: ClassSizes, k: int = 200) ->
         ratio = F.try_divide((positives - documents * rate) ** 2, documents * rate * (1 - rate))
         return F.coalesce(ratio, F.lit(0.0))
 
-    cells = entries.groupBy("term", "term_index", "n").agg(
+    cells = entries.groupBy("term_index", "n").agg(
         F.count("*").alias("documents"), F.sum("label").alias("positives")
     )
     lacking = classes.total - F.sum("documents")
     in_lacking = deviation(lacking, classes.positives - F.sum("positives"))
     in_holding = F.sum(deviation(F.col("documents"), F.col("positives")))
     categories = F.count("*") + (lacking > 0).cast("int")
-    tests = cells.groupBy("term", "term_index").agg(
+    tests = cells.groupBy("term_index").agg(
         (in_holding + in_lacking).alias("statistic"),
         ((categories - 1) * int(classes.both_present)).cast("int").alias("dof"),
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sparse import sparse_block
+from tallyforge.functions.sparse import SparseBlock
 from tallyforge.operators.optimizers import Optimizer, TrainingState
 from tallyforge.operators.sampling import minibatch_sample
 from tallyforge.runtime import parallelism
@@ -81,7 +81,7 @@ class Fit:
 
 
 def train_logistic(examples: DataFrame, n: int, fits: Sequence[Fit], schedule: Schedule) -> None:
-    """Advance ``fits`` on ``n`` examples ``(doc_id, label, weight, indices, values)``."""
+    """Advance ``fits`` on ``n`` examples ``(doc_id, label, weight, vector)``."""
     batch_size = min(schedule.batch_size or n, n)
     sampled = batch_size < n
     batches = schedule.draw(examples, n) if sampled else examples.withColumn("iteration", F.lit(0))
@@ -111,7 +111,7 @@ def train_logistic(examples: DataFrame, n: int, fits: Sequence[Fit], schedule: S
 
 def _pack(examples: pa.Table) -> pa.Table:
     """One block as a single binary value, which reaches Python without any work per row."""
-    ordered = examples.sort_by("doc_id").select(["label", "weight", "indices", "values"])
+    ordered = examples.sort_by("doc_id").select(["label", "weight", "vector"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, ordered.schema) as writer:
         writer.write_table(ordered)
@@ -145,11 +145,11 @@ def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _block_sums(examples: pa.Table, models: np.ndarray) -> np.ndarray:
-    x = sparse_block(examples)
+    x = SparseBlock.from_arrow(examples["vector"])
     labels, weights = np.asarray(examples["label"]), np.asarray(examples["weight"])
     sums = []
     for model in models:
-        margins = np.bincount(x.rows, x.values * model[x.columns], x.height) + model[-1]
+        margins = x.dot(model) + model[-1]
         softplus = np.logaddexp(0, margins)
         errors = weights * (np.exp(margins - softplus) - labels)
         slopes = np.bincount(x.columns, x.values * errors[x.rows], len(model) - 1)

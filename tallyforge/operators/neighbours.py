@@ -1,7 +1,7 @@
 """Exact nearest neighbours by cosine, and category votes among them.
 
-Documents and queries are sparse vectors of unit length with positive values, so a cosine is a dot
-product. Only positive cosines count, and ties go to the lowest ``doc_id``.
+Documents and queries each have a sparse ``vector`` of unit length with positive values, so a cosine
+is a dot product. Only positive cosines count, and ties go to the lowest ``doc_id``.
 """
 
 from collections.abc import Iterator
@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sparse import inner_products, sparse_block
+from tallyforge.functions.sparse import SparseBlock, inner_products
+from tallyforge.functions.vectors import array_sum, vector_entries
 from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, most_frequent, top_k_per_group
 from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join
-from tallyforge.operators.vectors import array_sum
 from tallyforge.runtime import fits_broadcast, materialize
 
 # Inside a task, vectors are scored in tiles of at most this many on either side.
@@ -35,7 +35,7 @@ def cosine_knn(
     are answered by a pruned join on terms. ``exclude_self`` skips a query's own id.
     """
     queries = materialize(queries)
-    entries = queries.agg(F.sum(F.size("indices"))).first()[0] or 0
+    entries = queries.agg(F.sum(F.size("vector.indices"))).first()[0] or 0
     search = _scan if fits_broadcast(queries.sparkSession, entries) else _pruned_join
     scores = search(documents, queries, k + 1 if exclude_self else k)
     if exclude_self:
@@ -58,7 +58,7 @@ def knn_categories(neighbours: DataFrame, links: DataFrame, k: int = 10) -> Data
 def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
     """``(query_id, doc_id, cosine)`` for each query's best ``k`` documents of one tile."""
     documents = documents.sort_by("doc_id")
-    cosines = inner_products(sparse_block(queries), sparse_block(documents))
+    cosines = inner_products(*(SparseBlock.from_arrow(t["vector"]) for t in (queries, documents)))
     # A whole number that sorts like the ranking: by descending cosine, then by position.
     order = np.arange(len(documents)) - np.rint(cosines * 10**SCORE_DECIMALS) * len(documents)
     kept = min(k, len(documents))
@@ -101,10 +101,8 @@ def _pruned_join(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     pair that stays under the floor even then is dropped unseen.
     """
     # Copies of a vector tie on every query, so only those with the lowest ids can win.
-    content = F.struct("indices", "values").alias("content")
-    originals = top_k_per_group(documents.select("doc_id", content), "content", k, "doc_id")
-    documents = materialize(originals.select("doc_id", "content.*"))
-    uses = documents.select(F.explode("indices").alias("term"))
+    documents = materialize(top_k_per_group(documents, "vector", k, "doc_id").drop("rank"))
+    uses = documents.select(F.explode("vector.indices").alias("term"))
     common = [row.term for row in most_frequent(uses, "term", COMMON_TERMS).collect()]
     is_common = F.col("term").isin(common)
     doc_terms = _postings(documents, "doc", common)
@@ -144,12 +142,14 @@ def _pruned_join(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _postings(vectors: DataFrame, side: str, common: list[int]) -> DataFrame:
     """One row per entry, with the length of its vector in the ``common`` terms."""
-    squares = F.zip_with(
-        "indices", "values", lambda term, value: F.when(term.isin(common), value**2).otherwise(0.0)
-    )
-    measured = vectors.withColumn(f"{side}_common", F.sqrt(array_sum(squares)))
-    entries = F.inline(F.arrays_zip("indices", "values")).alias("term", f"{side}_value")
-    return measured.select(f"{side}_id", f"{side}_common", entries)
+
+    def common_square(term: Column, value: Column) -> Column:
+        return F.when(term.isin(common), value * value).otherwise(0.0)
+
+    squares = F.zip_with("vector.indices", "vector.values", common_square)
+    measured = vectors.withColumn("common", F.sqrt(array_sum(squares)))
+    entries = measured.select(f"{side}_id", "common", vector_entries(F.col("vector")))
+    return entries.toDF(f"{side}_id", f"{side}_common", "term", f"{side}_value")
 
 
 def _band(length: Column) -> Column:
@@ -157,13 +157,12 @@ def _band(length: Column) -> Column:
 
 
 def _cosines(pairs: DataFrame, documents: DataFrame, queries: DataFrame) -> DataFrame:
-    weights = F.map_from_arrays("indices", "values")
     hot_queries = find_hot_keys("query_id", pairs)
     pairs = lookup_join(pairs, documents, "doc_id")
-    query_weights = queries.select("query_id", F.struct("indices", "values").alias("query"))
-    pairs = lookup_join(pairs, query_weights, "query_id", hot=hot_queries)
+    queries = queries.withColumnRenamed("vector", "query")
+    pairs = lookup_join(pairs, queries, "query_id", hot=hot_queries)
     products = F.map_zip_with(
-        weights,
+        F.map_from_arrays("vector.indices", "vector.values"),
         F.map_from_arrays("query.indices", "query.values"),
         lambda _, left, right: F.coalesce(left * right, F.lit(0.0)),
     )

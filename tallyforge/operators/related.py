@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.vectors import reweigh, vector_entries
 from tallyforge.operators.neighbours import nearest_in_tile
 from tallyforge.operators.ranking import by_score, top_k_per_group
-from tallyforge.operators.skew import sized_join
-from tallyforge.operators.vectors import TfIdfIndex
+from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize, parallelism
 
 # About how many filed documents are sorted together. An anchor with more is split by hash.
@@ -32,17 +32,16 @@ def related_documents(
     fewer, and the cost grows in proportion to both.
     """
     vectors = materialize(index.document_vectors())
-    filed = vectors.join(_anchors(vectors, index.vocabulary.size, anchors), "doc_id").select(
-        "doc_id", "indices", "values", F.inline("anchors")
-    )
-    shards = _shard_count(index.vocabulary.n_rows * anchors, tile_size)
+    anchored = _file_under_anchors(vectors, index.vocabulary.size, anchors)
+    filed = index.vocabulary.describe(anchored, df=index.df).withColumnRenamed("term", "anchor")
+    shards = _shard_count(index.n_rows * anchors, tile_size)
     salt = F.pmod(F.xxhash64("doc_id", "anchor"), F.ceil(F.col("df") / SHARD_SIZE))
     order = Window.partitionBy("shard").orderBy("anchor", "companion", F.xxhash64("doc_id"))
     tiles = (
         filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)))
         .repartition(parallelism(vectors.sparkSession), "shard")
         .withColumn("tile", F.floor((F.row_number().over(order) - 1) / tile_size))
-        .select("shard", "tile", "doc_id", "indices", "values")
+        .select("shard", "tile", "doc_id", "vector")
     )
 
     def search(tile: pa.Table) -> pa.Table:
@@ -68,23 +67,21 @@ def _shard_count(rows: int, tile_size: int) -> int:
     return max(math.ceil(rows / SHARD_SIZE), min(rows // (4 * tile_size), 64), 1)
 
 
-def _anchors(vectors: DataFrame, vocabulary_size: int, count: int) -> DataFrame:
-    """Per ``doc_id``, its ``anchors``: a list of ``(anchor, df, companion)``."""
-    entries = vectors.select(
-        "doc_id", F.inline(F.arrays_zip("indices", "values")).alias("anchor", "value")
+def _file_under_anchors(vectors: DataFrame, width: int, count: int) -> DataFrame:
+    """``(doc_id, vector, term_index, companion)`` for each anchor of each document."""
+    shared = (
+        vectors.select(vector_entries(F.col("vector")))
+        .groupBy("term_index")
+        .agg(F.count("*").alias("df"), F.sum(F.col("value") * F.col("value")).alias("mass"))
+        .where(F.col("df") > 1)
+        .toArrow()
     )
-    usage = entries.groupBy("anchor").agg(
-        F.count("*").alias("df"), F.sqrt(F.sum(F.col("value") ** 2)).alias("mass")
+    appeal = np.zeros(width)
+    appeal[np.asarray(shared["term_index"])] = np.sqrt(shared["mass"])
+    scored = vectors.withColumn("scores", reweigh(F.col("vector"), appeal))
+    ranking = F.sort_array(F.arrays_zip("scores.values", "scores.indices"), asc=False)
+    anchored = scored.withColumn("anchors", F.slice(ranking["indices"], 1, count)).select(
+        "doc_id", "vector", "anchors", F.posexplode_outer("anchors").alias("place", "term_index")
     )
-    shared = sized_join(entries, usage.where(F.col("df") > 1), "anchor", vocabulary_size)
-    weakness = (-F.col("value") * F.col("mass")).cast("float")
-    strongest = F.slice(F.sort_array(F.collect_list(F.struct(weakness, "anchor", "df"))), 1, count)
-
-    def with_companion(entry, position):
-        companion = F.get("strongest", F.when(position == 0, 1).otherwise(0))["anchor"]
-        return F.struct(
-            entry["anchor"].alias("anchor"), entry["df"].alias("df"), companion.alias("companion")
-        )
-
-    ranked = shared.groupBy("doc_id").agg(strongest.alias("strongest"))
-    return ranked.select("doc_id", F.transform("strongest", with_companion).alias("anchors"))
+    companion = F.get("anchors", F.when(F.col("place") == 0, 1).otherwise(0))
+    return anchored.select("doc_id", "vector", "term_index", companion.alias("companion"))

@@ -69,11 +69,14 @@ def fan_out_join(
     """An inner join with many rows per key on both sides, balanced by the size of its output.
 
     The number of tasks is fixed, because adaptive execution would choose it by the small input.
+    Neither side is ever broadcast.
     """
     if hot is None:
         hot = find_hot_keys(key, left, right)
     left, right, keys = _salt(left, right, key, hot)
-    return left.repartition(parallelism(left.sparkSession), *keys).join(right, keys).drop("cell")
+    tasks = parallelism(left.sparkSession)
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys).drop("cell")
 
 
 def sized_join(

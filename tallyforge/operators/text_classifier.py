@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import label_from_id
+from tallyforge.functions.vectors import dot_products, normalize
 from tallyforge.operators.features import ClassSizes, with_class_weights
 from tallyforge.operators.logistic import Fit, Schedule, train_logistic
 from tallyforge.operators.optimizers import Optimizer, TrainingState
 from tallyforge.operators.ranking import top_k
-from tallyforge.operators.skew import sized_join
-from tallyforge.operators.vectors import normalize, sparse_vectors
-from tallyforge.operators.vocabulary import Vocabulary, term_counts
+from tallyforge.operators.term_matrix import pool
+from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.runtime import materialize
 from tallyforge.sources.local import local_frame
 
@@ -28,76 +27,81 @@ def with_ruling_label(docs: DataFrame) -> DataFrame:
     return docs.withColumn("label", label_from_id(F.col("doc_id"), anywhere=True))
 
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``prediction``: 1 if ``margin`` is above zero, else 0."""
+    return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+
+
+def predict_linear(
+    docs: DataFrame, dictionary: Vocabulary, models: Sequence[np.ndarray]
+) -> DataFrame:
+    """``(model, doc_id, label, margin, prediction)`` for several models in one pass over the text.
+
+    Each model is a coefficient per dictionary term and then an intercept, and is named by its
+    position. Rows with the same ``doc_id`` pool. A document without any dictionary term gets the
+    intercept as its margin.
+    """
+    matrix = np.array([np.ones(dictionary.size), *(model[:-1] for model in models)])
+    sums = docs.select("doc_id", dot_products(dictionary.count_vector(), matrix).alias("sums"))
+    per_model = F.posexplode(F.slice("sums", 2, len(models))).alias("model", "weighted")
+    slope_part = F.coalesce(F.try_divide(F.sum("weighted"), F.sum("n_terms")), F.lit(0.0))
+    intercept = F.lit([float(model[-1]) for model in models])[F.col("model")]
+    margins = (
+        with_ruling_label(sums.select("doc_id", F.col("sums")[0].alias("n_terms"), per_model))
+        .groupBy("model", "doc_id", "label")
+        .agg((slope_part + intercept).alias("margin"))
+    )
+    return with_prediction(margins)
+
+
 @dataclass(frozen=True)
 class TextModel:
-    """``size`` rows of ``(term, term_index, coefficient)``, and an intercept."""
+    """A dictionary with a coefficient per term, followed by the intercept."""
 
-    terms: DataFrame
-    size: int
-    intercept: float
+    dictionary: Vocabulary
+    coefficients: np.ndarray
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TextModel":
         """The inverse of :meth:`as_table`."""
-        is_term = F.col("term").isNotNull()
-        intercept = F.max(F.when(~is_term, F.col("coefficient")))
-        terms = table.where(is_term).select("term", "term_index", "coefficient")
-        return cls(terms, *table.agg(F.count("term"), intercept).first())
+        slots = table.select("term", "term_index", "coefficient").toArrow().sort_by("term_index")
+        terms = slots["term"].drop_null().combine_chunks()
+        return cls(Vocabulary(terms), np.asarray(slots["coefficient"]))
 
-    def as_table(self) -> DataFrame:
-        """The whole model as rows, with the intercept last under a null term."""
-        row, ddl = (None, self.size, self.intercept), self.terms.schema.simpleString()
-        return self.terms.union(local_frame(self.terms.sparkSession, [row], ddl))
+    def as_table(self, spark: SparkSession, **more: np.ndarray) -> DataFrame:
+        """``(term, term_index, coefficient, *more)``, with the intercept under a null term."""
+        slots = pa.concat_arrays([self.dictionary.terms, pa.nulls(1, self.dictionary.terms.type)])
+        return Vocabulary(slots).table(spark, coefficient=self.coefficients, **more)
 
-    def top_terms(self, k: int = 5) -> DataFrame:
+    def top_terms(self, spark: SparkSession, k: int = 5) -> DataFrame:
         """``(term, coefficient, rank)`` for the terms that point most to the positive class."""
-        ranked = top_k(self.terms, k, F.desc("coefficient"), "term")
-        return ranked.select("term", "coefficient", "rank")
-
-    def predict(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``(*keys, margin, prediction)`` for every document of :func:`term_counts`.
+        terms = self.dictionary.table(spark, coefficient=self.coefficients[:-1])
+        return top_k(terms, k, F.desc("coefficient"), "term").select("term", "coefficient", "rank")
 
-        A document without any dictionary term gets the intercept as its margin.
-        """
-        entries = sized_join(counts, self.terms, "term", self.size, "left")
-        known = F.sum(F.when(F.col("coefficient").isNotNull(), F.col("n")))
-        margin = F.coalesce(F.sum(F.col("coefficient") * F.col("n")) / known, F.lit(0.0))
-        margins = entries.groupBy(*keys).agg((margin + self.intercept).alias("margin"))
-        return margins.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    def margin(self) -> Column:
+        """The margin of each row's ``text`` taken alone. Works on streams too."""
+        frequencies = normalize(self.dictionary.count_vector(), order=1)
+        slopes, intercept = self.coefficients[np.newaxis, :-1], float(self.coefficients[-1])
+        return (dot_products(frequencies, slopes)[0] + intercept).alias("margin")
 
-    def classify(self, counts: DataFrame) -> DataFrame:
-        """``(doc_id, label, margin, prediction)`` for term counts per ``doc_id``."""
-        labelled = with_ruling_label(self.predict(counts, ["doc_id"]))
-        return labelled.select("doc_id", "label", "margin", "prediction")
+    def classify(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, label, margin, prediction)`` for every document."""
+        return predict_linear(docs, self.dictionary, [self.coefficients]).drop("model")
 
 
-@dataclass(frozen=True)
 class TrainingCorpus:
-    """Term counts per ``doc_id``, and a dictionary. Examples are documents with a term of it."""
-
-    counts: DataFrame
-    dictionary: Vocabulary
-
-    @classmethod
-    def of(cls, docs: DataFrame, dictionary_size: int = DICTIONARY_SIZE) -> "TrainingCorpus":
-        """Count the words of ``(doc_id, text)`` rows and fit the dictionary on them."""
-        counts = materialize(term_counts(docs, ["doc_id"]))
-        return cls(counts, Vocabulary.fit(counts, dictionary_size))
-
-    @cached_property
-    def example_ids(self) -> DataFrame:
-        """The ``doc_id`` of every example."""
-        return self.dictionary.encode(self.counts).select("doc_id").distinct()
+    """The examples among ``(doc_id, text)`` rows: pooled documents with a dictionary term."""
 
-    @cached_property
-    def classes(self) -> ClassSizes:
-        """The number of examples in each class."""
-        return ClassSizes.of(with_ruling_label(self.example_ids))
+    def __init__(self, docs: DataFrame, dictionary: Vocabulary | None = None) -> None:
+        self.dictionary = dictionary or Vocabulary.fit(docs, DICTIONARY_SIZE)
+        counts = pool(materialize(docs.select("doc_id", self.dictionary.count_vector())), "doc_id")
+        self._counts = with_ruling_label(counts.where(F.size("vector.indices") > 0))
+        self.classes = ClassSizes.of(self._counts)
 
     def examples(self, weights: tuple[float, float]) -> DataFrame:
-        """``(doc_id, indices, values, label, weight)``, with term frequencies as values."""
-        vectors = sparse_vectors(self.dictionary.encode(self.counts), ["doc_id"], F.col("n"))
-        return with_class_weights(with_ruling_label(normalize(vectors, order=1)), weights)
+        """``(doc_id, vector, label, weight)``, with term frequencies as the vector."""
+        frequencies = self._counts.withColumn("vector", normalize(F.col("vector"), order=1))
+        return with_class_weights(frequencies, weights)
 
     def train(self, optimizers: Sequence[Optimizer], schedule: Schedule) -> list[Fit]:
         """One class-balanced fit per optimizer, or none if a class has no example."""
@@ -110,13 +114,8 @@ class TrainingCorpus:
         return fits
 
     def model(self, fit: Fit) -> TextModel:
-        """The coefficients of ``fit`` next to their terms."""
-        size, coefficients = self.dictionary.size, fit.state.coefficients
-        slots = {"term_index": np.arange(size, dtype=np.int32), "coefficient": coefficients[:-1]}
-        by_index = self.counts.sparkSession.createDataFrame(pa.table(slots))
-        terms = sized_join(self.dictionary.terms, by_index, "term_index", size)
-        terms = materialize(terms.select("term", "term_index", "coefficient"))
-        return TextModel(terms, size, float(coefficients[-1]))
+        """The coefficients of ``fit`` together with their dictionary."""
+        return TextModel(self.dictionary, fit.state.coefficients)
 
     def training_log(self, fits: Sequence[Fit], schedule: Schedule) -> DataFrame:
         """``(iteration, batch, cost, intercept, norm)`` of mini-batch training.
@@ -126,12 +125,12 @@ class TrainingCorpus:
         if schedule.batch_size is None:
             raise ValueError("only batches of a limited size can be listed")
         history = local_frame(
-            self.counts.sparkSession,
+            self._counts.sparkSession,
             [entry for fit in fits for entry in fit.history],
             "iteration int, cost double, intercept double, norm double",
         )
         batches = (
-            schedule.draw(self.example_ids, self.classes.total)
+            schedule.draw(self._counts, self.classes.total)
             .groupBy("iteration")
             .agg(F.sort_array(F.collect_list("doc_id")).alias("batch"))
         )

@@ -4,55 +4,68 @@ These differ on purpose from the search index: every line is a document of its o
 split at white space and cleared of stop words, and the inverse document frequency is smoothed.
 """
 
-from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import content_tokens, label_from_id
+from tallyforge.functions.vectors import as_ml_vectors, reweigh, vector_entries
 from tallyforge.operators.estimators import training_set
 from tallyforge.operators.features import ClassSizes, chi_square_select, with_class_weights
-from tallyforge.operators.vectors import as_ml_vectors, sparse_vectors
-from tallyforge.operators.vocabulary import Vocabulary, term_counts
+from tallyforge.operators.term_matrix import document_frequencies
+from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.runtime import materialize
 
 VOCABULARY_SIZE = 5000
-LINE_KEYS = ("split_name", "line_no", "doc_id")
 
 
-@dataclass(frozen=True)
 class TextFeatures:
-    """Term counts of the lines of all splits, with a vocabulary fitted on "train" alone."""
+    """Term counts of ``(split_name, line_no, doc_id, text)`` rows.
 
-    counts: DataFrame
-    vocabulary: Vocabulary
+    The vocabulary and all statistics come from the split "train" alone.
+    """
 
-    @classmethod
-    def fit(cls, docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "TextFeatures":
-        """Tokenize ``(split_name, line_no, doc_id, text)`` rows once and fit the vocabulary."""
-        counts = materialize(term_counts(docs, LINE_KEYS, content_tokens(F.col("text"))))
-        return cls(counts, Vocabulary.fit(_labelled(counts, "train"), vocabulary_size))
+    def __init__(self, docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> None:
+        self.vocabulary = Vocabulary.fit(_split(docs, "train"), vocabulary_size, content_tokens)
+        label = label_from_id(F.col("doc_id")).alias("label")
+        self._lines = materialize(
+            docs.select("line_no", "split_name", "doc_id", label, self.vocabulary.count_vector())
+        )
 
     @cached_property
     def classes(self) -> ClassSizes:
         """The number of training lines in each class."""
-        return ClassSizes.of(_labelled(self.counts, "train").where(F.col("term").isNull()))
+        return ClassSizes.of(_split(self._lines, "train"))
 
-    def entries(self, *, keep_empty: bool = False) -> DataFrame:
-        """One row per line and vocabulary term in it, with its count ``n`` and its ``weight``."""
-        entries = self.vocabulary.encode(self.counts, keep_empty=keep_empty)
-        return entries.withColumn("weight", F.col("n") * self.vocabulary.idf(smooth=True))
+    @cached_property
+    def idf(self) -> np.ndarray:
+        """``ln((N + 1) / (df + 1))`` per term."""
+        df = document_frequencies(_split(self._lines, "train"), self.vocabulary.size)
+        return np.log((self.classes.total + 1) / (df + 1))
+
+    def counts(self) -> DataFrame:
+        """``(line_no, split_name, term_index, term, n)`` per line and vocabulary term in it."""
+        described = self.vocabulary.describe(self._entries())
+        return described.select("line_no", "split_name", "term_index", "term", "n")
+
+    def weights(self) -> DataFrame:
+        """``(line_no, split_name, term_index, weight)``, where the weight is ``n * idf``."""
+        described = self.vocabulary.describe(self._entries(), idf=self.idf)
+        weight = (F.col("n") * F.col("idf")).alias("weight")
+        return described.select("line_no", "split_name", "term_index", weight)
 
     def select_terms(self, k: int = 200) -> DataFrame:
         """The chi-square test of every term against the training labels, with the best ``k``."""
-        return chi_square_select(_labelled(self.entries(), "train"), self.classes, k)
+        tests = chi_square_select(_split(self._entries(), "train"), self.classes, k)
+        return self.vocabulary.describe(tests).select("term", *tests.columns)
 
     def examples(self, split: str) -> DataFrame:
         """``(line_no, doc_id, label, features)`` for every line of a split, even an empty one."""
-        entries = _labelled(self.entries(keep_empty=True), split)
-        vectors = sparse_vectors(entries, ["line_no", "doc_id", "label"], F.col("weight"))
-        return as_ml_vectors(vectors, max(self.vocabulary.size, 1))
+        lines = _split(self._lines, split).drop("split_name")
+        weighted = lines.withColumn("vector", reweigh(F.col("vector"), self.idf))
+        return as_ml_vectors(weighted, max(self.vocabulary.size, 1))
 
     def training_set(self) -> DataFrame | None:
         """The training examples weighted by the other class's share; ``None`` if one is empty."""
@@ -61,7 +74,10 @@ class TextFeatures:
         weighted = with_class_weights(self.examples("train"), self.classes.complement_weights())
         return training_set(weighted, "line_no", self.classes.total)
 
+    def _entries(self) -> DataFrame:
+        entries = self._lines.select("*", vector_entries(F.col("vector")))
+        return entries.withColumn("n", F.col("value").cast("long"))
+
 
-def _labelled(rows: DataFrame, split: str) -> DataFrame:
-    in_split = rows.where(F.col("split_name") == split)
-    return in_split.withColumn("label", label_from_id(F.col("doc_id")))
+def _split(rows: DataFrame, split: str) -> DataFrame:
+    return rows.where(F.col("split_name") == split)

@@ -1,60 +1,38 @@
 """Counting terms, and numbering the most frequent ones as a vocabulary."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import letter_tokens
+from tallyforge.functions.vectors import bag_of_words, count_terms
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.skew import sized_join
-from tallyforge.runtime import materialize
+
+Tokenizer = Callable[[Column], Column]
+
+# A vocabulary is held by every task, so its size is limited.
+MAX_VOCABULARY_SIZE = 2**21
 
 # Sketches of the scan's tasks are merged in this many groups before the final merge.
 SKETCH_GROUPS = 256
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(term, n)``: the occurrences of every word in the ``text`` column."""
-    words = docs.select(F.explode(letter_tokens(F.col("text"))).alias("term"))
+def word_counts(docs: DataFrame, tokenizer: Tokenizer = letter_tokens) -> DataFrame:
+    """``(term, n)``: the occurrences of every token in the ``text`` column."""
+    words = docs.select(F.explode(tokenizer(F.col("text"))).alias("term"))
     return words.groupBy("term").agg(F.count("*").alias("n"))
 
 
 def word_and_line_counts(docs: DataFrame) -> DataFrame:
     """``(term, n, n_lines)``: the occurrences of every word, and the rows that hold it."""
-    tokenized = docs.select(letter_tokens(F.col("text")).alias("tokens"))
-    both = F.concat(F.array_distinct("tokens"), "tokens")
-    listed = tokenized.select(both.alias("terms"), F.size("tokens").alias("n_tokens"))
-    n_distinct = (F.size("terms") - F.col("n_tokens")).alias("n_distinct")
-    words = listed.select(n_distinct, "terms").select(
-        "n_distinct", F.posexplode_outer("terms").alias("position", "term")
-    )
-    in_distinct_part = F.col("position") < F.col("n_distinct")
-    return (
-        words.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.count_if(~in_distinct_part).alias("n"), F.count_if(in_distinct_part).alias("n_lines"))
-    )
-
-
-def term_counts(docs: DataFrame, keys: Sequence[str], tokens: Column | None = None) -> DataFrame:
-    """``(*keys, term, n)``: how often each document holds each term.
-
-    Rows with the same ``keys`` pool into one document. The tokens default to the words of
-    ``text``. Every document also gets one entry with a null term, which counts its input rows,
-    so that neither those nor the documents without any term need another pass over the text.
-    """
-    if tokens is None:
-        tokens = letter_tokens(F.col("text"))
-    terms = F.explode_outer(F.array_append(tokens, F.lit(None).cast("string"))).alias("term")
-    return docs.select(*keys, terms).groupBy(*keys, "term").agg(F.count("*").alias("n"))
-
-
-def term_totals(counts: DataFrame) -> DataFrame:
-    """``(term, n, df)``: the occurrences of each term in :func:`term_counts`, and its documents."""
-    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.count("*").alias("df"))
+    words = docs.select(F.inline(bag_of_words(letter_tokens(F.col("text")))))
+    return words.groupBy("term").agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
 
 
 def build_vocabulary(totals: DataFrame, size: int) -> DataFrame:
@@ -70,36 +48,42 @@ def vocabulary_lookup(terms: DataFrame, vocabulary: DataFrame, size: int) -> Dat
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``size`` rows of ``(term, term_index, n, df)``, fitted on ``n_rows`` rows of text."""
+    """Terms in index order, the tokenizer they came from, and their occurrences if known."""
 
-    terms: DataFrame
-    size: int
-    n_rows: int
+    terms: pa.Array
+    tokenizer: Tokenizer = letter_tokens
+    occurrences: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, counts: DataFrame, max_size: int) -> "Vocabulary":
-        """Take the most frequent terms of :func:`term_counts`, with ties in term order."""
-        is_term = F.col("term").isNotNull()
-        # The entry that counts the input rows sorts first and takes rank 1.
-        ranked = materialize(top_k(term_totals(counts), max_size + 1, is_term, F.desc("n"), "term"))
-        size, n_rows = ranked.agg(F.count("term"), F.sum(F.when(~is_term, F.col("n")))).first()
-        term_index = (F.col("rank") - 2).alias("term_index")
-        return cls(ranked.where(is_term).select("term", term_index, "n", "df"), size, n_rows or 0)
-
-    def encode(self, counts: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-        """The entries of :func:`term_counts` that are known here, with ``term_index`` and ``df``.
-
-        ``keep_empty`` also keeps the null entries, so that every document still has a row.
-        """
-        known = self.terms.drop("n")
-        if not keep_empty:
-            return sized_join(counts, known, "term", self.size)
-        entries = sized_join(counts, known, "term", self.size, "left")
-        return entries.where(F.col("term").isNull() | F.col("term_index").isNotNull())
-
-    def idf(self, *, smooth: bool = False) -> Column:
-        """``ln(N / df)``, or ``ln((N + 1) / (df + 1))`` if ``smooth``."""
-        return F.log((self.n_rows + int(smooth)) / (F.col("df") + int(smooth)))
+    def fit(
+        cls, docs: DataFrame, max_size: int, tokenizer: Tokenizer = letter_tokens
+    ) -> "Vocabulary":
+        """Take the most frequent tokens of the ``text`` column."""
+        if max_size > MAX_VOCABULARY_SIZE:
+            raise ValueError(f"a vocabulary holds at most {MAX_VOCABULARY_SIZE} terms")
+        ranked = build_vocabulary(word_counts(docs, tokenizer), max_size)
+        entries = ranked.toArrow().sort_by("term_index")
+        return cls(entries["term"].combine_chunks(), tokenizer, np.asarray(entries["n"]))
+
+    @property
+    def size(self) -> int:
+        """The number of terms."""
+        return len(self.terms)
+
+    def count_vector(self) -> Column:
+        """``vector``: how often each term occurs in the ``text`` column."""
+        return count_terms(self.tokenizer(F.col("text")), self.terms).alias("vector")
+
+    def table(self, spark: SparkSession, **per_term: np.ndarray) -> DataFrame:
+        """``(term, term_index, *per_term)``."""
+        columns = {"term": self.terms, "term_index": np.arange(self.size, dtype=np.int32)}
+        return spark.createDataFrame(pa.table(columns | per_term))
+
+    def describe(self, entries: DataFrame, **per_term: np.ndarray) -> DataFrame:
+        """Add ``term`` and the values ``per_term`` to rows that have a ``term_index``."""
+        table = self.table(entries.sparkSession, **per_term)
+        described = sized_join(entries, table, "term_index", self.size)
+        return described.select(*entries.columns, "term", *per_term)
 
 
 def frequent_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -87,7 +87,7 @@ def _training_log(spark: SparkSession, data_dir: str, optimizer: str) -> DataFra
 
 
 def _classify_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    features = TextFeatures.fit(read_corpus(spark, table_path(data_dir, CORPUS)))
+    features = TextFeatures(read_corpus(spark, table_path(data_dir, CORPUS)))
     train = features.training_set()
     estimator = comparisons.TEXT_ESTIMATORS[kind](comparisons.TEXT_ITERATIONS)
     model = None if train is None else estimator.fit(train)

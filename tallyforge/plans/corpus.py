@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.text import content_tokens, whitespace_tokens
 from tallyforge.jobs import ingest, rulings
-from tallyforge.operators import sampling, vectors
+from tallyforge.operators import sampling, term_matrix
 from tallyforge.operators.features import ClassSizes, with_class_weights
 from tallyforge.operators.text_classifier import DICTIONARY_SIZE, with_ruling_label
 from tallyforge.operators.text_features import TextFeatures
-from tallyforge.operators.vocabulary import Vocabulary, term_counts
+from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.runtime import materialize, scratch_folder
 from tallyforge.sources.datasets import read_corpus
 from tallyforge.sources.tables import table_path
@@ -42,28 +42,26 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as raw counts of the 5,000 terms most frequent in training."""
-    entries = TextFeatures.fit(_documents(spark, data_dir)).entries()
-    return entries.select("line_no", "split_name", "term_index", "term", "n")
+    return TextFeatures(_documents(spark, data_dir)).counts()
 
 
 def tfidf_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document weighted by smoothed inverse document frequencies fitted on training."""
-    entries = TextFeatures.fit(_documents(spark, data_dir)).entries()
-    return entries.select("line_no", "split_name", "term_index", "weight")
+    return TextFeatures(_documents(spark, data_dir)).weights()
 
 
 def chi_square_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each vocabulary term depends on the label, with the best 200 selected."""
-    return TextFeatures.fit(_documents(spark, data_dir, "train")).select_terms()
+    return TextFeatures(_documents(spark, data_dir, "train")).select_terms()
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as relative frequencies of the 10,000 words most frequent in training."""
-    keys = ["split_name", "doc_id"]
-    counts = materialize(term_counts(_documents(spark, data_dir), keys))
-    dictionary = Vocabulary.fit(counts.where(F.col("split_name") == "train"), DICTIONARY_SIZE)
-    entries = vectors.term_frequencies(dictionary.encode(counts), keys)
-    return entries.select(*keys, "term_index", "tf")
+    dictionary = Vocabulary.fit(_documents(spark, data_dir, "train"), DICTIONARY_SIZE)
+    document = F.struct("split_name", "doc_id").alias("document")
+    lines = materialize(_documents(spark, data_dir).select(document, dictionary.count_vector()))
+    counts = term_matrix.pool(lines, "document").select("document.*", "vector")
+    return term_matrix.term_frequencies(counts)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

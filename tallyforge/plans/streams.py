@@ -67,7 +67,7 @@ def stream_document_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return local_frame(spark, [], "line_no long, doc_id string, margin double, prediction int")
     model_folder = scratch_folder(spark, "model")
-    StoredTable(spark, model_folder).replace(model.as_table())
+    StoredTable(spark, model_folder).replace(model.as_table(spark))
     lines = _corpus_arrivals(spark, data_dir, "test")
     return read_appended(spark, _work_off(spark, classifier.score_documents, lines, model_folder))
 

@@ -7,7 +7,7 @@ from tallyforge.functions.text import letter_tokens
 from tallyforge.jobs import ingest, wiki
 from tallyforge.operators import categories, neighbours, ranking, vocabulary
 from tallyforge.operators.related import related_documents
-from tallyforge.operators.vectors import SEARCH_VOCABULARY_SIZE, TfIdfIndex
+from tallyforge.operators.term_matrix import SEARCH_VOCABULARY_SIZE, TfIdfIndex
 from tallyforge.runtime import scratch_folder, spread
 from tallyforge.sources.datasets import read_links, read_pages
 from tallyforge.sources.tables import read_table, table_path
@@ -70,9 +70,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vocabulary word, the pages that use it and its inverse document frequency."""
-    counts = vocabulary.term_counts(_pages(spark, data_dir), ["doc_id"])
-    fitted = vocabulary.Vocabulary.fit(counts, SEARCH_VOCABULARY_SIZE)
-    return fitted.terms.select("term", "term_index", "df", fitted.idf().alias("idf"))
+    return _index(spark, data_dir).terms()
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,16 @@ def parse_links(lines: DataFrame) -> DataFrame:
     Quoted names keep their commas and quotes. Nothing is trimmed, and further fields are ignored.
     """
     line = F.col("raw_line")
-    return (
-        lines.where(line.rlike(LINK_PATTERN))
-        .withColumn("doc_id", _unquote(F.regexp_extract(line, LINK_PATTERN, 1)))
-        .withColumn("category", _unquote(F.regexp_extract(line, LINK_PATTERN, 2)))
-        .drop("raw_line")
-    )
+    names = {"doc_id": 1, "category": 2}
+    # Declared non-null, the fields are not extracted a second time for the null tests of joins.
+    fields = {
+        name: F.coalesce(F.regexp_extract(line, LINK_PATTERN, group), F.lit(""))
+        for name, group in names.items()
+    }
+    links = lines.where(line.rlike(LINK_PATTERN)).withColumns(fields).drop("raw_line")
+    return links.withColumns({name: _unquote(F.col(name)) for name in names})
 
 
 def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

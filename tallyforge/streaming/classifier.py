@@ -1,19 +1,21 @@
 """Applying and training the text classifier on a stream of tagged documents."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.functions.text import letter_tokens
 from tallyforge.operators.features import ClassSizes
 from tallyforge.operators.logistic import Fit, Schedule, train_logistic
 from tallyforge.operators.optimizers import Optimizer, TrainingState
-from tallyforge.operators.text_classifier import DICTIONARY_SIZE, TextModel, TrainingCorpus
-from tallyforge.operators.vocabulary import Vocabulary, term_counts
-from tallyforge.runtime import materialize, spread
+from tallyforge.operators.text_classifier import (
+    DICTIONARY_SIZE,
+    TextModel,
+    TrainingCorpus,
+    with_prediction,
+)
+from tallyforge.operators.vocabulary import Vocabulary
+from tallyforge.runtime import spread
 from tallyforge.sources.lines import parse_documents
 from tallyforge.sources.stored_table import Delivery, StoredTable
 from tallyforge.streaming.sinks import append_rows, for_each_delivery
@@ -33,10 +35,8 @@ def score_documents(
     its own, without state or shuffle. Read the verdicts with ``read_appended``.
     """
     model = TextModel.from_table(StoredTable(lines.sparkSession, model_folder).read())
-    margin = _margin(model, letter_tokens(F.col("text"))).alias("margin")
-    scored = parse_documents(lines).select("line_no", "doc_id", margin)
-    verdicts = scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
-    return append_rows(verdicts, folder, every)
+    scored = parse_documents(lines).select("line_no", "doc_id", model.margin())
+    return append_rows(with_prediction(scored), folder, every)
 
 
 def keep_training(
@@ -60,63 +60,39 @@ def keep_training(
         table = StoredTable(batch.sparkSession, folder)
         if table.holds(delivery):
             return
-        counts = materialize(term_counts(spread(batch), ["doc_id"]))
+        docs = spread(batch)
         if table.exists():
             dictionary, state, seen = _restore(table.read())
         else:
-            dictionary = Vocabulary.fit(counts, dictionary_size)
+            dictionary = Vocabulary.fit(docs, dictionary_size)
             state, seen = TrainingState.initial(dictionary.size + 1), ClassSizes(0, 0)
-        corpus = TrainingCorpus(counts, dictionary)
+        corpus = TrainingCorpus(docs, dictionary)
         if corpus.classes.total == 0:
             return
         seen = ClassSizes(*map(sum, zip(seen, corpus.classes)))
         fit, examples = Fit(optimizer, state), corpus.examples(seen.balanced_weights())
         train_logistic(examples, corpus.classes.total, [fit], schedule)
-        table.replace(_snapshot(dictionary, fit.state, seen), delivery)
+        table.replace(_snapshot(batch.sparkSession, dictionary, fit.state, seen), delivery)
 
     return for_each_delivery(parse_documents(lines), learn, folder, every)
 
 
-def _margin(model: TextModel, tokens: Column) -> Column:
-    dictionary, intercept = model.terms.toArrow().combine_chunks(), model.intercept
-    terms, coefficients = dictionary["term"], np.asarray(dictionary["coefficient"])
-
-    @F.arrow_udf("double")
-    def margins(documents: pa.Array) -> pa.Array:
-        slots = pc.index_in(pc.list_flatten(documents), terms)
-        rows = np.asarray(pc.list_parent_indices(documents).filter(slots.is_valid()))
-        sums = np.bincount(rows, coefficients[np.asarray(slots.drop_null())], len(documents))
-        known = np.bincount(rows, minlength=len(documents))
-        return pa.array(sums / np.maximum(known, 1) + intercept)
-
-    return margins(tokens)
-
-
-def _snapshot(dictionary: Vocabulary, state: TrainingState, seen: ClassSizes) -> DataFrame:
-    """One row per coefficient, the intercept's with a null term."""
-    slots = pa.table(
-        {
-            "term_index": np.arange(dictionary.size + 1, dtype=np.int32),
-            "coefficient": state.coefficients,
-            "velocity": state.velocity,
-            "memory": state.memory,
-        }
-    )
-    counters = {"n_rows": dictionary.n_rows, "steps": state.steps, **seen._asdict()}
-    return (
-        dictionary.terms.sparkSession.createDataFrame(slots)
-        .join(dictionary.terms, "term_index", "left")
-        .withColumns({name: F.lit(value).cast("long") for name, value in counters.items()})
-    )
+def _snapshot(
+    spark: SparkSession, dictionary: Vocabulary, state: TrainingState, seen: ClassSizes
+) -> DataFrame:
+    """The model's table, widened by all that training needs to go on."""
+    model = TextModel(dictionary, state.coefficients)
+    table = model.as_table(spark, velocity=state.velocity, memory=state.memory)
+    counters = {"steps": state.steps, **seen._asdict()}
+    return table.withColumns({name: F.lit(value).cast("long") for name, value in counters.items()})
 
 
 def _restore(snapshot: DataFrame) -> tuple[Vocabulary, TrainingState, ClassSizes]:
     slots = snapshot.toArrow().sort_by("term_index")
-    counters = slots.slice(0, 1).to_pylist()[0]
-    terms = snapshot.where(F.col("term").isNotNull()).select("term", "term_index", "n", "df")
+    (counters,) = slots.slice(0, 1).to_pylist()
     vectors = (np.asarray(slots[name]) for name in ("coefficient", "velocity", "memory"))
     return (
-        Vocabulary(terms, len(slots) - 1, counters["n_rows"]),
+        Vocabulary(slots["term"].drop_null().combine_chunks()),
         TrainingState(*vectors, counters["steps"]),
         ClassSizes(counters["negatives"], counters["positives"]),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.distributions import chi_square_tail
 from tallyforge.functions.numbers import as_number, is_number
-from tallyforge.functions.sparse import inner_products, sparse_block
+from tallyforge.functions.sparse import SparseBlock, inner_products
 from tallyforge.functions.text import (
     content_tokens,
     label_from_id,
@@ -94,7 +94,7 @@ def test_sparse_products_equal_dense_ones(seed, left_height, right_height):
     def block(dense):
         indices = pa.array([np.flatnonzero(row) for row in dense], pa.list_(pa.int32()))
         values = pa.array([row[row > 0] for row in dense], pa.list_(pa.float64()))
-        return sparse_block(pa.table({"indices": indices, "values": values}))
+        return SparseBlock.from_arrow(pa.StructArray.from_arrays([indices, values], ["i", "v"]))
 
     left, right = matrix(left_height), matrix(right_height)
     np.testing.assert_allclose(inner_products(block(left), block(right)), left @ right.T)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import neighbours
 from tallyforge.operators.related import related_documents
-from tallyforge.operators.vectors import TfIdfIndex
+from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.plans import wiki, wiki_sql
 from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tallyforge.sources.datasets import read_pages

@@ -24,7 +24,7 @@ def dense(small_dir):
 
 @pytest.fixture(scope="module")
 def corpus(spark, small_dir):
-    return TrainingCorpus.of(read_corpus(spark, table_path(small_dir, "corpus_lines"), "train"))
+    return TrainingCorpus(read_corpus(spark, table_path(small_dir, "corpus_lines"), "train"))
 
 
 def held_out_margins(dense, theta, data_dir):
