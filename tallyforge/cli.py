@@ -12,7 +12,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.jobs import comparisons, flights, ingest, rulings, social, taxi, upserts, wiki
+from tallyforge.jobs import (
+    comparisons,
+    flights,
+    ingest,
+    rulings,
+    social,
+    streams,
+    taxi,
+    upserts,
+    wiki,
+)
 from tallyforge.plans.catalog import named_queries
 from tallyforge.runtime import get_session
 
@@ -48,6 +58,15 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-corpus": ingest.ingest_corpus,
     "merge-earnings": upserts.merge_earnings,
     "merge-term-index": upserts.merge_term_index,
+    "follow-clean-trips": streams.follow_clean_trips,
+    "follow-leaderboards": streams.follow_leaderboards,
+    "follow-daily-activity": streams.follow_daily_activity,
+    "follow-fare-line": streams.follow_fare_line,
+    "follow-flights": streams.follow_flights,
+    "follow-word-counts": streams.follow_word_counts,
+    "follow-post-activity": streams.follow_post_activity,
+    "follow-scoring": streams.follow_scoring,
+    "follow-training": streams.follow_training,
     "query": run_query,
 }
 
@@ -93,7 +112,8 @@ def _summary(function: Callable) -> str:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     many = typing.get_origin(parameter.annotation) is Sequence
-    shape = {"nargs": "+"} if many else {"type": parameter.annotation}
+    convert = parameter.annotation if parameter.annotation in (int, float) else str
+    shape = {"type": convert, "nargs": "+" if many else None}
     if parameter.kind is parameter.KEYWORD_ONLY:
         option = "--" + parameter.name.replace("_", "-")
         command.add_argument(option, default=parameter.default, help="[%(default)s]", **shape)

@@ -98,4 +98,5 @@ def as_ml_vectors(df: DataFrame, width: int) -> DataFrame:
     others = df.drop("vector")
     stored = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"), "vector.*")
     schema = StructType([*others.schema, StructField("features", VectorUDT())])
-    return df.select(*others.columns, stored.alias("features")).mapInArrow(lambda rows: rows, schema)
+    structs = df.select(*others.columns, stored.alias("features"))
+    return structs.mapInArrow(lambda batches: batches, schema)

@@ -46,7 +46,10 @@ def look_up_words(
 
 
 def fit_model(
-    spark: SparkSession, train_path: str, optimizer: str = "rmsprop", schedule: Schedule = FULL_BATCH
+    spark: SparkSession,
+    train_path: str,
+    optimizer: str = "rmsprop",
+    schedule: Schedule = FULL_BATCH,
 ) -> TextModel | None:
     """Train one classifier and log the cost of every iteration."""
     corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))

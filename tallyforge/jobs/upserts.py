@@ -12,17 +12,12 @@ from tallyforge.functions.vectors import bag_of_words
 from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.operators.trips import clean_trips, earnings_totals, mean_earnings
 from tallyforge.sources.datasets import read_pages, read_trips
-from tallyforge.sources.stored_table import DEFAULT_BUCKETS, Delivery, StoredTable, hash_buckets
+from tallyforge.sources.stored_table import Delivery, StoredTable, hash_buckets
 from tallyforge.sources.tables import is_table
 
 
 def merge_earnings(
-    spark: SparkSession,
-    trips_path: str,
-    delivery: str,
-    table_folder: str,
-    *,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, trips_path: str, delivery: str, table_folder: str
 ) -> DataFrame:
     """Merge a delivery of trips into the table of each taxi driver's earnings per minute.
 
@@ -31,17 +26,12 @@ def merge_earnings(
     """
     table = StoredTable(spark, table_folder)
     totals = earnings_totals(clean_trips(read_trips(spark, trips_path)), "hack_license")
-    table.add(totals, ["hack_license"], hash_buckets("hack_license", buckets), Delivery(delivery))
+    table.add(totals, ["hack_license"], hash_buckets(spark, "hack_license"), Delivery(delivery))
     return mean_earnings(table.read())
 
 
 def merge_term_index(
-    spark: SparkSession,
-    pages_path: str,
-    delivery: str,
-    table_folder: str,
-    *,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, pages_path: str, delivery: str, table_folder: str
 ) -> DataFrame:
     """Merge a delivery of new and revised pages into the index of term counts per page.
 
@@ -54,7 +44,7 @@ def merge_term_index(
     table = StoredTable(spark, table_folder)
     terms = bag_of_words(letter_tokens(F.col("text"))).alias("terms")
     pages = _latest_revisions(read_pages(spark, pages_path).select("doc_id", "line_no", terms))
-    table.merge(pages, _latest_revisions, hash_buckets("doc_id", buckets), Delivery(delivery))
+    table.merge(pages, _latest_revisions, hash_buckets(spark, "doc_id"), Delivery(delivery))
     entries = table.read().select("doc_id", "line_no", F.inline("terms"))
     return entries.select("doc_id", "term", "line_no", "n")
 

@@ -1,11 +1,11 @@
 """Predicting and describing the categories of pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.operators.neighbours import cosine_knn, knn_categories
-from tallyforge.operators.ranking import by_score, most_frequent, top_k_per_group
-from tallyforge.operators.skew import sized_join
+from tallyforge.operators.neighbours import cosine_knn
+from tallyforge.operators.ranking import by_score, group_sizes, most_frequent, top_k_per_group
+from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join, sized_join
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize
 
@@ -15,6 +15,19 @@ def top_categories(links: DataFrame, k: int = 10) -> DataFrame:
     return most_frequent(links, "category", k, "n_links")
 
 
+def knn_categories(neighbours: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
+    """``(query_id, rank, category, votes)``: each link of each query's neighbours is one vote."""
+    voters = materialize(neighbours.select("query_id", "doc_id"))
+    their_links = sized_join(links, voters.select("doc_id").distinct(), "doc_id", voters.count())
+    ballots = materialize(their_links.groupBy("doc_id", "category").count())
+    if find_hot_keys("doc_id", voters, ballots):
+        cast = _decisive_votes(voters, ballots, k)
+    else:
+        cast = fan_out_join(voters, ballots, "doc_id", hot=[])
+    votes = cast.groupBy("query_id", "category").agg(F.sum("count").alias("votes"))
+    return top_k_per_group(votes, "query_id", k, F.desc("votes"), "category")
+
+
 def predict_categories(
     index: TfIdfIndex, links: DataFrame, queries: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -25,7 +38,7 @@ def predict_categories(
 
 def tag_uncategorised_pages(index: TfIdfIndex, links: DataFrame, k: int = 10) -> DataFrame:
     """``(doc_id, rank, category, votes)`` for each page without a link, by its nearest pages."""
-    pages = materialize(index.document_vectors())
+    pages, links = materialize(index.document_vectors()), materialize(links)
     untagged = pages.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
     queries = untagged.withColumnRenamed("doc_id", "query_id")
     neighbours = cosine_knn(pages, queries, k, exclude_self=True)
@@ -45,3 +58,25 @@ def category_top_terms(
         .where(F.col("score") > 0)
     )
     return top_k_per_group(scores, "category", k, by_score("score"), "term")
+
+
+def _decisive_votes(voters: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
+    """All votes for every category that can still win, when a page has a great many of them.
+
+    Of a query's neighbour with most categories, only two kinds matter: its own best ``k``, and
+    those that another neighbour names too. Any other is beaten by the first kind.
+    """
+    measured = lookup_join(voters, group_sizes(ballots, "doc_id", "width"), "doc_id")
+    widest = F.max_by("doc_id", F.struct("width", "doc_id")).over(Window.partitionBy("query_id"))
+    voters = materialize(measured.withColumn("widest", widest))
+    is_widest = F.col("doc_id") == F.col("widest")
+    best = top_k_per_group(ballots, "doc_id", k, F.desc("count"), "category")
+    nominated = fan_out_join(voters.where(is_widest), best.select("doc_id", "category"), "doc_id")
+    contenders = (
+        fan_out_join(voters.where(~is_widest), ballots, "doc_id")
+        .unionByName(nominated, allowMissingColumns=True)
+        .groupBy("query_id", F.col("widest").alias("doc_id"), "category")
+        .agg(F.sum("count").alias("from_others"))
+    )
+    completed = contenders.join(ballots, ["doc_id", "category"], "left")
+    return completed.withColumn("count", F.zeroifnull("count") + F.zeroifnull("from_others"))

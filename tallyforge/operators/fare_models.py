@@ -26,8 +26,8 @@ def monthly_fare_errors(trips: DataFrame) -> DataFrame:
     month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
     points = materialize(usable.select(month, "trip_distance", F.col("fare_amount").alias("label")))
     line = simple_ols(points, "trip_distance", "label").first()
-    predicted = points.withColumn("prediction", F.col("trip_distance") * line.slope + line.intercept)
-    errors = regression_metrics(predicted.dropna(), "pickup_month")
+    on_line = F.col("trip_distance") * line.slope + line.intercept
+    errors = regression_metrics(points.withColumn("prediction", on_line).dropna(), "pickup_month")
     return errors.withColumnRenamed("n", "n_trips")
 
 

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.distributions import chi_square_p_value
 from tallyforge.functions.numbers import all_of, is_finite
+from tallyforge.operators.ranking import top_k
+from tallyforge.operators.skew import sized_join
+from tallyforge.runtime import materialize
 
 # Smaller p-values count as equal, and the larger statistic decides among them.
 SMALLEST_P_VALUE = 1e-12
@@ -91,13 +94,14 @@ def chi_square_select(entries: DataFrame, classes: ClassSizes, k: int = 200) ->
     in_lacking = deviation(lacking, classes.positives - F.sum("positives"))
     in_holding = F.sum(deviation(F.col("documents"), F.col("positives")))
     categories = F.count("*") + (lacking > 0).cast("int")
-    tests = cells.groupBy("term_index").agg(
-        (in_holding + in_lacking).alias("statistic"),
-        ((categories - 1) * int(classes.both_present)).cast("int").alias("dof"),
+    tests = materialize(
+        cells.groupBy("term_index").agg(
+            (in_holding + in_lacking).alias("statistic"),
+            ((categories - 1) * int(classes.both_present)).cast("int").alias("dof"),
+        )
     )
     statistic = F.round("statistic", STATISTIC_DECIMALS)
     p_value = F.greatest(chi_square_p_value(statistic, "dof"), F.lit(SMALLEST_P_VALUE))
-    # There is one row per vocabulary term, so this window is of bounded size.
-    order = Window.orderBy("p_value", statistic.desc(), "term_index")
-    ranked = tests.withColumn("p_value", p_value).withColumn("rank", F.row_number().over(order))
-    return ranked.select(*tests.columns, (F.col("rank") <= k).alias("selected"))
+    best = top_k(tests.withColumn("p_value", p_value), k, "p_value", statistic.desc(), "term_index")
+    winners = best.select("term_index", F.lit(True).alias("selected"))
+    return sized_join(tests, winners, "term_index", k, "left").fillna(False, ["selected"])

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.activity import member_lists
 from tallyforge.operators.ranking import group_sizes, most_frequent, top_k, top_k_per_group
-from tallyforge.operators.skew import HotKey, fan_out_join, find_hot_keys, lookup_join, sized_join
+from tallyforge.operators.skew import (
+    HotKey,
+    fan_out_join,
+    find_hot_keys,
+    lookup_join,
+    selective_join,
+    sized_join,
+)
 from tallyforge.runtime import materialize
 
 MAX_HUBS = 8
@@ -45,60 +52,37 @@ class _Graph:
         """The hot keys among person ids."""
         return [HotKey(node.value, node.right_rows) for node in self.crossings]
 
-    def unmasked(self, edges: DataFrame) -> DataFrame:
-        """``(person_id, follows, via)`` for those ``edges`` that the mask does not account for."""
+    @property
+    def second_steps(self) -> DataFrame:
+        """All edges as ``(via, friend_id, known_by)``."""
+        return self.edges.select(F.col("person_id").alias("via"), "friend_id", "known_by")
+
+    def first_steps(self, edges: DataFrame) -> DataFrame:
+        """``(person_id, follows, via)`` for those ``edges`` that ``follows`` does not stand for."""
         plain = edges.where(_hub_bit("friend_id", self.hubs).bitwiseAND(F.col("follows")) == 0)
         return plain.select("person_id", "follows", F.col("friend_id").alias("via"))
 
-    def extend(self, edges: DataFrame) -> DataFrame:
-        """One row, shaped like an edge, per two-edge path that starts with an unmasked edge."""
-        onward = self.edges.select(F.col("person_id").alias("via"), "friend_id", "known_by")
-        return fan_out_join(self.unmasked(edges), onward, "via", self.crossings).drop("via")
+    def within_two_steps(self, edges: DataFrame) -> DataFrame:
+        """Some people's ``edges`` and, in the same shape, the listed paths that start with them."""
+        paths = selective_join(self.second_steps, self.first_steps(edges), "via")
+        return edges.unionByName(paths.drop("via"))
 
 
 def top_two_hop_reach(knows: DataFrame, k: int = 10, *, include_self: bool = True) -> DataFrame:
     """``(rank, person_id, n_reach)`` for those with most distinct people one or two edges away.
 
-    Degrees give everyone an upper bound. The exact reach of a few likely winners sets a bar, and
-    only people whose bound clears it have their paths listed.
+    A person counts themself if a path leads back, unless ``include_self`` is off.
     """
-    graph = _prepare(knows)
-    through_hubs = _reach_through_hubs(graph)
-    degrees = group_sizes(graph.edges, "person_id").toDF("via", "paths")
-    onward = lookup_join(graph.unmasked(graph.edges), degrees, "via", hot=graph.popular)
-    direct = graph.edges.select("person_id", "follows", F.lit(1).alias("paths"))
-    bounds = materialize(
-        direct.unionByName(onward.drop("via"))
-        .groupBy("person_id", "follows")
-        .agg((F.sum("paths") + through_hubs).alias("bound"))
-    )
-
-    def leaders(edges: DataFrame) -> DataFrame:
-        reach = _exact_reach(graph, edges, through_hubs, include_self)
-        return top_k(reach, k, F.desc("n_reach"), "person_id")
-
-    n_seeds = SEEDS_PER_RANK * k
-    seeds = bounds.orderBy(F.desc("bound"), "person_id").limit(n_seeds).select("person_id")
-    best_seeds = leaders(sized_join(graph.edges, seeds, "person_id", n_seeds)).collect()
-    bar = min((row.n_reach for row in best_seeds), default=0)
-    contenders = bounds.where(F.col("bound") >= bar).select("person_id")
-    return leaders(lookup_join(graph.edges, contenders, "person_id", hot=graph.sociable))
-
-
-def reached_people(knows: DataFrame, people: Sequence[int]) -> DataFrame:
-    """The distinct ``(person_id, member_id)`` one or two edges from each of a few ``people``."""
-    own = knows.where(F.col("person_id").isin(*people)).select("person_id", "friend_id").dropna()
-    direct = materialize(own.distinct()).toDF("person_id", "via")
-    onward = knows.select("person_id", "friend_id").dropna().toDF("via", "member_id")
-    indirect = fan_out_join(direct, onward, "via").select("person_id", "member_id")
-    return indirect.union(direct).distinct()
+    return _widest_reach(_prepare(knows), k, include_self)
 
 
 def list_top_two_hop_reach(knows: DataFrame, k: int = 10) -> DataFrame:
     """:func:`top_two_hop_reach` with the sorted ``members`` that each of the winners reaches."""
-    winners = materialize(top_two_hop_reach(knows, k))
-    reached = reached_people(knows, [row.person_id for row in winners.collect()])
-    lists = member_lists(reached, "person_id", "member_id")
+    graph = _prepare(knows)
+    winners = materialize(_widest_reach(graph, k, include_self=True))
+    own_edges = sized_join(graph.edges, winners.select("person_id"), "person_id", k)
+    ends = graph.within_two_steps(own_edges.withColumn("follows", F.lit(0)))
+    lists = member_lists(ends.select("person_id", "friend_id").distinct(), "person_id", "friend_id")
     return sized_join(lists, winners, "person_id", k).select(*winners.columns, "members")
 
 
@@ -128,16 +112,16 @@ def estimate_two_hop_reach(knows: DataFrame, precision_bits: int = 11) -> DataFr
 def friend_suggestions(knows: DataFrame, k: int = 10) -> DataFrame:
     """``(person_id, rank, candidate_id, n_via)``: the strangers that most friends lead to."""
     graph = _prepare(knows, max_friends=SHORTLIST_FRIENDS)
-    evidence = graph.extend(graph.edges).withColumn("paths", F.lit(1))
+    paths = fan_out_join(graph.first_steps(graph.edges), graph.second_steps, "via", graph.crossings)
     friends = graph.edges.withColumn("is_friend", F.lit(True))
-    evidence = evidence.unionByName(friends, allowMissingColumns=True)
+    evidence = paths.unionByName(friends, allowMissingColumns=True)
     if graph.hubs:
         evidence = evidence.unionByName(_hub_shortlists(graph, k), allowMissingColumns=True)
     candidates = (
         evidence.where(F.col("friend_id") != F.col("person_id"))
         .groupBy("person_id", F.col("friend_id").alias("candidate_id"))
         .agg(
-            (F.count("paths") + F.max(_hub_paths())).alias("n_via"),
+            (F.count("via") + F.max(_hub_paths())).alias("n_via"),
             F.count("is_friend").alias("n_direct"),
         )
     )
@@ -228,11 +212,39 @@ def _reach_through_hubs(graph: _Graph) -> Column:
     return F.get(F.lit(totals), F.col("follows"))
 
 
+def _widest_reach(graph: _Graph, k: int, include_self: bool) -> DataFrame:
+    """Rank by exact reach while listing the paths of few people.
+
+    Degrees give everyone an upper bound. The exact reach of a few likely winners sets a bar, and
+    only those whose bound clears it are measured.
+    """
+    through_hubs = _reach_through_hubs(graph)
+    degrees = group_sizes(graph.second_steps, "via", "paths")
+    onward = lookup_join(graph.first_steps(graph.edges), degrees, "via", hot=graph.popular)
+    direct = graph.edges.select("person_id", "follows", F.lit(1).alias("paths"))
+    bounds = materialize(
+        direct.unionByName(onward.drop("via"))
+        .groupBy("person_id", "follows")
+        .agg((F.sum("paths") + through_hubs).alias("bound"))
+    )
+
+    def leaders(edges: DataFrame) -> DataFrame:
+        reach = _exact_reach(graph, materialize(edges), through_hubs, include_self)
+        return top_k(reach, k, F.desc("n_reach"), "person_id")
+
+    n_seeds = SEEDS_PER_RANK * k
+    seeds = bounds.orderBy(F.desc("bound"), "person_id").limit(n_seeds).select("person_id")
+    best_seeds = leaders(sized_join(graph.edges, seeds, "person_id", n_seeds)).collect()
+    bar = min((row.n_reach for row in best_seeds), default=0)
+    contenders = bounds.where(F.col("bound") >= bar).select("person_id")
+    return leaders(sized_join(graph.edges, contenders, "person_id", contenders.count()))
+
+
 def _exact_reach(
     graph: _Graph, edges: DataFrame, through_hubs: Column, include_self: bool
 ) -> DataFrame:
     """``(person_id, n_reach)`` for the people whose outgoing ``edges`` are given."""
-    ends = edges.unionByName(graph.extend(edges))
+    ends = graph.within_two_steps(edges)
     beyond_hubs = F.count_distinct(F.when(_hub_paths() == 0, F.col("friend_id")))
     reach = ends.groupBy("person_id", "follows").agg((beyond_hubs + through_hubs).alias("n_reach"))
     if include_self:

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by cosine, and category votes among them.
+"""Exact nearest neighbours by cosine.
 
 Documents and queries each have a sparse ``vector`` of unit length with positive values, so a cosine
 is a dot product. Only positive cosines count, and ties go to the lowest ``doc_id``.
@@ -20,6 +20,9 @@ from tallyforge.runtime import fits_broadcast, materialize
 # Inside a task, vectors are scored in tiles of at most this many on either side.
 TILE = 1024
 
+# The scan pays for every query however short, so each counts as at least this many entries.
+MIN_QUERY_ENTRIES = 32
+
 # The most widely used terms, which the join treats apart because they link nearly everything.
 COMMON_TERMS = 256
 NORM_BANDS = 10
@@ -34,8 +37,9 @@ def cosine_knn(
     Queries that are small enough to broadcast are answered in one scan of the documents. More
     are answered by a pruned join on terms. ``exclude_self`` skips a query's own id.
     """
-    queries = materialize(queries)
-    entries = queries.agg(F.sum(F.size("vector.indices"))).first()[0] or 0
+    length = F.size("vector.indices")
+    queries = materialize(queries).where(length > 0)
+    entries = queries.agg(F.sum(F.greatest(length, F.lit(MIN_QUERY_ENTRIES)))).first()[0] or 0
     search = _scan if fits_broadcast(queries.sparkSession, entries) else _pruned_join
     scores = search(documents, queries, k + 1 if exclude_self else k)
     if exclude_self:
@@ -43,18 +47,6 @@ def cosine_knn(
     return top_k_per_group(scores, "query_id", k, by_score("cosine"), "doc_id")
 
 
-def knn_categories(neighbours: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
-    """``(query_id, rank, category, votes)``: each link of each neighbour is one vote."""
-    ballots = materialize(links.groupBy("doc_id", "category").count())
-    voters = materialize(neighbours.select("query_id", "doc_id"))
-    votes = (
-        fan_out_join(voters, ballots, "doc_id")
-        .groupBy("query_id", "category")
-        .agg(F.sum("count").alias("votes"))
-    )
-    return top_k_per_group(votes, "query_id", k, F.desc("votes"), "category")
-
-
 def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
     """``(query_id, doc_id, cosine)`` for each query's best ``k`` documents of one tile."""
     documents = documents.sort_by("doc_id")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.ranking import group_sizes, top_k, top_k_per_group
 from tallyforge.operators.sampling import uniform
-from tallyforge.operators.skew import HotKey, fan_out_join, find_hot_keys, lookup_join
+from tallyforge.operators.skew import (
+    HotKey,
+    fan_out_join,
+    find_hot_keys,
+    lookup_join,
+    selective_join,
+)
 from tallyforge.runtime import materialize, run_together
 
 BITMAP_WORDS = 4
@@ -192,11 +198,13 @@ def _candidates(
 
 
 def _verify(sets: _Sets, pairs: DataFrame) -> DataFrame:
-    """Count the overlap of each pair by looking up the smaller set's members in the larger."""
-    members = sets.rows.select("set_id", "member")
+    """Score each pair exactly: list the members of both its sets, and count the repeated ones."""
+    sides = pairs.withColumn("set_id", F.explode(F.array("small_id", "large_id")))
     overlaps = (
-        fan_out_join(members.toDF("small_id", "member"), materialize(pairs), "small_id")
-        .join(members.toDF("large_id", "member"), ["large_id", "member"], "left_semi")
+        selective_join(sets.rows.select("set_id", "member"), sides, "set_id")
+        .groupBy(*pairs.columns, "member")
+        .count()
+        .where(F.col("count") == 2)
         .groupBy(*pairs.columns)
         .agg(F.count("*").alias("n_shared"))
     )

@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.runtime import fits_broadcast, parallelism, rows_per_task
+from tallyforge.runtime import fits_broadcast, materialize, parallelism, rows_per_task
 from tallyforge.sources.local import local_frame
 
 # Any further key yields under a thousandth of the join, and is joined without salt.
@@ -88,6 +88,17 @@ def sized_join(
     return lookup_join(rows, lookup, key, how)
 
 
+def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join to a side that is usually small and may repeat keys.
+
+    That side is measured. If it can be broadcast, ``rows`` are not shuffled at all.
+    """
+    wanted = materialize(wanted)
+    if fits_broadcast(rows.sparkSession, wanted.count()):
+        return rows.join(F.broadcast(wanted), key)
+    return fan_out_join(rows, wanted, key)
+
+
 def _salt(
     left: DataFrame, right: DataFrame, key: str, hot: Sequence[HotKey]
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -30,4 +30,5 @@ def ranked(query: str, order: str, k: int, within: str = "") -> str:
 def vocabulary(counts: str, size: int) -> str:
     """``(term, term_index, n, df)`` of the top terms in rows of one document and term each."""
     totals = f"SELECT term, sum(n)::BIGINT AS n, count(*) AS df FROM ({counts}) GROUP BY term"
-    return f"SELECT term, rank - 1 AS term_index, n, df FROM ({ranked(totals, 'n DESC, term', size)})"
+    top = ranked(totals, "n DESC, term", size)
+    return f"SELECT term, rank - 1 AS term_index, n, df FROM ({top})"

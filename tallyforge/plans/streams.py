@@ -3,93 +3,65 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.jobs import streams
 from tallyforge.jobs.rulings import fit_model
 from tallyforge.runtime import scratch_folder
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.stored_table import StoredTable
-from tallyforge.sources.tables import read_table, table_path
-from tallyforge.streaming import classifier, counters, trips
-from tallyforge.streaming.arrivals import table_arrivals
-from tallyforge.streaming.sinks import read_appended
+from tallyforge.sources.tables import table_path
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible trips, appended as they arrive."""
-    arriving = table_arrivals(spark, data_dir, "taxi_trips")
-    return read_appended(spark, _work_off(spark, trips.keep_clean_trips, arriving))
+    return _follow(spark, streams.follow_clean_trips, table_path(data_dir, "taxi_trips"))
 
 
 def stream_taxi_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboards of busiest taxis and best-earning drivers, refreshed as trips arrive."""
-    arriving = table_arrivals(spark, data_dir, "taxi_trips")
-    return StoredTable(spark, _work_off(spark, trips.keep_leaderboards, arriving)).read()
+    return _follow(spark, streams.follow_leaderboards, table_path(data_dir, "taxi_trips"))
 
 
 def stream_daily_taxi_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's daily trips and takings, corrected as late trips come in."""
-    arriving = table_arrivals(spark, data_dir, "taxi_trips")
-    return StoredTable(spark, _work_off(spark, trips.keep_daily_activity, arriving)).read()
+    return _follow(spark, streams.follow_daily_activity, table_path(data_dir, "taxi_trips"))
 
 
 def stream_fare_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of fare on distance, refitted as trips arrive."""
-    arriving = table_arrivals(spark, data_dir, "taxi_trips")
-    return StoredTable(spark, _work_off(spark, trips.keep_fare_line, arriving)).read()
+    return _follow(spark, streams.follow_fare_line, table_path(data_dir, "taxi_trips"))
 
 
 def stream_flight_weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays, cancellations and long hauls per airline and weekday, as flights are reported."""
-    arriving = table_arrivals(spark, data_dir, "flights")
-    return StoredTable(spark, _work_off(spark, counters.keep_weekday_stats, arriving)).read()
+    return _follow(spark, streams.follow_flights, table_path(data_dir, "flights"))
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every word, and the lines that hold it, as pages arrive."""
-    arriving = table_arrivals(spark, data_dir, "wiki_lines")
-    return StoredTable(spark, _work_off(spark, counters.keep_word_counts, arriving)).read()
+    return _follow(spark, streams.follow_word_counts, table_path(data_dir, "wiki_lines"))
 
 
 def stream_post_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's likes and replies with its author, counted from two streams."""
-    likes = table_arrivals(spark, data_dir, "person_likes")
-    replies = table_arrivals(spark, data_dir, "comment_replies")
-    authors = read_table(spark, data_dir, "post_creators")
-    folder = _work_off(spark, counters.keep_post_activity, likes, replies, authors)
-    return StoredTable(spark, folder).read()
+    likes, replies = table_path(data_dir, "person_likes"), table_path(data_dir, "comment_replies")
+    return _follow(spark, streams.follow_post_activity, likes, replies, data_dir)
 
 
 def stream_document_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of a stored full-batch classifier on each test line as it arrives."""
-    model = fit_model(spark, table_path(data_dir, "corpus_lines"))
+    path, model_folder = table_path(data_dir, "corpus_lines"), scratch_folder(spark, "model")
+    model = fit_model(spark, path)
     if model is None:
         return local_frame(spark, [], "line_no long, doc_id string, margin double, prediction int")
-    model_folder = scratch_folder(spark, "model")
     StoredTable(spark, model_folder).replace(model.as_table(spark))
-    lines = _corpus_arrivals(spark, data_dir, "test")
-    return read_appended(spark, _work_off(spark, classifier.score_documents, lines, model_folder))
+    return _follow(spark, streams.follow_scoring, path, model_folder)
 
 
 def stream_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classifier after learning from the training lines as they arrive.
+    """The classifier's coefficients after learning from the training lines as they arrive."""
+    return _follow(spark, streams.follow_training, table_path(data_dir, "corpus_lines"))
 
-    Returns ``(term, term_index, coefficient)``, with the intercept last under a null term.
-    """
-    lines = _corpus_arrivals(spark, data_dir, "train")
-    model = StoredTable(spark, _work_off(spark, classifier.keep_training, lines))
-    if not model.exists():
-        return local_frame(spark, [], "term string, term_index int, coefficient double")
-    return model.read().select("term", "term_index", "coefficient")
 
-
-def _corpus_arrivals(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return table_arrivals(spark, data_dir, "corpus_lines").where(F.col("split_name") == split)
-
-
-def _work_off(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs: object) -> str:
-    """Run ``job`` in a new folder until nothing is left to read, and return that folder."""
-    folder = scratch_folder(spark, job.__name__)
-    job(*inputs, folder).awaitTermination()
-    return folder
+def _follow(spark: SparkSession, job: Callable[..., DataFrame], *paths: str) -> DataFrame:
+    return job(spark, *paths, scratch_folder(spark, job.__name__))

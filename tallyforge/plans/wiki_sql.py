@@ -40,7 +40,8 @@ def _counts(texts: str, key: str = "doc_id") -> str:
 
 def _idf(texts: str) -> str:
     terms = vocabulary(_counts(texts), 20000)
-    return f"SELECT term, term_index, df, ln((SELECT count(*) FROM ({texts})) / df) AS idf FROM ({terms})"
+    n_rows = f"SELECT count(*) FROM ({texts})"
+    return f"SELECT term, term_index, df, ln(({n_rows}) / df) AS idf FROM ({terms})"
 
 
 WORD_COUNTS = f"SELECT term, sum(n)::BIGINT AS n FROM ({_counts(WIKI_PAGES_INGEST)}) GROUP BY term"

@@ -1,7 +1,8 @@
 """One reader per dataset.
 
-Each takes either the files as delivered or, if the path ends in ``.parquet``, the table that
-those files were loaded into. Jobs get the same columns both ways.
+A path names the files as delivered or, if it ends in ``.parquet``, a table of their raw content.
+For trips, pages, links and the corpus it may also name the folder in which an ingest job has
+stored them. Jobs get the same columns in each case.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,14 @@ from tallyforge.runtime import spread
 from tallyforge.sources import schemas
 from tallyforge.sources.delimited import read_csv, read_positional_csv
 from tallyforge.sources.lines import parse_documents, parse_links, read_text_lines
+from tallyforge.sources.stored_table import StoredTable
 from tallyforge.sources.tables import is_table
 
 
 def read_trips(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
     """Taxi trips, delivered as 17-field comma CSV. Lines with another field count are dropped."""
+    if ingested := _ingested(spark, path):
+        return ingested.read()
     if is_table(path):
         return spark.read.schema(schemas.TAXI_TRIPS).parquet(path)
     return read_positional_csv(spark, path, schemas.TAXI_TRIPS, header=header)
@@ -42,11 +46,15 @@ def read_wines(spark: SparkSession, path: str, split: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, doc_id, text)`` of a dump with one tagged page per line."""
+    if ingested := _ingested(spark, path):
+        return spread(ingested.read())
     return parse_documents(spread(_read_lines(spark, path, schemas.LINES)))
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, doc_id, category)`` of the headerless, quoted CSV of category links."""
+    if ingested := _ingested(spark, path):
+        return ingested.read()
     return parse_links(_read_lines(spark, path, schemas.LINES))
 
 
@@ -56,8 +64,18 @@ def read_corpus(spark: SparkSession, path: str, split: str | None = None) -> Dat
     Each split is delivered as its own file of tagged documents. A table holds all splits, and
     is read whole if ``split`` is not given.
     """
+    if ingested := _ingested(spark, path):
+        docs = ingested.read().select("line_no", "split_name", "doc_id", "text")
+        return spread(_one_split(docs, split))
     lines = _read_lines(spark, path, schemas.CORPUS_LINES)
-    return parse_documents(spread(lines if split is None else _one_split(lines, split)))
+    return parse_documents(spread(_one_split(lines, split)))
+
+
+def _ingested(spark: SparkSession, path: str) -> StoredTable | None:
+    if is_table(path):
+        return None
+    table = StoredTable(spark, path)
+    return table if table.exists() else None
 
 
 def _read_records(
@@ -74,7 +92,7 @@ def _read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return read_text_lines(spark, path)
 
 
-def _one_split(rows: DataFrame, split: str) -> DataFrame:
-    if "split_name" in rows.columns:
-        return rows.where(F.col("split_name") == split)
-    return rows.withColumn("split_name", F.lit(split))
+def _one_split(rows: DataFrame, split: str | None) -> DataFrame:
+    if "split_name" not in rows.columns:
+        return rows.withColumn("split_name", F.lit(split).cast("string"))
+    return rows if split is None else rows.where(F.col("split_name") == split)

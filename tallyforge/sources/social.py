@@ -46,17 +46,17 @@ def read_relation_file(spark: SparkSession, folder: str, relation: str) -> DataF
     return spark.read.csv(path, StructType(fields), header=True, sep=SEPARATOR, **CSV_DIALECT)
 
 
-def read_network(spark: SparkSession, folder: str) -> SocialNetwork:
-    """The network in ``folder``, which holds each relation as a table or as its delivered file.
+def read_relation(spark: SparkSession, folder: str, relation: str) -> DataFrame:
+    """One relation under its declared names, from its table in ``folder`` or else from its file.
 
-    Delivered files are unpacked once, since bzip2 is slow and most analyses read a relation twice.
+    A file is unpacked once, since bzip2 is slow and most analyses read a relation twice.
     """
-    files = Folder(spark, folder)
+    if Folder(spark, folder).holds(relation + TABLE_SUFFIX):
+        return read_table(spark, folder, relation)
+    rows = read_relation_file(spark, folder, relation)
+    return materialize(rows.toDF(*TABLES[relation].names[: len(rows.columns)]))
 
-    def read(relation: str) -> DataFrame:
-        if files.holds(relation + TABLE_SUFFIX):
-            return read_table(spark, folder, relation)
-        rows = read_relation_file(spark, folder, relation)
-        return materialize(rows.toDF(*TABLES[relation].names[: len(rows.columns)]))
 
-    return SocialNetwork(**{relation: read(relation) for relation in RELATION_FILES})
+def read_network(spark: SparkSession, folder: str) -> SocialNetwork:
+    """All five relations in ``folder``."""
+    return SocialNetwork(**{name: read_relation(spark, folder, name) for name in RELATION_FILES})

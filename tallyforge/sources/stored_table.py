@@ -8,8 +8,10 @@ Nothing is overwritten or removed. A table takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyforge.sources.filesystem import Folder
 
-DEFAULT_BUCKETS = 8
+BUCKETS_SETTING = "spark.tallyforge.tableBuckets"
 PART = "part"
 
 
@@ -37,9 +39,17 @@ class _Version:
     parts: dict[str, str] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, delivery: Delivery) -> bool:
+        return self.deliveries.get(delivery.source, -1) >= delivery.sequence
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
 
-def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
+def hash_buckets(spark: SparkSession, column: str) -> str:
     """The partitioning for a table whose key has no natural ranges."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, "8"))
     return f"pmod(xxhash64({column}), {buckets})"
 
 
@@ -57,11 +67,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
-        return self._current().number > 0
+        return self._folder.holds(_version_file(1))
 
     def holds(self, delivery: Delivery) -> bool:
         """Whether ``delivery``, or a later one from the same source, has been applied."""
-        return self._current().deliveries.get(delivery.source, -1) >= delivery.sequence
+        return self._current().holds(delivery)
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not change the result."""
@@ -85,13 +95,14 @@ class StoredTable:
     ) -> None:
         """Fold ``changes`` into the table, unless ``delivery`` has been applied already.
 
-        ``combine`` gets stored and new rows together and returns the rows to keep.
-        ``partitioning`` is an integer SQL expression over the key with few distinct values. It
-        is fixed by the first merge, and only the parts that the changes fall in are rewritten.
+        ``changes`` has one row per key. ``combine`` gets stored and new rows together and returns
+        one per key again. ``partitioning`` is an integer SQL expression over the key, never null
+        and with few distinct values. It is fixed by the first merge, and only the parts that the
+        changes fall in are rewritten.
         """
-        if self.holds(delivery):
-            return
         current, name = self._current(), f"data/{uuid.uuid4().hex}"
+        if current.holds(delivery):
+            return
         partitioning = current.partitioning or partitioning
         try:
             touched = list(current.parts)
@@ -123,10 +134,16 @@ class StoredTable:
         return [f"{self._folder.path}/data/{name}" for name in unused]
 
     def _current(self) -> _Version:
-        names = self._folder.names_in("versions")
-        if not names:
+        """The last version, found by bisection because a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.holds(_version_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        if latest == 0:
             return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
+        return _Version(**json.loads(self._folder.read_text(_version_file(latest))))
 
     def _read_parts(self, version: _Version, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{version.parts[part]}" for part in parts]
@@ -144,8 +161,7 @@ class StoredTable:
         if delivery is not None:
             deliveries[delivery.source] = delivery.sequence
         version = _Version(previous.number + 1, schema.jsonValue(), partitioning, parts, deliveries)
-        name = f"versions/{version.number:012d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(version)))
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.sources.delimited import CSV_DIALECT, parse_positional
 from tallyforge.sources.schemas import TABLES
 from tallyforge.sources.social import RELATION_FILES, SEPARATOR
-from tallyforge.sources.tables import is_table, table_path
+from tallyforge.sources.tables import is_table
 
 
 def arrivals(
@@ -28,10 +28,12 @@ def arrivals(
     if "raw_line" in schema.names:
         blanks = {field.name: F.lit(None).cast(field.dataType) for field in schema}
         return reader.text(path).withColumns({**blanks, "raw_line": F.col("value")}).drop("value")
-    sep = SEPARATOR if dataset in RELATION_FILES else ","
-    return reader.csv(path, schema, header=True, sep=sep, **CSV_DIALECT)
+    if dataset in RELATION_FILES:
+        return reader.csv(path, schema, header=True, sep=SEPARATOR, **CSV_DIALECT)
+    return reader.csv(path, schema, header=True, enforceSchema=False, **CSV_DIALECT)
 
 
-def table_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder as a stream of its files."""
-    return arrivals(spark, table_path(data_dir, name), name)
+def corpus_arrivals(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """The arriving lines of one split of the corpus. Text files count as that split."""
+    lines = arrivals(spark, path, "corpus_lines")
+    return lines.where(F.col("split_name").isNull() | (F.col("split_name") == split))

@@ -8,7 +8,7 @@ from tallyforge.operators.flights import weekday_stats
 from tallyforge.operators.vocabulary import word_and_line_counts
 from tallyforge.runtime import spread
 from tallyforge.sources.lines import parse_documents
-from tallyforge.sources.stored_table import DEFAULT_BUCKETS, Delivery, StoredTable, hash_buckets
+from tallyforge.sources.stored_table import Delivery, StoredTable, hash_buckets
 from tallyforge.streaming.sinks import for_each_delivery, publish_aggregate
 
 
@@ -19,15 +19,13 @@ def keep_weekday_stats(
     return publish_aggregate(weekday_stats(flights), folder, every)
 
 
-def keep_word_counts(
-    lines: DataFrame, folder: str, *, buckets: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
+def keep_word_counts(lines: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Keep ``(term, n, n_lines)`` current for a stream of tagged pages. No term is forgotten."""
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         table = StoredTable(batch.sparkSession, folder)
         counts = word_and_line_counts(spread(batch))
-        table.add(counts, ["term"], hash_buckets("term", buckets), delivery)
+        table.add(counts, ["term"], hash_buckets(batch.sparkSession, "term"), delivery)
 
     return for_each_delivery(parse_documents(lines).select("text"), apply, folder, every)
 
@@ -38,7 +36,6 @@ def keep_post_activity(
     post_creators: DataFrame,
     folder: str,
     *,
-    buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``(post_id, person_id, n_likes, n_replies, activity)`` current from two streams.
@@ -56,7 +53,7 @@ def keep_post_activity(
         keys = ["post_id", "person_id"]
         authored = counts.join(post_creators, "post_id").select(*keys, *counts.columns[1:])
         table = StoredTable(batch.sparkSession, folder)
-        table.add(authored, keys, hash_buckets("post_id", buckets), delivery)
+        table.add(authored, keys, hash_buckets(batch.sparkSession, "post_id"), delivery)
 
     liked = likes.select("post_id", F.lit(True).alias("is_like"))
     answered = replies.select("post_id", F.lit(False).alias("is_like"))

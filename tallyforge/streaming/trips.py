@@ -6,13 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.operators.fare_models import fare_line
 from tallyforge.operators.trips import clean_trips, leaderboard_totals, leaderboards
-from tallyforge.sources.stored_table import (
-    DEFAULT_BUCKETS,
-    Delivery,
-    StoredTable,
-    calendar_months,
-    hash_buckets,
-)
+from tallyforge.sources.stored_table import Delivery, StoredTable, calendar_months, hash_buckets
 from tallyforge.streaming.sinks import append_rows, for_each_delivery, publish_aggregate
 
 
@@ -27,22 +21,17 @@ def keep_fare_line(trips: DataFrame, folder: str, *, every: str | None = None) -
 
 
 def keep_leaderboards(
-    trips: DataFrame,
-    folder: str,
-    *,
-    k: int = 10,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    trips: DataFrame, folder: str, *, k: int = 10, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``(ranking, rank, code, score)`` of the best taxis and drivers current.
 
     Anyone may rise to the top later, so the totals of all are kept in a second table.
     """
+    partitioning = hash_buckets(trips.sparkSession, "code")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         totals = StoredTable(batch.sparkSession, f"{folder}/totals")
-        changes = leaderboard_totals(batch)
-        totals.add(changes, ["ranking", "code"], hash_buckets("code", buckets), delivery)
+        totals.add(leaderboard_totals(batch), ["ranking", "code"], partitioning, delivery)
         StoredTable(batch.sparkSession, folder).replace(leaderboards(totals.read(), k))
 
     return for_each_delivery(clean_trips(trips), apply, folder, every)

@@ -68,6 +68,10 @@ def line_file(folder, data_dir, dataset):
     return write_text(folder / f"{dataset}.txt", read_rows(data_dir, dataset))
 
 
+def encyclopedia_files(folder, data_dir):
+    return [line_file(folder, data_dir, name) for name in ("wiki_lines", "category_lines")]
+
+
 def social_files(folder, data_dir):
     for relation, name in RELATION_FILES.items():
         rows = read_rows(data_dir, relation)
@@ -83,4 +87,5 @@ def report_lines(folder):
 
 def _splits(data_dir, dataset):
     rows = read_rows(data_dir, dataset)
-    return [(name, [row for row in rows if row["split_name"] == name]) for name in ("train", "test")]
+    for split in ("train", "test"):
+        yield split, [row for row in rows if row["split_name"] == split]

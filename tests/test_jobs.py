@@ -71,7 +71,7 @@ def test_words_are_looked_up_in_a_text_file(spark, tiny_dir, tmp_path):
 
 
 def test_predicted_categories_are_saved_and_the_index_reported(spark, tiny_dir, tmp_path, reported):
-    pages, links = (files.line_file(tmp_path, tiny_dir, n) for n in ("wiki_lines", "category_lines"))
+    pages, links = files.encyclopedia_files(tmp_path, tiny_dir)
     folders = [str(tmp_path / f"text-{number}") for number in (1, 2, 3)]
     votes = wiki.predict_text_categories(spark, pages, links, folders)
     assert_matches_sql(votes, wiki_sql.WIKI_CATEGORY_PREDICTION_JOB, tiny_dir)
@@ -93,7 +93,7 @@ def test_every_text_needs_its_output_folder(spark):
 
 
 def test_category_statistics_are_exact_but_for_the_median(spark, small_dir, tmp_path):
-    summary = wiki.summarize_categories(spark, files.line_file(tmp_path, small_dir, "category_lines"))
+    summary = wiki.summarize_categories(spark, files.encyclopedia_files(tmp_path, small_dir)[1])
     assert_matches_sql(summary.select(summary.columns[:3]), wiki_sql.TOP_CATEGORIES, small_dir)
     ((*moments, median),) = {row[3:] for row in summary.collect()}
     (exact,) = run_sql(wiki_sql.GROUP_SIZE_STATS, small_dir).fetchall()
@@ -124,13 +124,14 @@ def test_accepted_and_quarantined_trips_add_up_also_after_a_rerun(spark, awkward
     folders = str(tmp_path / "accepted"), str(tmp_path / "quarantine")
     for _ in range(2):
         accepted = ingest.ingest_trips(spark, table_path(awkward_dir, "taxi_trips"), *folders)
-    raw, set_aside = read_table(spark, awkward_dir, "taxi_trips"), StoredTable(spark, folders[1]).read()
+    raw = read_table(spark, awkward_dir, "taxi_trips")
+    set_aside = StoredTable(spark, folders[1]).read()
     assert accepted.count() + set_aside.count() == raw.count()
     assert set_aside.exceptAll(raw).isEmpty()
 
 
 def test_text_files_are_ingested_like_their_tables(spark, tiny_dir, tmp_path):
-    pages, links = (files.line_file(tmp_path, tiny_dir, n) for n in ("wiki_lines", "category_lines"))
+    pages, links = files.encyclopedia_files(tmp_path, tiny_dir)
     corpus = files.corpus_files(tmp_path, tiny_dir)
     for job, paths, sql in [
         (ingest.ingest_pages, [pages], wiki_sql.WIKI_PAGES_INGEST),
@@ -141,6 +142,23 @@ def test_text_files_are_ingested_like_their_tables(spark, tiny_dir, tmp_path):
         assert_matches_sql(stored.drop("line_no"), without_line_numbers(sql), tiny_dir)
 
 
+def test_jobs_read_what_the_ingest_jobs_have_stored(spark, awkward_dir, tmp_path):
+    names = ("taxi_trips", "wiki_lines", "category_lines", "corpus_lines")
+    raw_trips, raw_pages, raw_links, raw_corpus = (table_path(awkward_dir, name) for name in names)
+    trips, pages, links, corpus = (str(tmp_path / name) for name in names)
+    ingest.ingest_trips(spark, raw_trips, trips, str(tmp_path / "quarantine"))
+    ingest.ingest_pages(spark, raw_pages, pages)
+    ingest.ingest_links(spark, raw_links, links)
+    ingest.ingest_corpus(spark, raw_corpus, raw_corpus, corpus)
+
+    outputs = [str(tmp_path / f"text-{number}") for number in (1, 2, 3)]
+    votes = wiki.predict_text_categories(spark, pages, links, outputs)
+    descent, words = taxi.descend_to_total_paid(spark, trips), rulings.look_up_words(spark, corpus)
+    assert_matches_sql(votes, wiki_sql.WIKI_CATEGORY_PREDICTION_JOB, awkward_dir)
+    assert_matches_sql(descent, taxi_sql.TAXI_TOTAL_BOLD_DRIVER_JOB, awkward_dir)
+    assert_matches_sql(words, corpus_sql.CORPUS_DICTIONARY_JOB, awkward_dir)
+
+
 def test_the_command_line_passes_paths_and_options(spark, tiny_dir, tmp_path, capsys):
     path = files.trip_file(tmp_path, tiny_dir)
     cli.main(["taxi-rankings", path, str(tmp_path / "a"), str(tmp_path / "b"), "--k", "2"])

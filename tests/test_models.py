@@ -17,7 +17,8 @@ def recall_of(rows):
 
 
 @pytest.mark.parametrize(
-    ("query", "cut"), [(classifiers.text_logistic_regression, 0.5), (classifiers.text_linear_svm, 0)]
+    ("query", "cut"),
+    [(classifiers.text_logistic_regression, 0.5), (classifiers.text_linear_svm, 0)],
 )
 def test_text_classifiers_score_every_test_line(spark, small_dir, query, cut):
     rows = sorted(query(spark, small_dir).collect())
@@ -29,7 +30,9 @@ def test_text_classifiers_score_every_test_line(spark, small_dir, query, cut):
 @pytest.mark.parametrize(
     ("query", "cut"), [(wines.wine_logistic_regression, 0.5), (wines.wine_linear_svm, 0)]
 )
-def test_wine_verdicts_ignore_other_test_samples_and_row_order(spark, small_dir, tmp_path, query, cut):
+def test_wine_verdicts_ignore_other_test_samples_and_row_order(
+    spark, small_dir, tmp_path, query, cut
+):
     rows = query(spark, small_dir).collect()
     assert all(row.prediction == (row[2] > cut) for row in rows)
     assert recall_of(rows) > 0.7

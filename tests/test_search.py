@@ -1,21 +1,26 @@
 """Vocabulary sketches, and exact and approximate nearest neighbours."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import neighbours
+from tallyforge.operators.categories import knn_categories
 from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
-from tallyforge.plans import wiki, wiki_sql
+from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
 from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tallyforge.sources.datasets import read_pages
+from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import table_path
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", ["cosine_knn_batch", "tag_uncategorised_pages"])
-def test_queries_too_many_to_broadcast_get_the_same_answers(spark, request, configure, name, folder):
+def test_the_join_for_many_queries_is_exact(spark, request, configure, name, folder):
     configure(BROADCAST_ROWS_SETTING, 0)
     configure(ROWS_PER_TASK_SETTING, 500)
     data_dir = request.getfixturevalue(folder)
@@ -23,6 +28,33 @@ def test_queries_too_many_to_broadcast_get_the_same_answers(spark, request, conf
     assert_matches_sql(result, getattr(wiki_sql, name.upper()), data_dir)
 
 
+@pytest.mark.parametrize("rows_per_task", [50, 10**6], ids=["pruned", "listed"])
+def test_votes_are_exact_when_some_pages_have_very_many_categories(spark, configure, rows_per_task):
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    draw = random.Random(3)
+    links = [(draw.choice([0, 0, 1, draw.randrange(30)]), draw.randrange(150)) for _ in range(500)]
+    nearest = {query: draw.sample(range(12), 3) + [99] for query in range(60)}
+    expected = []
+    for query, pages in nearest.items():
+        votes = Counter(category for page, category in links if page in pages)
+        best = sorted(votes.items(), key=lambda entry: (-entry[1], entry[0]))[:4]
+        expected += [(query, rank, *entry) for rank, entry in enumerate(best, start=1)]
+    pairs = [(query, page) for query, pages in nearest.items() for page in pages]
+    found = knn_categories(
+        local_frame(spark, pairs, "query_id int, doc_id int"),
+        local_frame(spark, links, "doc_id int, category int"),
+        k=4,
+    )
+    assert rows_of(found) == expected
+
+
+def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward_dir):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    configure(ROWS_PER_TASK_SETTING, 1)
+    frequencies = corpus.term_frequencies(spark, awkward_dir)
+    assert_matches_sql(frequencies, corpus_sql.TERM_FREQUENCIES, awkward_dir)
+
+
 def test_ties_are_broken_alike_across_tiles(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE", 4)
     tags = wiki.tag_uncategorised_pages(spark, awkward_dir)

@@ -32,7 +32,8 @@ def memberships(spark, sets):
 
 def all_pairs(sets, min_size=1):
     keys = sorted(key for key in sets if len(sets[key]) >= min_size)
-    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(keys, 2))
+    pairs = combinations(keys, 2)
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs)
     scored = [(a, b, shared, union, shared / union) for a, b, shared, union in sizes if shared]
     return sorted(scored, key=lambda pair: (-pair[4], pair))
 

@@ -19,7 +19,7 @@ from tests import delivered_files as files
 from tests.brute_force import parse_line
 from tests.support import assert_same_rows, read_rows, rows_of
 
-TRIP_LINE = "T1,D1,2013-01-01 00:00:00,2013-01-01 00:02:00,120,0.44,0,0,0,0,CSH,3.50,0.50,0.5,0,0,4.50"
+TRIP_LINE = "T1,D1,2013-01-01 00:00:00,2013-01-01 00:02:00,120,0.44,0,0,0,0,CSH,4,0,0.5,0,0,4.50"
 
 
 def table_values(data_dir, dataset):

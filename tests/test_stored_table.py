@@ -89,7 +89,8 @@ def test_earnings_weigh_each_trip_alike_and_survive_a_stop(spark, tmp_path):
     folder = str(tmp_path / "earnings")
     slow, fast = trip(total_amount="10"), trip(total_amount="10", trip_secs="120")
     first = write_rows(tmp_path / "1.parquet", "taxi_trips", [slow, slow, slow])
-    second = write_rows(tmp_path / "2.parquet", "taxi_trips", [fast, {**fast, "hack_license": "D2"}])
+    newcomer = {**fast, "hack_license": "D2"}
+    second = write_rows(tmp_path / "2.parquet", "taxi_trips", [fast, newcomer])
     merge_earnings(spark, first, "first", folder)
     with stop_before_publishing(), pytest.raises(InterruptedError):
         merge_earnings(spark, second, "second", folder)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -104,7 +105,8 @@ def test_two_streams_survive_stops(spark, tiny_dir, tmp_path):
     datasets = ("person_likes", "comment_replies")
     inboxes = [Inbox(spark, tmp_path, name, read_rows(tiny_dir, name)) for name in datasets]
     run_with_stops(lambda *both: counters.keep_post_activity(*both, authors, folder), *inboxes)
-    assert_matches_sql(StoredTable(spark, folder).read(), streams_sql.STREAM_POST_ACTIVITY, tiny_dir)
+    activity = StoredTable(spark, folder).read()
+    assert_matches_sql(activity, streams_sql.STREAM_POST_ACTIVITY, tiny_dir)
 
 
 def test_a_batch_that_is_run_again_is_appended_once(spark, tiny_dir, tmp_path):
@@ -137,7 +139,7 @@ def test_a_batch_that_is_run_again_is_appended_once(spark, tiny_dir, tmp_path):
     ],
     ids=["headerless CSV", "CSV with a header", "text"],
 )
-def test_a_running_stream_picks_up_delivered_files(spark, tiny_dir, tmp_path, job, dataset, deliver, sql):
+def test_a_running_stream_picks_up_files(spark, tiny_dir, tmp_path, job, dataset, deliver, sql):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     query = job(arrivals(spark, str(inbox), dataset), folder, every="100 milliseconds")
@@ -163,7 +165,7 @@ def test_resumed_training_ends_with_the_same_model(spark, tiny_dir, tmp_path):
     def learner(name):
         inbox = Inbox(spark, tmp_path / name, "corpus_lines", corpus_rows(tiny_dir, "train"))
         folder, schedule = str(tmp_path / name / "model"), Schedule(2, batch_size=None)
-        return inbox, folder, lambda lines: classifier.keep_training(lines, folder, schedule=schedule)
+        return inbox, folder, partial(classifier.keep_training, folder=folder, schedule=schedule)
 
     inbox, steady_folder, start = learner("steady")
     for _ in range(3):

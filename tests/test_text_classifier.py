@@ -109,7 +109,7 @@ def test_optimizers_are_compared_on_equal_terms(spark, small_dir, dense):
         assert [row.tp, row.fp, row.fn, row.tn] == brute_force.outcome_counts(labels, verdicts)
 
 
-def test_top_terms_from_a_text_file_separate_the_classes(spark, small_dir, dense, tmp_path, reported):
+def test_ranked_terms_separate_the_classes(spark, small_dir, dense, tmp_path, reported):
     train, _ = corpus_files(tmp_path, small_dir)
     ranking = sorted(rulings.rank_ruling_terms(spark, train).collect(), key=lambda row: row.rank)
     assert ranking == sorted(ranking, key=lambda row: (-row.coefficient, row.term))
