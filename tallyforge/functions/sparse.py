@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A multiplication in a dense matrix product is about this much cheaper than a scattered one.
-DENSE_SPEEDUP = 150
+DENSE_SPEEDUP = 1000
 
 
 class SparseBlock(NamedTuple):

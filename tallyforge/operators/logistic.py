@@ -88,8 +88,8 @@ def train_logistic(examples: DataFrame, n: int, fits: Sequence[Fit], schedule: S
     n_blocks = math.ceil(batch_size / EXAMPLES_PER_BLOCK)
     tasks = min(math.ceil(n_blocks / BLOCKS_PER_TASK), parallelism(examples.sparkSession))
     blocks = (
-        batches.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-        .repartition(tasks, "block")
+        batches.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+        .repartitionById(tasks, F.col("block"))
         .groupBy("iteration", "block")
         .applyInArrow(_pack, "iteration int, examples binary")
         .persist()

@@ -2,31 +2,32 @@
 
 Documents and queries each have a sparse ``vector`` of unit length with positive values, so a cosine
 is a dot product. Only positive cosines count, and ties go to the lowest ``doc_id``.
+
+As in a search engine, the collection is partitioned by document rather than by term. Each task
+matches queries against its own documents and passes on only the best it has seen, so no pair is
+ever shuffled, and neither common words nor copies make one task larger than another.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyforge.functions.sparse import SparseBlock, inner_products
-from tallyforge.functions.vectors import array_sum, vector_entries
-from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, most_frequent, top_k_per_group
-from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join
-from tallyforge.runtime import fits_broadcast, materialize
+from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
+from tallyforge.runtime import fits_broadcast, materialize, parallelism, rows_per_task
 
 # Inside a task, vectors are scored in tiles of at most this many on either side.
 TILE = 1024
 
-# The scan pays for every query however short, so each counts as at least this many entries.
-MIN_QUERY_ENTRIES = 32
+# A search pays for every vector however short, so each counts as at least this many entries.
+MIN_ENTRIES = 32
 
-# The most widely used terms, which the join treats apart because they link nearly everything.
-COMMON_TERMS = 256
-NORM_BANDS = 10
-FLOAT_MARGIN = 1e-8
+# An entry of a packed vector is lighter than a row, so a task can take this many times more.
+ENTRIES_PER_ROW = 4
 
 
 def cosine_knn(
@@ -34,128 +35,101 @@ def cosine_knn(
 ) -> DataFrame:
     """``(query_id, rank, doc_id, cosine)`` for the ``k`` nearest documents of each query.
 
-    Queries that are small enough to broadcast are answered in one scan of the documents. More
-    are answered by a pruned join on terms. ``exclude_self`` skips a query's own id.
+    Queries that are few enough to broadcast are answered in one scan of the documents. More are
+    sent to shards of the documents in groups. ``exclude_self`` skips a query's own id.
     """
-    length = F.size("vector.indices")
-    queries = materialize(queries).where(length > 0)
-    entries = queries.agg(F.sum(F.greatest(length, F.lit(MIN_QUERY_ENTRIES)))).first()[0] or 0
-    search = _scan if fits_broadcast(queries.sparkSession, entries) else _pruned_join
-    scores = search(documents, queries, k + 1 if exclude_self else k)
+    queries = materialize(queries).where(F.size("vector.indices") > 0)
+    size, wanted = _entries(queries), k + 1 if exclude_self else k
+    if fits_broadcast(queries.sparkSession, size):
+        scores = _search_in_place(documents, queries, wanted)
+    else:
+        scores = _search_in_shards(materialize(documents), queries, size, wanted)
     if exclude_self:
         scores = scores.where(F.col("doc_id") != F.col("query_id"))
     return top_k_per_group(scores, "query_id", k, by_score("cosine"), "doc_id")
 
 
-def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
-    """``(query_id, doc_id, cosine)`` for each query's best ``k`` documents of one tile."""
-    documents = documents.sort_by("doc_id")
-    cosines = inner_products(*(SparseBlock.from_arrow(t["vector"]) for t in (queries, documents)))
-    # A whole number that sorts like the ranking: by descending cosine, then by position.
-    order = np.arange(len(documents)) - np.rint(cosines * 10**SCORE_DECIMALS) * len(documents)
-    kept = min(k, len(documents))
-    best = np.argpartition(order, kept - 1, axis=1)[:, :kept]
-    rows, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-    columns = best[rows, places]
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            "doc_id": documents["doc_id"].take(columns),
-            "cosine": cosines[rows, columns],
-        }
-    )
-
-
-def _scan(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Let each task search its own documents, and pass on only the best of each tile."""
+def best_matches(queries: pa.Table, parts: Iterable[pa.Table], k: int) -> Iterator[pa.Table]:
+    """``(query_id, doc_id, cosine)`` rows that include each query's best ``k`` of all ``parts``.
+
+    The documents stream by, and one is passed on only if it ranks among the best so far.
+    """
+    searches = [
+        (tile["query_id"], SparseBlock.from_arrow(tile["vector"]), np.zeros((len(tile), k)))
+        for tile in _tiles(queries)
+    ]
+    for documents in (tile.sort_by("doc_id") for part in parts for tile in _tiles(part)):
+        block = SparseBlock.from_arrow(documents["vector"])
+        for query_ids, query_block, leaders in searches:
+            cosines = inner_products(query_block, block)
+            rows, columns = _new_leaders(cosines, leaders)
+            ids = {"query_id": query_ids.take(rows), "doc_id": documents["doc_id"].take(columns)}
+            yield pa.table({**ids, "cosine": cosines[rows, columns]})
+
+
+def match_columns(queries: DataFrame, documents: DataFrame) -> str:
+    """The schema of :func:`best_matches` for the ids of these DataFrames."""
+    query_type, doc_type = dict(queries.dtypes)["query_id"], dict(documents.dtypes)["doc_id"]
+    return f"query_id {query_type}, doc_id {doc_type}, cosine double"
+
+
+def _new_leaders(cosines: np.ndarray, leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that enter or tie with each row's ``leaders``, which are updated in place.
+
+    ``leaders`` holds a row's best scores so far in ascending order, as whole numbers.
+    """
+    k, width, scale = leaders.shape[1], cosines.shape[1], 10**SCORE_DECIMALS
+    active = np.flatnonzero(np.rint(cosines.max(axis=1) * scale) >= leaders[:, 0])
+    scores = np.rint(cosines[active] * scale)
+    # One number that sorts like the ranking: by descending score, then by position.
+    best = np.argpartition(np.arange(width) - scores * width, min(k, width) - 1, axis=1)[:, :k]
+    best_scores = np.take_along_axis(scores, best, axis=1)
+    leaders[active] = np.sort(np.hstack([leaders[active], best_scores]), axis=1)[:, -k:]
+    positive = cosines[active[:, np.newaxis], best] > 0
+    rows, places = np.nonzero(positive & (best_scores >= leaders[active, :1]))
+    return active[rows], best[rows, places]
+
+
+def _search_in_place(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for document_tile in _tiles(pa.Table.from_batches([batch])):
-                for query_tile in _tiles(shared.value):
-                    yield from nearest_in_tile(query_tile, document_tile, k).to_batches()
+        for matches in best_matches(shared.value, map(pa.table, batches), k):
+            yield from matches.to_batches()
 
-    query_type = queries.schema["query_id"].dataType.simpleString()
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(search, f"query_id {query_type}, doc_id {doc_type}, cosine double")
+    return documents.mapInArrow(search, match_columns(queries, documents))
 
 
-def _tiles(vectors: pa.Table) -> Iterator[pa.Table]:
-    return (vectors.slice(start, TILE) for start in range(0, len(vectors), TILE))
+def _search_in_shards(
+    documents: DataFrame, queries: DataFrame, query_entries: int, k: int
+) -> DataFrame:
+    """Cut both sides by hash into pieces that fit a task, and let each group visit each shard."""
+    spark = documents.sparkSession
+    capacity = ENTRIES_PER_ROW * rows_per_task(spark)
+    groups = math.ceil(query_entries / capacity)
+    shards = max(math.ceil(_entries(documents) / capacity), math.ceil(parallelism(spark) / groups))
 
+    def visits(vectors: DataFrame, first: Column, step: int, count: int) -> GroupedData:
+        numbers = F.sequence(first, first + step * (count - 1), F.lit(step)).cast("array<int>")
+        numbered = vectors.withColumn("visit", F.explode(numbers))
+        return numbered.repartitionById(groups * shards, F.col("visit")).groupBy("visit")
 
-def _pruned_join(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Score only the pairs that can still be among a query's best ``k``.
+    def search(group: pa.Table, shard: pa.Table) -> pa.Table:
+        no_ids = {"query_id": group["query_id"][:0], "doc_id": shard["doc_id"][:0]}
+        no_matches = pa.table({**no_ids, "cosine": np.empty(0)})
+        return pa.concat_tables([no_matches, *best_matches(group, [shard], k)])
 
-    The join runs on the rarer terms. A query's k-th best sum over those is a floor for its k-th
-    cosine. The common terms add at most the product of the two vectors' lengths in them, so a
-    pair that stays under the floor even then is dropped unseen.
-    """
-    # Copies of a vector tie on every query, so only those with the lowest ids can win.
-    documents = materialize(top_k_per_group(documents, "vector", k, "doc_id").drop("rank"))
-    uses = documents.select(F.explode("vector.indices").alias("term"))
-    common = [row.term for row in most_frequent(uses, "term", COMMON_TERMS).collect()]
-    is_common = F.col("term").isin(common)
-    doc_terms = _postings(documents, "doc", common)
-    query_terms = _postings(queries, "query", common)
-
-    rare_sums = materialize(
-        fan_out_join(doc_terms.where(~is_common), query_terms.where(~is_common), "term")
-        .groupBy("query_id", "doc_id", "query_common", "doc_common")
-        .agg(F.sum(F.col("query_value") * F.col("doc_value")).alias("rare_sum"))
-    )
-    kth = top_k_per_group(rare_sums, "query_id", k, F.desc("rare_sum")).where(F.col("rank") == k)
-    floors = materialize(kth.select("query_id", F.col("rare_sum").alias("floor")))
-    floor = F.coalesce("floor", F.lit(0.0)) - FLOAT_MARGIN
-    headroom = F.col("query_common") * F.col("doc_common")
-    on_rare_terms = lookup_join(rare_sums, floors, "query_id", "left").where(
-        F.col("rare_sum") + headroom >= floor
-    )
-
-    # A pair without a rare term needs a document that is long enough in the common ones.
-    hopeful = lookup_join(query_terms.where(is_common), floors, "query_id", "left")
-    lowest_band = _band(F.greatest(floor, F.lit(0.0)) / F.col("query_common"))
-    requests = hopeful.where(F.col("query_common") >= floor).withColumn(
-        "band", F.explode(F.sequence(lowest_band, F.lit(NORM_BANDS - 1)))
-    )
-    offers = doc_terms.where(is_common).withColumn("band", _band(F.col("doc_common")))
-    slot = F.col("term").cast("long") * NORM_BANDS + F.col("band")
-    on_common_terms = fan_out_join(
-        offers.select(slot.alias("slot"), "doc_id", "doc_common"),
-        requests.select(slot.alias("slot"), "query_id", "query_common", "floor"),
-        "slot",
-    ).where(headroom >= floor)
-
-    pair = ["query_id", "doc_id"]
-    candidates = on_rare_terms.select(*pair).union(on_common_terms.select(*pair)).distinct()
-    return _cosines(materialize(candidates), documents, queries)
-
-
-def _postings(vectors: DataFrame, side: str, common: list[int]) -> DataFrame:
-    """One row per entry, with the length of its vector in the ``common`` terms."""
-
-    def common_square(term: Column, value: Column) -> Column:
-        return F.when(term.isin(common), value * value).otherwise(0.0)
-
-    squares = F.zip_with("vector.indices", "vector.values", common_square)
-    measured = vectors.withColumn("common", F.sqrt(array_sum(squares)))
-    entries = measured.select(f"{side}_id", "common", vector_entries(F.col("vector")))
-    return entries.toDF(f"{side}_id", f"{side}_common", "term", f"{side}_value")
-
-
-def _band(length: Column) -> Column:
-    return F.least(F.floor(length * NORM_BANDS), F.lit(NORM_BANDS - 1))
-
-
-def _cosines(pairs: DataFrame, documents: DataFrame, queries: DataFrame) -> DataFrame:
-    hot_queries = find_hot_keys("query_id", pairs)
-    pairs = lookup_join(pairs, documents, "doc_id")
-    queries = queries.withColumnRenamed("vector", "query")
-    pairs = lookup_join(pairs, queries, "query_id", hot=hot_queries)
-    products = F.map_zip_with(
-        F.map_from_arrays("vector.indices", "vector.values"),
-        F.map_from_arrays("query.indices", "query.values"),
-        lambda _, left, right: F.coalesce(left * right, F.lit(0.0)),
-    )
-    return pairs.select("query_id", "doc_id", array_sum(F.map_values(products)).alias("cosine"))
+    group = F.pmod(F.xxhash64("query_id"), F.lit(groups))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    guests = visits(queries, group * shards, 1, shards)
+    hosts = visits(documents, shard, shards, groups)
+    return guests.cogroup(hosts).applyInArrow(search, match_columns(queries, documents))
+
+
+def _entries(vectors: DataFrame) -> int:
+    size = F.greatest(F.size("vector.indices"), F.lit(MIN_ENTRIES))
+    return vectors.agg(F.sum(size)).first()[0] or 0
+
+
+def _tiles(vectors: pa.Table) -> Iterator[pa.Table]:
+    return (vectors.slice(start, TILE) for start in range(0, len(vectors), TILE))

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.vectors import reweigh, vector_entries
-from tallyforge.operators.neighbours import nearest_in_tile
+from tallyforge.operators.neighbours import best_matches, match_columns
 from tallyforge.operators.ranking import by_score, top_k_per_group
 from tallyforge.operators.term_matrix import TfIdfIndex
-from tallyforge.runtime import materialize, parallelism
+from tallyforge.runtime import materialize
 
 # About how many filed documents are sorted together. An anchor with more is split by hash.
 SHARD_SIZE = 50_000
 
+AS_QUERIES = {"doc_id": "query_id"}
+
 
 def related_documents(
     index: TfIdfIndex, k: int = 10, anchors: int = 6, tile_size: int = 512
@@ -38,8 +40,8 @@ def related_documents(
     salt = F.pmod(F.xxhash64("doc_id", "anchor"), F.ceil(F.col("df") / SHARD_SIZE))
     order = Window.partitionBy("shard").orderBy("anchor", "companion", F.xxhash64("doc_id"))
     tiles = (
-        filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)))
-        .repartition(parallelism(vectors.sparkSession), "shard")
+        filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)).cast("int"))
+        .repartitionById(shards, F.col("shard"))
         .withColumn("tile", F.floor((F.row_number().over(order) - 1) / tile_size))
         .select("shard", "tile", "doc_id", "vector")
     )
@@ -47,12 +49,11 @@ def related_documents(
     def search(tile: pa.Table) -> pa.Table:
         codes = tile["doc_id"].combine_chunks().dictionary_encode().indices
         once = tile.take(np.unique(codes, return_index=True)[1])
-        return nearest_in_tile(once.rename_columns({"doc_id": "query_id"}), once, k + 1)
+        return pa.concat_tables(best_matches(once.rename_columns(AS_QUERIES), [once], k + 1))
 
-    id_type = vectors.schema["doc_id"].dataType.simpleString()
     found = (
         tiles.groupBy("shard", "tile")
-        .applyInArrow(search, f"query_id {id_type}, doc_id {id_type}, cosine double")
+        .applyInArrow(search, match_columns(vectors.withColumnsRenamed(AS_QUERIES), vectors))
         .toDF("doc_id", "neighbour_id", "cosine")
         .where(F.col("doc_id") != F.col("neighbour_id"))
         .groupBy("doc_id", "neighbour_id")

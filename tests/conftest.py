@@ -17,9 +17,12 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session("local[*]", settings)

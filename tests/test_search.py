@@ -18,11 +18,11 @@ from tallyforge.sources.tables import table_path
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize(("folder", "rows_per_task"), [("small_dir", 3000), ("awkward_dir", 20)])
 @pytest.mark.parametrize("name", ["cosine_knn_batch", "tag_uncategorised_pages"])
-def test_the_join_for_many_queries_is_exact(spark, request, configure, name, folder):
+def test_search_in_shards_is_exact(spark, request, configure, name, folder, rows_per_task):
     configure(BROADCAST_ROWS_SETTING, 0)
-    configure(ROWS_PER_TASK_SETTING, 500)
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
     data_dir = request.getfixturevalue(folder)
     result = getattr(wiki, name)(spark, data_dir)
     assert_matches_sql(result, getattr(wiki_sql, name.upper()), data_dir)
