@@ -45,6 +45,23 @@ def tag_uncategorised_pages(index: TfIdfIndex, links: DataFrame, k: int = 10) ->
     return knn_categories(neighbours, links, k).withColumnRenamed("query_id", "doc_id")
 
 
+def prediction_accuracy(neighbours: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
+    """``(rank, n_pages, n_right, accuracy)``: how often the votes name a page's own category.
+
+    ``neighbours`` relates pages (``query_id``) to other pages (``doc_id``), so a page never votes
+    on itself. Only pages with links of their own are judged.
+    """
+    truth = materialize(links.select(F.col("doc_id").alias("query_id"), "category").distinct())
+    judged = neighbours.join(truth.select("query_id").distinct(), "query_id")
+    return (
+        knn_categories(judged, links, k)
+        .join(truth.withColumn("right", F.lit(True)), ["query_id", "category"], "left")
+        .groupBy("rank")
+        .agg(F.count("*").alias("n_pages"), F.count("right").alias("n_right"))
+        .withColumn("accuracy", F.col("n_right") / F.col("n_pages"))
+    )
+
+
 def category_top_terms(
     index: TfIdfIndex, links: DataFrame, n_categories: int = 10, k: int = 10
 ) -> DataFrame:

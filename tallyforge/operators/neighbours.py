@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.sparse import SparseBlock, inner_products
 from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
-from tallyforge.runtime import fits_broadcast, materialize, parallelism, rows_per_task
+from tallyforge.runtime import deal_out, fits_broadcast, materialize, parallelism, rows_per_task
 
 # Inside a task, vectors are scored in tiles of at most this many on either side.
 TILE = 1024
@@ -110,9 +110,9 @@ def _search_in_shards(
     shards = max(math.ceil(_entries(documents) / capacity), math.ceil(parallelism(spark) / groups))
 
     def visits(vectors: DataFrame, first: Column, step: int, count: int) -> GroupedData:
-        numbers = F.sequence(first, first + step * (count - 1), F.lit(step)).cast("array<int>")
+        numbers = F.sequence(first, first + step * (count - 1), F.lit(step))
         numbered = vectors.withColumn("visit", F.explode(numbers))
-        return numbered.repartitionById(groups * shards, F.col("visit")).groupBy("visit")
+        return deal_out(numbered, "visit", groups * shards).groupBy("visit")
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
         no_ids = {"query_id": group["query_id"][:0], "doc_id": shard["doc_id"][:0]}

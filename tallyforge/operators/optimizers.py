@@ -34,7 +34,7 @@ class Optimizer:
     """An update rule with its settings. ``penalty`` weighs the sum of squared coefficients.
 
     Two rules differ from their textbook forms: "nesterov" looks ahead by the velocity of two
-    steps ago, and "rmsprop" averages all earlier squared gradients evenly.
+    steps ago unless ``lagged`` is off, and "rmsprop" averages all earlier squared gradients evenly.
     """
 
     rule: str = "sgd"
@@ -42,6 +42,7 @@ class Optimizer:
     penalty: float = 0.01
     decay: float = 0.9
     square_decay: float = 0.999
+    lagged: bool = True
 
     def __post_init__(self) -> None:
         if self.rule not in RULES:
@@ -56,8 +57,8 @@ class Optimizer:
             case "momentum":
                 direction = velocity = self.decay * velocity + gradient
             case "nesterov":
-                direction = self.decay * memory + gradient
                 velocity, memory = self.decay * velocity + gradient, velocity
+                direction = self.decay * (state.memory if self.lagged else velocity) + gradient
             case "adam":
                 velocity = _blend(velocity, gradient, self.decay)
                 memory = _blend(memory, gradient**2, self.square_decay)

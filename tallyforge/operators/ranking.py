@@ -22,7 +22,9 @@ def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     Each task keeps only its best ``k`` rows, so nothing is sorted in full.
     """
     best = df.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    # One window holds these k rows. Without a key, Spark would warn that it holds all the data.
+    window = Window.partitionBy(F.hash(df.columns[0]) * 0).orderBy(*order)
+    return best.select(F.row_number().over(window).alias("rank"), "*")
 
 
 def top_k_per_group(df: DataFrame, group: str, k: int, *order: Column | str) -> DataFrame:

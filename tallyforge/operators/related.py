@@ -17,7 +17,7 @@ from tallyforge.functions.vectors import reweigh, vector_entries
 from tallyforge.operators.neighbours import best_matches, match_columns
 from tallyforge.operators.ranking import by_score, top_k_per_group
 from tallyforge.operators.term_matrix import TfIdfIndex
-from tallyforge.runtime import materialize
+from tallyforge.runtime import deal_out, materialize
 
 # About how many filed documents are sorted together. An anchor with more is split by hash.
 SHARD_SIZE = 50_000
@@ -38,10 +38,10 @@ def related_documents(
     filed = index.vocabulary.describe(anchored, df=index.df).withColumnRenamed("term", "anchor")
     shards = _shard_count(index.n_rows * anchors, tile_size)
     salt = F.pmod(F.xxhash64("doc_id", "anchor"), F.ceil(F.col("df") / SHARD_SIZE))
+    sharded = filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)))
     order = Window.partitionBy("shard").orderBy("anchor", "companion", F.xxhash64("doc_id"))
     tiles = (
-        filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)).cast("int"))
-        .repartitionById(shards, F.col("shard"))
+        deal_out(sharded, "shard", shards)
         .withColumn("tile", F.floor((F.row_number().over(order) - 1) / tile_size))
         .select("shard", "tile", "doc_id", "vector")
     )

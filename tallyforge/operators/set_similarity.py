@@ -48,12 +48,15 @@ class _Sets:
     hot_sets: list[HotKey]
 
 
-def top_jaccard_pairs(memberships: DataFrame, min_size: int = 1, k: int = 10) -> DataFrame:
+def top_jaccard_pairs(
+    memberships: DataFrame, min_size: int = 1, k: int = 10, *, both_directions: bool = False
+) -> DataFrame:
     """The exact ``k`` most similar pairs: ``(rank, set_a, set_b, n_shared, n_union, jaccard)``.
 
     ``memberships`` holds distinct, non-null rows of two columns: set and member. Each pair
-    appears once, with ``set_a < set_b``, and ties go to the lowest ids. Min-hashing proposes a
-    few good pairs, and the k-th best of those becomes the threshold of an exact search.
+    appears once, with ``set_a < set_b``, unless ``both_directions`` ranks its mirror image too.
+    Ties go to the lowest ids. Min-hashing proposes a few good pairs, and the k-th best of those
+    becomes the threshold of an exact search.
     """
     sets = _grade(memberships, min_size)
     # Sets with one fingerprint score alike against any other, so only their lowest ids can win.
@@ -62,6 +65,9 @@ def top_jaccard_pairs(memberships: DataFrame, min_size: int = 1, k: int = 10) ->
     best = seeds.orderBy(F.desc("jaccard")).limit(k).collect()
     threshold = best[-1].jaccard if len(best) == k else 0.0
     pairs = _verify(sets, _candidates(sets, profiles, threshold, sample_size=math.inf))
+    if both_directions:
+        directions = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a")
+        pairs = pairs.select(directions.alias("set_a", "set_b"), *pairs.columns[2:])
     return top_k(pairs, k, F.desc("jaccard"), "set_a", "set_b")
 
 

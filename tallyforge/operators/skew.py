@@ -12,12 +12,17 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.runtime import fits_broadcast, materialize, parallelism, rows_per_task
+from tallyforge.runtime import (
+    PIECES_PER_TASK,
+    fits_broadcast,
+    materialize,
+    parallelism,
+    rows_per_task,
+)
 from tallyforge.sources.local import local_frame
 
 # Any further key yields under a thousandth of the join, and is joined without salt.
 MAX_HOT_KEYS = 1000
-CELLS_PER_TASK = 4
 
 
 class HotKey(NamedTuple):
@@ -108,7 +113,7 @@ def _salt(
     meet in exactly one cell.
     """
     spark = left.sparkSession
-    limit, max_cells = rows_per_task(spark), CELLS_PER_TASK * parallelism(spark)
+    limit, max_cells = rows_per_task(spark), PIECES_PER_TASK * parallelism(spark)
     shapes = [(k.value, *_grid_shape(k, limit, max_cells)) for k in hot]
     shapes = [(value, height, width) for value, height, width in shapes if height * width > 1]
     if not shapes:

@@ -108,6 +108,13 @@ def approx_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_documents(_index(spark, data_dir))
 
 
+def approx_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank by rank, how often the votes of related pages name a category that a page has."""
+    related = approx_related_pages(spark, data_dir).select("doc_id", "neighbour_id")
+    voters = related.toDF("query_id", "doc_id")
+    return categories.prediction_accuracy(voters, _links(spark, data_dir))
+
+
 def cosine_knn_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search text in ``benchmark``, the ten most similar ``documents``."""
     index = TfIdfIndex.fit(_documents(spark, data_dir))

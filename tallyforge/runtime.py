@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -15,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.tallyforge.rowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.tallyforge.broadcastRows"
 
+# Work is cut into at most this many pieces for each task that can run, to even out their sizes.
+PIECES_PER_TASK = 4
+
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -91,6 +95,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def deal_out(df: DataFrame, column: str, pieces: int) -> DataFrame:
+    """Hand pieces of work, numbered from 0 in ``column``, to tasks in turn.
+
+    Hashing a few large pieces would leave some tasks idle and give others several.
+    """
+    tasks = min(pieces, PIECES_PER_TASK * parallelism(df.sparkSession))
+    return df.withColumn(column, F.col(column).cast("int")).repartitionById(tasks, F.col(column))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

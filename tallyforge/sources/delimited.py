@@ -96,7 +96,9 @@ def parse_positional(lines: DataFrame, schema: StructType) -> DataFrame:
     pruned, so fields are counted on the raw line. The parsed record is unpacked by a generator,
     which keeps later filters from each parsing the line again. Works on streams too.
     """
-    record = F.from_csv("value", schema.simpleString(), CSV_DIALECT)
+    # The parser ends a record at the noncharacter U+FFFF, which would cost all fields after it.
+    line = F.replace("value", F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    record = F.from_csv(line, schema.simpleString(), CSV_DIALECT)
     return lines.where(field_count(F.col("value")) == len(schema)).select(F.inline(F.array(record)))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import neighbours
-from tallyforge.operators.categories import knn_categories
+from tallyforge.operators.categories import knn_categories, prediction_accuracy
 from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
@@ -48,6 +48,16 @@ def test_votes_are_exact_when_some_pages_have_very_many_categories(spark, config
     assert rows_of(found) == expected
 
 
+def test_prediction_accuracy_by_hand(spark):
+    links = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, "a")]
+    pairs = [(1, 2), (2, 1), (3, 1), (4, 1)]
+    scores = prediction_accuracy(
+        local_frame(spark, pairs, "query_id int, doc_id int"),
+        local_frame(spark, links, "doc_id int, category string"),
+    )
+    assert rows_of(scores) == [(1, 3, 2, 2 / 3), (2, 2, 1, 1 / 2)]
+
+
 def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward_dir):
     configure(BROADCAST_ROWS_SETTING, 0)
     configure(ROWS_PER_TASK_SETTING, 1)

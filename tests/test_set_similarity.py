@@ -46,6 +46,12 @@ def test_top_pairs_are_exact(spark, configure, seed, min_size, k):
     assert rows_of(top_jaccard_pairs(memberships(spark, sets), min_size, k)) == expected
 
 
+def test_pairs_can_be_ranked_in_both_directions(spark):
+    sets = {1: range(1, 14), 2: range(2, 15), 3: range(1, 13)}
+    pairs = top_jaccard_pairs(memberships(spark, sets), 13, both_directions=True)
+    assert rows_of(pairs) == [(1, 1, 2, 12, 14, 12 / 14), (2, 2, 1, 12, 14, 12 / 14)]
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.4, 2 / 3, 1.0])
 def test_threshold_search_is_exact(spark, threshold):
     sets = random_sets(4)

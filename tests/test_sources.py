@@ -107,6 +107,12 @@ def test_one_unreadable_trip_field_leaves_the_others(spark, tmp_path):
     assert (trip.dropoff_datetime, trip.total_amount) == (datetime(2013, 1, 1, 0, 2), "4.50")
 
 
+def test_a_noncharacter_does_not_cut_a_trip_short(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(TRIP_LINE.replace("T1", "T\uffff"), encoding="utf-8")
+    trip = read_trips(spark, str(tmp_path)).first()
+    assert (trip.medallion, trip.total_amount) == ("T\N{REPLACEMENT CHARACTER}", "4.50")
+
+
 def test_trip_headers_are_skipped_in_every_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text(f"{','.join(schemas.TAXI_TRIPS.names)}\n{TRIP_LINE}\n")

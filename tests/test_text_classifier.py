@@ -43,6 +43,13 @@ def test_the_first_adam_step_has_the_length_of_the_rate_unless_its_memory_is_pri
     assert primed.coefficients == pytest.approx([-3.2e-6], rel=0.02)
 
 
+def test_the_textbook_nesterov_rule_looks_ahead_from_its_first_step():
+    start, gradient = TrainingState(np.zeros(1), np.zeros(1), np.zeros(1)), np.ones(1)
+    assert Optimizer("nesterov").step(start, gradient).coefficients == pytest.approx([-0.01])
+    textbook = Optimizer("nesterov", lagged=False)
+    assert textbook.step(start, gradient).coefficients == pytest.approx([-0.019])
+
+
 def test_an_unknown_optimizer_is_refused():
     with pytest.raises(ValueError, match="unknown optimizer"):
         Optimizer("newton")
@@ -67,6 +74,17 @@ def test_sums_of_many_tasks_are_added_up_in_two_stages(corpus, dense, monkeypatc
     np.testing.assert_allclose(fit.state.coefficients, theta, atol=1e-10)
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, corpus, dense):
+    class Forgetful(Optimizer):
+        def step(self, state, gradient):
+            spark.catalog.clearCache()
+            return super().step(state, gradient)
+
+    (fit,) = corpus.train([Forgetful("adam")], Schedule(iterations=3, batch_size=None))
+    theta, _ = dense.train("adam", [dense.ids] * 3)
+    np.testing.assert_allclose(fit.state.coefficients, theta, atol=1e-10)
+
+
 def test_an_empty_batch_is_skipped(corpus):
     schedule = Schedule(iterations=12, batch_size=1)
     fits = corpus.train([Optimizer()], schedule)
