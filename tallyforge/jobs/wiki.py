@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators import categories
-from tallyforge.operators.ranking import group_size_stats
 from tallyforge.operators.term_matrix import SEARCH_VOCABULARY_SIZE, TfIdfIndex
 from tallyforge.runtime import materialize
 from tallyforge.sources.datasets import read_links, read_pages
@@ -63,13 +62,7 @@ def summarize_categories(
 
     Every row repeats the maximum, mean, population deviation and approximate median.
     """
-    links = materialize(read_links(spark, links_path).select("doc_id", "category"))
-    names = ("max", "mean", "stddev", "median")
-    per_page = group_size_stats(links, "doc_id", rank_error).select(F.struct(*names)).scalar()
-    ranking = categories.top_categories(links, k)
-    return ranking.withColumn("per_page", per_page).select(
-        *ranking.columns, *(F.col("per_page")[name].alias(f"{name}_per_page") for name in names)
-    )
+    return categories.category_statistics(read_links(spark, links_path), k, rank_error)
 
 
 def _report_index(index: TfIdfIndex) -> None:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators.neighbours import cosine_knn
-from tallyforge.operators.ranking import by_score, group_sizes, most_frequent, top_k_per_group
+from tallyforge.operators.ranking import (
+    by_score,
+    group_size_stats,
+    group_sizes,
+    most_frequent,
+    top_k,
+    top_k_per_group,
+)
 from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join, sized_join
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize
@@ -15,6 +22,23 @@ def top_categories(links: DataFrame, k: int = 10) -> DataFrame:
     return most_frequent(links, "category", k, "n_links")
 
 
+def category_statistics(links: DataFrame, k: int = 10, rank_error: float = 0.0) -> DataFrame:
+    """:func:`top_categories`, with ``max``, ``mean``, ``stddev`` and ``median`` ``_per_page``.
+
+    The links are counted per category and per page in the same pass.
+    """
+    both_keys = F.stack(F.lit(2), F.lit(True), "doc_id", F.lit(False), "category")
+    keyed = links.select(both_keys.alias("is_page", "key"))
+    sizes = materialize(keyed.groupBy("is_page", "key").agg(F.count("*").alias("n")))
+    used = sizes.where(~F.col("is_page")).select("key", "n").toDF("category", "n_links")
+    ranking = top_k(used, k, F.desc("n_links"), "category")
+    names = ("max", "mean", "stddev", "median")
+    per_page = group_size_stats(sizes.where("is_page"), rank_error).select(F.struct(*names))
+    return ranking.withColumn("per_page", per_page.scalar()).select(
+        *ranking.columns, *(F.col("per_page")[name].alias(f"{name}_per_page") for name in names)
+    )
+
+
 def knn_categories(neighbours: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, category, votes)``: each link of each query's neighbours is one vote."""
     voters = materialize(neighbours.select("query_id", "doc_id"))

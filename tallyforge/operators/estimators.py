@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.features import assemble_features
-from tallyforge.runtime import materialize, parallelism, rows_per_task
+from tallyforge.runtime import materialize, parallelism
 
 SEED = 200
 
 # Fitting takes many short passes, in which a task with fewer rows is mostly overhead.
 MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def logistic_regression(iterations: int) -> LogisticRegression:
@@ -58,9 +59,8 @@ def training_set(examples: DataFrame, key: str, n: int) -> DataFrame:
 
     Trees choose their thresholds from a sample, so a model is repeatable only on a fixed layout.
     """
-    spark = examples.sparkSession
-    worthwhile = min(math.ceil(n / MIN_ROWS_PER_TASK), parallelism(spark))
-    tasks = max(worthwhile, math.ceil(n / rows_per_task(spark)), 1)
+    worthwhile = min(math.ceil(n / MIN_ROWS_PER_TASK), parallelism(examples.sparkSession))
+    tasks = max(worthwhile, math.ceil(n / MAX_ROWS_PER_TASK), 1)
     return materialize(examples.repartition(tasks, key).sortWithinPartitions(key))
 
 

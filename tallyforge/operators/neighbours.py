@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.sparse import SparseBlock, inner_products
 from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
-from tallyforge.runtime import deal_out, fits_broadcast, materialize, parallelism, rows_per_task
+from tallyforge.runtime import deal_out, fits_broadcast, materialize, parallelism
 
 # Inside a task, vectors are scored in tiles of at most this many on either side.
 TILE = 1024
@@ -26,8 +26,8 @@ TILE = 1024
 # A search pays for every vector however short, so each counts as at least this many entries.
 MIN_ENTRIES = 32
 
-# An entry of a packed vector is lighter than a row, so a task can take this many times more.
-ENTRIES_PER_ROW = 4
+# The entries in one shard of documents, and in one group of queries: about 50 MB each.
+SHARD_ENTRIES = 4_000_000
 
 
 def cosine_knn(
@@ -104,10 +104,9 @@ def _search_in_shards(
     documents: DataFrame, queries: DataFrame, query_entries: int, k: int
 ) -> DataFrame:
     """Cut both sides by hash into pieces that fit a task, and let each group visit each shard."""
-    spark = documents.sparkSession
-    capacity = ENTRIES_PER_ROW * rows_per_task(spark)
-    groups = math.ceil(query_entries / capacity)
-    shards = max(math.ceil(_entries(documents) / capacity), math.ceil(parallelism(spark) / groups))
+    groups = math.ceil(query_entries / SHARD_ENTRIES)
+    to_fill_cluster = math.ceil(parallelism(documents.sparkSession) / groups)
+    shards = max(math.ceil(_entries(documents) / SHARD_ENTRIES), to_fill_cluster)
 
     def visits(vectors: DataFrame, first: Column, step: int, count: int) -> GroupedData:
         numbers = F.sequence(first, first + step * (count - 1), F.lit(step))

@@ -48,8 +48,8 @@ def most_frequent(df: DataFrame, key: str, k: int, name: str = "n") -> DataFrame
     return top_k(group_sizes(df, key, name), k, F.desc(name), key)
 
 
-def group_size_stats(df: DataFrame, key: str, rank_error: float = 0.0) -> DataFrame:
-    """One row on the sizes of the groups: ``n_groups, max, mean, stddev, median``.
+def group_size_stats(sizes: DataFrame, rank_error: float = 0.0) -> DataFrame:
+    """One row on the :func:`group_sizes` in ``n``: ``n_groups, max, mean, stddev, median``.
 
     The deviation is the population's, and the median is the lower one. It is exact by default,
     from a histogram of the distinct sizes, of which n rows allow no more than sqrt(2n). With a
@@ -59,7 +59,7 @@ def group_size_stats(df: DataFrame, key: str, rank_error: float = 0.0) -> DataFr
         median = F.percentile_approx("n", 0.5, math.ceil(1 / rank_error))
     else:
         median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n)").cast("long")
-    return group_sizes(df, key).agg(
+    return sizes.agg(
         F.count("*").alias("n_groups"),
         F.max("n").alias("max"),
         F.avg("n").alias("mean"),

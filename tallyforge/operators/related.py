@@ -19,8 +19,11 @@ from tallyforge.operators.ranking import by_score, top_k_per_group
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import deal_out, materialize
 
-# About how many filed documents are sorted together. An anchor with more is split by hash.
-SHARD_SIZE = 50_000
+# Filed documents are sorted in shards: enough of them to work in parallel, unless that would
+# leave each with too few tiles.
+MIN_SHARDS = 64
+MIN_TILES_PER_SHARD = 4
+MAX_SHARD_SIZE = 50_000
 
 AS_QUERIES = {"doc_id": "query_id"}
 
@@ -35,16 +38,7 @@ def related_documents(
     """
     vectors = materialize(index.document_vectors())
     anchored = _file_under_anchors(vectors, index.vocabulary.size, anchors)
-    filed = index.vocabulary.describe(anchored, df=index.df).withColumnRenamed("term", "anchor")
-    shards = _shard_count(index.n_rows * anchors, tile_size)
-    salt = F.pmod(F.xxhash64("doc_id", "anchor"), F.ceil(F.col("df") / SHARD_SIZE))
-    sharded = filed.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)))
-    order = Window.partitionBy("shard").orderBy("anchor", "companion", F.xxhash64("doc_id"))
-    tiles = (
-        deal_out(sharded, "shard", shards)
-        .withColumn("tile", F.floor((F.row_number().over(order) - 1) / tile_size))
-        .select("shard", "tile", "doc_id", "vector")
-    )
+    filed = index.vocabulary.describe(anchored, df=index.df)
 
     def search(tile: pa.Table) -> pa.Table:
         codes = tile["doc_id"].combine_chunks().dictionary_encode().indices
@@ -52,7 +46,8 @@ def related_documents(
         return pa.concat_tables(best_matches(once.rename_columns(AS_QUERIES), [once], k + 1))
 
     found = (
-        tiles.groupBy("shard", "tile")
+        _cut_into_tiles(filed, index.n_rows * anchors, tile_size)
+        .groupBy("shard", "tile")
         .applyInArrow(search, match_columns(vectors.withColumnsRenamed(AS_QUERIES), vectors))
         .toDF("doc_id", "neighbour_id", "cosine")
         .where(F.col("doc_id") != F.col("neighbour_id"))
@@ -63,9 +58,18 @@ def related_documents(
     return best.select("doc_id", "neighbour_id", "rank", "cosine")
 
 
-def _shard_count(rows: int, tile_size: int) -> int:
-    """Enough shards to keep each small, and up to 64 for parallelism if they fill some tiles."""
-    return max(math.ceil(rows / SHARD_SIZE), min(rows // (4 * tile_size), 64), 1)
+def _cut_into_tiles(filed: DataFrame, rows: int, tile_size: int) -> DataFrame:
+    """``(shard, tile, doc_id, vector)`` for about that many ``rows`` of filed documents.
+
+    A shard is sorted by one task. An anchor that might not fit in one is split by hash.
+    """
+    shard_size = min(max(rows // MIN_SHARDS, MIN_TILES_PER_SHARD * tile_size), MAX_SHARD_SIZE)
+    shards = max(math.ceil(rows / shard_size), 1)
+    salt = F.pmod(F.xxhash64("doc_id", "term"), F.ceil(F.col("df") / shard_size))
+    sharded = filed.withColumn("shard", F.pmod(F.xxhash64("term", salt), F.lit(shards)))
+    order = Window.partitionBy("shard").orderBy("term", "companion", F.xxhash64("doc_id"))
+    tile = F.floor((F.row_number().over(order) - 1) / tile_size).alias("tile")
+    return deal_out(sharded, "shard", shards).select("shard", tile, "doc_id", "vector")
 
 
 def _file_under_anchors(vectors: DataFrame, width: int, count: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyforge.runtime import (
     fits_broadcast,
     materialize,
     parallelism,
-    rows_per_task,
+    rows_per_key,
 )
 from tallyforge.sources.local import local_frame
 
@@ -46,7 +46,7 @@ def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) ->
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
     )
     output = F.col("left_rows").cast("double") * F.col("right_rows")
-    heaviest = sizes.where(output > rows_per_task(left.sparkSession)).orderBy(output.desc(), key)
+    heaviest = sizes.where(output > rows_per_key(left.sparkSession)).orderBy(output.desc(), key)
     return [HotKey(*row) for row in heaviest.limit(MAX_HOT_KEYS).collect()]
 
 
@@ -113,7 +113,7 @@ def _salt(
     meet in exactly one cell.
     """
     spark = left.sparkSession
-    limit, max_cells = rows_per_task(spark), PIECES_PER_TASK * parallelism(spark)
+    limit, max_cells = rows_per_key(spark), PIECES_PER_TASK * parallelism(spark)
     shapes = [(k.value, *_grid_shape(k, limit, max_cells)) for k in hot]
     shapes = [(value, height, width) for value, height, width in shapes if height * width > 1]
     if not shapes:

@@ -38,7 +38,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact maximum, mean, deviation and median of the number of categories per page."""
-    stats = ranking.group_size_stats(_links(spark, data_dir), "doc_id")
+    stats = ranking.group_size_stats(ranking.group_sizes(_links(spark, data_dir), "doc_id"))
     return stats.toDF("n_pages", *(f"{name}_per_page" for name in stats.columns[1:]))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-ROWS_PER_TASK_SETTING = "spark.tallyforge.rowsPerTask"
+ROWS_PER_KEY_SETTING = "spark.tallyforge.rowsPerKey"
 BROADCAST_ROWS_SETTING = "spark.tallyforge.broadcastRows"
 
 # Work is cut into at most this many pieces for each task that can run, to even out their sizes.
@@ -74,14 +74,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def rows_per_task(spark: SparkSession) -> int:
+def rows_per_key(spark: SparkSession) -> int:
     """How many rows one join key may produce before it is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
+    return int(spark.conf.get(ROWS_PER_KEY_SETTING, "50000"))
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether that many narrow rows may be sent to every executor."""
-    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, "2000000"))
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyforge.functions.text import (
     letter_tokens,
     whitespace_tokens,
 )
+from tallyforge.functions.vectors import bag_of_words, count_terms, dot_products, normalize, reweigh
 from tallyforge.sources.local import local_frame
 from tests.awkward_tables import ODD_TEXTS
 from tests.brute_force import words
@@ -65,6 +66,24 @@ def test_labels_come_from_the_marker_in_the_id(spark):
     assert evaluate(spark, lambda doc_id: label_from_id(doc_id, anywhere=True), ids) == [1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 100])
+def test_vector_functions_by_hand(spark, configure, rows_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    texts = local_frame(spark, zip([None, "c a c x b c", "", "x"]), "text string").coalesce(1)
+    tokens = letter_tokens(F.col("text"))
+    counts = count_terms(tokens, pa.array(["a", "b", "c"]))
+    no_text, known, empty, unknown = texts.select(
+        counts,
+        normalize(reweigh(counts, np.array([4.0, 0.0, 1.0])), order=2),
+        dot_products(counts, np.array([[1.0, 1.0, 1.0], [0.0, 0.0, -2.0]])),
+        bag_of_words(tokens),
+    ).collect()
+    assert known[:3] == (([0, 1, 2], [1, 1, 3]), ([0, 2], [0.8, 0.6]), [5, -6])
+    assert dict(known[3]) == {"a": 1, "b": 1, "c": 3, "x": 1}
+    assert no_text == empty == (([], []), ([], []), [0, 0], [])
+    assert unknown == (*empty[:3], [("x", 1)])
+
+
 @pytest.mark.parametrize(
     ("statistic", "dof", "tail"),
     [

@@ -6,7 +6,7 @@ import pytest
 
 from tallyforge.operators import graph
 from tallyforge.plans import social, social_sql
-from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
+from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import read_table
 from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
 @pytest.fixture(params=[1, 3, 11], ids=lambda hubs: f"{hubs} hubs")
 def hub_dir(request, tmp_path, configure):
     """A random graph of 120 people, in which a few know and are known by about half."""
-    configure(ROWS_PER_TASK_SETTING, 400)
+    configure(ROWS_PER_KEY_SETTING, 400)
     draw = random.Random(request.param)
     people = draw.sample(range(-500, 500), 120)
     edges = [(draw.choice(people), draw.choice(people)) for _ in range(250)]

@@ -8,7 +8,7 @@ import pytest
 from tallyforge import cli
 from tallyforge.jobs import flights, ingest, rulings, social, taxi, wiki
 from tallyforge.operators.activity import activity_correlation
-from tallyforge.operators.ranking import group_size_stats
+from tallyforge.operators.ranking import group_size_stats, group_sizes
 from tallyforge.plans import corpus_sql, flights_sql, social_sql, taxi_sql, wiki_sql
 from tallyforge.plans.catalog import named_queries
 from tallyforge.sources.local import local_frame
@@ -105,7 +105,7 @@ def test_category_statistics_are_exact_but_for_the_median(spark, small_dir, tmp_
 
 def test_the_median_is_the_lower_one(spark):
     keys = local_frame(spark, zip("a" + "b" * 2 + "c" * 3 + "d" * 10), "key string")
-    assert group_size_stats(keys, "key").first().median == 2
+    assert group_size_stats(group_sizes(keys, "key")).first().median == 2
 
 
 def test_correlation_can_include_people_who_only_post_or_only_like(spark, tmp_path):

@@ -11,26 +11,26 @@ from tallyforge.operators.categories import knn_categories, prediction_accuracy
 from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
-from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
+from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
 from tallyforge.sources.datasets import read_pages
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import table_path
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 
-@pytest.mark.parametrize(("folder", "rows_per_task"), [("small_dir", 3000), ("awkward_dir", 20)])
+@pytest.mark.parametrize(("folder", "entries"), [("small_dir", 12_000), ("awkward_dir", 80)])
 @pytest.mark.parametrize("name", ["cosine_knn_batch", "tag_uncategorised_pages"])
-def test_search_in_shards_is_exact(spark, request, configure, name, folder, rows_per_task):
+def test_search_in_shards_is_exact(spark, request, configure, monkeypatch, name, folder, entries):
     configure(BROADCAST_ROWS_SETTING, 0)
-    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", entries)
     data_dir = request.getfixturevalue(folder)
     result = getattr(wiki, name)(spark, data_dir)
     assert_matches_sql(result, getattr(wiki_sql, name.upper()), data_dir)
 
 
-@pytest.mark.parametrize("rows_per_task", [50, 10**6], ids=["pruned", "listed"])
-def test_votes_are_exact_when_some_pages_have_very_many_categories(spark, configure, rows_per_task):
-    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+@pytest.mark.parametrize("rows_per_key", [50, 10**6], ids=["pruned", "listed"])
+def test_votes_are_exact_when_some_pages_have_very_many_categories(spark, configure, rows_per_key):
+    configure(ROWS_PER_KEY_SETTING, rows_per_key)
     draw = random.Random(3)
     links = [(draw.choice([0, 0, 1, draw.randrange(30)]), draw.randrange(150)) for _ in range(500)]
     nearest = {query: draw.sample(range(12), 3) + [99] for query in range(60)}
@@ -60,7 +60,7 @@ def test_prediction_accuracy_by_hand(spark):
 
 def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward_dir):
     configure(BROADCAST_ROWS_SETTING, 0)
-    configure(ROWS_PER_TASK_SETTING, 1)
+    configure(ROWS_PER_KEY_SETTING, 1)
     frequencies = corpus.term_frequencies(spark, awkward_dir)
     assert_matches_sql(frequencies, corpus_sql.TERM_FREQUENCIES, awkward_dir)
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallyforge.operators.set_similarity import similar_pairs, top_jaccard_pairs
 from tallyforge.plans import social, social_sql
-from tallyforge.runtime import ROWS_PER_TASK_SETTING
+from tallyforge.runtime import ROWS_PER_KEY_SETTING
 from tallyforge.sources.local import local_frame
 from tests.support import rows_of, run_sql
 
@@ -40,7 +40,7 @@ def all_pairs(sets, min_size=1):
 
 @pytest.mark.parametrize(("seed", "min_size", "k"), [(1, 1, 10), (2, 13, 3), (3, 5, 400)])
 def test_top_pairs_are_exact(spark, configure, seed, min_size, k):
-    configure(ROWS_PER_TASK_SETTING, 200)
+    configure(ROWS_PER_KEY_SETTING, 200)
     sets = random_sets(seed)
     expected = [(rank, *pair) for rank, pair in enumerate(all_pairs(sets, min_size)[:k], start=1)]
     assert rows_of(top_jaccard_pairs(memberships(spark, sets), min_size, k)) == expected

@@ -3,14 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.operators.skew import HotKey, fan_out_join, find_hot_keys, lookup_join, sized_join
-from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
-from tests.support import rows_of
+from tallyforge.operators.skew import (
+    HotKey,
+    fan_out_join,
+    find_hot_keys,
+    lookup_join,
+    selective_join,
+    sized_join,
+)
+from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
 def behave_like_a_large_join(configure):
-    configure(ROWS_PER_TASK_SETTING, 20)
+    configure(ROWS_PER_KEY_SETTING, 20)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
@@ -46,6 +53,15 @@ def test_fan_out_join_is_whole_and_balanced(spark, left_size, right_size):
     assert largest_share(salted) < 0.4 < largest_share(plain)
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
+def test_a_selective_side_is_broadcast_only_if_it_fits(spark, configure, limit, strategy):
+    configure(BROADCAST_ROWS_SETTING, limit)
+    rows, wanted = skewed(spark, 100, "a"), skewed(spark, 50, "b")
+    joined = selective_join(rows, wanted, "key")
+    assert strategy in physical_plan(joined)
+    assert rows_of(joined) == rows_of(rows.join(wanted, "key"))
+
+
 def test_a_lookup_too_large_to_broadcast_is_salted_instead(spark, configure):
     configure(BROADCAST_ROWS_SETTING, 100)
     lookup = spark.range(900).toDF("key")
