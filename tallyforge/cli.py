@@ -112,10 +112,11 @@ def _summary(function: Callable) -> str:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     many = typing.get_origin(parameter.annotation) is Sequence
-    convert = parameter.annotation if parameter.annotation in (int, float) else str
+    convert, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     shape = {"type": convert, "nargs": "+" if many else None}
     if parameter.kind is parameter.KEYWORD_ONLY:
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="[%(default)s]", **shape)
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, default=parameter.default, help=hint, **shape)
     else:
         command.add_argument(parameter.name, **shape)

@@ -1,4 +1,4 @@
-"""Jobs that fit several models side by side and judge them on held-out data."""
+"""Jobs that fit several models side by side and evaluate them on held-out data."""
 
 import logging
 import time
@@ -52,7 +52,7 @@ def compare_text_classifiers(
     log.info("first vocabulary terms: %s", features.vocabulary.terms[:10].to_pylist())
     slots = sorted(row.term_index for row in selection)
 
-    def judge(kind: str, feature_set: str) -> DataFrame:
+    def evaluate(kind: str, feature_set: str) -> DataFrame:
         view = partial(_only_slots, slots=slots if feature_set == "selected" else [])
         name = f"{kind} on {feature_set} terms"
         with _timed(f"fitting {name}"):
@@ -61,8 +61,8 @@ def compare_text_classifiers(
             predictions = estimators.classify(model, view(test))
             return _score_card(predictions, model=kind, feature_set=feature_set)
 
-    contests = (partial(judge, *entry) for entry in product(TEXT_ESTIMATORS, ("all", "selected")))
-    cards = reduce(DataFrame.union, run_together(spark, *contests))
+    runs = (partial(evaluate, *entry) for entry in product(TEXT_ESTIMATORS, ("all", "selected")))
+    cards = reduce(DataFrame.union, run_together(spark, *runs))
     return cards if features.classes.both_present else cards.limit(0)
 
 
@@ -83,10 +83,11 @@ def compare_wine_models(
     log.info("class weights: %s for label 0, %s for label 1", *trainer.classes.complement_weights())
     test = read_wines(spark, test_path, "test")
 
-    def judge(kind: str) -> DataFrame:
+    def evaluate(kind: str) -> DataFrame:
         return _score_card(trainer.classify(kind, test), model=kind)
 
-    cards = reduce(DataFrame.union, run_together(spark, *(partial(judge, kind) for kind in models)))
+    runs = (partial(evaluate, kind) for kind in models)
+    cards = reduce(DataFrame.union, run_together(spark, *runs))
     return cards if trainer.classes.both_present else cards.limit(0)
 
 
@@ -100,14 +101,14 @@ def compare_price_models(
     markets = materialize(price_models.split_markets(read_prices(spark, prices_path)))
     n_markets = markets.count()
 
-    def judge(kind: str) -> tuple:
+    def evaluate(kind: str) -> tuple:
         held_out = price_models.predict_prices(markets, kind).where(~F.col("is_train"))
         errors = regression_metrics(held_out).first()
         return kind, n_markets, n_markets - errors.n, errors.n, errors.mae, errors.mse
 
     return local_frame(
         spark,
-        run_together(spark, *(partial(judge, kind) for kind in models)),
+        run_together(spark, *(partial(evaluate, kind) for kind in models)),
         "model string, n_markets long, n_train long, n_test long, mae double, mse double",
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.logistic import FULL_BATCH, Fit, Schedule
 from tallyforge.operators.metrics import classification_metrics, with_outcome
-from tallyforge.operators.optimizers import RULES, standard_optimizer
+from tallyforge.operators.optimizers import RULES, Optimizer, standard_optimizer
 from tallyforge.operators.text_classifier import (
     DICTIONARY_SIZE,
     TextModel,
@@ -53,7 +53,7 @@ def fit_model(
 ) -> TextModel | None:
     """Train one classifier and log the cost of every iteration."""
     corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
-    fits = _train(corpus, [optimizer], schedule)
+    fits = _train(corpus, [standard_optimizer(optimizer)], schedule)
     return corpus.model(fits[0]) if fits else None
 
 
@@ -63,6 +63,8 @@ def train_classifier(
     model_folder: str,
     *,
     optimizer: str = "rmsprop",
+    learning_rate: float | None = None,
+    penalty: float | None = None,
     iterations: int = 50,
     batch_size: int = 512,
 ) -> DataFrame:
@@ -72,7 +74,8 @@ def train_classifier(
     """
     corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
     schedule = Schedule(iterations, batch_size)
-    fits = _train(corpus, [optimizer], schedule)
+    tuned = standard_optimizer(optimizer, learning_rate=learning_rate, penalty=penalty)
+    fits = _train(corpus, [tuned], schedule)
     if fits:
         StoredTable(spark, model_folder).replace(corpus.model(fits[0]).as_table(spark))
         log.info("model stored in %s", model_folder)
@@ -135,7 +138,8 @@ def compare_optimizers(
     All optimizers share each pass over the examples.
     """
     corpus = TrainingCorpus(read_corpus(spark, train_path, "train"))
-    fits = _train(corpus, RULES, Schedule(iterations, batch_size=None))
+    optimizers = [standard_optimizer(rule) for rule in RULES]
+    fits = _train(corpus, optimizers, Schedule(iterations, batch_size=None))
     if fits:
         models = [fit.state.coefficients for fit in fits]
         verdicts = predict_linear(read_corpus(spark, test_path, "test"), corpus.dictionary, models)
@@ -152,8 +156,10 @@ def compare_optimizers(
     return scores.drop("n_positive", "n_negative")
 
 
-def _train(corpus: TrainingCorpus, rules: Sequence[str], schedule: Schedule) -> list[Fit]:
-    fits = corpus.train([standard_optimizer(rule) for rule in rules], schedule)
+def _train(
+    corpus: TrainingCorpus, optimizers: Sequence[Optimizer], schedule: Schedule
+) -> list[Fit]:
+    fits = corpus.train(optimizers, schedule)
     if not fits:
         log.warning("nothing to train on: %s", corpus.classes)
     for fit in fits:

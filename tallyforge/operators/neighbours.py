@@ -4,8 +4,9 @@ Documents and queries each have a sparse ``vector`` of unit length with positive
 is a dot product. Only positive cosines count, and ties go to the lowest ``doc_id``.
 
 As in a search engine, the collection is partitioned by document rather than by term. Each task
-matches queries against its own documents and passes on only the best it has seen, so no pair is
-ever shuffled, and neither common words nor copies make one task larger than another.
+matches queries against its own documents and passes on only the best it has seen, so other pairs
+are never shuffled, and neither common words nor copies make one task larger than another. A join on
+terms would instead shuffle a row for every word that a query and a document share.
 """
 
 import math

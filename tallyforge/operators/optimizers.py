@@ -1,6 +1,6 @@
 """The rules that turn the gradient which Spark has summed into a step of the coefficients."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -74,9 +74,10 @@ class Optimizer:
         return TrainingState(coefficients, velocity, memory, steps)
 
 
-def standard_optimizer(rule: str) -> Optimizer:
-    """A rule with the settings that the text classifier uses for it."""
-    return Optimizer(rule, 0.05, 0.05) if rule == "rmsprop" else Optimizer(rule)
+def standard_optimizer(rule: str, **overrides: float | None) -> Optimizer:
+    """A rule with the settings that the text classifier uses for it, but for those given."""
+    usual = Optimizer(rule, 0.05, 0.05) if rule == "rmsprop" else Optimizer(rule)
+    return replace(usual, **{name: value for name, value in overrides.items() if value is not None})
 
 
 def _blend(old: np.ndarray, new: np.ndarray, decay: float) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Queries that train and judge classifiers of court rulings on ``corpus_lines``."""
+"""Queries that train and evaluate classifiers of court rulings on ``corpus_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

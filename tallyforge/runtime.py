@@ -90,7 +90,7 @@ def spread(df: DataFrame) -> DataFrame:
     An input with enough files or splits to occupy the cluster is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() > cores:
+    if df.rdd.getNumPartitions() > cores or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyforge.sources.filesystem import Folder
 from tallyforge.sources.stored_table import Delivery, StoredTable
 
+PROGRESS = "progress"
+
 
 def append_rows(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
@@ -28,8 +31,12 @@ def for_each_delivery(
     """Hand every micro-batch to ``apply`` as a numbered delivery.
 
     A batch that is repeated after a stop has the same rows and number, so a stored table that
-    already holds it skips it.
+    already holds it skips it. Those numbers mean nothing without the progress that gave them, so
+    a table that has lost it is refused.
     """
+    spark = rows.sparkSession
+    if StoredTable(spark, folder).exists() and not Folder(spark, folder).holds(PROGRESS):
+        raise ValueError(f"{folder} holds a table but no stream's progress; use a new folder")
     writer = rows.writeStream.foreachBatch(lambda batch, n: apply(batch, Delivery("stream", n)))
     return _start(writer, folder, every)
 
@@ -45,4 +52,4 @@ def publish_aggregate(totals: DataFrame, folder: str, every: str | None = None)
 
 def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{folder}/{PROGRESS}").trigger(**trigger).start()

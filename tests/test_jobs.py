@@ -166,6 +166,14 @@ def test_the_command_line_passes_paths_and_options(spark, tiny_dir, tmp_path, ca
     assert "drivers" in capsys.readouterr().out
 
 
+def test_command_line_options_take_the_types_of_their_parameters():
+    parse = cli.build_parser().parse_args
+    training = parse(["train-classifier", "in", "out", "--penalty", "0", "--iterations", "3"])
+    assert (training.penalty, training.learning_rate, training.iterations) == (0.0, None, 3)
+    assert parse(["look-up-words", "in", "--words", "a", "b"]).words == ["a", "b"]
+    assert parse(["follow-flights", "in", "out", "--every", "1 minute"]).every == "1 minute"
+
+
 def test_the_command_line_lists_and_saves_named_queries(spark, tiny_dir, tmp_path, capsys):
     cli.main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

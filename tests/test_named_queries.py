@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from tallyforge.plans.catalog import named_queries
+from tallyforge.runtime import run_together
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -27,18 +29,28 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+def on_each(spark, check, *folders):
+    """Run ``check`` on several data folders at once, since small queries mostly wait."""
+    return run_together(spark, *(partial(check, folder) for folder in folders))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+def test_query_equals_its_sql(spark, name, small_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    on_each(spark, compare, small_dir, awkward_dir, empty_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_query_without_sql_keeps_its_columns_on_degenerate_input(
     spark, name, awkward_dir, empty_dir
 ):
-    on_awkward, on_empty = (QUERIES[name](spark, folder) for folder in (awkward_dir, empty_dir))
+    on_awkward, on_empty = on_each(spark, partial(QUERIES[name], spark), awkward_dir, empty_dir)
     assert on_awkward.collect()
     assert [tuple(row) for row in on_empty.collect()] == ROWS_WITHOUT_INPUT.get(name, [])
     assert on_awkward.dtypes == on_empty.dtypes

@@ -14,7 +14,7 @@ from tallyforge.operators.logistic import Schedule
 from tallyforge.plans import streams, streams_sql
 from tallyforge.sources.filesystem import Folder
 from tallyforge.sources.stored_table import StoredTable
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import read_table, table_path
 from tallyforge.streaming import classifier, counters, trips
 from tallyforge.streaming.arrivals import arrivals
 from tallyforge.streaming.sinks import read_appended
@@ -109,6 +109,13 @@ def test_two_streams_survive_stops(spark, tiny_dir, tmp_path):
     assert_matches_sql(activity, streams_sql.STREAM_POST_ACTIVITY, tiny_dir)
 
 
+def test_a_table_without_its_progress_is_not_counted_into(spark, tiny_dir, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    lines = arrivals(spark, table_path(tiny_dir, "wiki_lines"), "wiki_lines")
+    with pytest.raises(ValueError, match="progress"):
+        counters.keep_word_counts(lines, str(tmp_path))
+
+
 def test_a_batch_that_is_run_again_is_appended_once(spark, tiny_dir, tmp_path):
     folder = tmp_path / "out"
     inbox = Inbox(spark, tmp_path, "taxi_trips", read_rows(tiny_dir, "taxi_trips"))
