@@ -55,6 +55,10 @@ class DenseClassifier:
         vector[list(known)] = list(known.values())
         return np.append(vector / max(vector.sum(), 1), 1)
 
+    def held_out_margins(self, theta, data_dir):
+        pooled = pooled_counts(corpus_documents(data_dir, "test"))
+        return {doc_id: self.vector(counts) @ theta for doc_id, counts in pooled.items()}
+
     def train(self, rule, batches=None):
         """The final coefficients, and ``(cost, intercept, norm)`` per iteration."""
         rate = 0.05 if rule == "rmsprop" else 0.01

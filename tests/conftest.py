@@ -2,11 +2,13 @@
 
 import logging
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from tallyforge.runtime import get_session
+from tallyforge.plans.catalog import named_queries
+from tallyforge.runtime import get_session, materialize
 from tallyforge.sources.schemas import TABLES
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import write_tables
@@ -53,6 +55,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
+@pytest.fixture(scope="session")
+def awkward_result(spark, awkward_dir):
+    """The result of a named query on the awkward tables, computed once for all tests."""
+    return cache(lambda name: materialize(named_queries()[name](spark, awkward_dir)))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -29,11 +29,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def on_each(spark, check, *folders):
-    """Run ``check`` on several data folders at once, since small queries mostly wait."""
-    return run_together(spark, *(partial(check, folder) for folder in folders))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(spark, name, small_dir, awkward_dir, empty_dir):
     def compare(data_dir):
@@ -43,14 +38,14 @@ def test_query_equals_its_sql(spark, name, small_dir, awkward_dir, empty_dir):
             error.add_note(f"on the tables in {data_dir}")
             raise
 
-    on_each(spark, compare, small_dir, awkward_dir, empty_dir)
+    # Small queries mostly wait, so the three folders are checked at once.
+    folders = (small_dir, awkward_dir, empty_dir)
+    run_together(spark, *(partial(compare, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_without_sql_keeps_its_columns_on_degenerate_input(
-    spark, name, awkward_dir, empty_dir
-):
-    on_awkward, on_empty = on_each(spark, partial(QUERIES[name], spark), awkward_dir, empty_dir)
-    assert on_awkward.collect()
+def test_query_without_sql_keeps_its_columns_on_empty_input(spark, name, awkward_result, empty_dir):
+    on_empty = QUERIES[name](spark, empty_dir)
     assert [tuple(row) for row in on_empty.collect()] == ROWS_WITHOUT_INPUT.get(name, [])
-    assert on_awkward.dtypes == on_empty.dtypes
+    assert awkward_result(name).collect()
+    assert on_empty.dtypes == awkward_result(name).dtypes

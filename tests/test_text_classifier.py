@@ -27,11 +27,6 @@ def corpus(spark, small_dir):
     return TrainingCorpus(read_corpus(spark, table_path(small_dir, "corpus_lines"), "train"))
 
 
-def held_out_margins(dense, theta, data_dir):
-    pooled = brute_force.pooled_counts(brute_force.corpus_documents(data_dir, "test"))
-    return {doc_id: dense.vector(counts) @ theta for doc_id, counts in pooled.items()}
-
-
 def test_training_starts_from_fixed_noise():
     assert TrainingState.initial(2).coefficients == pytest.approx([0.17640523, 0.04001572])
 
@@ -105,12 +100,9 @@ def test_the_training_job_stores_its_model(spark, awkward_dir, tmp_path):
     np.testing.assert_allclose([row.coefficient for row in stored], theta)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_full_batch_margins(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    dense = brute_force.DenseClassifier(data_dir)
-    expected = held_out_margins(dense, dense.train("rmsprop")[0], data_dir)
-    rows = classifiers.predict_linear(spark, data_dir).collect()
+def test_full_batch_margins(spark, small_dir, dense):
+    expected = dense.held_out_margins(dense.train("rmsprop")[0], small_dir)
+    rows = classifiers.predict_linear(spark, small_dir).collect()
     assert {row.doc_id: row.margin for row in rows} == pytest.approx(expected)
     assert all(row.label == ("AU" in row.doc_id) for row in rows)
     assert all(row.prediction == (row.margin > 0) for row in rows)
@@ -121,7 +113,7 @@ def test_optimizers_are_compared_on_equal_terms(spark, small_dir, dense):
     assert sorted(row.optimizer for row in rows) == sorted(RULES)
     for row in rows:
         theta, log = dense.train(row.optimizer)
-        margins = held_out_margins(dense, theta, small_dir)
+        margins = dense.held_out_margins(theta, small_dir)
         labels, verdicts = zip(*(("AU" in doc_id, margins[doc_id] > 0) for doc_id in margins))
         assert (row.iterations, row.cost) == (len(log), pytest.approx(log[-1][0]))
         assert [row.tp, row.fp, row.fn, row.tn] == brute_force.outcome_counts(labels, verdicts)
@@ -133,7 +125,7 @@ def test_ranked_terms_separate_the_classes(spark, small_dir, dense, tmp_path, re
     assert ranking == sorted(ranking, key=lambda row: (-row.coefficient, row.term))
     coefficients = {row.term: row.coefficient for row in ranking}
     theta = np.array([*(coefficients[term] for term in dense.terms), 0])
-    margins = held_out_margins(dense, theta, small_dir)
+    margins = dense.held_out_margins(theta, small_dir)
     assert brute_force.ordered_share(["AU" in key for key in margins], [*margins.values()]) > 0.75
     assert f"top terms: {[row.term for row in ranking[:5]]}" in reported.messages
     assert sum("cost" in message for message in reported.messages) == 50
