@@ -34,9 +34,7 @@ SEEDS_PER_RANK = 30
 CLASSES_PER_DOUBLING = 8
 GRADES_PER_CLASS = 64
 
-# Prefixes exceed their minimum by this fraction of the threshold. Large sets must then share
-# many prefix members rather than one, which rules out those that meet by chance.
-SLACK = 1 / 8
+# Filters work this far below the threshold, so that no rounding error can lose a pair.
 FLOAT_MARGIN = 1e-9
 
 
@@ -82,7 +80,7 @@ def similar_pairs(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
-    sample_size = -math.log(miss_chance) / (SLACK * threshold) if miss_chance else math.inf
+    sample_size = -math.log(miss_chance) / _slack(threshold) if miss_chance else math.inf
     sets = _grade(memberships, min_size)
     pairs = _verify(sets, _candidates(sets, _profiles(sets), threshold, sample_size))
     return pairs.where(F.col("jaccard") >= threshold)
@@ -162,6 +160,15 @@ def _seed_pairs(profiles: DataFrame, count: int) -> DataFrame:
     return pairs.orderBy(F.desc("promise"), "small_id", "large_id").limit(count).drop("promise")
 
 
+def _slack(threshold: float) -> float:
+    """The share of a set by which its prefix exceeds the minimum, about a twentieth at most.
+
+    Large sets must then have many prefix members in common rather than one, which rules out those
+    that meet by chance. It shrinks at high thresholds, whose prefixes are short.
+    """
+    return threshold * (1.01 - threshold) / 5
+
+
 def _candidates(
     sets: _Sets, profiles: DataFrame, threshold: float, sample_size: float
 ) -> DataFrame:
@@ -172,7 +179,7 @@ def _candidates(
     have at least s times the size of the larger set in common.
     """
     t = max(threshold - FLOAT_MARGIN, 0.0)
-    slack = SLACK * t
+    slack = _slack(threshold)
 
     def grade_at(share: float) -> Column:
         return F.expr(f"percentile_disc({min(share, 1.0)}D) WITHIN GROUP (ORDER BY grade)")
