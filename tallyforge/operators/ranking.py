@@ -23,7 +23,7 @@ def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """
     best = df.orderBy(*order).limit(k)
     # One window holds these k rows. Without a key, Spark would warn that it holds all the data.
-    window = Window.partitionBy(F.hash(df.columns[0]) * 0).orderBy(*order)
+    window = Window.partitionBy(F.hash(df.columns[0]).bitwiseAND(0)).orderBy(*order)
     return best.select(F.row_number().over(window).alias("rank"), "*")
 
 

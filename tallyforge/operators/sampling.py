@@ -1,6 +1,7 @@
 """Random draws that are a function of a row's key and a seed.
 
-They come out the same in every run, on any layout of the input, and when a task is retried.
+They come out the same in every run, on any layout of the input, and when a task is retried. For
+rows without a key, pass "*" to draw on all columns; exact copies are then drawn together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ def train_test_split(
     df: DataFrame, key: str, train_share: float = 0.7, seed: int = 200
 ) -> DataFrame:
     """Add ``is_train``, which is true with chance ``train_share`` for each value of ``key``."""
-    return df.withColumn("is_train", uniform(F.col(key), F.lit(seed)) < train_share)
+    return df.withColumn("is_train", uniform(_key(df, key), F.lit(seed)) < train_share)
 
 
 def minibatch_sample(
@@ -27,6 +28,12 @@ def minibatch_sample(
     Iteration i uses ``seed + i`` and takes each of the ``population`` rows with the same chance,
     so that a batch has about ``size`` rows, or all of them if there are no more.
     """
+    if batches < 1:
+        raise ValueError(f"cannot draw {batches} batches")
     iterations = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("iteration")
-    draw = uniform(F.col(key), F.col("iteration") + seed)
+    draw = uniform(_key(df, key), F.col("iteration") + seed)
     return df.select(iterations, "*").where(draw < size / max(population, 1))
+
+
+def _key(df: DataFrame, key: str) -> Column:
+    return F.struct(*df.columns) if key == "*" else F.col(key)

@@ -41,23 +41,22 @@ def clean_trips_for_regression(
     trips: DataFrame,
     max_distance: float = 50,
     keep: Sequence[str] = ("medallion", "hack_license"),
+    paid: str = "tolls_amount",
 ) -> DataFrame:
-    """The toll-paying trips of ordinary length and price that fare models are trained on.
+    """The trips of ordinary length and price, with $3 or more ``paid``, that fare models learn on.
 
-    Returns the columns ``keep`` and the six numeric fields. Surcharge and total are not tested,
-    and are null where they cannot be read.
+    Returns the columns ``keep`` and the six numeric fields. Those that are not tested are null
+    where they cannot be read.
     """
     ordinary = trips.where(
-        (_value("tolls_amount") >= 3)
+        (_value(paid) >= 3)
         & _value("trip_secs").between(120, 3600)
         & _value("fare_amount").between(3, 200)
         & _value("trip_distance").between(1, max_distance)
     )
-    return (
-        filter_numeric(ordinary, ["trip_secs", "trip_distance", "fare_amount", "tolls_amount"])
-        .withColumns({name: as_number(F.col(name)) for name in ("surcharge", "total_amount")})
-        .select(*keep, *NUMERIC_FIELDS)
-    )
+    tested = ["trip_secs", "trip_distance", "fare_amount", paid]
+    untested = {name: as_number(F.col(name)) for name in NUMERIC_FIELDS if name not in tested}
+    return filter_numeric(ordinary, tested).withColumns(untested).select(*keep, *NUMERIC_FIELDS)
 
 
 def earnings_per_minute() -> Column:

@@ -6,17 +6,30 @@ import pytest
 from tallyforge.operators.fare_models import TOTAL_FEATURES, total_paid_examples
 from tallyforge.operators.least_squares import gradient_descent, linear_regression, simple_ols
 from tallyforge.operators.price_models import FEATURES
+from tallyforge.operators.trips import clean_trips, clean_trips_for_regression
 from tallyforge.plans import prices, taxi
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import read_table
 from tests.awkward_tables import trip
-from tests.support import read_rows, write_tables
+from tests.support import read_rows, rows_of, write_tables
 
 
 def with_ones(matrix):
     return np.column_stack([matrix, np.ones(len(matrix))])
 
 
+def test_cleaning_twice_drops_nothing_more(spark, awkward_dir):
+    raw = read_table(spark, awkward_dir, "taxi_trips")
+    for clean in (clean_trips, clean_trips_for_regression):
+        assert rows_of(clean(clean(raw))) == rows_of(clean(raw))
+
+
+def test_the_minimum_payment_can_apply_to_the_total_instead_of_the_tolls(spark, tmp_path):
+    folder = write_tables(tmp_path, taxi_trips=[trip(tolls_amount="N/A"), trip(total_amount="2")])
+    kept = clean_trips_for_regression(read_table(spark, folder, "taxi_trips"), paid="total_amount")
+    assert rows_of(kept.select("tolls_amount", "total_amount")) == [(None, 19.25)]
+
+
 def test_one_descent_step_by_hand(spark):
     points = local_frame(spark, [(1.0, 2.0), (2.0, 4.0)], "x double, y double")
     start, end = gradient_descent(points, ["x"], "y", steps=1, learning_rate=0.1)
