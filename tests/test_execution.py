@@ -1,4 +1,4 @@
-"""The shape of physical plans, and the rules on the shared folder."""
+"""The shape of physical plans, recovery from lost executors, and the rules on the shared folder."""
 
 import re
 from unittest import mock
@@ -7,11 +7,11 @@ import pytest
 
 from tallyforge import runtime
 from tallyforge.operators.trips import clean_trips
-from tallyforge.plans import flights, social, taxi, wiki
+from tallyforge.plans import flights, social, social_sql, taxi, wiki, wiki_sql
 from tallyforge.sources.datasets import read_trips
 from tallyforge.sources.tables import read_table
 from tests.delivered_files import trip_file
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 
 def session_without_shared_folder(master):
@@ -58,6 +58,30 @@ def test_only_inputs_of_few_files_are_spread(spark, tiny_dir, tmp_path):
     assert runtime.spread(many_files) is many_files
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (social.friend_hop_distances, social_sql.FRIEND_HOP_DISTANCES),
+        (social.top_jaccard_pairs, social_sql.TOP_JACCARD_PAIRS),
+        (wiki.tag_uncategorised_pages, wiki_sql.TAG_UNCATEGORISED_PAGES),
+    ],
+    ids=["distances", "similar posts", "tags"],
+)
+def test_executors_may_be_lost_after_every_step(spark, tiny_dir, monkeypatch, query, sql):
+    frame_type = type(spark.range(0))
+    checkpoint, environment = frame_type.checkpoint, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose_executors(df):
+        stored = checkpoint(df)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_lose_executors)
+    assert_matches_sql(query(spark, tiny_dir), sql, tiny_dir)
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names():
     session = session_without_shared_folder("yarn")
     session.conf.get.return_value = "hdfs:///shared/"

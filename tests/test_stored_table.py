@@ -58,6 +58,12 @@ def test_only_touched_parts_are_rewritten_and_readers_keep_their_version(table,
     assert all(superseded in name for name in before.inputFiles())
 
 
+def test_the_last_of_many_versions_is_read(spark, table):
+    for number in range(10):
+        table.replace(local_frame(spark, [(number,)], "key int"))
+        assert rows_of(table.read()) == [(number,)]
+
+
 def test_the_first_partitioning_stays(table, add):
     add([(5, 1)], "monday")
     add([(5, 1)], "tuesday", partitioning="key % 3")
