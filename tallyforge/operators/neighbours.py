@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.sparse import SparseBlock, inner_products
 from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
+from tallyforge.operators.skew import lookup_join
 from tallyforge.runtime import deal_out, fits_broadcast, materialize, parallelism
 
 # Inside a task, vectors are scored in tiles of at most this many on either side.
@@ -30,6 +31,9 @@ MIN_ENTRIES = 32
 # The entries in one shard of documents, and in one group of queries: about 50 MB each.
 SHARD_ENTRIES = 4_000_000
 
+# If a smaller share of the queries than this differ from each other, copies share one search.
+MIN_DIFFERENT_SHARE = 0.8
+
 
 def cosine_knn(
     documents: DataFrame, queries: DataFrame, k: int = 10, *, exclude_self: bool = False
@@ -40,11 +44,9 @@ def cosine_knn(
     sent to shards of the documents in groups. ``exclude_self`` skips a query's own id.
     """
     queries = materialize(queries).where(F.size("vector.indices") > 0)
-    size, wanted = _entries(queries), k + 1 if exclude_self else k
-    if fits_broadcast(queries.sparkSession, size):
-        scores = _search_in_place(documents, queries, wanted)
-    else:
-        scores = _search_in_shards(materialize(documents), queries, size, wanted)
+    n_queries, n_different = queries.agg(F.count("*"), F.approx_count_distinct(_digest())).first()
+    search = _search_once_per_vector if n_different < MIN_DIFFERENT_SHARE * n_queries else _search
+    scores = search(documents, queries, k + 1 if exclude_self else k)
     if exclude_self:
         scores = scores.where(F.col("doc_id") != F.col("query_id"))
     return top_k_per_group(scores, "query_id", k, by_score("cosine"), "doc_id")
@@ -91,6 +93,26 @@ def _new_leaders(cosines: np.ndarray, leaders: np.ndarray) -> tuple[np.ndarray,
     return active[rows], best[rows, places]
 
 
+def _search(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    size = _entries(queries)
+    if fits_broadcast(queries.sparkSession, size):
+        return _search_in_place(documents, queries, k)
+    return _search_in_shards(materialize(documents), queries, size, k)
+
+
+def _search_once_per_vector(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Search for one of each group of equal queries, and give its matches to them all."""
+    different = queries.select(_digest().alias("query_id"), "vector").dropDuplicates(["query_id"])
+    scores = _search(documents, materialize(different), k)
+    answers = (
+        top_k_per_group(scores, "query_id", k, by_score("cosine"), "doc_id")
+        .groupBy(F.col("query_id").alias("digest"))
+        .agg(F.collect_list(F.struct("doc_id", "cosine")).alias("matches"))
+    )
+    askers = queries.select("query_id", _digest().alias("digest"))
+    return lookup_join(askers, answers, "digest").select("query_id", F.inline("matches"))
+
+
 def _search_in_place(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(queries.toArrow())
 
@@ -115,17 +137,24 @@ def _search_in_shards(
         return deal_out(numbered, "visit", groups * shards).groupBy("visit")
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
+        asking = group.rename_columns({"query_vector": "vector"})
         no_ids = {"query_id": group["query_id"][:0], "doc_id": shard["doc_id"][:0]}
         no_matches = pa.table({**no_ids, "cosine": np.empty(0)})
-        return pa.concat_tables([no_matches, *best_matches(group, [shard], k)])
+        return pa.concat_tables([no_matches, *best_matches(asking, [shard], k)])
 
     group = F.pmod(F.xxhash64("query_id"), F.lit(groups))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    guests = visits(queries, group * shards, 1, shards)
+    # Spark confuses the sides of a cogroup if a column of both has the same origin and name.
+    guests = visits(queries.withColumnRenamed("vector", "query_vector"), group * shards, 1, shards)
     hosts = visits(documents, shard, shards, groups)
     return guests.cogroup(hosts).applyInArrow(search, match_columns(queries, documents))
 
 
+def _digest() -> Column:
+    """A 128-bit fingerprint of ``vector``."""
+    return F.concat_ws(":", *(F.xxhash64(F.lit(half), "vector") for half in ("high", "low")))
+
+
 def _entries(vectors: DataFrame) -> int:
     size = F.greatest(F.size("vector.indices"), F.lit(MIN_ENTRIES))
     return vectors.agg(F.sum(size)).first()[0] or 0

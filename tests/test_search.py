@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import neighbours
-from tallyforge.operators.categories import knn_categories, prediction_accuracy
+from tallyforge.operators.categories import (
+    knn_categories,
+    prediction_accuracy,
+    tag_uncategorised_pages,
+)
 from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
@@ -65,6 +69,15 @@ def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward
     assert_matches_sql(frequencies, corpus_sql.TERM_FREQUENCIES, awkward_dir)
 
 
+def test_a_large_group_of_untagged_copies_shares_one_search(spark):
+    size = 150_000
+    text = F.when(F.col("id") < size, "same old text").otherwise("something else")
+    pages = spark.range(size + 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    links = local_frame(spark, [(0, "first"), (2, "third")], "doc_id long, category string")
+    tags = tag_uncategorised_pages(TfIdfIndex.fit(pages), links, k=2)
+    assert rows_of(tags.groupBy("category").count()) == [("first", size - 2), ("third", 1)]
+
+
 def test_ties_are_broken_alike_across_tiles(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE", 4)
     tags = wiki.tag_uncategorised_pages(spark, awkward_dir)
