@@ -69,6 +69,14 @@ def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward
     assert_matches_sql(frequencies, corpus_sql.TERM_FREQUENCIES, awkward_dir)
 
 
+def test_empty_shards_and_groups_find_nothing(spark, configure, monkeypatch):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", 8)
+    index = TfIdfIndex.fit(local_frame(spark, [(1, "fox"), (2, "hen")], "doc_id int, text string"))
+    queries = index.query_vectors(local_frame(spark, [(7, "fox")], "query_id int, text string"))
+    assert rows_of(neighbours.cosine_knn(index.document_vectors(), queries)) == [(7, 1, 1, 1.0)]
+
+
 def test_a_large_group_of_untagged_copies_shares_one_search(spark):
     size = 150_000
     text = F.when(F.col("id") < size, "same old text").otherwise("something else")
