@@ -43,17 +43,14 @@ def null_safe_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row for each ``(doc_id, text)``: the least by its other columns.
-
-    Only the rows of repeated ids are shuffled.
-    """
-    repeated = measured(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+def without_repeats(df: DataFrame, key: str, *also: str) -> DataFrame:
+    """The least row for each value of ``key`` and ``also``. Only repeated keys are shuffled."""
+    repeated = measured(df.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
-        return docs
-    suspects = null_safe_join(docs, repeated, ["doc_id"], "left_semi")
-    chosen = suspects.groupBy("doc_id", "text").agg(F.min(F.struct("*")).alias("row"))
-    return null_safe_join(docs, repeated, ["doc_id"], "left_anti").union(chosen.select("row.*"))
+        return df
+    suspects = null_safe_join(df, repeated, [key], "left_semi")
+    chosen = suspects.groupBy(key, *also).agg(F.min(F.struct("*")).alias("row"))
+    return null_safe_join(df, repeated, [key], "left_anti").union(chosen.select("row.*"))
 
 
 def sample_texts(labelled: DataFrame, counts: Mapping[object, int], size: int) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyforge.llm.frames import sample_texts, utf8
 from tallyforge.llm.tasks import annotate, map_rows
 from tallyforge.operators.ranking import most_frequent, top_k_per_group
 
+VERDICT_SCHEMA = "lang_pred string, score double, rejected boolean"
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 BLANK_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
@@ -72,9 +73,9 @@ class LanguageModel:
         learned nothing, is ``und`` with a score of 0 and is rejected. Every row is kept.
         """
 
-        def judge(texts: Iterator[bytes]) -> Iterator[tuple[str, float, bool]]:
+        def judge(rows: Iterator[tuple[bytes]]) -> Iterator[tuple[str, float, bool]]:
             compressors = {name: _compressor(words) for name, words in self.dictionaries.items()}
-            for data in texts:
+            for (data,) in rows:
                 decoded = data.decode(errors="replace")
                 if not compressors or not LETTER.search(decoded):
                     yield UNDETERMINED, 0.0, True
@@ -82,7 +83,7 @@ class LanguageModel:
                 language, margin = _best_language(_spaced(_words(decoded)), compressors)
                 yield language, margin, margin < min_margin
 
-        return annotate(docs, text, judge, "lang_pred string, score double, rejected boolean")
+        return annotate(docs, [utf8(text)], judge, VERDICT_SCHEMA)
 
 
 def _words(text: str) -> list[bytes]:

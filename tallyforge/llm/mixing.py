@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import measured, null_safe_join
+from tallyforge.llm.frames import measured, null_safe_join, without_repeats
 from tallyforge.llm.ordering import numbered, total_before
 from tallyforge.runtime import materialize
 
@@ -99,6 +99,20 @@ def fair_mix(
     return Mix(total_before(turns, order, "size", "offset").withColumn("served", served))
 
 
+def mixed_documents(
+    docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int = 1
+) -> DataFrame:
+    """Each whole row of ``docs``, as often as a :func:`fair_mix` of their words takes it.
+
+    Rows with the same id and text count once. The texts stay out of the sorts.
+    """
+    docs = without_repeats(docs, "doc_id", "text")
+    key = F.struct(docs.doc_id, F.xxhash64(docs.text).alias("text_hash"))
+    mix = fair_mix(docs, weights, word_count("text"), budget_share, max_epochs, key)
+    turns = measured(mix.stream().select("key"))
+    return docs.join(turns, key == turns.key).drop(turns.key)
+
+
 def _fair_rate(sources: DataFrame, supply: Column, budget: float) -> float:
     """The size per unit of weight at which the targets, each cut to its supply, fill the budget."""
     rate = 0.0

@@ -46,6 +46,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     )
 
 
+def packing_plan(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack token pieces with a checksum in place of their ids, which then need not be shuffled."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
+
+
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """One row per window: ``sequence_id``, its padded ``ids``, and the ``pieces`` in it."""
     piece = F.struct("offset", "doc_id", "start", "length")

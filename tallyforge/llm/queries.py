@@ -3,24 +3,50 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import utf8
+from tallyforge.llm.chosen_path import near_duplicates
+from tallyforge.llm.frames import measured, utf8
 from tallyforge.llm.hilbert import hilbert_shards
 from tallyforge.llm.language import LanguageModel
 from tallyforge.llm.mixing import cyclic_weights, fair_mix, word_count
-from tallyforge.llm.packing import pack_pieces
+from tallyforge.llm.multi_index import MultiIndex
+from tallyforge.llm.packing import packing_plan
+from tallyforge.llm.passages import PassageFinder
+from tallyforge.llm.site_templates import extract_main_text
+from tallyforge.llm.spot_signatures import SpotSignatures
 from tallyforge.llm.tables import read_columns
 from tallyforge.llm.token_pieces import token_pieces
+from tallyforge.llm.toxicity import ToxicityModel
 
 WINDOW_TOKENS, END_ID = 1024, 0
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_EPOCHS = (3.0, 1.0, 2.0), 1.5, 2
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the template of its site."""
+    return extract_main_text(read_columns(spark, data_dir, "pages", "page_id", "url", "html"))
+
+
+def signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the least id that it reaches over matching spot signatures."""
+    return SpotSignatures().match(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 1024 tokens."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    pieces = token_pieces(docs, WINDOW_TOKENS, END_ID)
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", digest, "doc_tokens"), WINDOW_TOKENS)
+    return packing_plan(token_pieces(docs, WINDOW_TOKENS, END_ID), WINDOW_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return PassageFinder().remove(docs).select("doc_id", "removed_words", "passages", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document when 85% of shared three-word shingles make a link."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicates(docs, shingle_words=3, threshold=0.85).drop("text_hash")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +57,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen a fifth of the labels."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
+    held_out = _in_fold(0, folds=5)
+    model = ToxicityModel.fit(docs.join(measured(labels.where(~held_out).distinct()), "doc_id"))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return MultiIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of equally many documents, clustered by source, language and size."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyforge.llm.frames import unused_name, utf8
+from tallyforge.llm.frames import unused_name
 from tallyforge.runtime import parallelism
 
 ROWS_AT_A_TIME = 256
@@ -45,7 +45,8 @@ def map_task(
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(function(_rows(batches)), ROWS_AT_A_TIME):
+        given = (row for batch in batches for row in _rows(batch.columns))
+        for rows in batched(function(given), ROWS_AT_A_TIME):
             yield _batch(rows, arrow_schema)
 
     return df.mapInArrow(apply, schema)
@@ -53,22 +54,22 @@ def map_task(
 
 def annotate(
     docs: DataFrame,
-    text: Column | str,
-    function: Callable[[Iterator[bytes]], Iterable[tuple]],
+    inputs: Sequence[Column],
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
     ddl: str,
 ) -> DataFrame:
-    """Add or replace the columns of ``ddl``. ``function`` yields one tuple per text it is given."""
+    """Add or replace the columns of ``ddl``. ``function`` yields a tuple per tuple of inputs."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def annotated(texts: pa.Array) -> pa.Array:
-        rows = list(function(value.as_py() for value in texts))
-        return _batch(rows, arrow_schema).to_struct_array()
+    def annotated(*columns: pa.Array) -> pa.Array:
+        made = batched(function(_rows(columns)), ROWS_AT_A_TIME)
+        return pa.concat_arrays([_batch(rows, arrow_schema).to_struct_array() for rows in made])
 
     # The mark keeps a later filter on the new columns from running the function a second time.
     result = unused_name(docs, "annotation")
-    docs = docs.withColumn(result, annotated.asNondeterministic()(utf8(text)))
+    docs = docs.withColumn(result, annotated.asNondeterministic()(*inputs))
     return docs.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
@@ -85,10 +86,9 @@ def by_weight[T](items: Iterable[T], weight: Callable[[T], int], limit: int) ->
         yield chunk
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            yield from zip(*map(_values, batch.slice(start, ROWS_AT_A_TIME).columns))
+def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    for start in range(0, len(columns[0]), ROWS_AT_A_TIME):
+        yield from zip(*(_values(column.slice(start, ROWS_AT_A_TIME)) for column in columns))
 
 
 def _values(column: pa.Array) -> list:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyforge.llm.frames import utf8
 from tallyforge.llm.tasks import by_weight, map_task
+from tallyforge.llm.words import ranges
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -72,8 +73,7 @@ class Encoder:
         ids, bounds = self._word_ids(coded.dictionary)
         for first, last in pairwise(first_words):
             starts, ends = bounds[codes[first:last]], bounds[codes[first:last] + 1]
-            shifts = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
-            yield ids[shifts + np.arange(len(shifts))]
+            yield ids[ranges(starts, ends - starts)]
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where those of each word begin and end."""
