@@ -150,7 +150,7 @@ def _delete_furniture(parent: Block, page_chars: int, in_article: bool) -> None:
     """A declared block stays if it holds the article's title, or wraps most of the page with it."""
     kept = []
     for block in parent.blocks:
-        central = in_article or block.has_article or block.has_title
+        central = (in_article and block.tag != "div") or block.has_article or block.has_title
         is_menu = not central and block.link_chars > MENU_LINK_SHARE * block.chars
         excused = block.has_title and (in_article or 2 * block.chars > page_chars)
         if not is_menu and (excused or not block.is_furniture):

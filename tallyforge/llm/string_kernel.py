@@ -26,6 +26,7 @@ WORDS_AT_A_TIME = 512
 MAX_WORD_CHARS, MAX_SENTENCE_WORDS = 40, 24
 # This many single letters in a row are read as a word that was spelled out.
 SPELLED_OUT_LETTERS = 3
+SUM_GRID = 2**32
 
 
 class Sentences(NamedTuple):
@@ -49,7 +50,7 @@ class Sentences(NamedTuple):
         letters = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"\PL+", "")
         coded, token_codes = letters.dictionary_encode(), tokens.indices.to_numpy()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()[token_codes]
-        _join_spelled_out(words, codes)
+        _join_spelled_out(words, codes, first_tokens[:-1])
 
         closing = pc.match_substring_regex(tokens.dictionary, r"[.!?]$")
         opens = np.append(True, closing.to_numpy(zero_copy_only=False)[token_codes])
@@ -62,8 +63,12 @@ class Sentences(NamedTuple):
         return cls(words, *entries, sentence[first_tokens])
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum of its words' values."""
-        return np.bincount(self.entry_sentence, word_values[self.entry_word])
+        """For each sentence, the sum of its words' values.
+
+        Values are rounded to a binary grid first, on which their order cannot change a sum.
+        """
+        steps = np.rint(word_values * SUM_GRID)[self.entry_word]
+        return np.bincount(self.entry_sentence, steps) / SUM_GRID
 
     def words_of(self, sentence: int) -> list[str]:
         """The words of one sentence, in alphabetical order."""
@@ -128,10 +133,12 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return rows, entries & ((1 << FEATURE_BITS) - 1), weights / lengths[rows]
 
 
-def _join_spelled_out(words: list[str], codes: np.ndarray) -> None:
+def _join_spelled_out(words: list[str], codes: np.ndarray, text_starts: np.ndarray) -> None:
     """Point every letter of a run like "f o o l" at the joined word, which is added if new."""
     single = (np.fromiter(map(len, words), int, len(words)) == 1)[codes]
-    runs = np.flatnonzero(np.diff(single, prepend=False, append=False)).reshape(-1, 2)
+    goes_on = single & np.roll(single, 1)
+    goes_on[text_starts] = False
+    runs = np.flatnonzero(np.diff(goes_on, append=False)).reshape(-1, 2) + (0, 1)
     runs = runs[runs[:, 1] - runs[:, 0] >= SPELLED_OUT_LETTERS]
     places = {word: code for code, word in enumerate(words)} if len(runs) else {}
     for start, end in runs:

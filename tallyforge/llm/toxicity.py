@@ -26,9 +26,12 @@ from tallyforge.runtime import materialize
 
 CHUNK_CHARS = 8 << 20
 ROW_OVERHEAD_CHARS = 100
-# Of the landmarks, this share are the words most typical of toxic texts. The rest are common ones.
-TOXIC_LANDMARK_SHARE = 0.75
+EMBEDDED_WORDS = 4096
+
+# A landmark must be this many times likelier in a toxic text than in a clean one.
+MIN_LIFT = 2
 MINING_PASSES = 3
+SENTENCES_PER_TOXIC_TEXT = 8
 NEWTON_STEPS = 30
 
 
@@ -38,7 +41,7 @@ class ToxicityModel:
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
-    bias: float
+    bias: float = -1.0
 
     @classmethod
     def fit(
@@ -46,39 +49,41 @@ class ToxicityModel:
         labelled: DataFrame,
         text: str = "text",
         label: str = "toxic",
-        sample_size: int = 3000,
+        sample_size: int = 2000,
         landmarks: int = 256,
-        cost: float = 10.0,
+        cost: float = 4.0,
     ) -> Self:
-        """Learn from at most ``sample_size`` whole texts of each label, 1 for toxic and 0 for clean.
+        """Learn from at most ``sample_size`` whole texts of each label: 1 is toxic, 0 is clean.
 
         A text may be one sentence or a document. Every sentence of a clean text is clean, while a
-        toxic one has at least one that is toxic. So each pass labels the sentence of each text
-        that looks worst so far, and trains on those and on the clean ones of earlier passes. Each
-        toxic sentence is also learned with a stray letter in every word.
+        toxic one has at least one that is toxic. So each pass labels the sentences that look worst
+        so far, and trains on them and on the clean ones of earlier passes. Each toxic sentence is
+        also learned with a stray letter in every word.
 
         Rows with a null text or any other label are ignored, and equal rows count once. Without
-        a toxic example, the model calls everything clean.
+        examples of both labels, or any word typical of the toxic ones, everything is clean.
         """
         rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
         rows = rows.where(F.col("label").isin(0, 1))
         counts = dict(rows.groupBy("label").count().collect())
-        sample = materialize(sample_texts(rows.dropna(), counts, sample_size))
-        suspicion = _landmarks(sample, landmarks)
-        kernel = LandmarkKernel(list(suspicion))
-        model = cls(kernel, np.array([*suspicion.values()], float), -1.0)
-        if not model.coefficients.any():
-            return model
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        sample = materialize(sample_texts(rows.dropna(), counts, sample_size).repartition(cores))
+        n_clean, n_toxic = (min(counts.get(value, 0), sample_size) for value in (0, 1))
+        odds = _typical_words(sample, landmarks, MIN_LIFT * n_toxic / n_clean) if n_clean else {}
+        kernel = LandmarkKernel(list(odds))
+        if not odds:
+            return cls(kernel, np.empty(0))
 
         whitening, clean = _inverse_root(kernel.matrix(kernel.landmarks)), {""}
+        model = cls(kernel, whitening @ whitening.T @ np.log1p([*odds.values()]))
+        texts = sample.select(_readable("text"), "label")
         for _ in range(MINING_PASSES):
-            worst = model.score(sample).select("label", "evidence").collect()
-            clean |= {row.evidence for row in worst if not row.label}
-            toxic = sorted({row.evidence for row in worst if row.label})
-            toxic += map(_with_stray_letters, list(toxic))
-            features = _embed(kernel, [*toxic, *sorted(clean)]) @ whitening
-            signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-            weights, bias = train_svm(features, signs, cost)
+            mined = sorted(map_task(texts, model._mine, "sentence string, label int").collect())
+            clean |= {row.sentence for row in mined if not row.label}
+            toxic = [row.sentence for row in mined if row.label]
+            sentences = [*toxic, *map(_with_stray_letters, toxic), *sorted(clean)]
+            signs = np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)])
+            weights, bias = train_svm(_embed(kernel, sentences) @ whitening, signs, cost)
             model = cls(kernel, whitening @ weights, bias)
         return model
 
@@ -94,17 +99,31 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _judge(self, rows: Iterator[tuple[str]]) -> Iterator[tuple[float, str]]:
+        for _, [(margin, sentence)] in self._worst_sentences(rows, 1):
+            yield (1 + np.tanh(margin / 2)) / 2, sentence
+
+    def _mine(self, rows: Iterator[tuple[str, int]]) -> Iterator[tuple[str, int]]:
+        """Each text's worst sentence, and further ones of a toxic text that leave no doubt."""
+        for (_, label), worst in self._worst_sentences(rows, SENTENCES_PER_TOXIC_TEXT):
+            for place, (margin, sentence) in enumerate(worst):
+                if place == 0 or (label and margin > 1):
+                    yield sentence, label
+
+    def _worst_sentences(self, rows: Iterator[tuple], count: int) -> Iterator[tuple[tuple, list]]:
+        """Each row, whose first field is a text, with ``(margin, words)`` of that many sentences."""
         for chunk in _chunks(rows):
-            sentences = Sentences.of([text for (text,) in chunk])
-            margins = sentences.sums(self.kernel.combine(sentences.words, self.coefficients))
-            for first, end in pairwise(sentences.text_bounds):
-                worst = first + margins[first:end].argmax()
-                yield (1 + np.tanh((margins[worst] + self.bias) / 2)) / 2, " ".join(sentences.words_of(worst))
+            sentences = Sentences.of([row[0] for row in chunk])
+            values = self.kernel.combine(sentences.words, self.coefficients)
+            margins = sentences.sums(values) + self.bias
+            for row, (first, end) in zip(chunk, pairwise(sentences.text_bounds)):
+                worst = first + np.argsort(-margins[first:end], kind="stable")[:count]
+                yield row, [(margins[i], " ".join(sentences.words_of(i))) for i in worst]
 
 
 def train_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the squared hinge loss, by Newton's method (Chapelle, 2007)."""
-    points = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    """Weights and bias of least squared hinge loss, by Newton's method (Chapelle, 2007)."""
+    points = np.column_stack([features, np.ones(len(signs))])
+    points *= signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + cost * np.square(np.maximum(1 - points @ weights, 0)).sum()
@@ -120,8 +139,8 @@ def train_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.
     return weights[:-1], float(weights[-1])
 
 
-def _landmarks(sample: DataFrame, count: int) -> dict[str, float]:
-    """The landmark words, each with its odds of standing in a toxic text, or 0 for common ones."""
+def _typical_words(sample: DataFrame, count: int, min_odds: float) -> dict[str, float]:
+    """The words with the highest odds of standing in a toxic text, and those odds."""
 
     def vocabulary(rows: Iterator[tuple[str, int]]) -> Iterator[tuple]:
         for chunk in _chunks(rows):
@@ -129,24 +148,20 @@ def _landmarks(sample: DataFrame, count: int) -> dict[str, float]:
             words, entry_sentence, entry_word, bounds = Sentences.of(texts)
             entry_text = np.searchsorted(bounds, entry_sentence, side="right") - 1
             holder, word = np.divmod(distinct(entry_text * len(words) + entry_word), len(words))
-            in_toxic = np.array(labels, bool)[holder]
-            yield words, *(np.bincount(word[at], minlength=len(words)) for at in (in_toxic, ~in_toxic))
+            toxic = np.array(labels, bool)[holder]
+            yield words, *(np.bincount(word[at], minlength=len(words)) for at in (toxic, ~toxic))
 
     ddl = "word array<string>, toxic array<long>, clean array<long>"
     usage = map_task(sample.select(_readable("text"), "label"), vocabulary, ddl)
-    usage = usage.select(F.inline(F.arrays_zip(*usage.columns))).where("word != ''").groupBy("word")
-    usage = materialize(usage.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    odds = (F.col("toxic") / (F.col("clean") + 1)).alias("odds")
-    typical = usage.select("word", odds).where("odds > 0").orderBy(F.desc("odds"), "word")
-    typical = typical.take(round(count * TOXIC_LANDMARK_SHARE))
-    common = usage.orderBy(F.desc("clean"), "word").take(count - len(typical))
-    return {row.word: 0.0 for row in common} | dict(typical)
+    usage = usage.select(F.inline(F.arrays_zip(*usage.columns))).where("word != ''")
+    odds = usage.groupBy("word").agg((F.sum("toxic") / (F.sum("clean") + 1)).alias("odds"))
+    return dict(odds.where(F.col("odds") > min_odds).orderBy(F.desc("odds"), "word").take(count))
 
 
 def _embed(kernel: LandmarkKernel, sentences: list[str]) -> np.ndarray:
     """The kernel between each sentence and each landmark."""
     rows = []
-    for chunk in by_weight(map(str.split, sentences), len, 4096):
+    for chunk in by_weight(map(str.split, sentences), len, EMBEDDED_WORDS):
         matrix = kernel.matrix([word for words in chunk for word in words])
         bounds = np.cumsum([0, *map(len, chunk)])
         rows += [matrix[first:end].sum(axis=0) for first, end in pairwise(bounds)]

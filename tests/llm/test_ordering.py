@@ -1,0 +1,34 @@
+"""Global positions and totals, and connected components."""
+
+import random
+from itertools import accumulate, pairwise
+
+from pyspark.sql import functions as F
+
+from tallyforge.llm.components import connected_components
+from tallyforge.llm.ordering import numbered, total_before
+from tallyforge.sources.local import local_frame
+from tests.support import rows_of
+
+
+def test_totals_run_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(500).selectExpr("(id * 7919) % 500 AS key", "id % 9 AS value")
+    keys, values, totals = zip(*rows_of(total_before(rows, ["key"], "value", "before")))
+    assert keys == tuple(range(500))
+    assert totals == tuple(accumulate(values[:-1], initial=0))
+
+
+def test_equal_rows_are_numbered_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    placed = numbered(spark.range(4000).select(F.lit("hot").alias("key")), ["key"], "place")
+    rows = placed.select("place", F.spark_partition_id()).collect()
+    assert sorted(place for place, _ in rows) == list(range(4000))
+    assert len({task for _, task in rows}) >= 4
+
+
+def test_long_paths_and_hubs_become_stars(spark):
+    path = random.Random(0).sample(range(100), 100)
+    links = [*pairwise(path), *((900, leaf) for leaf in range(200, 260)), (7, 7), (500, 500)]
+    found = rows_of(connected_components(local_frame(spark, links * 2, "a long, b long")))
+    assert found == [(i, 0) for i in range(1, 100)] + [(i, 200) for i in [*range(201, 260), 900]]
