@@ -5,19 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.ordering import unused_name
 from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.runtime import fits_broadcast, materialize
 from tallyforge.sources.local import local_frame
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that ``df`` does not have yet."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, and none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import unused_name
-from tallyforge.llm.ordering import numbered, total_before
+from tallyforge.operators.ordering import numbered, total_before, unused_name
 from tallyforge.runtime import materialize
 
 INDEX_BITS = 62

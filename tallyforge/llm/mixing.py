@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.frames import measured, null_safe_join, without_repeats
-from tallyforge.llm.ordering import numbered, total_before
+from tallyforge.operators.ordering import numbered, total_before
 from tallyforge.runtime import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"

@@ -12,9 +12,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import unused_name
-from tallyforge.llm.ordering import numbered
 from tallyforge.llm.token_pieces import ID_TYPE
+from tallyforge.operators.ordering import numbered, unused_name
 from tallyforge.runtime import materialize
 from tallyforge.sources.local import local_frame
 

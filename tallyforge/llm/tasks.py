@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyforge.llm.frames import unused_name
+from tallyforge.operators.ordering import unused_name
 from tallyforge.runtime import parallelism
 
 ROWS_AT_A_TIME = 256
