@@ -1,8 +1,7 @@
 """Positions and running totals in one global order, without a task that sees all rows.
 
 Rows are sorted into ranges and stored. One total per range then says where each range starts.
-The results do not depend on where the ranges were cut. Cutting them samples the input first, so
-an input that is costly to compute should be stored beforehand.
+The results do not depend on where the ranges were cut, and the input is computed only once.
 """
 
 from collections.abc import Sequence
@@ -60,8 +59,12 @@ def total_before(df: DataFrame, order: Sequence[Column | str], value: str, name:
 def _sorted_ranges(
     df: DataFrame, order: Sequence[Column | str], part: str, place: str
 ) -> DataFrame:
-    """The stored rows with their range and a rising id. Even equal rows span several ranges."""
-    told_apart = df.withColumn(place, F.monotonically_increasing_id())
+    """The stored rows with their range and a rising id.
+
+    A first id lets even equal rows span several ranges. It is stored before the shuffle, so that
+    a task that is run again sends every row to the same range.
+    """
+    told_apart = materialize(df.withColumn(place, F.monotonically_increasing_id()))
     ranges = told_apart.repartitionByRange(*order, place).sortWithinPartitions(*order)
     marks = {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
     return materialize(ranges.withColumns(marks))
