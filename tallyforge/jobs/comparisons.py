@@ -40,7 +40,7 @@ def compare_text_classifiers(
     no rows if a class has no training line.
     """
     with _timed("vectorising"):
-        train_docs = read_corpus(spark, train_path, "train")
+        train_docs = read_corpus(spark, train_path, "train", first_line_no=1)
         docs = train_docs.unionByName(read_corpus(spark, test_path, "test"))
         features = TextFeatures(docs, vocabulary_size)
         train, test, selection = run_together(
@@ -81,7 +81,7 @@ def compare_wine_models(
     trainer = WineTrainer(read_wines(spark, train_path, "train"))
     log.info("training rows: %d with label 0, %d with label 1", *trainer.classes)
     log.info("class weights: %s for label 0, %s for label 1", *trainer.classes.complement_weights())
-    test = read_wines(spark, test_path, "test")
+    test = materialize(read_wines(spark, test_path, "test"))
 
     def evaluate(kind: str) -> DataFrame:
         return _score_card(trainer.classify(kind, test), model=kind)

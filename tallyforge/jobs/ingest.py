@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import label_from_id
-from tallyforge.operators.trips import NUMERIC_FIELDS, filter_numeric, reject_numeric
+from tallyforge.operators.trips import NUMERIC_FIELDS, all_numbers, filter_numeric, reject_numeric
 from tallyforge.runtime import run_together
-from tallyforge.sources.datasets import read_corpus, read_links, read_pages, read_trips
+from tallyforge.sources.datasets import (
+    is_delivered,
+    read_corpus,
+    read_links,
+    read_pages,
+    read_trips,
+)
+from tallyforge.sources.delimited import data_lines, field_count, parse_fields
+from tallyforge.sources.schemas import TAXI_TRIPS
 from tallyforge.sources.social import RELATION_FILES, read_relation_file
 from tallyforge.sources.stored_table import store
 
@@ -19,24 +27,32 @@ from tallyforge.sources.stored_table import store
 def ingest_trips(
     spark: SparkSession, trips_path: str, table_folder: str, quarantine_folder: str
 ) -> DataFrame:
-    """Store the trips whose numeric fields can all be read, and set the others aside unchanged."""
+    """Store the trips whose numeric fields can all be read, and set the others aside unchanged.
+
+    Of CSV files the quarantine holds each ``raw_line``, also of those with the wrong field count.
+    """
     trips = read_trips(spark, trips_path)
+    rejected = reject_numeric(trips, NUMERIC_FIELDS)
+    if is_delivered(spark, trips_path):
+        lines = parse_fields(data_lines(spark, trips_path).toDF("record"), TAXI_TRIPS)
+        usable = (field_count(F.col("record")) == len(TAXI_TRIPS)) & all_numbers(NUMERIC_FIELDS)
+        rejected = lines.where(~usable).select(F.col("record").alias("raw_line"))
     accepted, _ = run_together(
         spark,
         lambda: store(filter_numeric(trips, NUMERIC_FIELDS), table_folder),
-        lambda: store(reject_numeric(trips, NUMERIC_FIELDS), quarantine_folder),
+        lambda: store(rejected, quarantine_folder),
     )
     return accepted
 
 
 def ingest_pages(spark: SparkSession, pages_path: str, table_folder: str) -> DataFrame:
     """Store the well-formed pages of a dump as ``(line_no, doc_id, text)``."""
-    return store(read_pages(spark, pages_path), table_folder)
+    return store(read_pages(spark, pages_path, first_line_no=1), table_folder)
 
 
 def ingest_links(spark: SparkSession, links_path: str, table_folder: str) -> DataFrame:
     """Store the well-formed category links as ``(line_no, doc_id, category)``."""
-    return store(read_links(spark, links_path), table_folder)
+    return store(read_links(spark, links_path, first_line_no=1), table_folder)
 
 
 def ingest_corpus(
@@ -45,13 +61,14 @@ def ingest_corpus(
     """Store the training and test documents with the labels that their ids give them.
 
     ``label`` is 1 if the id starts with the marker of a ruling, and ``label_anywhere`` if it
-    holds the marker at all.
+    holds the marker at all. Lines of text files are numbered from 1, the test lines after the rest.
     """
     if train_path == test_path:
-        docs = read_corpus(spark, train_path)
+        docs = read_corpus(spark, train_path, first_line_no=1)
     else:
-        train = read_corpus(spark, train_path, "train")
-        docs = train.unionByName(read_corpus(spark, test_path, "test"))
+        train = read_corpus(spark, train_path, "train", first_line_no=1)
+        last = train.agg(F.max("line_no")).first()[0] or 0
+        docs = train.unionByName(read_corpus(spark, test_path, "test", first_line_no=last + 1))
     labelled = docs.select(
         "line_no",
         "split_name",

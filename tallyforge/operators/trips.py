@@ -18,14 +18,19 @@ NUMERIC_FIELDS = (
 )
 
 
+def all_numbers(names: Sequence[str]) -> Column:
+    """Whether each of the text fields ``names`` spells a number. Never null."""
+    return all_of(is_number(F.col(name)) for name in names)
+
+
 def filter_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows whose text fields ``names`` all spell numbers, with those fields as doubles."""
-    return df.where(_all_numbers(names)).withColumns({name: _value(name) for name in names})
+    return df.where(all_numbers(names)).withColumns({name: _value(name) for name in names})
 
 
 def reject_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exactly the rows that :func:`filter_numeric` drops, unchanged."""
-    return df.where(~_all_numbers(names))
+    return df.where(~all_numbers(names))
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -116,7 +121,3 @@ def leaderboards(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def _value(name: str) -> Column:
     return F.col(name).try_cast("double")
-
-
-def _all_numbers(names: Sequence[str]) -> Column:
-    return all_of(is_number(F.col(name)) for name in names)

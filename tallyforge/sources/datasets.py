@@ -2,7 +2,8 @@
 
 A path names the files as delivered or, if it ends in ``.parquet``, a table of their raw content.
 For trips, pages, links and the corpus it may also name the folder in which an ingest job has
-stored them. Jobs get the same columns in each case.
+stored them. Jobs get the same columns in each case. Lines of text files are numbered only if
+``first_line_no`` is given, because that stores them once; otherwise their ``line_no`` is null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,39 +27,39 @@ def read_trips(spark: SparkSession, path: str, *, header: bool = False) -> DataF
     return read_positional_csv(spark, path, schemas.TAXI_TRIPS, header=header)
 
 
-def read_flights(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_flights(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Scheduled flights, delivered as comma CSV with a header."""
-    return _read_records(spark, path, schemas.FLIGHTS, multi_line)
+    return _read_records(spark, path, schemas.FLIGHTS, multi_line=multi_line)
 
 
-def read_prices(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_prices(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Library sizes and subscription prices per market, delivered as comma CSV with a header."""
-    return _read_records(spark, path, schemas.PLAN_PRICES, multi_line)
+    return _read_records(spark, path, schemas.PLAN_PRICES, multi_line=multi_line)
 
 
 def read_wines(spark: SparkSession, path: str, split: str) -> DataFrame:
     """The wine samples of one split. Each split is delivered as its own CSV with a header."""
-    wines = _read_records(spark, path, schemas.WINES, multi_line=False)
-    if "sample_id" not in wines.columns:
-        wines = wines.withColumn("sample_id", F.monotonically_increasing_id())
+    wines = _read_records(spark, path, schemas.WINES, place="sample_id")
     return _one_split(wines, split).select(schemas.WINES.names)
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, *, first_line_no: int | None = None) -> DataFrame:
     """``(line_no, doc_id, text)`` of a dump with one tagged page per line."""
     if ingested := _ingested(spark, path):
         return spread(ingested.read())
-    return parse_documents(spread(_read_lines(spark, path, schemas.LINES)))
+    return parse_documents(spread(_read_lines(spark, path, schemas.LINES, first_line_no)))
 
 
-def read_links(spark: SparkSession, path: str) -> DataFrame:
+def read_links(spark: SparkSession, path: str, *, first_line_no: int | None = None) -> DataFrame:
     """``(line_no, doc_id, category)`` of the headerless, quoted CSV of category links."""
     if ingested := _ingested(spark, path):
         return ingested.read()
-    return parse_links(_read_lines(spark, path, schemas.LINES))
+    return parse_links(_read_lines(spark, path, schemas.LINES, first_line_no))
 
 
-def read_corpus(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+def read_corpus(
+    spark: SparkSession, path: str, split: str | None = None, *, first_line_no: int | None = None
+) -> DataFrame:
     """``(line_no, split_name, doc_id, text)`` of one split of the labelled corpus.
 
     Each split is delivered as its own file of tagged documents. A table holds all splits, and
@@ -67,10 +68,15 @@ def read_corpus(spark: SparkSession, path: str, split: str | None = None) -> Dat
     if ingested := _ingested(spark, path):
         docs = ingested.read().select("line_no", "split_name", "doc_id", "text")
         return spread(_one_split(docs, split))
-    lines = _read_lines(spark, path, schemas.CORPUS_LINES)
+    lines = _read_lines(spark, path, schemas.CORPUS_LINES, first_line_no)
     return parse_documents(spread(_one_split(lines, split)))
 
 
+def is_delivered(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names files in their delivered format rather than any kind of table."""
+    return not is_table(path) and not _ingested(spark, path)
+
+
 def _ingested(spark: SparkSession, path: str) -> StoredTable | None:
     if is_table(path):
         return None
@@ -78,18 +84,18 @@ def _ingested(spark: SparkSession, path: str) -> StoredTable | None:
     return table if table.exists() else None
 
 
-def _read_records(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool
-) -> DataFrame:
+def _read_records(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     if is_table(path):
         return spark.read.schema(schema).parquet(path)
-    return read_csv(spark, path, schema, multi_line=multi_line)
+    return read_csv(spark, path, schema, **options)
 
 
-def _read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_lines(
+    spark: SparkSession, path: str, schema: StructType, first_line_no: int | None
+) -> DataFrame:
     if is_table(path):
         return spark.read.schema(schema).parquet(path)
-    return read_text_lines(spark, path)
+    return read_text_lines(spark, path, first_line_no)
 
 
 def _one_split(rows: DataFrame, split: str | None) -> DataFrame:

@@ -6,11 +6,16 @@ Compressed files need no option: Spark picks the codec by extension, and splits
 import csv
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from tallyforge.runtime import scratch_folder
+from tallyforge.sources.places import ORIGIN, number_rows, with_origin
+from tallyforge.sources.records import LINE, has_broken_records, whole_records
 
 # Quotes inside a quoted field are doubled, and a backslash is a plain character (RFC 4180).
 CSV_DIALECT = {"quote": '"', "escape": '"'}
@@ -20,6 +25,10 @@ SPECIAL_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"
 
 QUOTED_FIELD_PATTERN = r'(?<![^,])"(?:[^"]++|"")*+"'
 
+# The parser ends a record at U+FFFF and skips a leading U+FEFF, so both pass it in disguise.
+ESCAPE = "\ue000"
+STAND_INS = {ESCAPE: f"{ESCAPE}0", "\uffff": f"{ESCAPE}1", "\ufeff": f"{ESCAPE}2"}
+
 
 def normalize_names(names: Sequence[str]) -> list[str]:
     """Make header names usable as column names.
@@ -54,33 +63,40 @@ def read_csv(
     schema: StructType | None = None,
     *,
     sep: str = ",",
-    multi_line: bool = False,
+    multi_line: bool = True,
+    place: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that each start with the same header.
+    """Read CSV files that each start with the same header. A large file is read by many tasks.
 
     The result has those columns of ``schema`` that the header names, whatever their order,
     case, dots or spaces there. A value that does not fit its type becomes null. Without a
     schema all columns are returned and their types inferred, which costs a pass over the data.
+    If the files lack the column ``place``, it is added and ascends with each record's position.
 
-    ``multi_line`` allows line breaks in quoted values, at the price of one task per file.
+    Quoted values may hold line breaks. Looking for those is a pass of its own, which turning
+    ``multi_line`` off saves for files that are known to have none.
     """
-    reader = spark.read.options(
-        header=True, sep=sep, multiLine=multi_line, **CSV_DIALECT, **SPECIAL_FLOATS
-    )
-    if schema is None:
-        return normalize_columns(reader.csv(path, inferSchema=True))
-
     header = read_header(spark, path, sep)
-    names = [name.lower() for name in normalize_names(header)]
-    declared = {field.name.lower(): field for field in schema}
-    # Spark can compare every file's header with the first one only if no name is repeated.
-    comparable = len({name.lower() for name in header}) == len(header)
-    fields = [
-        StructField(label, declared[name].dataType if name in declared else StringType())
-        for label, name in zip(header if comparable else names, names)
-    ]
-    rows = reader.csv(path, StructType(fields), enforceSchema=not comparable).toDF(*names)
-    return rows.select(*(F.col(key).alias(declared[key].name) for key in declared if key in names))
+    names = normalize_names(header)
+    declared = {field.name.lower(): field for field in schema or []}
+    types = [declared[n.lower()].dataType if n.lower() in declared else StringType() for n in names]
+    options = {"sep": sep, **CSV_DIALECT, **SPECIAL_FLOATS}
+    is_broken = multi_line and has_broken_records(spark, path, sep)
+    if is_broken:
+        rows = _parse_records(whole_records(spark, path, sep), names, schema and types, options)
+    else:
+        reader = spark.read.options(header=True, inferSchema=True, **options)
+        # Spark can compare every file's header with the first one only if no name is repeated.
+        comparable = len({name.lower() for name in header}) == len(header)
+        fields = schema and StructType([*map(StructField, header if comparable else names, types)])
+        rows = with_origin(reader.csv(path, fields, enforceSchema=not comparable))
+        rows = rows.toDF(*names, ORIGIN)
+
+    if place and place not in map(str.lower, names):
+        rows = rows.withColumnRenamed(LINE, place) if is_broken else number_rows(rows, place)
+    present = {name.lower() for name in rows.columns}
+    chosen = [F.col(key).alias(field.name) for key, field in declared.items() if key in present]
+    return rows.select(*chosen) if schema else rows.drop(ORIGIN, LINE)
 
 
 def field_count(line: Column) -> Column:
@@ -89,25 +105,63 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.when(line.contains('"'), without_quoted).otherwise(line), ","))
 
 
+def parse_fields(
+    lines: DataFrame, schema: StructType, options: Mapping[str, str] = CSV_DIALECT
+) -> DataFrame:
+    """Add the fields of ``schema`` to rows with a CSV ``record``. Works on streams too.
+
+    The parsed record is unpacked by a generator, which keeps later filters from each parsing it
+    again.
+    """
+    record = F.col("record")
+    for character, stand_in in STAND_INS.items():
+        record = F.replace(record, F.lit(character), F.lit(stand_in))
+    parsed = lines.select("*", F.inline(F.array(F.from_csv(record, schema.toDDL(), options))))
+    texts = (field.name for field in schema if field.dataType == StringType())
+    return parsed.withColumns({name: _without_stand_ins(parsed[name]) for name in texts})
+
+
 def parse_positional(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse the text lines (``value``) that have exactly the fields of ``schema``.
 
     Spark's CSV reader pads or cuts ragged lines, and stops noticing them once columns are
-    pruned, so fields are counted on the raw line. The parsed record is unpacked by a generator,
-    which keeps later filters from each parsing the line again. Works on streams too.
+    pruned, so fields are counted on the raw line. Works on streams too.
     """
-    # The parser ends a record at the noncharacter U+FFFF, which would cost all fields after it.
-    line = F.replace("value", F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
-    record = F.from_csv(line, schema.simpleString(), CSV_DIALECT)
-    return lines.where(field_count(F.col("value")) == len(schema)).select(F.inline(F.array(record)))
+    complete = lines.where(field_count(F.col("value")) == len(schema))
+    return parse_fields(complete.select(F.col("value").alias("record")), schema).drop("record")
+
+
+def data_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
+    """The lines (``value``) of text files, without the ``header`` that each may start with."""
+    lines = spark.read.text(path)
+    first = lines.first() if header else None
+    return lines if first is None else lines.where(F.col("value") != first.value)
 
 
 def read_positional_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = False
 ) -> DataFrame:
     """Read comma CSV by field position, dropping the lines with another number of fields."""
-    lines = spark.read.text(path)
-    first = lines.first() if header else None
-    if first is not None:
-        lines = lines.where(F.col("value") != first.value)
-    return parse_positional(lines, schema)
+    return parse_positional(data_lines(spark, path, header=header), schema)
+
+
+def _parse_records(
+    records: DataFrame, names: list[str], types: list[DataType] | None, options: dict[str, str]
+) -> DataFrame:
+    """Spark infers types only from files, so for that the records are written one to a line."""
+    spark = records.sparkSession
+    if types is None:
+        folder = scratch_folder(spark, "records")
+        records.select(F.translate("record", "\r\n", "__")).write.text(folder)
+        inferred = spark.read.csv(folder, inferSchema=True, **options)
+        types = [field.dataType for field in inferred.schema]
+    padded = chain(types, repeat(StringType()))
+    schema = StructType([*map(StructField, names, padded)])
+    return parse_fields(records, schema, options).drop("record")
+
+
+def _without_stand_ins(text: Column) -> Column:
+    restored = text
+    for character, stand_in in reversed(STAND_INS.items()):
+        restored = F.replace(restored, F.lit(stand_in), F.lit(character))
+    return F.when(text.contains(ESCAPE), restored).otherwise(text)

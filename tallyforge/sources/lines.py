@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.sources.places import number_rows, with_origin
+
 # A document line reads <doc id="ID" url="..." title="...">TEXT</doc>.
 ID_START = 'id="'
 ID_END = '" url='
@@ -14,11 +16,17 @@ LINK_FIELD_PATTERN = r'("(?:[^"]++|"")++"|[^,"]++)'
 LINK_PATTERN = rf"\A{LINK_FIELD_PATTERN},{LINK_FIELD_PATTERN}(?:,|\z)"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row ``(line_no, raw_line)`` per line. Numbers are unique, but ordered only per split."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("raw_line")
-    )
+def read_text_lines(spark: SparkSession, path: str, first_line_no: int | None = 1) -> DataFrame:
+    """One row ``(line_no, raw_line)`` per line, numbered by file name and position.
+
+    Numbering stores the lines once. With a ``first_line_no`` of ``None`` the numbers are null.
+    """
+    lines = spark.read.text(path)
+    if first_line_no is None:
+        lines = lines.withColumn("line_no", F.lit(None).cast("long"))
+    else:
+        lines = number_rows(with_origin(lines), "line_no", first_line_no)
+    return lines.select("line_no", F.col("value").alias("raw_line"))
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:

@@ -140,6 +140,18 @@ def test_text_files_are_ingested_like_their_tables(spark, tiny_dir, tmp_path):
     ]:
         stored = job(spark, *paths, str(tmp_path / job.__name__))
         assert_matches_sql(stored.drop("line_no"), without_line_numbers(sql), tiny_dir)
+        assert stored.select("line_no").dropna().distinct().count() == stored.count()
+
+
+def test_the_quarantine_of_a_csv_file_holds_its_other_lines_unchanged(spark, tmp_path):
+    good = "T1,D1,2013-01-01 00:00:00,,120,0.44,0,0,0,0,CSH,4,0,0.5,0,0,4.50"
+    # Made up for the test: a short line, a long one, and one with a bad time and fare.
+    bad = ["T2,D2", good + ",extra", good.replace("2013", "year").replace("CSH,4", "CSH,N/A")]
+    (tmp_path / "trips.csv").write_text("\n".join([good, *bad]))
+    folders = str(tmp_path / "accepted"), str(tmp_path / "quarantine")
+    assert ingest.ingest_trips(spark, str(tmp_path / "trips.csv"), *folders).count() == 1
+    set_aside = StoredTable(spark, folders[1]).read().collect()
+    assert sorted(row.raw_line for row in set_aside) == sorted(bad)
 
 
 def test_jobs_read_what_the_ingest_jobs_have_stored(spark, awkward_dir, tmp_path):

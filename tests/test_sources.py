@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyforge.sources import schemas
 from tallyforge.sources.datasets import read_flights, read_prices, read_trips, read_wines
 from tallyforge.sources.delimited import normalize_names, read_csv
-from tallyforge.sources.lines import parse_documents, parse_links
+from tallyforge.sources.lines import parse_documents, parse_links, read_text_lines
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.reports import pair_line, write_report
 from tallyforge.sources.social import RELATION_FILES, read_network, read_relation_file
@@ -107,10 +107,37 @@ def test_one_unreadable_trip_field_leaves_the_others(spark, tmp_path):
     assert (trip.dropoff_datetime, trip.total_amount) == (datetime(2013, 1, 1, 0, 2), "4.50")
 
 
-def test_a_noncharacter_does_not_cut_a_trip_short(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(TRIP_LINE.replace("T1", "T\uffff"), encoding="utf-8")
-    trip = read_trips(spark, str(tmp_path)).first()
-    assert (trip.medallion, trip.total_amount) == ("T\N{REPLACEMENT CHARACTER}", "4.50")
+def test_characters_that_the_parser_treats_specially_come_back_unchanged(spark, tmp_path):
+    codes = ["T\uffff", "\ufeffT", "\ue000", "\ue0001\ue0000\uffff", "\0T", "#T"]
+    lines = (TRIP_LINE.replace("T1", code) for code in codes)
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    trips = read_trips(spark, str(tmp_path)).select("medallion", "total_amount")
+    assert rows_of(trips) == [(code, "4.50") for code in sorted(codes)]
+
+
+def test_records_with_line_breaks_are_read_whole_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    airlines = ["AA", "two\nlines", 'a "b",\r\n\n"c', "\n", "cr\rlf\n", 'X"', "\uffff"]
+    rows = [{"airline": airlines[n % 7], "distance": n} for n in range(300)]
+    for name in ("a", "b"):
+        files.write_csv(tmp_path / name, rows, ["AIRLINE", "DISTANCE"], lineterminator="\r\n")
+    (tmp_path / "aa").write_text('AIRLINE,DISTANCE\n5" pipe,-1\n"never closed,-2\n')
+    flights = read_flights(spark, str(tmp_path))
+    expected = [*(row.values() for row in rows * 2), ('5" pipe', -1), ("never closed,-2", None)]
+    assert_same_rows(flights.collect(), expected)
+    assert flights.select(F.spark_partition_id()).distinct().count() > 8
+    assert read_csv(spark, str(tmp_path)).dtypes == [("AIRLINE", "string"), ("DISTANCE", "int")]
+    (tmp_path / "c").write_text("DISTANCE,AIRLINE\n1,AA\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_flights(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("split_bytes", [100, 10**6])
+def test_lines_are_numbered_by_file_and_position(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    for name, numbers in {"b": range(11, 301), "a": range(1, 11), "c": range(301, 321)}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    assert rows_of(read_text_lines(spark, str(tmp_path))) == [(n, str(n)) for n in range(1, 321)]
 
 
 def test_trip_headers_are_skipped_in_every_file(spark, tmp_path):
