@@ -1,18 +1,18 @@
-"""Reach, suggestions and distances in a directed graph of ``(person_id, friend_id)`` edges.
+"""Reach, suggestions and distances in a directed graph.
 
-Listing all two-edge paths is quadratic around a hub: someone who knows many and is known by many.
-So paths through the largest hubs are never listed. Each hub gets a bit, each person a mask of
-the hubs they know (``follows``) and a mask of the hubs that know them (``known_by``). The paths
-from p to x through hubs are then exactly the bits of ``follows(p) & known_by(x)``.
+Each function takes the edges with the names of their two ``ends``, and ignores repeated ones.
+Paths through hubs are never listed; see :mod:`tallyforge.operators.hubs`.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.activity import member_lists
+from tallyforge.operators.hubs import Hubs, mark_hubs, popular
+from tallyforge.operators.ordering import numbered_per_group
 from tallyforge.operators.ranking import group_sizes, most_frequent, top_k, top_k_per_group
 from tallyforge.operators.skew import (
     HotKey,
@@ -24,33 +24,24 @@ from tallyforge.operators.skew import (
 )
 from tallyforge.runtime import materialize
 
-MAX_HUBS = 8
-HUB_MASKS = 2**MAX_HUBS
-
-# For someone with more friends than this, paths through hubs are listed like all others.
-SHORTLIST_FRIENDS = 900
+Ends = tuple[str, str]
+ENDS = ("person_id", "friend_id")
+HUB_SETS = ["follows", "known_by"]
 
 # How many likely winners per requested rank are measured to set the bar for everyone else.
 SEEDS_PER_RANK = 20
 
+# After this many levels, a search drops the edges that lead back to them.
+LEVELS_PER_PRUNING = 8
+
 
 @dataclass(frozen=True)
 class _Graph:
-    """Distinct edges that carry ``follows`` of their person and ``known_by`` of their friend."""
+    """Distinct edges as :func:`mark_hubs` leaves them."""
 
     edges: DataFrame
+    hubs: Hubs | None
     crossings: list[HotKey]
-    hubs: list[int]
-
-    @property
-    def popular(self) -> list[HotKey]:
-        """The hot keys among friend ids."""
-        return [HotKey(node.value, node.left_rows) for node in self.crossings]
-
-    @property
-    def sociable(self) -> list[HotKey]:
-        """The hot keys among person ids."""
-        return [HotKey(node.value, node.right_rows) for node in self.crossings]
 
     @property
     def second_steps(self) -> DataFrame:
@@ -58,41 +49,50 @@ class _Graph:
         return self.edges.select(F.col("person_id").alias("via"), "friend_id", "known_by")
 
     def first_steps(self, edges: DataFrame) -> DataFrame:
-        """``(person_id, follows, via)`` for those ``edges`` that ``follows`` does not stand for."""
-        plain = edges.where(_hub_bit("friend_id", self.hubs).bitwiseAND(F.col("follows")) == 0)
+        """``(person_id, follows, via)`` for those ``edges`` that do not lead to a hub."""
+        plain = edges.where("NOT to_hub")
         return plain.select("person_id", "follows", F.col("friend_id").alias("via"))
 
     def within_two_steps(self, edges: DataFrame) -> DataFrame:
-        """Some people's ``edges`` and, in the same shape, the listed paths that start with them."""
+        """The ends of some people's ``edges``, and of the listed paths that start with them."""
         paths = selective_join(self.second_steps, self.first_steps(edges), "via")
-        return edges.unionByName(paths.drop("via"))
+        return edges.drop("to_hub").unionByName(paths.drop("via")).distinct()
+
+
+def distinct_edges(knows: DataFrame, ends: Ends = ENDS) -> DataFrame:
+    """The stored ``(person_id, friend_id)`` rows without nulls and repeats."""
+    return materialize(knows.select(*ends).toDF(*ENDS).dropna().distinct())
 
 
-def top_two_hop_reach(knows: DataFrame, k: int = 10, *, include_self: bool = True) -> DataFrame:
+def top_two_hop_reach(
+    knows: DataFrame, k: int = 10, *, include_self: bool = True, ends: Ends = ENDS
+) -> DataFrame:
     """``(rank, person_id, n_reach)`` for those with most distinct people one or two edges away.
 
     A person counts themself if a path leads back, unless ``include_self`` is off.
     """
-    return _widest_reach(_prepare(knows), k, include_self)
+    return _widest_reach(_prepare(knows, ends), k, include_self)
 
 
-def list_top_two_hop_reach(knows: DataFrame, k: int = 10) -> DataFrame:
+def list_top_two_hop_reach(knows: DataFrame, k: int = 10, *, ends: Ends = ENDS) -> DataFrame:
     """:func:`top_two_hop_reach` with the sorted ``members`` that each of the winners reaches."""
-    graph = _prepare(knows)
+    graph = _prepare(knows, ends)
     winners = materialize(_widest_reach(graph, k, include_self=True))
     own_edges = sized_join(graph.edges, winners.select("person_id"), "person_id", k)
-    ends = graph.within_two_steps(own_edges.withColumn("follows", F.lit(0)))
-    lists = member_lists(ends.select("person_id", "friend_id").distinct(), "person_id", "friend_id")
+    reached = graph.within_two_steps(own_edges.withColumn("to_hub", F.lit(False)))
+    lists = member_lists(reached.select(*ENDS), *ENDS)
     return sized_join(lists, winners, "person_id", k).select(*winners.columns, "members")
 
 
-def estimate_two_hop_reach(knows: DataFrame, precision_bits: int = 11) -> DataFrame:
+def estimate_two_hop_reach(
+    knows: DataFrame, precision_bits: int = 11, *, ends: Ends = ENDS
+) -> DataFrame:
     """``(person_id, n_friends, reach_estimate)`` for everyone with an outgoing edge.
 
     Each edge carries one HyperLogLog sketch of the friend's friends, so the work is linear in the
     edges. The standard error is ``1.04 / sqrt(2 ** precision_bits)``.
     """
-    edges = _distinct_edges(knows)
+    edges = distinct_edges(knows, ends)
     own = edges.groupBy("person_id").agg(
         F.count("*").alias("n_friends"),
         F.hll_sketch_agg("friend_id", precision_bits).alias("sketch"),
@@ -109,127 +109,83 @@ def estimate_two_hop_reach(knows: DataFrame, precision_bits: int = 11) -> DataFr
     return merged.select("person_id", "n_friends", estimate.alias("reach_estimate"))
 
 
-def friend_suggestions(knows: DataFrame, k: int = 10) -> DataFrame:
+def friend_suggestions(knows: DataFrame, k: int = 10, *, ends: Ends = ENDS) -> DataFrame:
     """``(person_id, rank, candidate_id, n_via)``: the strangers that most friends lead to."""
-    graph = _prepare(knows, max_friends=SHORTLIST_FRIENDS)
+    graph = _prepare(knows, ends)
     paths = fan_out_join(graph.first_steps(graph.edges), graph.second_steps, "via", graph.crossings)
-    friends = graph.edges.withColumn("is_friend", F.lit(True))
-    evidence = paths.unionByName(friends, allowMissingColumns=True)
+    evidence = paths.unionByName(graph.edges, allowMissingColumns=True)
     if graph.hubs:
-        evidence = evidence.unionByName(_hub_shortlists(graph, k), allowMissingColumns=True)
-    candidates = (
+        hub_paths = graph.hubs.paths(graph.edges)
+        shortlists = _hub_shortlists(graph, hub_paths, k)
+        evidence = evidence.unionByName(shortlists, allowMissingColumns=True)
+    strangers = (
         evidence.where(F.col("friend_id") != F.col("person_id"))
-        .groupBy("person_id", F.col("friend_id").alias("candidate_id"))
-        .agg(
-            (F.count("via") + F.max(_hub_paths())).alias("n_via"),
-            F.count("is_friend").alias("n_direct"),
-        )
+        .groupBy("person_id", F.col("friend_id").alias("candidate_id"), *HUB_SETS)
+        .agg(F.count("via").alias("n_via"), F.count("to_hub").alias("n_direct"))
+        .where(F.col("n_direct") == 0)
     )
-    strangers = candidates.where(F.col("n_direct") == 0).drop("n_direct")
-    return top_k_per_group(strangers, "person_id", k, F.desc("n_via"), "candidate_id")
+    if graph.hubs:
+        strangers = strangers.join(hub_paths, HUB_SETS, "left")
+        strangers = strangers.withColumn("n_via", F.col("n_via") + F.zeroifnull("n_hubs"))
+    candidates = strangers.select("person_id", "candidate_id", "n_via")
+    return top_k_per_group(candidates, "person_id", k, F.desc("n_via"), "candidate_id")
 
 
-def hop_distances(knows: DataFrame, source: int | None = None) -> DataFrame:
+def hop_distances(knows: DataFrame, source: int | None = None, *, ends: Ends = ENDS) -> DataFrame:
     """``(source_id, person_id, hops)`` for everyone who can be reached from ``source``.
 
-    The source defaults to the person with most friends. The search advances one level per job,
-    and broadcasts a level that is small enough so that the edges need not be shuffled for it.
+    The source defaults to the person with most friends. Each job stores one new level, and
+    broadcasts the one before if it is small enough, so that the edges need not be shuffled for it.
+    Only recent levels are consulted, because the edges into older ones have been dropped.
     """
-    edges = _distinct_edges(knows)
+    edges = distinct_edges(knows, ends)
     if source is None:
         start = most_frequent(edges, "person_id", 1)
     else:
         start = knows.sparkSession.range(1).select(F.lit(source).cast("long").alias("person_id"))
-    reached = materialize(
-        start.select(F.col("person_id").alias("source_id"), "person_id", F.lit(0).alias("hops"))
+    frontier = materialize(
+        start.select("person_id", F.col("person_id").alias("source_id"), F.lit(0).alias("hops"))
     )
-    depth, frontier = 0, reached
+    depth, recent, older = 0, frontier, []
     while size := frontier.count():
         depth += 1
         neighbours = sized_join(edges, frontier, "person_id", size).select(
-            "source_id", F.col("friend_id").alias("person_id"), F.lit(depth).alias("hops")
-        )
-        reached = materialize(
-            reached.unionByName(neighbours)
-            .groupBy("source_id", "person_id")
-            .agg(F.min("hops").alias("hops"))
+            F.col("friend_id").alias("person_id"), "source_id", (F.col("hops") + 1).alias("hops")
         )
-        frontier = reached.where(F.col("hops") == depth)
-    return reached
-
-
-def _distinct_edges(knows: DataFrame) -> DataFrame:
-    return materialize(knows.select("person_id", "friend_id").dropna().distinct())
-
-
-def _prepare(knows: DataFrame, max_friends: int | None = None) -> _Graph:
-    """Find the hubs and attach the masks. Beyond ``max_friends``, a person follows no hub."""
-    edges = _distinct_edges(knows)
+        frontier = materialize(neighbours.distinct().join(recent, "person_id", "left_anti"))
+        if depth % LEVELS_PER_PRUNING:
+            recent = recent.union(frontier)
+            continue
+        older.append(materialize(recent.hint("rebalance")))
+        done = older[-1].select(F.col("person_id").alias("friend_id"))
+        edges = materialize(sized_join(edges, done, "friend_id", done.count(), "left_anti"))
+        recent = frontier
+    return reduce(DataFrame.union, older, recent).select("source_id", "person_id", "hops")
+
+
+def _prepare(knows: DataFrame, ends: Ends) -> _Graph:
+    edges = distinct_edges(knows, ends)
     crossings = find_hot_keys("via", edges.toDF("person_id", "via"), edges.toDF("via", "friend_id"))
-    hubs = [node.value for node in crossings if min(node.left_rows, node.right_rows) > 1][:MAX_HUBS]
-    if not hubs:
-        return _Graph(edges.withColumns({"follows": F.lit(0), "known_by": F.lit(0)}), crossings, [])
-
-    follows = edges.groupBy("person_id").agg(
-        F.bit_or(_hub_bit("friend_id", hubs)).alias("follows"), F.count("*").alias("n_friends")
-    )
-    if max_friends is not None:
-        follows = follows.where(F.col("n_friends") <= max_friends)
-    follows = follows.where(F.col("follows") != 0).drop("n_friends")
-    known_by = (
-        edges.where(F.col("person_id").isin(hubs))
-        .groupBy("friend_id")
-        .agg(F.bit_or(_hub_bit("person_id", hubs)).alias("known_by"))
-    )
-    bare = _Graph(edges, crossings, hubs)
-    masked = lookup_join(edges, follows, "person_id", "left", bare.sociable)
-    masked = lookup_join(masked, known_by, "friend_id", "left", bare.popular)
-    return _Graph(materialize(masked.fillna(0, ["follows", "known_by"])), crossings, hubs)
-
-
-def _hub_bit(name: str, hubs: Sequence[int]) -> Column:
-    bits = [F.when(F.col(name) == hub, 1 << position) for position, hub in enumerate(hubs)]
-    return F.coalesce(*bits, F.lit(0))
-
-
-def _hub_paths() -> Column:
-    return F.bit_count(F.col("follows").bitwiseAND(F.col("known_by")))
-
-
-def _known_by_hubs(graph: _Graph) -> DataFrame:
-    """``(friend_id, known_by)`` of everyone that a hub knows."""
-    from_hubs = graph.edges.where(F.col("person_id").isin(graph.hubs))
-    return from_hubs.select("friend_id", "known_by").distinct()
-
-
-def _reach_through_hubs(graph: _Graph) -> Column:
-    """How many people the hubs in ``follows`` know between them."""
-    if not graph.hubs:
-        return F.lit(0)
-    sizes = group_sizes(_known_by_hubs(graph), "known_by").collect()
-    masks = range(2 ** len(graph.hubs))
-    totals = [sum(n for known_by, n in sizes if known_by & follows) for follows in masks]
-    return F.get(F.lit(totals), F.col("follows"))
+    return _Graph(*mark_hubs(edges, crossings), crossings)
 
 
 def _widest_reach(graph: _Graph, k: int, include_self: bool) -> DataFrame:
-    """Rank by exact reach while listing the paths of few people.
+    """Rank by exact reach while measuring few people.
 
     Degrees give everyone an upper bound. The exact reach of a few likely winners sets a bar, and
     only those whose bound clears it are measured.
     """
-    through_hubs = _reach_through_hubs(graph)
-    degrees = group_sizes(graph.second_steps, "via", "paths")
-    onward = lookup_join(graph.first_steps(graph.edges), degrees, "via", hot=graph.popular)
-    direct = graph.edges.select("person_id", "follows", F.lit(1).alias("paths"))
-    bounds = materialize(
-        direct.unionByName(onward.drop("via"))
-        .groupBy("person_id", "follows")
-        .agg((F.sum("paths") + through_hubs).alias("bound"))
-    )
+    degrees = group_sizes(graph.second_steps, "via", "n")
+    first_steps = graph.first_steps(graph.edges).drop("follows")
+    onward = lookup_join(first_steps, degrees, "via", hot=popular(graph.crossings))
+    shares = graph.edges.select("person_id", F.lit(1).alias("n")).union(onward.drop("via"))
+    hub_paths = graph.hubs and graph.hubs.paths(graph.edges)
+    if graph.hubs:
+        shares = shares.union(_reach_through_hubs(graph, hub_paths, graph.edges))
+    bounds = materialize(shares.groupBy("person_id").agg(F.sum("n").alias("bound")))
 
     def leaders(edges: DataFrame) -> DataFrame:
-        reach = _exact_reach(graph, materialize(edges), through_hubs, include_self)
+        reach = _exact_reach(graph, hub_paths, materialize(edges), include_self)
         return top_k(reach, k, F.desc("n_reach"), "person_id")
 
     n_seeds = SEEDS_PER_RANK * k
@@ -240,43 +196,46 @@ def _widest_reach(graph: _Graph, k: int, include_self: bool) -> DataFrame:
     return leaders(sized_join(graph.edges, contenders, "person_id", contenders.count()))
 
 
+def _reach_through_hubs(graph: _Graph, hub_paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(person_id, n)``: how many people the hubs at the end of some ``edges`` know in all."""
+    audiences = hub_paths.join(group_sizes(graph.hubs.audience, "known_by"), "known_by")
+    totals = audiences.groupBy("follows").agg(F.sum("n").alias("n"))
+    followers = edges.where("to_hub").select("person_id", "follows").distinct()
+    return lookup_join(followers, totals, "follows").select("person_id", "n")
+
+
 def _exact_reach(
-    graph: _Graph, edges: DataFrame, through_hubs: Column, include_self: bool
+    graph: _Graph, hub_paths: DataFrame | None, edges: DataFrame, include_self: bool
 ) -> DataFrame:
     """``(person_id, n_reach)`` for the people whose outgoing ``edges`` are given."""
-    ends = graph.within_two_steps(edges)
-    beyond_hubs = F.count_distinct(F.when(_hub_paths() == 0, F.col("friend_id")))
-    reach = ends.groupBy("person_id", "follows").agg((beyond_hubs + through_hubs).alias("n_reach"))
-    if include_self:
-        return reach.drop("follows")
-    reverse = graph.edges.select("friend_id", "person_id").toDF("person_id", "friend_id")
-    mutual = edges.join(reverse, ["person_id", "friend_id"], "left_semi")
-    own_share = mutual.select("person_id", F.lit(-1).alias("n_reach")).distinct()
-    corrected = reach.drop("follows").unionByName(own_share)
-    return corrected.groupBy("person_id").agg(F.sum("n_reach").alias("n_reach"))
-
-
-def _hub_shortlists(graph: _Graph, k: int) -> DataFrame:
+    listed = graph.within_two_steps(edges)
+    if graph.hubs:
+        listed = listed.join(hub_paths, HUB_SETS, "left_anti")
+    shares = listed.select("person_id", F.lit(1).alias("n"))
+    if graph.hubs:
+        shares = shares.union(_reach_through_hubs(graph, hub_paths, edges))
+    if not include_self:
+        reverse = graph.edges.select("friend_id", "person_id").toDF(*ENDS)
+        mutual = edges.join(reverse, list(ENDS), "left_semi")
+        shares = shares.union(mutual.select("person_id", F.lit(-1)).distinct())
+    return shares.groupBy("person_id").agg(F.sum("n").alias("n_reach"))
+
+
+def _hub_shortlists(graph: _Graph, hub_paths: DataFrame, k: int) -> DataFrame:
     """For each follower of hubs, all candidates that could win on paths through hubs alone.
 
     People who follow the same hubs share one ranking of such candidates. Each needs only its
     head: ``k`` places, plus one for every friend and for themself, who may have to be skipped.
     """
-    length = SHORTLIST_FRIENDS + k + 1
-    earliest = top_k_per_group(_known_by_hubs(graph), "known_by", length, "friend_id").drop("rank")
-    every_mask = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(graph.hubs) - 1)))
-    offered = earliest.withColumn("follows", every_mask).where(_hub_paths() > 0)
-    rankings = top_k_per_group(offered, "follows", length, _hub_paths().desc(), "friend_id")
-    places = (
-        graph.edges.where(F.col("follows") != 0)
-        .groupBy("person_id", "follows")
-        .agg((F.count("*") + k + 1).alias("n_places"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), "n_places")))
-    )
-    place = (F.col("rank").cast("long") * HUB_MASKS + F.col("follows")).alias("place")
-    return sized_join(
-        places.select("person_id", "follows", place),
-        rankings.select(place, "friend_id", "known_by"),
-        "place",
-        HUB_MASKS * length,
-    ).drop("place")
+    followers = graph.edges.where("follows IS NOT NULL").groupBy("person_id", "follows")
+    followers = materialize(followers.agg((F.count("*") + k + 1).alias("needed")))
+    longest = followers.groupBy("follows").agg(F.max("needed").alias("needed"))
+    audience = numbered_per_group(graph.hubs.audience, "known_by", ["friend_id"], "seat")
+    sized = hub_paths.join(longest, "follows")
+    sized = sized.join(group_sizes(graph.hubs.audience, "known_by"), "known_by")
+    seat = F.explode(F.sequence(F.lit(0), F.least("needed", "n") - 1))
+    offered = sized.withColumn("seat", seat).join(audience, ["known_by", "seat"])
+    offered = offered.select(*HUB_SETS, "n_hubs", "friend_id")
+    rankings = numbered_per_group(offered, "follows", [F.desc("n_hubs"), "friend_id"], "place")
+    places = followers.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("needed") - 1)))
+    return places.join(rankings, ["follows", "place"]).select(*ENDS, *HUB_SETS)

@@ -2,8 +2,9 @@
 
 The search is a prefix filter (Bayardo et al., 2007). With members ordered from rare to popular,
 two sets that are similar enough must share members near the start of both. So popular members
-are hardly ever joined on. Candidates must also pass a size test and a bitmap test (Sandes et al.,
-2020) before their overlap is counted exactly. Sets stay rows throughout, however large they are.
+are hardly ever joined on, and small sets that have only popular ones are joined on two at a time.
+Candidates must also pass a size test and a bitmap test (Sandes et al., 2020) before their overlap
+is counted exactly. Large sets stay rows throughout.
 """
 
 import math
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.ranking import group_sizes, top_k, top_k_per_group
-from tallyforge.operators.sampling import uniform
 from tallyforge.operators.skew import (
     HotKey,
     fan_out_join,
@@ -21,7 +21,7 @@ from tallyforge.operators.skew import (
     lookup_join,
     selective_join,
 )
-from tallyforge.runtime import materialize, run_together
+from tallyforge.runtime import materialize, rows_per_key, run_together
 
 BITMAP_WORDS = 4
 MIN_HASHES = 12
@@ -34,6 +34,12 @@ SEEDS_PER_RANK = 30
 CLASSES_PER_DOUBLING = 8
 GRADES_PER_CLASS = 64
 
+# Sets of up to this size may be joined on pairs of members.
+MAX_PAIRED_SIZE = 32
+
+# The threshold of the search for the best pairs sinks from here, by this factor per step.
+FIRST_THRESHOLD, THRESHOLD_STEP = 0.5, 0.7
+
 # Filters work this far below the threshold, so that no rounding error can lose a pair.
 FLOAT_MARGIN = 1e-9
 
@@ -44,6 +50,7 @@ class _Sets:
 
     rows: DataFrame
     hot_sets: list[HotKey]
+    min_size: int
 
 
 def top_jaccard_pairs(
@@ -54,38 +61,51 @@ def top_jaccard_pairs(
     ``memberships`` holds distinct, non-null rows of two columns: set and member. Each pair
     appears once, with ``set_a < set_b``, unless ``both_directions`` ranks its mirror image too.
     Ties go to the lowest ids. Min-hashing proposes a few good pairs, and the k-th best of those
-    becomes the threshold of an exact search.
+    is a floor. Exact searches lower their threshold towards it until they have proven k pairs.
     """
     sets = _grade(memberships, min_size)
     # Sets with one fingerprint score alike against any other, so only their lowest ids can win.
     profiles = materialize(top_k_per_group(_profiles(sets), "fingerprint", k + 1, "set_id"))
     seeds = _verify(sets, _seed_pairs(profiles, SEEDS_PER_RANK * k))
-    best = seeds.orderBy(F.desc("jaccard")).limit(k).collect()
-    threshold = best[-1].jaccard if len(best) == k else 0.0
-    pairs = _verify(sets, _candidates(sets, profiles, threshold, sample_size=math.inf))
+    pairs = _best_pairs(sets, profiles, _kth_best(seeds, k), k)
     if both_directions:
         directions = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a")
         pairs = pairs.select(directions.alias("set_a", "set_b"), *pairs.columns[2:])
     return top_k(pairs, k, F.desc("jaccard"), "set_a", "set_b")
 
 
-def similar_pairs(
-    memberships: DataFrame, threshold: float, min_size: int = 1, miss_chance: float = 0.0
-) -> DataFrame:
-    """``(set_a, set_b, n_shared, n_union, jaccard)`` for the pairs that reach ``threshold``.
-
-    By default no pair is missed. With a ``miss_chance``, a large set is searched under a sample
-    of its members whose size does not grow with the set, and each true pair is overlooked with at
-    most that probability. What is returned is always exact.
-    """
+def similar_pairs(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """``(set_a, set_b, n_shared, n_union, jaccard)`` for all pairs that reach ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
-    sample_size = -math.log(miss_chance) / _slack(threshold) if miss_chance else math.inf
     sets = _grade(memberships, min_size)
-    pairs = _verify(sets, _candidates(sets, _profiles(sets), threshold, sample_size))
+    pairs = _verify(sets, _candidates(sets, _profiles(sets), threshold))
     return pairs.where(F.col("jaccard") >= threshold)
 
 
+def _best_pairs(sets: _Sets, profiles: DataFrame, floor: float | None, k: int) -> DataFrame:
+    """Scored pairs that include the best ``k``, which are known to reach any given ``floor``."""
+    threshold = FIRST_THRESHOLD
+    if floor is None or floor < threshold:
+        largest, overlaps = sets.rows.agg(F.max("size"), F.sum(F.col("uses") - 1.0)).first()
+        # Any two sets that overlap at all are more alike than this.
+        floor = floor or 1 / (2 * (largest or 1))
+        if (overlaps or 0) <= rows_per_key(profiles.sparkSession):
+            threshold = floor
+    while threshold * math.sqrt(THRESHOLD_STEP) > floor:
+        pairs = materialize(_verify(sets, _candidates(sets, profiles, threshold)))
+        floor = max(floor, _kth_best(pairs, k) or 0)
+        if floor >= threshold:
+            return pairs
+        threshold *= THRESHOLD_STEP
+    return _verify(sets, _candidates(sets, profiles, floor))
+
+
+def _kth_best(pairs: DataFrame, k: int) -> float | None:
+    best = pairs.orderBy(F.desc("jaccard")).take(k)
+    return best[-1].jaccard if len(best) == k else None
+
+
 def _grade(memberships: DataFrame, min_size: int) -> _Sets:
     rows = materialize(memberships.toDF("set_id", "member"))
     hot_sets, hot_members = run_together(
@@ -99,7 +119,7 @@ def _grade(memberships: DataFrame, min_size: int) -> _Sets:
     popularity = F.floor(F.log2("uses") * CLASSES_PER_DOUBLING)
     grade = popularity * GRADES_PER_CLASS + F.pmod(_hash("grade"), F.lit(GRADES_PER_CLASS))
     graded = lookup_join(eligible, uses, "member", hot=hot_members).withColumn("grade", grade)
-    return _Sets(materialize(graded), hot_sets)
+    return _Sets(materialize(graded), hot_sets, min_size)
 
 
 def _hash(purpose: str) -> Column:
@@ -169,47 +189,73 @@ def _slack(threshold: float) -> float:
     return threshold * (1.01 - threshold) / 5
 
 
-def _candidates(
-    sets: _Sets, profiles: DataFrame, threshold: float, sample_size: float
-) -> DataFrame:
+def _candidates(sets: _Sets, profiles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of profiled sets that may reach ``threshold``.
 
     At index t, a pair shares at least t of the larger set and 2t/(1+t) of the smaller, so that
     much can be left off the popular end of each. With both prefixes longer by a share s, they
-    have at least s times the size of the larger set in common.
+    have at least s times the size of the larger set in common. With both longer by one member,
+    they have the first two in common, and if the first is hot, so is the second.
     """
     t = max(threshold - FLOAT_MARGIN, 0.0)
-    slack = _slack(threshold)
+    slack, size, grade = _slack(threshold), F.col("size"), F.col("grade")
+    hot_uses = math.sqrt(rows_per_key(profiles.sparkSession))
+    is_hot = grade >= math.floor(math.log2(hot_uses) * CLASSES_PER_DOUBLING) * GRADES_PER_CLASS
 
     def grade_at(share: float) -> Column:
         return F.expr(f"percentile_disc({min(share, 1.0)}D) WITHIN GROUP (ORDER BY grade)")
 
+    hot_members = F.when(is_hot & (size <= MAX_PAIRED_SIZE), F.struct("grade", "member"))
     cuts = sets.rows.groupBy("set_id").agg(
         grade_at(1 - t + slack).alias("cut_as_large"),
         grade_at((1 - t) / (1 + t) + slack).alias("cut_as_small"),
+        F.sort_array(F.collect_list(hot_members), asc=False)["member"].alias("hottest"),
     )
-    draw = uniform(F.col("member"), F.lit("sample"))
-    shareable = sets.rows.where((F.col("uses") > 1) & (draw * F.col("size") < sample_size))
-    summaries = profiles.select("set_id", "profile").join(cuts, "set_id")
-    prefixes = materialize(
-        lookup_join(shareable, summaries, "set_id", hot=sets.hot_sets)
-        .where(F.col("grade") <= F.col("cut_as_large"))
-        .select("member", "profile", (F.col("grade") <= F.col("cut_as_small")).alias("early"))
+    summaries = materialize(profiles.select("set_id", "profile").join(cuts, "set_id"))
+    shareable = sets.rows.where(F.col("uses") > 1)
+    singles = lookup_join(shareable, summaries.drop("hottest"), "set_id", hot=sets.hot_sets).select(
+        F.xxhash64("member").alias("key"),
+        "profile",
+        (grade <= F.col("cut_as_small")).alias("as_small"),
+        ((grade <= F.col("cut_as_large")) & ~(is_hot & _is_paired(size, t))).alias("as_large"),
     )
-    as_small = prefixes.where("early").select("member", F.col("profile").alias("small"))
-    as_large = prefixes.select("member", F.col("profile").alias("large"))
-    small, large = F.col("small"), F.col("large")
-    large_size = F.col("large_size")
+
+    doubles = _double_keys(summaries, t, sets.min_size)
+    keys = materialize(singles.union(doubles).where("as_small OR as_large"))
+    as_small = keys.where("as_small").select("key", F.col("profile").alias("small"))
+    as_large = keys.where("as_large").select("key", F.col("profile").alias("large"))
+    small, large, large_size = F.col("small"), F.col("large"), F.col("large_size")
     return (
-        fan_out_join(as_large, as_small, "member")
+        fan_out_join(as_large, as_small, "key")
         .where((small < large) & (_ceiling(small, large) >= t))
         .groupBy(*_pair_columns(small, large))
         .count()
-        .where((F.col("count") >= slack * large_size) | (large_size > sample_size))
+        .where((F.col("count") >= slack * large_size) | _is_paired(large_size, t))
         .drop("count")
     )
 
 
+def _is_paired(size: Column, t: float) -> Column:
+    """Whether a set is small, yet must share two members with any set that it is similar to."""
+    return (size <= MAX_PAIRED_SIZE) & (size * t > 1)
+
+
+def _double_keys(summaries: DataFrame, t: float, min_size: int) -> DataFrame:
+    """``(key, profile, as_small, as_large)`` for hot members that may be a pair's first two."""
+    size, place = F.col("profile.size"), F.col("place")
+    seconds = summaries.select("*", F.posexplode("hottest").alias("place", "second"))
+    firsts = F.explode(F.slice("hottest", place + 2, MAX_PAIRED_SIZE))
+    # Besides these two, only the members that are hotter than the second can be shared.
+    most_shared = place + 2
+    doubles = seconds.where(most_shared >= t * size).withColumn("first", firsts)
+    return doubles.select(
+        F.xxhash64("first", "second"),
+        "profile",
+        most_shared >= t / (1 + t) * (size + size),
+        (most_shared >= t / (1 + t) * (size + min_size)) & _is_paired(size, t),
+    )
+
+
 def _verify(sets: _Sets, pairs: DataFrame) -> DataFrame:
     """Score each pair exactly: list the members of both its sets, and count the repeated ones."""
     sides = pairs.withColumn("set_id", F.explode(F.array("small_id", "large_id")))

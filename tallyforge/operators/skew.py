@@ -21,9 +21,6 @@ from tallyforge.runtime import (
 )
 from tallyforge.sources.local import local_frame
 
-# Any further key yields under a thousandth of the join, and is joined without salt.
-MAX_HOT_KEYS = 1000
-
 
 class HotKey(NamedTuple):
     """A join key with its number of rows on either side."""
@@ -33,11 +30,8 @@ class HotKey(NamedTuple):
     right_rows: int = 1
 
 
-def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> list[HotKey]:
-    """The keys that would overload a task in a join, heaviest first.
-
-    Without ``right``, the other side is taken to have one row per key.
-    """
+def key_sizes(key: str, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """``(key, left_rows, right_rows, output)`` of a join, where a missing side has one row."""
     sides = left.select(key, F.lit(True).alias("is_left"))
     if right is not None:
         sides = sides.unionByName(right.select(key, F.lit(False).alias("is_left")))
@@ -45,9 +39,19 @@ def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) ->
         F.greatest(F.count_if("is_left"), F.lit(1)).alias("left_rows"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
     )
-    output = F.col("left_rows").cast("double") * F.col("right_rows")
-    heaviest = sizes.where(output > rows_per_key(left.sparkSession)).orderBy(output.desc(), key)
-    return [HotKey(*row) for row in heaviest.limit(MAX_HOT_KEYS).collect()]
+    return sizes.withColumn("output", F.col("left_rows").cast("double") * F.col("right_rows"))
+
+
+def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> list[HotKey]:
+    """The keys that would overload a task in a join, heaviest first.
+
+    Without ``right``, the other side is taken to have one row per key. Keys beyond those
+    returned each yield less than one piece of a task's share, so splitting them gains nothing.
+    """
+    spark = left.sparkSession
+    hot = key_sizes(key, left, right).where(F.col("output") > rows_per_key(spark))
+    heaviest = hot.orderBy(F.desc("output"), key).limit(PIECES_PER_TASK * parallelism(spark))
+    return [HotKey(*row) for row in heaviest.drop("output").collect()]
 
 
 def lookup_join(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.jobs.social import BUSY_POST_SIZE, report_on_network
-from tallyforge.operators import activity, graph, set_similarity
+from tallyforge.operators import activity, graph, set_similarity, standing
 from tallyforge.sources.social import read_network
 from tallyforge.sources.tables import read_table
 
@@ -49,9 +49,9 @@ def top_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of busy posts whose participants have a Jaccard index of 0.4 or more."""
+    """All pairs of busy posts whose participants have a Jaccard index of 0.4 or more."""
     memberships = activity.participations(read_network(spark, data_dir))
-    pairs = set_similarity.similar_pairs(memberships, 0.4, BUSY_POST_SIZE, miss_chance=0.02)
+    pairs = set_similarity.similar_pairs(memberships, 0.4, BUSY_POST_SIZE)
     return pairs.select("set_a", "set_b", "jaccard").withColumnsRenamed(AS_POSTS)
 
 
@@ -73,3 +73,13 @@ def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friendship steps separate the best-connected person from all they can reach."""
     return graph.hop_distances(read_table(spark, data_dir, KNOWS))
+
+
+def person_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's PageRank, in which being known by influential people counts for more."""
+    return standing.influence(read_table(spark, data_dir, KNOWS))
+
+
+def friend_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close-knit everyone's circle is, by the share of their friends who know each other."""
+    return standing.clustering(read_table(spark, data_dir, KNOWS))

@@ -90,6 +90,17 @@ WITH RECURSIVE reached (source_id, person_id, hops) USING KEY (person_id) AS (
 SELECT * FROM reached
 """
 
+FRIEND_CLUSTERING = """
+WITH edges AS (SELECT DISTINCT * FROM person_knows WHERE person_id <> friend_id),
+links AS (
+    SELECT a.person_id, count(*) AS n FROM edges a JOIN edges b USING (person_id)
+    JOIN edges c ON c.person_id = a.friend_id AND c.friend_id = b.friend_id GROUP BY ALL)
+SELECT person_id, n_friends, coalesce(n, 0) AS n_links,
+       n_links / nullif(n_friends * (n_friends - 1), 0) AS clustering
+FROM (SELECT person_id, count(*) AS n_friends FROM edges GROUP BY ALL)
+LEFT JOIN links USING (person_id)
+"""
+
 SOCIAL_NETWORK_REPORT = f"""
 SELECT 'users' AS question, rank, person_id AS id_a, NULL::BIGINT AS id_b,
        activity::DOUBLE AS score FROM ({TOP_ACTIVE_USERS})

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tallyforge.operators import graph
@@ -9,7 +10,7 @@ from tallyforge.plans import social, social_sql
 from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, read_rows, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=[1, 3, 11], ids=lambda hubs: f"{hubs} hubs")
@@ -38,20 +39,40 @@ def test_reach_can_leave_out_the_person_themself(spark, hub_dir):
     assert rows_of(found) == sorted((person, len({*them} - {person})) for person, _, them in exact)
 
 
-@pytest.mark.parametrize("shortlist_friends", [5, 900])
-def test_suggestions_are_exact_around_hubs(spark, hub_dir, monkeypatch, shortlist_friends):
-    monkeypatch.setattr(graph, "SHORTLIST_FRIENDS", shortlist_friends)
+def test_suggestions_are_exact_around_hubs(spark, hub_dir):
     suggestions = social.friend_suggestions(spark, hub_dir)
     assert_matches_sql(suggestions, social_sql.FRIEND_SUGGESTIONS, hub_dir)
 
 
-def test_the_billions_of_paths_through_a_star_are_never_listed(spark):
-    size = 50_000
-    spokes = spark.range(1, size + 1).selectExpr("0L AS person_id", "id AS friend_id")
-    star = spokes.union(spokes.select("friend_id", "person_id"))
-    assert rows_of(graph.top_two_hop_reach(star, 2)) == [(1, 0, size + 1), (2, 1, size + 1)]
-    suggested = graph.friend_suggestions(star, 2).groupBy("candidate_id").count()
-    assert rows_of(suggested) == [(1, size - 1), (2, size - 1), (3, 2)]
+def test_clustering_is_exact_around_hubs(spark, hub_dir):
+    clustering = social.friend_clustering(spark, hub_dir)
+    assert_matches_sql(clustering, social_sql.FRIEND_CLUSTERING, hub_dir)
+
+
+def test_the_billions_of_paths_through_many_stars_are_never_listed(spark):
+    stars, size, ends = 32, 10_000, ("src", "dst")
+    spokes = spark.range(stars * (size + 1)).selectExpr(f"id - id % {size + 1} AS src", "id AS dst")
+    edges = spokes.union(spokes.select("dst", "src")).where("src != dst")
+    reach = graph.top_two_hop_reach(edges, 2, ends=ends)
+    assert rows_of(reach) == [(1, 0, size + 1), (2, 1, size + 1)]
+    suggested = graph.friend_suggestions(edges, 2, ends=ends)
+    seats = suggested.groupBy(suggested.candidate_id % (size + 1)).count()
+    assert rows_of(seats) == [(1, stars * (size - 1)), (2, stars * (size - 1)), (3, stars * 2)]
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_influence_solves_its_linear_system(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    edges = np.array([*{tuple(row.values()) for row in read_rows(data_dir, "person_knows")}])
+    people, places = np.unique(edges, return_inverse=True)
+    links = np.zeros((len(people), len(people)))
+    links[places[:, 1], places[:, 0]] = 1
+    walk = np.where(links.any(axis=0), links, 1)
+    system = np.eye(len(people)) - 0.85 * walk / walk.sum(axis=0)
+    exact = np.linalg.solve(system, np.full(len(people), 0.15 / len(people)))
+    ids, n_known_by, influence = zip(*rows_of(social.person_influence(spark, data_dir)))
+    assert (ids, n_known_by) == (tuple(people), tuple(links.sum(axis=1)))
+    np.testing.assert_allclose(influence, exact, rtol=1e-4)
 
 
 def test_reach_estimates_are_close_and_ignore_repeats_and_layout(spark, medium_dir):

@@ -3,13 +3,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from tallyforge.operators import set_similarity
 from tallyforge.operators.set_similarity import similar_pairs, top_jaccard_pairs
 from tallyforge.plans import social, social_sql
 from tallyforge.runtime import ROWS_PER_KEY_SETTING
 from tallyforge.sources.local import local_frame
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, write_tables
 
 
 def random_sets(seed, sizes=(1, 3, 8, 20, 400), variants=9):
@@ -60,19 +62,45 @@ def test_threshold_search_is_exact(spark, threshold):
     assert rows_of(similar_pairs(memberships(spark, sets), threshold)) == expected
 
 
-def test_sampled_search_finds_nearly_all_pairs_of_large_sets(spark):
-    sets = random_sets(5, sizes=(300, 900))
-    expected = {pair for pair in all_pairs(sets) if pair[4] >= 0.4}
-    found = set(rows_of(similar_pairs(memberships(spark, sets), 0.4, miss_chance=0.02)))
-    assert found <= expected
-    assert len(found) >= 0.95 * len(expected) > 50
+@pytest.mark.parametrize("threshold", [0.15, 0.4, 0.7])
+def test_joining_on_pairs_of_hot_members_is_exact(spark, configure, threshold):
+    configure(ROWS_PER_KEY_SETTING, 3000)
+    draw = random.Random(5)
+    sets = {n: {int(60 * draw.random() ** 3) for _ in range(1 + n % 70)} for n in range(280)}
+    expected = sorted(pair for pair in all_pairs(sets) if pair[4] >= threshold)
+    assert rows_of(similar_pairs(memberships(spark, sets), threshold)) == expected
+
+
+def test_large_posts_just_at_the_threshold_are_all_paired(spark, tmp_path):
+    audiences = [[*range(400), *range(1000 + 300 * post, 1300 + 300 * post)] for post in range(5)]
+    likes = [(2_000_000 + person, post) for post in range(5) for person in audiences[post]]
+    others = ["post_creators", "comment_creators", "comment_replies", "person_knows"]
+    folder = write_tables(tmp_path, person_likes=likes, **dict.fromkeys(others, ()))
+    found = rows_of(social.approx_similar_posts(spark, folder))
+    assert found == [(*pair, 0.4) for pair in combinations(range(5), 2)]
+
+
+def test_similar_posts_are_all_found(spark, small_dir):
+    expected = sorted(run_sql(social_sql.ALL_SIMILAR_POSTS, small_dir).fetchall())
+    assert rows_of(social.approx_similar_posts(spark, small_dir)) == expected != []
+
+
+def test_posts_of_a_few_regulars_are_not_all_paired(spark, monkeypatch):
+    joined, join = [], set_similarity.fan_out_join
 
+    def counted(*sides):
+        joined.append(join(*sides).count())
+        return join(*sides)
 
-def test_similar_posts_are_nearly_all_found(spark, small_dir):
-    expected = set(run_sql(social_sql.ALL_SIMILAR_POSTS, small_dir).fetchall())
-    found = set(rows_of(social.approx_similar_posts(spark, small_dir)))
-    assert found <= expected
-    assert len(found) >= 0.95 * len(expected) > 0
+    monkeypatch.setattr(set_similarity, "fan_out_join", counted)
+    draw = random.Random(6)
+    sets = {post: set(draw.sample(range(200), 13)) for post in range(8000)}
+    found = top_jaccard_pairs(memberships(spark, sets), 13).select("rank", "set_a", "set_b")
+    incidence = np.array([[person in sets[post] for person in range(200)] for post in sets], "f4")
+    shared = np.triu(incidence @ incidence.T, 1)
+    best = sorted(np.argwhere(shared >= 7).tolist(), key=lambda pair: -shared[*pair])[:10]
+    assert rows_of(found) == [(rank, *pair) for rank, pair in enumerate(best, start=1)]
+    assert sum(joined) < 8_000_000
 
 
 def test_a_member_of_every_set_does_not_pair_them_all(spark):
