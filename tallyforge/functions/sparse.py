@@ -46,6 +46,12 @@ class SparseBlock(NamedTuple):
         """Add up one number per entry to a sum per vector."""
         return np.bincount(self.rows, items, self.height).astype(float, copy=False)
 
+    def weighted(self, weights: np.ndarray) -> "SparseBlock":
+        """Each entry times the weight of its column, without those that become zero."""
+        values = self.values * weights[self.columns]
+        kept = values != 0
+        return SparseBlock(self.height, self.rows[kept], self.columns[kept], values[kept])
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each vector's dot product with a dense one."""
         return self.row_sums(self.values * weights[self.columns])

@@ -5,6 +5,8 @@ built-in functions for that, so most of these are Arrow functions that handle a
 once. Nested calls run in a single pass through Python.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,11 +48,7 @@ def reweigh(vector: Column, weights: np.ndarray) -> Column:
 
     @F.arrow_udf(VECTOR_TYPE)
     def weighted(vectors: pa.Array) -> pa.Array:
-        block = SparseBlock.from_arrow(vectors)
-        values = block.values * weights[block.columns]
-        kept = values != 0
-        entries = (block.rows[kept], block.columns[kept], values[kept])
-        return SparseBlock(block.height, *entries).to_arrow()
+        return SparseBlock.from_arrow(vectors).weighted(weights).to_arrow()
 
     return weighted(vector)
 
@@ -89,14 +87,31 @@ def vector_entries(vector: Column) -> Column:
     return F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("term_index", "value")
 
 
-def as_ml_vectors(df: DataFrame, width: int) -> DataFrame:
-    """Replace the column ``vector`` with ``features``, a sparse MLlib vector.
+def collect_vector() -> Column:
+    """Aggregate: the ``vector`` of a group's ``(term_index, value)`` rows."""
+    entries = F.sort_array(F.collect_list(F.struct("term_index", "value")))
+    fields = [entries["term_index"].alias("indices"), entries["value"].alias("values")]
+    return F.struct(*fields).alias("vector")
+
 
-    MLlib stores a vector as a struct, but SQL cannot cast to it. Passing the struct through Arrow
-    under the vector's type does so without touching a row.
+def as_ml_vectors(df: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Replace ``vector`` with ``features``: a sparse MLlib vector, as by :func:`reweigh`.
+
+    MLlib stores a vector as a struct, but SQL cannot cast to it. Returning the struct through
+    Arrow under the vector's type does so in the same pass that weighs it.
     """
     others = df.drop("vector")
-    stored = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"), "vector.*")
+    width = F.lit(max(len(weights), 1)).alias("size")
+    stored = F.struct(F.lit(0).cast("byte").alias("type"), width, "vector.*").alias("features")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind, size, *entries = batch["features"].flatten()
+            vectors = pa.StructArray.from_arrays(entries, ["indices", "values"])
+            block = SparseBlock.from_arrow(vectors)
+            fields = [kind, size, *block.weighted(weights).to_arrow().flatten()]
+            features = pa.StructArray.from_arrays(fields, batch["features"].type.names)
+            yield batch.set_column(batch.num_columns - 1, "features", features)
+
     schema = StructType([*others.schema, StructField("features", VectorUDT())])
-    structs = df.select(*others.columns, stored.alias("features"))
-    return structs.mapInArrow(lambda batches: batches, schema)
+    return df.select(*others.columns, stored).mapInArrow(weigh, schema)

@@ -16,6 +16,9 @@ from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join,
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize
 
+# So few neighbours cannot multiply the links of a page by much.
+FEW_VOTERS = 100
+
 
 def top_categories(links: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, category, n_links)`` for the most used categories. Repeated links count."""
@@ -42,9 +45,12 @@ def category_statistics(links: DataFrame, k: int = 10, rank_error: float = 0.0)
 def knn_categories(neighbours: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, category, votes)``: each link of each query's neighbours is one vote."""
     voters = materialize(neighbours.select("query_id", "doc_id"))
-    their_links = sized_join(links, voters.select("doc_id").distinct(), "doc_id", voters.count())
-    ballots = materialize(their_links.groupBy("doc_id", "category").count())
-    if find_hot_keys("doc_id", voters, ballots):
+    n_voters = voters.count()
+    their_links = sized_join(links, voters.select("doc_id").distinct(), "doc_id", n_voters)
+    ballots = their_links.groupBy("doc_id", "category").count()
+    if n_voters <= FEW_VOTERS:
+        cast = ballots.join(F.broadcast(voters), "doc_id")
+    elif find_hot_keys("doc_id", voters, ballots := materialize(ballots)):
         cast = _decisive_votes(voters, ballots, k)
     else:
         cast = fan_out_join(voters, ballots, "doc_id", hot=[])

@@ -9,27 +9,17 @@ are never shuffled, and neither common words nor copies make one task larger tha
 terms would instead shuffle a row for every word that a query and a document share.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sparse import SparseBlock, inner_products
-from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
+from tallyforge.operators.matching import best_matches, match_columns
+from tallyforge.operators.ranking import by_score, top_k_per_group
+from tallyforge.operators.search_shards import entry_count, search_in_shards
 from tallyforge.operators.skew import lookup_join
-from tallyforge.runtime import deal_out, fits_broadcast, materialize, parallelism
-
-# Inside a task, vectors are scored in tiles of at most this many on either side.
-TILE = 1024
-
-# A search pays for every vector however short, so each counts as at least this many entries.
-MIN_ENTRIES = 32
-
-# The entries in one shard of documents, and in one group of queries: about 50 MB each.
-SHARD_ENTRIES = 4_000_000
+from tallyforge.runtime import fits_broadcast, materialize
 
 # If a smaller share of the queries than this differ from each other, copies share one search.
 MIN_DIFFERENT_SHARE = 0.8
@@ -41,7 +31,7 @@ def cosine_knn(
     """``(query_id, rank, doc_id, cosine)`` for the ``k`` nearest documents of each query.
 
     Queries that are few enough to broadcast are answered in one scan of the documents. More are
-    sent to shards of the documents in groups. ``exclude_self`` skips a query's own id.
+    sent to the shards that can hold their matches. ``exclude_self`` skips a query's own id.
     """
     queries = materialize(queries).where(F.size("vector.indices") > 0)
     n_queries, n_different = queries.agg(F.count("*"), F.approx_count_distinct(_digest())).first()
@@ -52,52 +42,11 @@ def cosine_knn(
     return top_k_per_group(scores, "query_id", k, by_score("cosine"), "doc_id")
 
 
-def best_matches(queries: pa.Table, parts: Iterable[pa.Table], k: int) -> Iterator[pa.Table]:
-    """``(query_id, doc_id, cosine)`` rows that include each query's best ``k`` of all ``parts``.
-
-    The documents stream by, and one is passed on only if it ranks among the best so far.
-    """
-    searches = [
-        (tile["query_id"], SparseBlock.from_arrow(tile["vector"]), np.zeros((len(tile), k)))
-        for tile in _tiles(queries)
-    ]
-    for documents in (tile.sort_by("doc_id") for part in parts for tile in _tiles(part)):
-        block = SparseBlock.from_arrow(documents["vector"])
-        for query_ids, query_block, leaders in searches:
-            cosines = inner_products(query_block, block)
-            rows, columns = _new_leaders(cosines, leaders)
-            ids = {"query_id": query_ids.take(rows), "doc_id": documents["doc_id"].take(columns)}
-            yield pa.table({**ids, "cosine": cosines[rows, columns]})
-
-
-def match_columns(queries: DataFrame, documents: DataFrame) -> str:
-    """The schema of :func:`best_matches` for the ids of these DataFrames."""
-    query_type, doc_type = dict(queries.dtypes)["query_id"], dict(documents.dtypes)["doc_id"]
-    return f"query_id {query_type}, doc_id {doc_type}, cosine double"
-
-
-def _new_leaders(cosines: np.ndarray, leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that enter or tie with each row's ``leaders``, which are updated in place.
-
-    ``leaders`` holds a row's best scores so far in ascending order, as whole numbers.
-    """
-    k, width, scale = leaders.shape[1], cosines.shape[1], 10**SCORE_DECIMALS
-    active = np.flatnonzero(np.rint(cosines.max(axis=1) * scale) >= leaders[:, 0])
-    scores = np.rint(cosines[active] * scale)
-    # One number that sorts like the ranking: by descending score, then by position.
-    best = np.argpartition(np.arange(width) - scores * width, min(k, width) - 1, axis=1)[:, :k]
-    best_scores = np.take_along_axis(scores, best, axis=1)
-    leaders[active] = np.sort(np.hstack([leaders[active], best_scores]), axis=1)[:, -k:]
-    positive = cosines[active[:, np.newaxis], best] > 0
-    rows, places = np.nonzero(positive & (best_scores >= leaders[active, :1]))
-    return active[rows], best[rows, places]
-
-
 def _search(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    size = _entries(queries)
+    size = queries.agg(F.sum(entry_count())).first()[0] or 0
     if fits_broadcast(queries.sparkSession, size):
         return _search_in_place(documents, queries, k)
-    return _search_in_shards(materialize(documents), queries, size, k)
+    return search_in_shards(documents, queries, k)
 
 
 def _search_once_per_vector(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -123,42 +72,6 @@ def _search_in_place(documents: DataFrame, queries: DataFrame, k: int) -> DataFr
     return documents.mapInArrow(search, match_columns(queries, documents))
 
 
-def _search_in_shards(
-    documents: DataFrame, queries: DataFrame, query_entries: int, k: int
-) -> DataFrame:
-    """Cut both sides by hash into pieces that fit a task, and let each group visit each shard."""
-    groups = math.ceil(query_entries / SHARD_ENTRIES)
-    to_fill_cluster = math.ceil(parallelism(documents.sparkSession) / groups)
-    shards = max(math.ceil(_entries(documents) / SHARD_ENTRIES), to_fill_cluster)
-
-    def visits(vectors: DataFrame, first: Column, step: int, count: int) -> GroupedData:
-        numbers = F.sequence(first, first + step * (count - 1), F.lit(step))
-        numbered = vectors.withColumn("visit", F.explode(numbers))
-        return deal_out(numbered, "visit", groups * shards).groupBy("visit")
-
-    def search(group: pa.Table, shard: pa.Table) -> pa.Table:
-        asking = group.rename_columns({"query_vector": "vector"})
-        no_ids = {"query_id": group["query_id"][:0], "doc_id": shard["doc_id"][:0]}
-        no_matches = pa.table({**no_ids, "cosine": np.empty(0)})
-        return pa.concat_tables([no_matches, *best_matches(asking, [shard], k)])
-
-    group = F.pmod(F.xxhash64("query_id"), F.lit(groups))
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    # Spark confuses the sides of a cogroup if a column of both has the same origin and name.
-    guests = visits(queries.withColumnRenamed("vector", "query_vector"), group * shards, 1, shards)
-    hosts = visits(documents, shard, shards, groups)
-    return guests.cogroup(hosts).applyInArrow(search, match_columns(queries, documents))
-
-
 def _digest() -> Column:
     """A 128-bit fingerprint of ``vector``."""
     return F.concat_ws(":", *(F.xxhash64(F.lit(half), "vector") for half in ("high", "low")))
-
-
-def _entries(vectors: DataFrame) -> int:
-    size = F.greatest(F.size("vector.indices"), F.lit(MIN_ENTRIES))
-    return vectors.agg(F.sum(size)).first()[0] or 0
-
-
-def _tiles(vectors: pa.Table) -> Iterator[pa.Table]:
-    return (vectors.slice(start, TILE) for start in range(0, len(vectors), TILE))

@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.vectors import reweigh, vector_entries
-from tallyforge.operators.neighbours import best_matches, match_columns
+from tallyforge.operators.matching import best_matches, match_columns
 from tallyforge.operators.ranking import by_score, top_k_per_group
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import deal_out, materialize
 
-# Filed documents are sorted in shards: enough of them to work in parallel, unless that would
-# leave each with too few tiles.
-MIN_SHARDS = 64
-MIN_TILES_PER_SHARD = 4
-MAX_SHARD_SIZE = 50_000
+# Filed documents are sorted in shards of about this many tiles. An anchor stays in one shard
+# unless it may have more documents than the second number.
+TILES_PER_SHARD = 4
+MAX_ANCHOR_SIZE = 50_000
 
 AS_QUERIES = {"doc_id": "query_id"}
 
@@ -63,9 +62,8 @@ def _cut_into_tiles(filed: DataFrame, rows: int, tile_size: int) -> DataFrame:
 
     A shard is sorted by one task. An anchor that might not fit in one is split by hash.
     """
-    shard_size = min(max(rows // MIN_SHARDS, MIN_TILES_PER_SHARD * tile_size), MAX_SHARD_SIZE)
-    shards = max(math.ceil(rows / shard_size), 1)
-    salt = F.pmod(F.xxhash64("doc_id", "term"), F.ceil(F.col("df") / shard_size))
+    shards = max(math.ceil(rows / (TILES_PER_SHARD * tile_size)), 1)
+    salt = F.pmod(F.xxhash64("doc_id", "term"), F.ceil(F.col("df") / MAX_ANCHOR_SIZE))
     sharded = filed.withColumn("shard", F.pmod(F.xxhash64("term", salt), F.lit(shards)))
     order = Window.partitionBy("shard").orderBy("term", "companion", F.xxhash64("doc_id"))
     tile = F.floor((F.row_number().over(order) - 1) / tile_size).alias("tile")

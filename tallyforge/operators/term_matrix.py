@@ -6,11 +6,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.vectors import array_sum, normalize, reweigh, vector_entries
+from tallyforge.functions.vectors import (
+    array_sum,
+    collect_vector,
+    normalize,
+    reweigh,
+    vector_entries,
+)
 from tallyforge.operators.ranking import group_sizes
-from tallyforge.operators.skew import sized_join
+from tallyforge.operators.skew import lookup_join
 from tallyforge.operators.vocabulary import Vocabulary
-from tallyforge.runtime import materialize
+from tallyforge.runtime import fits_broadcast, materialize
 
 SEARCH_VOCABULARY_SIZE = 20_000
 
@@ -18,25 +24,28 @@ SEARCH_VOCABULARY_SIZE = 20_000
 def pool(lines: DataFrame, key: str) -> DataFrame:
     """Add up the count vectors of materialized ``(key, vector)`` rows that share their key.
 
-    Only the vectors of repeated keys are taken apart. They are summed per key and index, so a key
-    that holds much of the input is spread over as many tasks as it has terms.
+    Only the vectors of repeated keys are taken apart and stored again. They are summed per key
+    and index, so a key that holds much of the input is spread over as many tasks as it has terms.
     """
     repeated = materialize(group_sizes(lines, key).where(F.col("n") > 1))
     n_repeated = repeated.count()
     if n_repeated == 0:
         return lines
-    marked = sized_join(lines, repeated, key, n_repeated, "left")
-    entries = F.sort_array(F.collect_list(F.struct("term_index", "value")))
-    vector = F.struct(entries["term_index"].alias("indices"), entries["value"].alias("values"))
+    if fits_broadcast(lines.sparkSession, n_repeated):
+        marked = lines.withColumn("count", F.lit(1)).join(F.broadcast(repeated), key, "left")
+    else:
+        # Salt cannot part equal rows, so they are collapsed to their count first.
+        collapsed = materialize(lines.groupBy(key, "vector").count())
+        marked = materialize(lookup_join(collapsed, repeated, key, "left"))
     summed = (
         marked.where(F.col("n").isNotNull())
-        .select(key, vector_entries(F.col("vector")))
+        .select(key, "count", vector_entries(F.col("vector")))
         .groupBy(key, "term_index")
-        .agg(F.sum("value").alias("value"))
+        .agg(F.sum(F.col("value") * F.col("count")).alias("value"))
         .groupBy(key)
-        .agg(vector.alias("vector"))
+        .agg(collect_vector())
     )
-    return materialize(marked.where(F.col("n").isNull()).drop("n").unionByName(summed))
+    return marked.where(F.col("n").isNull()).select(key, "vector").unionByName(materialize(summed))
 
 
 def term_frequencies(counts: DataFrame) -> DataFrame:

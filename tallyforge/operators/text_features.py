@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import content_tokens, label_from_id
-from tallyforge.functions.vectors import as_ml_vectors, reweigh, vector_entries
+from tallyforge.functions.vectors import as_ml_vectors, vector_entries
 from tallyforge.operators.estimators import training_set
 from tallyforge.operators.features import ClassSizes, chi_square_select, with_class_weights
 from tallyforge.operators.term_matrix import document_frequencies
@@ -63,9 +63,7 @@ class TextFeatures:
 
     def examples(self, split: str) -> DataFrame:
         """``(line_no, doc_id, label, features)`` for every line of a split, even an empty one."""
-        lines = _split(self._lines, split).drop("split_name")
-        weighted = lines.withColumn("vector", reweigh(F.col("vector"), self.idf))
-        return as_ml_vectors(weighted, max(self.vocabulary.size, 1))
+        return as_ml_vectors(_split(self._lines, split).drop("split_name"), self.idf)
 
     def training_set(self) -> DataFrame | None:
         """The training examples weighted by the other class's share; ``None`` if one is empty."""

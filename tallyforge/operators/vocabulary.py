@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tallyforge.functions.text import letter_tokens
 from tallyforge.functions.vectors import bag_of_words, count_terms
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.skew import sized_join
+from tallyforge.runtime import fits_broadcast, materialize, parallelism
 
 Tokenizer = Callable[[Column], Column]
 
@@ -23,20 +25,33 @@ MAX_VOCABULARY_SIZE = 2**21
 SKETCH_GROUPS = 256
 
 
-def word_counts(docs: DataFrame, tokenizer: Tokenizer = letter_tokens) -> DataFrame:
-    """``(term, n)``: the occurrences of every token in the ``text`` column."""
-    words = docs.select(F.explode(tokenizer(F.col("text"))).alias("term"))
+def word_counts(
+    docs: DataFrame, tokenizer: Tokenizer = letter_tokens, *, text: str = "text"
+) -> DataFrame:
+    """``(term, n)``: the occurrences of every token in the column ``text``."""
+    words = docs.select(F.explode(tokenizer(F.col(text))).alias("term"))
     return words.groupBy("term").agg(F.count("*").alias("n"))
 
 
-def word_and_line_counts(docs: DataFrame) -> DataFrame:
+def word_and_line_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``(term, n, n_lines)``: the occurrences of every word, and the rows that hold it."""
-    words = docs.select(F.inline(bag_of_words(letter_tokens(F.col("text")))))
+    words = docs.select(F.inline(bag_of_words(letter_tokens(F.col(text)))))
     return words.groupBy("term").agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
 
 
 def build_vocabulary(totals: DataFrame, size: int) -> DataFrame:
-    """The ``size`` terms with the highest ``n``, numbered from 0, with ties in term order."""
+    """The ``size`` terms with the highest ``n``, numbered from 0, with ties in term order.
+
+    Every task offers its best ``size`` terms to one that ranks them. Where those would be too
+    many, the histogram of the counts first gives the lowest count that can make it.
+    """
+    spark = totals.sparkSession
+    if not fits_broadcast(spark, size * parallelism(spark)):
+        totals = materialize(totals)
+        histogram = sorted(totals.groupBy("n").count().collect(), reverse=True)
+        terms_so_far = accumulate(terms for _, terms in histogram)
+        lowest = next((n for (n, _), terms in zip(histogram, terms_so_far) if terms >= size), 0)
+        totals = totals.where(F.col("n") >= lowest)
     ranked = top_k(totals, size, F.desc("n"), "term")
     return ranked.select("term", (F.col("rank") - 1).alias("term_index"), "n")
 
@@ -56,13 +71,23 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_size: int, tokenizer: Tokenizer = letter_tokens
+        cls,
+        docs: DataFrame,
+        max_size: int,
+        tokenizer: Tokenizer = letter_tokens,
+        text: str = "text",
+    ) -> "Vocabulary":
+        """Take the most frequent tokens of the column ``text``."""
+        return cls.from_counts(word_counts(docs, tokenizer, text=text), max_size, tokenizer)
+
+    @classmethod
+    def from_counts(
+        cls, totals: DataFrame, max_size: int, tokenizer: Tokenizer = letter_tokens
     ) -> "Vocabulary":
-        """Take the most frequent tokens of the ``text`` column."""
+        """Take the most frequent terms of ``(term, n)`` rows."""
         if max_size > MAX_VOCABULARY_SIZE:
             raise ValueError(f"a vocabulary holds at most {MAX_VOCABULARY_SIZE} terms")
-        ranked = build_vocabulary(word_counts(docs, tokenizer), max_size)
-        entries = ranked.toArrow().sort_by("term_index")
+        entries = build_vocabulary(totals, max_size).toArrow().sort_by("term_index")
         return cls(entries["term"].combine_chunks(), tokenizer, np.asarray(entries["n"]))
 
     @property
@@ -70,9 +95,10 @@ class Vocabulary:
         """The number of terms."""
         return len(self.terms)
 
-    def count_vector(self) -> Column:
-        """``vector``: how often each term occurs in the ``text`` column."""
-        return count_terms(self.tokenizer(F.col("text")), self.terms).alias("vector")
+    def count_vector(self, text: Column | str = "text") -> Column:
+        """``vector``: how often each term occurs in ``text``."""
+        tokens = self.tokenizer(F.col(text) if isinstance(text, str) else text)
+        return count_terms(tokens, self.terms).alias("vector")
 
     def table(self, spark: SparkSession, **per_term: np.ndarray) -> DataFrame:
         """``(term, term_index, *per_term)``."""
@@ -86,7 +112,7 @@ class Vocabulary:
         return described.select(*entries.columns, "term", *per_term)
 
 
-def frequent_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:
+def frequent_words(docs: DataFrame, min_share: float = 0.001, *, text: str = "text") -> DataFrame:
     """``(term, n_estimate, total)`` for the dominant words, without shuffling by word.
 
     Every word with at least ``min_share`` of all occurrences is reported, and none with under
@@ -95,7 +121,7 @@ def frequent_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     tracked, reported = math.ceil(12 / min_share), math.ceil(2 / min_share)
     sketches = (
-        docs.select(F.explode(letter_tokens(F.col("text"))).alias("term"))
+        docs.select(F.explode(letter_tokens(F.col(text))).alias("term"))
         .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),

@@ -1,12 +1,12 @@
 """Vocabulary sketches, and exact and approximate nearest neighbours."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.operators import neighbours
+from tallyforge.operators import matching, neighbours, search_shards
 from tallyforge.operators.categories import (
     knn_categories,
     prediction_accuracy,
@@ -14,24 +14,71 @@ from tallyforge.operators.categories import (
 )
 from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
+from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
 from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
 from tallyforge.sources.datasets import read_pages
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import table_path
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize(("folder", "entries"), [("small_dir", 12_000), ("awkward_dir", 80)])
 @pytest.mark.parametrize("name", ["cosine_knn_batch", "tag_uncategorised_pages"])
 def test_search_in_shards_is_exact(spark, request, configure, monkeypatch, name, folder, entries):
     configure(BROADCAST_ROWS_SETTING, 0)
-    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", entries)
+    monkeypatch.setattr(search_shards, "SHARD_ENTRIES", entries)
     data_dir = request.getfixturevalue(folder)
     result = getattr(wiki, name)(spark, data_dir)
     assert_matches_sql(result, getattr(wiki_sql, name.upper()), data_dir)
 
 
+def test_queries_skip_the_shards_of_other_topics(spark, configure, monkeypatch, reported):
+    draw = random.Random(0)
+    topics = [["".join(draw.choices("abcdefgh", k=9)) for _ in range(12)] for _ in range(20)]
+    weights = [0.6**place for place in range(12)]
+    texts = [" ".join(["the", *draw.choices(topics[n % 20], weights, k=40)]) for n in range(2000)]
+    index = TfIdfIndex.fit(local_frame(spark, enumerate(texts), "doc_id int, text string"))
+    pages = index.document_vectors()
+    queries = pages.where("doc_id % 7 = 0").withColumnRenamed("doc_id", "query_id")
+    expected = neighbours.cosine_knn(pages, queries, 5).collect()
+    configure(BROADCAST_ROWS_SETTING, 0)
+    monkeypatch.setattr(search_shards, "SHARD_ENTRIES", 1600)
+    monkeypatch.setattr(search_shards, "SHARDS_PER_DIRECTORY", 15)
+    assert_same_rows(neighbours.cosine_knn(pages, queries, 5).collect(), expected)
+    needed, possible = reported.records[-1].args
+    assert needed < 0.15 * possible
+
+
+def test_category_accuracy_follows_from_the_related_pages(spark, small_dir):
+    links, votes, judged = defaultdict(list), defaultdict(Counter), defaultdict(list)
+    for _, page, category in run_sql(wiki_sql.CATEGORY_LINKS_INGEST, small_dir).fetchall():
+        links[page].append(category)
+    for page, neighbour, _, _ in wiki.approx_related_pages(spark, small_dir).collect():
+        votes[page].update(links[neighbour] if links[page] else [])
+    for page, tally in votes.items():
+        for rank, category in enumerate(sorted(tally, key=lambda c: (-tally[c], c))[:10], start=1):
+            judged[rank].append(category in links[page])
+    expected = [(rank, len(hit), sum(hit), sum(hit) / len(hit)) for rank, hit in judged.items()]
+    assert_same_rows(wiki.approx_category_accuracy(spark, small_dir).collect(), expected)
+
+
+def test_related_pages_keep_their_bound_on_ten_times_the_pages(spark, medium_dir):
+    index = TfIdfIndex.fit(read_pages(spark, table_path(medium_dir, "wiki_lines")))
+    pages = index.document_vectors()
+    queries = pages.withColumnRenamed("doc_id", "query_id")
+    (best,) = neighbours.cosine_knn(pages, queries, exclude_self=True).agg(F.sum("cosine")).first()
+    (found,) = related_documents(index).agg(F.sum("cosine")).first()
+    assert 0.85 * best <= found <= best + 1e-6
+
+
+def test_a_vocabulary_cut_by_its_histogram_is_the_same(spark, configure, small_dir):
+    pages = read_pages(spark, table_path(small_dir, "wiki_lines")).withColumnRenamed("text", "body")
+    expected = Vocabulary.fit(pages, 3000, text="body").terms
+    configure(BROADCAST_ROWS_SETTING, 0)
+    assert Vocabulary.fit(pages, 3000, text="body").terms == expected
+
+
 @pytest.mark.parametrize("rows_per_key", [50, 10**6], ids=["pruned", "listed"])
 def test_votes_are_exact_when_some_pages_have_very_many_categories(spark, configure, rows_per_key):
     configure(ROWS_PER_KEY_SETTING, rows_per_key)
@@ -71,7 +118,7 @@ def test_pooling_is_exact_when_repeated_ids_are_salted(spark, configure, awkward
 
 def test_empty_shards_and_groups_find_nothing(spark, configure, monkeypatch):
     configure(BROADCAST_ROWS_SETTING, 0)
-    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", 8)
+    monkeypatch.setattr(search_shards, "SHARD_ENTRIES", 8)
     index = TfIdfIndex.fit(local_frame(spark, [(1, "fox"), (2, "hen")], "doc_id int, text string"))
     queries = index.query_vectors(local_frame(spark, [(7, "fox")], "query_id int, text string"))
     assert rows_of(neighbours.cosine_knn(index.document_vectors(), queries)) == [(7, 1, 1, 1.0)]
@@ -87,7 +134,7 @@ def test_a_large_group_of_untagged_copies_shares_one_search(spark):
 
 
 def test_ties_are_broken_alike_across_tiles(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE", 4)
+    monkeypatch.setattr(matching, "TILE", 4)
     tags = wiki.tag_uncategorised_pages(spark, awkward_dir)
     assert_matches_sql(tags, wiki_sql.TAG_UNCATEGORISED_PAGES, awkward_dir)
 
