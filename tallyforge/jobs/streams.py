@@ -1,12 +1,16 @@
 """Jobs that follow arriving files and keep a stored table current.
 
 Each works off what has arrived since its last run on the same output folder, and returns the
-table. With ``every``, such as "1 minute", it keeps running until it is stopped.
+table. With ``every``, such as "1 minute", it keeps running until it is stopped. Before anything
+has arrived, the result is what the job gives for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.operators.fare_models import fare_line
+from tallyforge.operators.flights import weekday_stats
+from tallyforge.operators.trips import clean_trips
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.social import read_relation
 from tallyforge.sources.stored_table import StoredTable
@@ -14,6 +18,13 @@ from tallyforge.streaming import classifier, counters, trips
 from tallyforge.streaming.arrivals import arrivals, corpus_arrivals
 from tallyforge.streaming.sinks import read_appended
 
+BOARD_COLUMNS = "ranking string, rank int, code string, score double"
+DAILY_COLUMNS = "medallion string, pickup_date date, n_trips long, takings double"
+WORD_COLUMNS = "term string, n long, n_lines long"
+ACTIVITY_COLUMNS = "post_id long, n_likes long, n_replies long, activity long"
+VERDICT_COLUMNS = "line_no long, doc_id string, margin double, prediction int"
+MODEL_COLUMNS = "term string, term_index int, coefficient double"
+
 
 def follow_clean_trips(
     spark: SparkSession, trips_path: str, folder: str, *, every: str | None = None
@@ -21,7 +32,7 @@ def follow_clean_trips(
     """Append the plausible ones of the arriving trips to a table, each exactly once."""
     arriving = arrivals(spark, trips_path, "taxi_trips")
     trips.keep_clean_trips(arriving, folder, every=every).awaitTermination()
-    return read_appended(spark, folder)
+    return read_appended(spark, folder, clean_trips(arriving).schema)
 
 
 def follow_leaderboards(
@@ -29,7 +40,8 @@ def follow_leaderboards(
 ) -> DataFrame:
     """Keep the leaderboards of busiest taxis and best-earning drivers current."""
     arriving = arrivals(spark, trips_path, "taxi_trips")
-    return _result(spark, trips.keep_leaderboards(arriving, folder, k=k, every=every), folder)
+    stream = trips.keep_leaderboards(arriving, folder, k=k, every=every)
+    return _result(stream, folder, local_frame(spark, [], BOARD_COLUMNS))
 
 
 def follow_daily_activity(
@@ -37,7 +49,8 @@ def follow_daily_activity(
 ) -> DataFrame:
     """Keep each taxi's daily trips and takings current, however late a trip comes in."""
     arriving = arrivals(spark, trips_path, "taxi_trips")
-    return _result(spark, trips.keep_daily_activity(arriving, folder, every=every), folder)
+    stream = trips.keep_daily_activity(arriving, folder, every=every)
+    return _result(stream, folder, local_frame(spark, [], DAILY_COLUMNS))
 
 
 def follow_fare_line(
@@ -45,7 +58,8 @@ def follow_fare_line(
 ) -> DataFrame:
     """Keep the least-squares line of fare on distance current."""
     arriving = arrivals(spark, trips_path, "taxi_trips")
-    return _result(spark, trips.keep_fare_line(arriving, folder, every=every), folder)
+    stream = trips.keep_fare_line(arriving, folder, every=every)
+    return _result(stream, folder, fare_line(_none_of(arriving)))
 
 
 def follow_flights(
@@ -53,7 +67,8 @@ def follow_flights(
 ) -> DataFrame:
     """Keep delays, cancellations and long hauls per airline and weekday current."""
     arriving = arrivals(spark, flights_path, "flights")
-    return _result(spark, counters.keep_weekday_stats(arriving, folder, every=every), folder)
+    stream = counters.keep_weekday_stats(arriving, folder, every=every)
+    return _result(stream, folder, weekday_stats(_none_of(arriving)))
 
 
 def follow_word_counts(
@@ -61,7 +76,8 @@ def follow_word_counts(
 ) -> DataFrame:
     """Keep the occurrences of every word, and the lines that hold it, current."""
     arriving = arrivals(spark, pages_path, "wiki_lines")
-    return _result(spark, counters.keep_word_counts(arriving, folder, every=every), folder)
+    stream = counters.keep_word_counts(arriving, folder, every=every)
+    return _result(stream, folder, local_frame(spark, [], WORD_COLUMNS))
 
 
 def follow_post_activity(
@@ -77,8 +93,9 @@ def follow_post_activity(
     likes = arrivals(spark, likes_path, "person_likes")
     replies = arrivals(spark, replies_path, "comment_replies")
     authors = read_relation(spark, network_folder, "post_creators")
-    stream = counters.keep_post_activity(likes, replies, authors, folder, every=every)
-    return _result(spark, stream, folder)
+    stream = counters.keep_post_activity(likes, replies, folder, every=every)
+    activity = _result(stream, folder, local_frame(spark, [], ACTIVITY_COLUMNS))
+    return counters.with_authors(activity, authors)
 
 
 def follow_scoring(
@@ -86,8 +103,8 @@ def follow_scoring(
 ) -> DataFrame:
     """Classify arriving documents with a stored model, appending each verdict exactly once."""
     arriving = corpus_arrivals(spark, test_path, "test")
-    classifier.score_documents(arriving, model_folder, folder, every=every).awaitTermination()
-    return read_appended(spark, folder)
+    stream = classifier.score_documents(arriving, model_folder, folder, every=every)
+    return _result(stream, folder, local_frame(spark, [], VERDICT_COLUMNS))
 
 
 def follow_training(
@@ -98,13 +115,16 @@ def follow_training(
     Returns ``(term, term_index, coefficient)``, with the intercept last under a null term.
     """
     arriving = corpus_arrivals(spark, train_path, "train")
-    classifier.keep_training(arriving, folder, every=every).awaitTermination()
-    model = StoredTable(spark, folder)
-    if not model.exists():
-        return local_frame(spark, [], "term string, term_index int, coefficient double")
-    return model.read().select("term", "term_index", "coefficient")
+    stream = classifier.keep_training(arriving, folder, every=every)
+    model = _result(stream, folder, local_frame(spark, [], MODEL_COLUMNS))
+    return model.select("term", "term_index", "coefficient")
 
 
-def _result(spark: SparkSession, stream: StreamingQuery, folder: str) -> DataFrame:
+def _result(stream: StreamingQuery, folder: str, before_any_rows: DataFrame) -> DataFrame:
     stream.awaitTermination()
-    return StoredTable(spark, folder).read()
+    table = StoredTable(before_any_rows.sparkSession, folder)
+    return table.read() if table.exists() else before_any_rows
+
+
+def _none_of(arriving: DataFrame) -> DataFrame:
+    return local_frame(arriving.sparkSession, [], arriving.schema.toDDL())

@@ -12,7 +12,8 @@ from tallyforge.functions.vectors import bag_of_words
 from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.operators.trips import clean_trips, earnings_totals, mean_earnings
 from tallyforge.sources.datasets import read_pages, read_trips
-from tallyforge.sources.stored_table import Delivery, StoredTable, hash_buckets
+from tallyforge.sources.local import local_frame
+from tallyforge.sources.stored_table import Delivery, StoredTable
 from tallyforge.sources.tables import is_table
 
 
@@ -26,7 +27,7 @@ def merge_earnings(
     """
     table = StoredTable(spark, table_folder)
     totals = earnings_totals(clean_trips(read_trips(spark, trips_path)), "hack_license")
-    table.add(totals, ["hack_license"], hash_buckets(spark, "hack_license"), Delivery(delivery))
+    table.add(totals, ["hack_license"], Delivery(delivery))
     return mean_earnings(table.read())
 
 
@@ -43,11 +44,17 @@ def merge_term_index(
         raise ValueError(f"text files have no line numbers to order revisions by: {pages_path}")
     table = StoredTable(spark, table_folder)
     terms = bag_of_words(letter_tokens(F.col("text"))).alias("terms")
-    pages = _latest_revisions(read_pages(spark, pages_path).select("doc_id", "line_no", terms))
-    table.merge(pages, _latest_revisions, hash_buckets(spark, "doc_id"), Delivery(delivery))
+    pages = read_pages(spark, pages_path).select("doc_id", "line_no", terms)
+    latest = top_k_per_group(pages, "doc_id", 1, F.desc("line_no")).drop("rank")
+    table.upsert(latest, "doc_id", "line_no", Delivery(delivery))
     entries = table.read().select("doc_id", "line_no", F.inline("terms"))
     return entries.select("doc_id", "term", "line_no", "n")
 
 
-def _latest_revisions(pages: DataFrame) -> DataFrame:
-    return top_k_per_group(pages, "doc_id", 1, F.desc("line_no")).drop("rank")
+def list_superseded(spark: SparkSession, table_folder: str) -> DataFrame:
+    """List the folders that a stored table no longer uses.
+
+    They may be deleted while nothing is writing to the table or reading an older version of it.
+    """
+    folders = StoredTable(spark, table_folder).superseded_folders()
+    return local_frame(spark, zip(folders), "path string")

@@ -3,12 +3,16 @@
 Examples are packed once into cached blocks. Each iteration is then one Spark job, in which the
 tasks sum loss and gradient over their blocks, and only those sums and the coefficients travel.
 All mini-batches are drawn in the packing pass, so an iteration reads its own batch rather than
-the whole training set. Several optimizers can share every pass.
+the whole training set. Mini-batches that are too small to share among tasks stream through one
+job instead of taking one each. Several optimizers can share every pass.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import groupby, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -92,23 +96,48 @@ def train_logistic(examples: DataFrame, n: int, fits: Sequence[Fit], schedule: S
         .repartitionById(tasks, F.col("block"))
         .groupBy("iteration", "block")
         .applyInArrow(_pack, "iteration int, examples binary")
-        .persist()
     )
+    if sampled and tasks == 1:
+        _train_on_small_batches(blocks, fits, schedule.tolerance)
+        return
+    blocks.persist()
     try:
         for iteration in range(schedule.iterations):
-            active = [fit for fit in fits if not fit.has_settled(schedule.tolerance)]
-            if not active:
-                break
             batch = blocks.where(F.col("iteration") == iteration) if sampled else blocks
-            models = np.array([fit.state.coefficients for fit in active])
-            for fit, sums in zip(active, _sum_over_blocks(batch, models, tasks)):
-                count, loss, gradient = sums[0], sums[1], sums[2:]
-                if count:
-                    fit.advance(iteration, loss / count, gradient / count)
+            _step(fits, iteration, schedule.tolerance, partial(_sum_over_blocks, batch, tasks))
     finally:
         blocks.unpersist()
 
 
+def _step(
+    fits: Sequence[Fit], iteration: int, tolerance: float, sums_of: Callable[..., np.ndarray]
+) -> None:
+    """Advance the fits that have not settled, by the sums of a batch under their coefficients."""
+    active = [fit for fit in fits if not fit.has_settled(tolerance)]
+    if active:
+        for fit, sums in zip(active, sums_of(np.array([f.state.coefficients for f in active]))):
+            count, loss, gradient = sums[0], sums[1], sums[2:]
+            if count:
+                fit.advance(iteration, loss / count, gradient / count)
+
+
+def _train_on_small_batches(blocks: DataFrame, fits: Sequence[Fit], tolerance: float) -> None:
+    """Take all steps in the task that has the drawn batches, holding one batch at a time."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["iteration"], batch["examples"]))
+        for iteration, group in groupby(rows, key=lambda row: row[0].as_py()):
+            tables = [pa.ipc.open_stream(data.as_buffer()).read_all() for _, data in group]
+            _step(fits, iteration, tolerance, partial(_block_sums, pa.concat_tables(tables)))
+        outcome = [(tuple(fit.state), [*map(tuple, fit.history)]) for fit in fits]
+        yield pa.record_batch({"outcome": [pickle.dumps(outcome)]})
+
+    in_order = blocks.repartition(1).sortWithinPartitions("iteration", "examples")
+    for row in in_order.mapInArrow(descend, "outcome binary").collect():
+        for fit, (state, history) in zip(fits, pickle.loads(row.outcome)):
+            fit.state, fit.history = TrainingState(*state), [*starmap(Iteration, history)]
+
+
 def _pack(examples: pa.Table) -> pa.Table:
     """One block as a single binary value, which reaches Python without any work per row."""
     ordered = examples.sort_by("doc_id").select(["label", "weight", "vector"])
@@ -119,7 +148,7 @@ def _pack(examples: pa.Table) -> pa.Table:
     return pa.table({"iteration": examples["iteration"].slice(0, 1), "examples": packed})
 
 
-def _sum_over_blocks(blocks: DataFrame, models: np.ndarray, tasks: int) -> np.ndarray:
+def _sum_over_blocks(blocks: DataFrame, tasks: int, models: np.ndarray) -> np.ndarray:
     """For each row of ``models``: the number of examples, their loss, and then its gradient."""
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +158,11 @@ def _sum_over_blocks(blocks: DataFrame, models: np.ndarray, tasks: int) -> np.nd
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _total(np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"])
 
-    partial = blocks.mapInArrow(evaluate, "sums binary")
+    parts = blocks.mapInArrow(evaluate, "sums binary")
     if tasks > MAX_COLLECTED_SUMS:
-        partial = partial.repartition(math.isqrt(tasks)).mapInArrow(add_up, "sums binary")
+        parts = parts.repartition(math.isqrt(tasks)).mapInArrow(add_up, "sums binary")
     total = np.zeros((len(models), 2 + models.shape[1]))
-    for row in partial.collect():
+    for row in parts.collect():
         total += np.frombuffer(row.sums).reshape(total.shape)
     return total
 

@@ -35,6 +35,8 @@ class Optimizer:
 
     Two rules differ from their textbook forms: "nesterov" looks ahead by the velocity of two
     steps ago unless ``lagged`` is off, and "rmsprop" averages all earlier squared gradients evenly.
+    With ``primed``, the squared gradients of "adam" start at the number of coefficients instead
+    of zero, which makes its early steps tiny.
     """
 
     rule: str = "sgd"
@@ -43,6 +45,7 @@ class Optimizer:
     decay: float = 0.9
     square_decay: float = 0.999
     lagged: bool = True
+    primed: bool = False
 
     def __post_init__(self) -> None:
         if self.rule not in RULES:
@@ -60,6 +63,8 @@ class Optimizer:
                 velocity, memory = self.decay * velocity + gradient, velocity
                 direction = self.decay * (state.memory if self.lagged else velocity) + gradient
             case "adam":
+                if self.primed and steps == 1:
+                    memory = np.full_like(memory, len(memory))
                 velocity = _blend(velocity, gradient, self.decay)
                 memory = _blend(memory, gradient**2, self.square_decay)
                 spread = np.sqrt(memory / (1 - self.square_decay**steps))

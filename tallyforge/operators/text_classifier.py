@@ -1,5 +1,6 @@
 """The linear classifier that tells court rulings from other pages by their word frequencies."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,12 +15,14 @@ from tallyforge.operators.features import ClassSizes, with_class_weights
 from tallyforge.operators.logistic import Fit, Schedule, train_logistic
 from tallyforge.operators.optimizers import Optimizer, TrainingState
 from tallyforge.operators.ranking import top_k
+from tallyforge.operators.skew import selective_join
 from tallyforge.operators.term_matrix import pool
 from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.runtime import materialize
 from tallyforge.sources.local import local_frame
 
 DICTIONARY_SIZE = 10_000
+COMMON_TERMS = 8
 
 
 def with_ruling_label(docs: DataFrame) -> DataFrame:
@@ -90,18 +93,16 @@ class TextModel:
 
 
 class TrainingCorpus:
-    """The examples among ``(doc_id, text)`` rows: pooled documents with a dictionary term."""
+    """The examples among ``(doc_id, text)`` rows: pooled documents with a dictionary term.
+
+    Only their ids are kept. Vectors are built for those that a training actually draws.
+    """
 
     def __init__(self, docs: DataFrame, dictionary: Vocabulary | None = None) -> None:
         self.dictionary = dictionary or Vocabulary.fit(docs, DICTIONARY_SIZE)
-        counts = pool(materialize(docs.select("doc_id", self.dictionary.count_vector())), "doc_id")
-        self._counts = with_ruling_label(counts.where(F.size("vector.indices") > 0))
-        self.classes = ClassSizes.of(self._counts)
-
-    def examples(self, weights: tuple[float, float]) -> DataFrame:
-        """``(doc_id, vector, label, weight)``, with term frequencies as the vector."""
-        frequencies = self._counts.withColumn("vector", normalize(F.col("vector"), order=1))
-        return with_class_weights(frequencies, weights)
+        self._docs = docs
+        self._ids = materialize(docs.where(_has_term(self.dictionary)).select("doc_id").distinct())
+        self.classes = ClassSizes.of(with_ruling_label(self._ids))
 
     def train(self, optimizers: Sequence[Optimizer], schedule: Schedule) -> list[Fit]:
         """One class-balanced fit per optimizer, or none if a class has no example."""
@@ -109,10 +110,24 @@ class TrainingCorpus:
             return []
         start = TrainingState.initial(self.dictionary.size + 1)
         fits = [Fit(optimizer, start) for optimizer in optimizers]
-        examples = self.examples(self.classes.balanced_weights())
-        train_logistic(examples, self.classes.total, fits, schedule)
+        self.advance(fits, self.classes.balanced_weights(), schedule)
         return fits
 
+    def advance(
+        self, fits: Sequence[Fit], weights: tuple[float, float], schedule: Schedule
+    ) -> None:
+        """Go on training ``fits`` on term frequencies, if there are any examples."""
+        docs, n = self._docs, self.classes.total
+        if n == 0:
+            return
+        if schedule.batch_size and schedule.iterations * schedule.batch_size < n:
+            drawn = schedule.draw(self._ids, n).select("doc_id").distinct()
+            docs = selective_join(docs, drawn, "doc_id")
+        counts = pool(materialize(docs.select("doc_id", self.dictionary.count_vector())), "doc_id")
+        examples = with_ruling_label(counts.where(F.size("vector.indices") > 0))
+        frequencies = examples.withColumn("vector", normalize(F.col("vector"), order=1))
+        train_logistic(with_class_weights(frequencies, weights), n, fits, schedule)
+
     def model(self, fit: Fit) -> TextModel:
         """The coefficients of ``fit`` together with their dictionary."""
         return TextModel(self.dictionary, fit.state.coefficients)
@@ -125,13 +140,21 @@ class TrainingCorpus:
         if schedule.batch_size is None:
             raise ValueError("only batches of a limited size can be listed")
         history = local_frame(
-            self._counts.sparkSession,
+            self._ids.sparkSession,
             [entry for fit in fits for entry in fit.history],
             "iteration int, cost double, intercept double, norm double",
         )
         batches = (
-            schedule.draw(self._counts, self.classes.total)
+            schedule.draw(self._ids, self.classes.total)
             .groupBy("iteration")
             .agg(F.sort_array(F.collect_list("doc_id")).alias("batch"))
         )
         return batches.join(history, "iteration")
+
+
+def _has_term(dictionary: Vocabulary) -> Column:
+    """Whether ``text`` holds a term. Nearly every text is settled by its first common word."""
+    common = "|".join(map(re.escape, dictionary.terms[:COMMON_TERMS].to_pylist())) or "(?!)"
+    obvious = F.col("text").rlike(f" (?:{common}) ")
+    doubtful = F.when(obvious, "").otherwise(F.col("text"))
+    return obvious | (F.size(dictionary.count_vector(doubtful)["indices"]) > 0)

@@ -53,7 +53,7 @@ def stream_document_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path, model_folder = table_path(data_dir, "corpus_lines"), scratch_folder(spark, "model")
     model = fit_model(spark, path)
     if model is None:
-        return local_frame(spark, [], "line_no long, doc_id string, margin double, prediction int")
+        return local_frame(spark, [], streams.VERDICT_COLUMNS)
     StoredTable(spark, model_folder).replace(model.as_table(spark))
     return _follow(spark, streams.follow_scoring, path, model_folder)
 

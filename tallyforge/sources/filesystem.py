@@ -24,6 +24,14 @@ class Folder:
         names = [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def mark(self, name: str) -> None:
+        """Create an empty file, unless it is there already."""
+        self._files.createNewFile(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

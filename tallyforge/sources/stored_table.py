@@ -1,16 +1,20 @@
 """Parquet output that can be replaced or merged into while others read it.
 
 Data goes to a new folder first. Only then does a small numbered version file name the folders
-that make up the table, together with the deliveries they contain. A job that stops half-way
+that make up the table, together with the delivery that led to it. A job that stops half-way
 therefore leaves the previous version intact, and a delivery can never be counted twice.
+
+A merge writes only its own rows, as one more run, and readers combine the runs. Runs of like size
+are compacted into one, so there are logarithmically many, and a row is rewritten that often.
 Nothing is overwritten or removed. A table takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import NamedTuple
 
@@ -18,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.sources.filesystem import Folder
 
-BUCKETS_SETTING = "spark.tallyforge.tableBuckets"
-PART = "part"
+# A run is compacted with the later ones once they hold this many times its bytes.
+COMPACTION_RATIO = 3
 
 
 class Delivery(NamedTuple):
@@ -33,33 +38,36 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """The bytes of each run, oldest first, how their rows combine, and the last delivery."""
+
     number: int = 0
     schema: dict | None = None
-    partitioning: str | None = None
-    parts: dict[str, str] = field(default_factory=dict)
-    deliveries: dict[str, int] = field(default_factory=dict)
+    runs: dict[str, int] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    revision: str | None = None
+    source: str | None = None
+    sequence: int = 0
 
-    def holds(self, delivery: Delivery) -> bool:
-        return self.deliveries.get(delivery.source, -1) >= delivery.sequence
+    def combine(self, rows: DataFrame) -> DataFrame:
+        if self.revision:
+            latest = top_k_per_group(rows, self.keys[0], 1, F.desc(self.revision))
+            return latest.select(*rows.columns)
+        if self.keys:
+            sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
+            return rows.groupBy(*self.keys).agg(*sums).select(*rows.columns)
+        return rows
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 
 
-def hash_buckets(spark: SparkSession, column: str) -> str:
-    """The partitioning for a table whose key has no natural ranges."""
-    buckets = int(spark.conf.get(BUCKETS_SETTING, "8"))
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
-def calendar_months(column: str) -> str:
-    """The partitioning for a table whose changes fall on a few dates at a time."""
-    return f"year({column}) * 100 + month({column})"
+def _receipts(source: str) -> str:
+    return f"deliveries/{hashlib.sha256(source.encode()).hexdigest()}"
 
 
 class StoredTable:
-    """The table in the folder ``path``."""
+    """The table in the folder ``path``. A delivery that it holds already changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -71,67 +79,66 @@ class StoredTable:
 
     def holds(self, delivery: Delivery) -> bool:
         """Whether ``delivery``, or a later one from the same source, has been applied."""
-        return self._current().holds(delivery)
+        current = self._current()
+        if current.source == delivery.source:
+            return current.sequence >= delivery.sequence
+        receipts = self._folder.names_in(_receipts(delivery.source))
+        return any(int(sequence) >= delivery.sequence for sequence in receipts)
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not change the result."""
         current = self._current()
         if current.schema is None:
             raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
-        return self._read_parts(current, list(current.parts))
+        return self._read_runs(current, list(current.runs))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        current, name = self._current(), f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{name}")
-        self._publish(current, rows.schema, None, {"all": name}, delivery)
+        current = self._current()
+        content = replace(current, schema=rows.schema.jsonValue(), runs=self._write(rows))
+        self._publish(content, delivery)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitioning: str,
-        delivery: Delivery,
-    ) -> None:
-        """Fold ``changes`` into the table, unless ``delivery`` has been applied already.
+    def append(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add ``rows`` as they are."""
+        self._merge(rows, delivery)
 
-        ``changes`` has one row per key. ``combine`` gets stored and new rows together and returns
-        one per key again. ``partitioning`` is an integer SQL expression over the key, never null
-        and with few distinct values. It is fixed by the first merge, and only the parts that the
-        changes fall in are rewritten.
-        """
-        current, name = self._current(), f"data/{uuid.uuid4().hex}"
-        if current.holds(delivery):
-            return
-        partitioning = current.partitioning or partitioning
-        try:
-            touched = list(current.parts)
-            if current.partitioning:
-                found = changes.persist().select(F.expr(partitioning)).distinct().collect()
-                touched = [str(row[0]) for row in found if str(row[0]) in current.parts]
-            stored = self._read_parts(current, touched) if touched else None
-            rows = changes if stored is None else combine(stored.unionByName(changes))
-            balanced = rows.withColumn(PART, F.expr(partitioning)).hint("rebalance", PART)
-            balanced.write.partitionBy(PART).parquet(f"{self._folder.path}/{name}")
-        finally:
-            changes.unpersist()
-        parts = {part: folder for part, folder in current.parts.items() if part not in touched}
-        for entry in self._folder.names_in(name):
-            parts[entry.removeprefix(f"{PART}=")] = f"{name}/{entry}"
-        self._publish(current, rows.schema, partitioning, parts, delivery)
-
-    def add(
-        self, totals: DataFrame, keys: Sequence[str], partitioning: str, delivery: Delivery
-    ) -> None:
+    def add(self, totals: DataFrame, keys: Sequence[str], delivery: Delivery) -> None:
         """Merge one row of sums per key: known keys grow by them, and new keys are inserted."""
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
-        self.merge(totals, lambda rows: rows.groupBy(*keys).agg(*sums), partitioning, delivery)
+        self._merge(totals, delivery, keys)
+
+    def upsert(self, rows: DataFrame, key: str, revision: str, delivery: Delivery) -> None:
+        """Merge one row per key, which replaces a stored one with a lower ``revision``."""
+        self._merge(rows, delivery, [key], revision)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for housekeeping."""
-        used = {folder.split("/")[1] for folder in self._current().parts.values()}
-        unused = [name for name in self._folder.names_in("data") if name not in used]
-        return [f"{self._folder.path}/data/{name}" for name in unused]
+        written = {f"data/{name}" for name in self._folder.names_in("data")}
+        return [f"{self._folder.path}/{run}" for run in sorted(written - {*self._current().runs})]
+
+    def _merge(
+        self,
+        rows: DataFrame,
+        delivery: Delivery,
+        keys: Sequence[str] = (),
+        revision: str | None = None,
+    ) -> None:
+        if self.holds(delivery):
+            return
+        current = self._current()
+        runs, schema = current.runs | self._write(rows), rows.schema.jsonValue()
+        merged = replace(current, schema=schema, runs=runs, keys=list(keys), revision=revision)
+        self._publish(self._compact(merged), delivery)
+
+    def _compact(self, version: _Version) -> _Version:
+        """Compacted runs are clustered by key, so that a filter on the first key skips files."""
+        names, sizes = list(version.runs), list(version.runs.values())
+        for first, size in enumerate(sizes[:-1]):
+            if COMPACTION_RATIO * size <= sum(sizes[first + 1 :]):
+                rows = self._read_runs(version, names[first:])
+                if keys := version.keys:
+                    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                return replace(version, runs=dict(zip(names[:first], sizes)) | self._write(rows))
+        return version
 
     def _current(self) -> _Version:
         """The last version, found by bisection because a stream leaves too many to list."""
@@ -145,22 +152,26 @@ class StoredTable:
             return _Version()
         return _Version(**json.loads(self._folder.read_text(_version_file(latest))))
 
-    def _read_parts(self, version: _Version, parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{version.parts[part]}" for part in parts]
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+    def _read_runs(self, version: _Version, runs: Sequence[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{run}" for run in runs]
+        rows = self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return version.combine(rows) if len(runs) > 1 else rows
 
-    def _publish(
-        self,
-        previous: _Version,
-        schema: StructType,
-        partitioning: str | None,
-        parts: dict[str, str],
-        delivery: Delivery | None,
-    ) -> None:
-        deliveries = dict(previous.deliveries)
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        run = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{run}")
+        return {run: self._folder.bytes_in(run)}
+
+    def _publish(self, content: _Version, delivery: Delivery | None) -> None:
+        """Make a changed copy of the current version the next one.
+
+        A version names one delivery. Before another source takes that place, it gets a receipt.
+        """
         if delivery is not None:
-            deliveries[delivery.source] = delivery.sequence
-        version = _Version(previous.number + 1, schema.jsonValue(), partitioning, parts, deliveries)
+            if content.source not in (None, delivery.source):
+                self._folder.mark(f"{_receipts(content.source)}/{content.sequence}")
+            content = replace(content, **delivery._asdict())
+        version = replace(content, number=content.number + 1)
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.sources.delimited import CSV_DIALECT, parse_positional
+from tallyforge.sources.places import with_origin
 from tallyforge.sources.schemas import TABLES
 from tallyforge.sources.social import RELATION_FILES, SEPARATOR
 from tallyforge.sources.tables import is_table
@@ -15,7 +16,9 @@ def arrivals(
     """The rows of ``dataset`` in the files that arrive at ``path``.
 
     A path that ends in ``.parquet`` takes Parquet files, and any other the dataset's delivered
-    format with its columns in declared order. Lines of text have no number or split.
+    format with its columns in declared order. Lines of text have no number or split, but say
+    where they were read. A CSV file with a header is read whole by one task, as its values may
+    hold line breaks.
     """
     schema = TABLES[dataset]
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -27,10 +30,11 @@ def arrivals(
         return parse_positional(reader.text(path), schema)
     if "raw_line" in schema.names:
         blanks = {field.name: F.lit(None).cast(field.dataType) for field in schema}
-        return reader.text(path).withColumns({**blanks, "raw_line": F.col("value")}).drop("value")
+        lines = with_origin(reader.text(path))
+        return lines.withColumns({**blanks, "raw_line": F.col("value")}).drop("value")
     if dataset in RELATION_FILES:
         return reader.csv(path, schema, header=True, sep=SEPARATOR, **CSV_DIALECT)
-    return reader.csv(path, schema, header=True, enforceSchema=False, **CSV_DIALECT)
+    return reader.csv(path, schema, header=True, enforceSchema=False, multiLine=True, **CSV_DIALECT)
 
 
 def corpus_arrivals(spark: SparkSession, path: str, split: str) -> DataFrame:

@@ -1,42 +1,56 @@
 """Applying and training the text classifier on a stream of tagged documents."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.operators.features import ClassSizes
-from tallyforge.operators.logistic import Fit, Schedule, train_logistic
+from tallyforge.operators.logistic import Fit, Schedule
 from tallyforge.operators.optimizers import Optimizer, TrainingState
 from tallyforge.operators.text_classifier import (
     DICTIONARY_SIZE,
     TextModel,
     TrainingCorpus,
     with_prediction,
+    with_ruling_label,
 )
-from tallyforge.operators.vocabulary import Vocabulary
+from tallyforge.operators.vocabulary import Vocabulary, word_counts
 from tallyforge.runtime import spread
 from tallyforge.sources.lines import parse_documents
+from tallyforge.sources.places import ORIGIN, number_rows
 from tallyforge.sources.stored_table import Delivery, StoredTable
-from tallyforge.streaming.sinks import append_rows, for_each_delivery
+from tallyforge.streaming.sinks import for_each_delivery
 
 # Term frequencies are small numbers, so useful coefficients are large: a few long steps with
 # hardly any penalty get further on each arrival than many short ones.
 ONLINE_OPTIMIZER = Optimizer("adam", learning_rate=0.5, penalty=1e-6)
 ONLINE_SCHEDULE = Schedule(iterations=15, batch_size=None)
 
+# The line numbers set aside for each batch of text files.
+LINES_PER_BATCH = 10**11
+
 
 def score_documents(
     lines: DataFrame, model_folder: str, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append ``(line_no, doc_id, margin, prediction)`` for every well-formed line.
+    """Append ``(line_no, doc_id, margin, prediction)`` for every well-formed line to a table.
 
     The model is the one stored in ``model_folder`` when the stream starts. Each line is scored on
-    its own, without state or shuffle. Read the verdicts with ``read_appended``.
+    its own, without state or shuffle. Lines of text files are numbered by their batch and their
+    place in it, which a batch that is repeated after a stop gives them again.
     """
     model = TextModel.from_table(StoredTable(lines.sparkSession, model_folder).read())
-    scored = parse_documents(lines).select("line_no", "doc_id", model.margin())
-    return append_rows(with_prediction(scored), folder, every)
+
+    def score(batch: DataFrame, delivery: Delivery) -> None:
+        if ORIGIN in batch.columns:
+            batch = number_rows(batch, "line_no", first=delivery.sequence * LINES_PER_BATCH + 1)
+        scored = parse_documents(batch).select("line_no", "doc_id", model.margin())
+        StoredTable(batch.sparkSession, folder).append(with_prediction(scored), delivery)
+
+    return for_each_delivery(lines, score, folder, every)
 
 
 def keep_training(
@@ -50,31 +64,46 @@ def keep_training(
 ) -> StreamingQuery:
     """Run ``schedule`` on each arrival of labelled lines, starting from the stored model.
 
-    The first arrival with any words fixes the dictionary. Class weights come from all examples
-    seen so far. Dictionary, coefficients, optimizer state and class sizes are stored in one step
-    per arrival, so a resumed stream ends with the same model as one that never stopped. The
-    folder can be given to :func:`score_documents` at any time.
+    The dictionary always holds the most frequent terms of all lines so far. A term that stays in
+    it keeps its coefficient and optimizer state, and one that enters starts at zero. Class weights
+    come from all examples so far. Until both classes have been seen, lines wait in a table and
+    join the first training.
+
+    Each table takes an arrival in one step, so a resumed stream ends with the same model as one
+    that never stopped. The folder can be given to :func:`score_documents` once it has a model.
     """
 
     def learn(batch: DataFrame, delivery: Delivery) -> None:
-        table = StoredTable(batch.sparkSession, folder)
+        spark, docs = batch.sparkSession, spread(batch)
+        table, totals = StoredTable(spark, folder), StoredTable(spark, f"{folder}/terms")
         if table.holds(delivery):
             return
-        docs = spread(batch)
+        totals.add(word_counts(docs), ["term"], delivery)
+        dictionary = Vocabulary.from_counts(totals.read(), dictionary_size)
         if table.exists():
-            dictionary, state, seen = _restore(table.read())
+            state, seen = _restore(table.read(), dictionary)
         else:
-            dictionary = Vocabulary.fit(docs, dictionary_size)
             state, seen = TrainingState.initial(dictionary.size + 1), ClassSizes(0, 0)
-        corpus = TrainingCorpus(docs, dictionary)
-        if corpus.classes.total == 0:
-            return
+            docs = _with_waiting_lines(docs, StoredTable(spark, f"{folder}/waiting"), delivery)
+            if docs is None:
+                return
+        corpus, fit = TrainingCorpus(docs, dictionary), Fit(optimizer, state)
         seen = ClassSizes(*map(sum, zip(seen, corpus.classes)))
-        fit, examples = Fit(optimizer, state), corpus.examples(seen.balanced_weights())
-        train_logistic(examples, corpus.classes.total, [fit], schedule)
-        table.replace(_snapshot(batch.sparkSession, dictionary, fit.state, seen), delivery)
+        corpus.advance([fit], seen.balanced_weights(), schedule)
+        table.replace(_snapshot(spark, dictionary, fit.state, seen), delivery)
+
+    return for_each_delivery(parse_documents(lines).select("doc_id", "text"), learn, folder, every)
+
 
-    return for_each_delivery(parse_documents(lines), learn, folder, every)
+def _with_waiting_lines(
+    docs: DataFrame, waiting: StoredTable, delivery: Delivery
+) -> DataFrame | None:
+    """All lines so far if they hold both classes. Otherwise ``docs`` are left to wait too."""
+    so_far = waiting.read().union(docs) if waiting.exists() else docs
+    if ClassSizes.of(with_ruling_label(so_far)).both_present:
+        return so_far
+    waiting.append(docs, delivery)
+    return None
 
 
 def _snapshot(
@@ -87,12 +116,12 @@ def _snapshot(
     return table.withColumns({name: F.lit(value).cast("long") for name, value in counters.items()})
 
 
-def _restore(snapshot: DataFrame) -> tuple[Vocabulary, TrainingState, ClassSizes]:
-    slots = snapshot.toArrow().sort_by("term_index")
+def _restore(snapshot: DataFrame, dictionary: Vocabulary) -> tuple[TrainingState, ClassSizes]:
+    """The stored state, rearranged by term to fit ``dictionary``."""
+    slots = snapshot.toArrow()
     (counters,) = slots.slice(0, 1).to_pylist()
-    vectors = (np.asarray(slots[name]) for name in ("coefficient", "velocity", "memory"))
-    return (
-        Vocabulary(slots["term"].drop_null().combine_chunks()),
-        TrainingState(*vectors, counters["steps"]),
-        ClassSizes(counters["negatives"], counters["positives"]),
-    )
+    terms = pa.array([*dictionary.terms.to_pylist(), None], slots["term"].type)
+    carried = slots.take(pc.index_in(terms, slots["term"]))
+    vectors = (carried[name].fill_null(0) for name in ("coefficient", "velocity", "memory"))
+    state = TrainingState(*map(np.asarray, vectors), counters["steps"])
+    return state, ClassSizes(counters["negatives"], counters["positives"])

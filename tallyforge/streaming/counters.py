@@ -8,7 +8,7 @@ from tallyforge.operators.flights import weekday_stats
 from tallyforge.operators.vocabulary import word_and_line_counts
 from tallyforge.runtime import spread
 from tallyforge.sources.lines import parse_documents
-from tallyforge.sources.stored_table import Delivery, StoredTable, hash_buckets
+from tallyforge.sources.stored_table import Delivery, StoredTable
 from tallyforge.streaming.sinks import for_each_delivery, publish_aggregate
 
 
@@ -23,25 +23,18 @@ def keep_word_counts(lines: DataFrame, folder: str, *, every: str | None = None)
     """Keep ``(term, n, n_lines)`` current for a stream of tagged pages. No term is forgotten."""
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        table = StoredTable(batch.sparkSession, folder)
         counts = word_and_line_counts(spread(batch))
-        table.add(counts, ["term"], hash_buckets(batch.sparkSession, "term"), delivery)
+        StoredTable(batch.sparkSession, folder).add(counts, ["term"], delivery)
 
     return for_each_delivery(parse_documents(lines).select("text"), apply, folder, every)
 
 
 def keep_post_activity(
-    likes: DataFrame,
-    replies: DataFrame,
-    post_creators: DataFrame,
-    folder: str,
-    *,
-    every: str | None = None,
+    likes: DataFrame, replies: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``(post_id, person_id, n_likes, n_replies, activity)`` current from two streams.
+    """Keep ``(post_id, n_likes, n_replies, activity)`` current from two streams.
 
-    ``post_creators`` is a fixed table, and reactions to posts that it lacks are left out.
-    Reactions are counted before authors are looked up, so a viral post is one row in the join.
+    No batch looks at the posts themselves. Readers attach them through :func:`with_authors`.
     """
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
@@ -50,11 +43,13 @@ def keep_post_activity(
             F.count_if(~F.col("is_like")).alias("n_replies"),
             F.count("*").alias("activity"),
         )
-        keys = ["post_id", "person_id"]
-        authored = counts.join(post_creators, "post_id").select(*keys, *counts.columns[1:])
-        table = StoredTable(batch.sparkSession, folder)
-        table.add(authored, keys, hash_buckets(batch.sparkSession, "post_id"), delivery)
+        StoredTable(batch.sparkSession, folder).add(counts, ["post_id"], delivery)
 
     liked = likes.select("post_id", F.lit(True).alias("is_like"))
     answered = replies.select("post_id", F.lit(False).alias("is_like"))
     return for_each_delivery(liked.union(answered), apply, folder, every)
+
+
+def with_authors(activity: DataFrame, post_creators: DataFrame) -> DataFrame:
+    """The stored activity of the posts that are known, with the ``person_id`` who wrote each."""
+    return post_creators.select("post_id", "person_id").join(activity, "post_id")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyforge.sources.filesystem import Folder
 from tallyforge.sources.stored_table import Delivery, StoredTable
@@ -17,9 +18,9 @@ def append_rows(rows: DataFrame, folder: str, every: str | None = None) -> Strea
     return _start(writer, folder, every)
 
 
-def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`append_rows` has stored in ``folder`` so far."""
-    return spark.read.parquet(f"{folder}/rows")
+def read_appended(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The rows that :func:`append_rows` has stored so far. Without any, it takes a ``schema``."""
+    return spark.read.load(f"{folder}/rows", "parquet", schema)
 
 
 def for_each_delivery(

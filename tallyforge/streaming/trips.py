@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.operators.fare_models import fare_line
+from tallyforge.operators.ranking import SCORE_DECIMALS
+from tallyforge.operators.skew import sized_join
 from tallyforge.operators.trips import clean_trips, leaderboard_totals, leaderboards
-from tallyforge.sources.stored_table import Delivery, StoredTable, calendar_months, hash_buckets
+from tallyforge.runtime import materialize
+from tallyforge.sources.stored_table import Delivery, StoredTable
 from tallyforge.streaming.sinks import append_rows, for_each_delivery, publish_aggregate
 
 
@@ -25,14 +28,20 @@ def keep_leaderboards(
 ) -> StreamingQuery:
     """Keep ``(ranking, rank, code, score)`` of the best taxis and drivers current.
 
-    Anyone may rise to the top later, so the totals of all are kept in a second table.
+    Anyone may rise to the top later, so the totals of all are kept in a second table. A batch
+    ranks only the old winners and the codes that it changed. All totals are ranked again only if
+    a winner has fallen so far that someone unchanged may have overtaken them.
     """
-    partitioning = hash_buckets(trips.sparkSession, "code")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
+        boards = StoredTable(batch.sparkSession, folder)
         totals = StoredTable(batch.sparkSession, f"{folder}/totals")
-        totals.add(leaderboard_totals(batch), ["ranking", "code"], partitioning, delivery)
-        StoredTable(batch.sparkSession, folder).replace(leaderboards(totals.read(), k))
+        changes = materialize(leaderboard_totals(batch))
+        totals.add(changes, ["ranking", "code"], delivery)
+        if boards.exists():
+            boards.replace(_refreshed_boards(boards.read(), changes, totals.read(), k))
+        else:
+            boards.replace(leaderboards(totals.read(), k))
 
     return for_each_delivery(clean_trips(trips), apply, folder, every)
 
@@ -40,18 +49,32 @@ def keep_leaderboards(
 def keep_daily_activity(
     trips: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``(medallion, pickup_date, n_trips, takings)`` current.
+    """Keep ``(medallion, pickup_date, n_trips, takings)`` current, clustered by day.
 
-    A late trip corrects its own day, and only the months that a batch touches are rewritten.
+    A late trip corrects its own day, and a batch writes only the days that it has trips for.
     """
-    keys = ["medallion", "pickup_date"]
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        days = batch.groupBy(*keys).agg(
+        days = batch.groupBy("medallion", "pickup_date").agg(
             F.count("*").alias("n_trips"), F.sum("total_amount").alias("takings")
         )
-        table = StoredTable(batch.sparkSession, folder)
-        table.add(days, keys, calendar_months("pickup_date"), delivery)
+        StoredTable(batch.sparkSession, folder).add(days, ["pickup_date", "medallion"], delivery)
 
-    dated = clean_trips(trips).withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
-    return for_each_delivery(dated.select(*keys, "total_amount").dropna(), apply, folder, every)
+    day = F.col("pickup_datetime").cast("date").alias("pickup_date")
+    dated = clean_trips(trips).select("medallion", day, "total_amount")
+    return for_each_delivery(dated.dropna(), apply, folder, every)
+
+
+def _refreshed_boards(old: DataFrame, changes: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    codes = changes.select("code").union(old.select("code")).distinct()
+    contenders = sized_join(totals, codes, "code", changes.count() + old.count(), "left_semi")
+    new = materialize(leaderboards(contenders, k))
+    before, after = _last_places(old), _last_places(new.where(F.col("rank") == k))
+    unbeaten = all(name in after and after[name] <= before[name] for name in before)
+    return new if unbeaten else leaderboards(totals, k)
+
+
+def _last_places(boards: DataFrame) -> dict[str, tuple]:
+    """For each ranking, a key of its last entry that is smaller for a better one."""
+    entry = F.struct(-F.round("score", SCORE_DECIMALS), "code")
+    return dict(boards.groupBy("ranking").agg(F.max(entry)).collect())

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.jobs.upserts import merge_earnings, merge_term_index
+from tallyforge.jobs.upserts import list_superseded, merge_earnings, merge_term_index
 from tallyforge.sources.filesystem import Folder
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.stored_table import Delivery, StoredTable
@@ -20,9 +20,9 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def add(spark, table):
-    def apply(rows, source, sequence=0, partitioning="key % 4"):
+    def apply(rows, source, sequence=0):
         totals = local_frame(spark, rows, "key int, n long")
-        table.add(totals, ["key"], partitioning, Delivery(source, sequence))
+        table.add(totals, ["key"], Delivery(source, sequence))
 
     return apply
 
@@ -46,16 +46,27 @@ def test_a_repeated_delivery_changes_nothing(table, add):
     assert rows_of(table.read()) == [(1, 3)]
 
 
-def test_only_touched_parts_are_rewritten_and_readers_keep_their_version(table, add):
-    add([(1, 10), (2, 20)], "monday")
+def test_a_merge_writes_only_its_own_rows_and_readers_keep_their_version(spark, table, add):
+    table.add(spark.range(200_000).selectExpr("int(id) key", "1L n"), ["key"], Delivery("all"))
     before = table.read()
-    add([(2, 1)], "tuesday")
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert rows_of(before) == [(1, 10), (2, 20)]
-    assert table.superseded_folders() == []
-    add([(1, 1)], "wednesday")
-    (superseded,) = table.superseded_folders()
-    assert all(superseded in name for name in before.inputFiles())
+    add([(4000 * n, 1) for n in range(50)], "few")
+    written = set(table.read().inputFiles()) - set(before.inputFiles())
+    assert spark.read.parquet(*written).count() == 50 and table.superseded_folders() == []
+    assert rows_of(before.groupBy("n").count()) == [(1, 200_000)]
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 199_950), (2, 50)]
+
+
+def test_small_runs_are_compacted_and_a_large_one_is_left_alone(spark, table, add, tmp_path):
+    table.add(spark.range(50_000).selectExpr("int(id) AS key", "0L AS n"), ["key"], Delivery("all"))
+    large = set(table.read().inputFiles())
+    for day in [*range(12), 0, 7]:
+        add([(day % 3, 1), (9, 1)], f"day {day}")
+    files = set(table.read().inputFiles())
+    assert large <= files and len({Path(name).parent for name in files}) <= 6
+    assert rows_of(table.read().where("n > 0")) == [(0, 4), (1, 4), (2, 4), (9, 12)]
+    superseded = [path for (path,) in list_superseded(spark, str(tmp_path / "table")).collect()]
+    assert superseded and not any(path in name for path in superseded for name in files)
+    assert max((tmp_path / "table" / "versions").glob("*.json")).read_text().count("day") == 1
 
 
 def test_the_last_of_many_versions_is_read(spark, table):
@@ -64,10 +75,14 @@ def test_the_last_of_many_versions_is_read(spark, table):
         assert rows_of(table.read()) == [(number,)]
 
 
-def test_the_first_partitioning_stays(table, add):
-    add([(5, 1)], "monday")
-    add([(5, 1)], "tuesday", partitioning="key % 3")
-    assert rows_of(table.read()) == [(5, 2)]
+def test_compaction_keeps_the_latest_revision_and_every_appended_row(spark, table, tmp_path):
+    log = StoredTable(spark, str(tmp_path / "log"))
+    for number, revision in enumerate([2, 6, 1, 4, 3, 5]):
+        rows = local_frame(spark, [("a", revision)], "key string, revision int")
+        table.upsert(rows, "key", "revision", Delivery("stream", number))
+        log.append(rows, Delivery("stream", number))
+    assert table.superseded_folders() and rows_of(table.read()) == [("a", 6)]
+    assert rows_of(log.read()) == [("a", revision) for revision in range(1, 7)]
 
 
 def test_a_replaced_table_can_be_merged_into(spark, table, add):

@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyforge.jobs import streams as jobs
 from tallyforge.operators.logistic import Schedule
 from tallyforge.plans import streams, streams_sql
 from tallyforge.sources.filesystem import Folder
@@ -20,10 +21,12 @@ from tallyforge.streaming.arrivals import arrivals
 from tallyforge.streaming.sinks import read_appended
 from tests import brute_force
 from tests import delivered_files as files
+from tests.awkward_tables import trip
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     read_rows,
+    rows_of,
     stop_before_publishing,
     write_rows,
 )
@@ -104,8 +107,8 @@ def test_two_streams_survive_stops(spark, tiny_dir, tmp_path):
     folder, authors = str(tmp_path / "out"), read_table(spark, tiny_dir, "post_creators")
     datasets = ("person_likes", "comment_replies")
     inboxes = [Inbox(spark, tmp_path, name, read_rows(tiny_dir, name)) for name in datasets]
-    run_with_stops(lambda *both: counters.keep_post_activity(*both, authors, folder), *inboxes)
-    activity = StoredTable(spark, folder).read()
+    run_with_stops(lambda *both: counters.keep_post_activity(*both, folder), *inboxes)
+    activity = counters.with_authors(StoredTable(spark, folder).read(), authors)
     assert_matches_sql(activity, streams_sql.STREAM_POST_ACTIVITY, tiny_dir)
 
 
@@ -193,7 +196,65 @@ def test_a_model_trained_on_a_stream_classifies_held_out_lines(spark, small_dir,
         classifier.keep_training(train.receive().stream(), model).awaitTermination()
     for _ in range(3):
         classifier.score_documents(test.receive().stream(), model, verdicts).awaitTermination()
-    rows = read_appended(spark, verdicts).collect()
+    rows = StoredTable(spark, verdicts).read().collect()
     assert len(rows) == len(brute_force.corpus_documents(small_dir, "test"))
     labels, predictions = zip(*(("AU" in row.doc_id, row.prediction) for row in rows))
     assert brute_force.mean_recall(*brute_force.outcome_counts(labels, predictions)) > 0.85
+
+
+def test_the_dictionary_and_the_model_come_from_the_whole_stream(spark, small_dir, tmp_path):
+    inbox, model, verdicts = tmp_path / "inbox", str(tmp_path / "model"), str(tmp_path / "verdicts")
+    first, *rest = (row for row in corpus_rows(small_dir, "train") if "</doc>" in str(row))
+    files.write_text(inbox / "1.txt", [first])
+    assert jobs.follow_training(spark, str(inbox), model).collect() == []
+    files.write_text(inbox / "2.txt", rest[:40])
+    early = jobs.follow_training(spark, str(inbox), model).count()
+    used = [first, *rest[:40]]
+    files.write_text(inbox / "3.txt", [r for r in corpus_rows(small_dir, "train") if r not in used])
+    jobs.follow_training(spark, str(inbox), model)
+
+    dense = brute_force.DenseClassifier(small_dir)
+    stored = StoredTable(spark, model).read().orderBy("term_index").collect()
+    assert [row.term for row in stored] == [*dense.terms, None] and early < len(stored)
+    assert stored[0].negatives + stored[0].positives >= len(dense.ids)
+
+    lines = corpus_rows(small_dir, "test")
+    for number, part in enumerate((lines[:100], lines[100:])):
+        files.write_text(tmp_path / "unseen" / f"{number}.txt", part)
+        rows = jobs.follow_scoring(spark, str(tmp_path / "unseen"), model, verdicts).collect()
+    places = (n for n, row in enumerate(lines, 1) if brute_force.parse_line(row["raw_line"]))
+    numbers = [n if n <= 100 else classifier.LINES_PER_BATCH + n - 100 for n in places]
+    assert sorted(row.line_no for row in rows) == numbers
+    labels, predictions = zip(*(("AU" in row.doc_id, row.prediction) for row in rows))
+    assert brute_force.mean_recall(*brute_force.outcome_counts(labels, predictions)) > 0.85
+
+
+def test_an_unchanged_driver_overtakes_a_winner_whose_mean_falls(spark, tmp_path):
+    inbox, folder = tmp_path / "trips.parquet", str(tmp_path / "boards")
+    days = [[("A", "30"), ("B", "20"), ("C", "5")], [("C", "6")], [("A", "1")]]
+    leaders = []
+    for number, day in enumerate(days):
+        rows = [trip(hack_license=code, total_amount=paid) for code, paid in day]
+        write_rows(inbox / f"{number}.parquet", "taxi_trips", rows)
+        boards = jobs.follow_leaderboards(spark, str(inbox), folder, k=1)
+        leaders += rows_of(boards.where("ranking = 'drivers'").select("code"))
+    assert leaders == [("A",), ("A",), ("B",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "rows"),
+    [
+        (jobs.follow_clean_trips, "taxi_trips", []),
+        (jobs.follow_leaderboards, "taxi_trips", []),
+        (jobs.follow_daily_activity, "taxi_trips", []),
+        (jobs.follow_fare_line, "taxi_trips", [(0, None, None)]),
+        (jobs.follow_flights, "flights", []),
+        (jobs.follow_word_counts, "wiki_lines", []),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_an_empty_inbox_counts_as_no_rows(spark, empty_dir, tmp_path, job, dataset, rows):
+    (tmp_path / "inbox").mkdir()
+    result = job(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert rows_of(result) == rows
+    assert result.dtypes == job(spark, table_path(empty_dir, dataset), str(tmp_path / "b")).dtypes
