@@ -20,6 +20,7 @@ from tallyforge.jobs import (
     social,
     streams,
     taxi,
+    tuning,
     upserts,
     wiki,
 )
@@ -48,6 +49,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "train-classifier": rulings.train_classifier,
     "ruling-terms": rulings.rank_ruling_terms,
     "evaluate-classifier": rulings.evaluate_classifier,
+    "trace-thresholds": tuning.trace_thresholds,
+    "tune-classifier": tuning.tune_classifier,
     "compare-optimizers": rulings.compare_optimizers,
     "compare-text-classifiers": comparisons.compare_text_classifiers,
     "compare-wine-models": comparisons.compare_wine_models,
@@ -58,6 +61,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-corpus": ingest.ingest_corpus,
     "merge-earnings": upserts.merge_earnings,
     "merge-term-index": upserts.merge_term_index,
+    "list-superseded": upserts.list_superseded,
     "follow-clean-trips": streams.follow_clean_trips,
     "follow-leaderboards": streams.follow_leaderboards,
     "follow-daily-activity": streams.follow_daily_activity,

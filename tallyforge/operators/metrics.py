@@ -1,23 +1,35 @@
-"""Judging a ``prediction`` column against a ``label`` column, each in a single aggregation.
+"""Judging the column ``prediction`` against the column ``label``.
 
-Every function gives one row per value of the columns ``by``, or one row in all without them. A
-ratio is null where it is undefined.
+A summary takes a single aggregation, and gives one row per value of the columns ``by``, or one row
+in all without them. A ratio is null where it is undefined.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.ordering import numbered, total_before
+from tallyforge.operators.ranking import SCORE_DECIMALS
+from tallyforge.runtime import materialize
 
-def with_outcome(predictions: DataFrame) -> DataFrame:
+
+def with_outcome(
+    predictions: DataFrame, *, label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
     """Add ``outcome``: "tp", "fp", "fn" or "tn", with 1 as the positive class."""
-    truth = F.when(F.col("prediction") == F.col("label"), "t").otherwise("f")
-    verdict = F.when(F.col("prediction") == 1, "p").otherwise("n")
+    truth = F.when(F.col(prediction) == F.col(label), "t").otherwise("f")
+    verdict = F.when(F.col(prediction) == 1, "p").otherwise("n")
     return predictions.withColumn("outcome", F.concat(truth, verdict))
 
 
-def confusion_matrix(predictions: DataFrame, *by: str, positive: int = 1) -> DataFrame:
+def confusion_matrix(
+    predictions: DataFrame,
+    *by: str,
+    positive: int = 1,
+    label: str = "label",
+    prediction: str = "prediction",
+) -> DataFrame:
     """The counts ``tp``, ``fp``, ``fn`` and ``tn``."""
-    actual, predicted = F.col("label") == positive, F.col("prediction") == positive
+    actual, predicted = F.col(label) == positive, F.col(prediction) == positive
     return predictions.groupBy(*by).agg(
         F.count_if(actual & predicted).alias("tp"),
         F.count_if(~actual & predicted).alias("fp"),
@@ -26,10 +38,19 @@ def confusion_matrix(predictions: DataFrame, *by: str, positive: int = 1) -> Dat
     )
 
 
-def classification_metrics(predictions: DataFrame, *by: str, positive: int = 1) -> DataFrame:
+def classification_metrics(
+    predictions: DataFrame,
+    *by: str,
+    positive: int = 1,
+    label: str = "label",
+    prediction: str = "prediction",
+) -> DataFrame:
     """The class sizes, the confusion matrix, ``accuracy``, ``precision``, ``recall`` and ``f1``."""
     tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
-    return confusion_matrix(predictions, *by, positive=positive).select(
+    matrix = confusion_matrix(
+        predictions, *by, positive=positive, label=label, prediction=prediction
+    )
+    return matrix.select(
         *by,
         (tp + fn).alias("n_positive"),
         (fp + tn).alias("n_negative"),
@@ -44,9 +65,48 @@ def classification_metrics(predictions: DataFrame, *by: str, positive: int = 1)
     )
 
 
-def regression_metrics(predictions: DataFrame, *by: str) -> DataFrame:
+def threshold_curve(scored: DataFrame, *, label: str = "label", score: str = "margin") -> DataFrame:
+    """The ROC and precision-recall curves: one row per level of ``score``, the highest first.
+
+    Each has its ``rank``, ``threshold``, ``tp``, ``fp``, ``precision``, ``recall``, ``fp_rate``
+    and ``f1`` when all from that level up are called positive. ``best`` marks the first highest
+    F1, and ``auc`` is the area under the ROC curve. There are no rows unless both labels occur.
+    """
+    levels = scored.groupBy(F.round(score, SCORE_DECIMALS).alias("level")).agg(
+        F.min(score).alias("threshold"),
+        F.count_if(F.col(label) == 1).alias("ones"),
+        F.count_if(F.col(label) == 0).alias("zeros"),
+    )
+    curve = numbered(levels, [F.desc("level")], "place")
+    curve = total_before(curve, ["place"], "ones", "ones_above")
+    curve = materialize(total_before(curve, ["place"], "zeros", "zeros_above"))
+    half_wins = F.col("zeros") * (F.col("ones_above") + F.col("ones") / 2)
+    positives, negatives, wins = curve.agg(F.sum("ones"), F.sum("zeros"), F.sum(half_wins)).first()
+    if not positives or not negatives:
+        curve, positives, negatives, wins = curve.limit(0), 1, 1, 0.0
+
+    tp, fp = F.col("ones_above") + F.col("ones"), F.col("zeros_above") + F.col("zeros")
+    f1 = 2 * tp / (tp + fp + positives)
+    best = curve.agg(F.max(F.struct(f1, "level"))["level"]).first()[0]
+    return curve.select(
+        (F.col("place") + 1).alias("rank"),
+        "threshold",
+        tp.alias("tp"),
+        fp.alias("fp"),
+        (tp / (tp + fp)).alias("precision"),
+        (tp / positives).alias("recall"),
+        (fp / negatives).alias("fp_rate"),
+        f1.alias("f1"),
+        (F.col("level") == best).alias("best"),
+        F.lit(wins / positives / negatives).alias("auc"),
+    )
+
+
+def regression_metrics(
+    predictions: DataFrame, *by: str, label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
     """The number of rows ``n``, their mean absolute error ``mae`` and squared error ``mse``."""
-    error = F.col("label") - F.col("prediction")
+    error = F.col(label) - F.col(prediction)
     return predictions.groupBy(*by).agg(
         F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse")
     )

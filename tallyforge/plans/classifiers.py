@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.jobs import comparisons, rulings
+from tallyforge.jobs import comparisons, rulings, tuning
 from tallyforge.operators import estimators
 from tallyforge.operators.text_features import TextFeatures
 from tallyforge.runtime import scratch_folder
@@ -65,6 +65,18 @@ def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return rulings.classify_test_corpus(spark, rulings.fit_model(spark, path), path)
 
 
+def classifier_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and false alarms of the full-batch classifier at every threshold."""
+    path = table_path(data_dir, CORPUS)
+    return tuning.trace_thresholds(spark, path, path)
+
+
+def classifier_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated scores of four settings of the classifier, whose winner is stored."""
+    folder = scratch_folder(spark, "tuned-model")
+    return tuning.tune_classifier(spark, table_path(data_dir, CORPUS), folder)
+
+
 def text_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test line's chance of being a ruling, by logistic regression on TF-IDF features."""
     return _classify_lines(spark, data_dir, "logistic").withColumnRenamed("score", "probability")

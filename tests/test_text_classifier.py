@@ -1,10 +1,12 @@
 """Distributed training of the word-frequency classifier against a dense replay."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from tallyforge.jobs import rulings
-from tallyforge.operators import logistic
+from tallyforge.jobs import rulings, tuning
+from tallyforge.operators import logistic, text_classifier
 from tallyforge.operators.logistic import Schedule
 from tallyforge.operators.optimizers import RULES, Optimizer, TrainingState, standard_optimizer
 from tallyforge.operators.text_classifier import TrainingCorpus
@@ -38,6 +40,12 @@ def test_the_first_adam_step_has_the_length_of_the_rate_unless_its_memory_is_pri
     assert primed.coefficients == pytest.approx([-3.2e-6], rel=0.02)
 
 
+def test_primed_adam_starts_its_memory_at_the_number_of_coefficients():
+    start = TrainingState(*np.zeros((3, 10_001)))
+    after = Optimizer("adam", primed=True).step(start, np.ones(10_001))
+    assert after.coefficients[0] == pytest.approx(-3.2e-6, rel=0.02)
+
+
 def test_the_textbook_nesterov_rule_looks_ahead_from_its_first_step():
     start, gradient = TrainingState(np.zeros(1), np.zeros(1), np.zeros(1)), np.ones(1)
     assert Optimizer("nesterov").step(start, gradient).coefficients == pytest.approx([-0.01])
@@ -80,6 +88,19 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, corpus, dense):
     np.testing.assert_allclose(fit.state.coefficients, theta, atol=1e-10)
 
 
+@pytest.mark.parametrize("examples_per_block", [4, 1024], ids=["shared batches", "small batches"])
+def test_only_drawn_documents_become_vectors(corpus, dense, monkeypatch, examples_per_block):
+    monkeypatch.setattr(logistic, "EXAMPLES_PER_BLOCK", examples_per_block)
+    pooled = mock.Mock(wraps=text_classifier.pool)
+    monkeypatch.setattr(text_classifier, "pool", pooled)
+    schedule = Schedule(iterations=3, batch_size=30)
+    fits = corpus.train([Optimizer("adam")], schedule)
+    batches = [row.batch for row in sorted(corpus.training_log(fits, schedule).collect())]
+    assert {row.doc_id for row in pooled.call_args.args[0].collect()} == set().union(*batches)
+    theta, _ = dense.train("adam", batches)
+    np.testing.assert_allclose(fits[0].state.coefficients, theta, atol=1e-9)
+
+
 def test_an_empty_batch_is_skipped(corpus):
     schedule = Schedule(iterations=12, batch_size=1)
     fits = corpus.train([Optimizer()], schedule)
@@ -108,6 +129,43 @@ def test_full_batch_margins(spark, small_dir, dense):
     assert all(row.prediction == (row.margin > 0) for row in rows)
 
 
+def test_the_threshold_curve_counts_every_level(spark, small_dir, dense, tmp_path):
+    margins = dense.held_out_margins(dense.train("rmsprop")[0], small_dir)
+    labels, scores = np.array(["AU" in key for key in margins]), np.round([*margins.values()], 9)
+    won, lost = (brute_force.ordered_share(side, scores) for side in (labels, ~labels))
+    auc = (won + 1 - lost) / 2
+    rows = sorted(tuning.trace_thresholds(spark, *corpus_files(tmp_path, small_dir)).collect())
+    assert [row.rank for row in rows] == list(range(1, len(set(scores)) + 1))
+    for row, level in zip(rows, sorted(set(scores), reverse=True)):
+        tp, fp, fn, tn = brute_force.outcome_counts(labels, scores >= level)
+        rates = [tp / (tp + fp), tp / (tp + fn), fp / (fp + tn), 2 * tp / (2 * tp + fp + fn)]
+        assert [*row[1:8], row.auc] == pytest.approx([level, tp, fp, *rates, auc], abs=1e-8)
+    assert [row for row in rows if row.best] == [max(rows, key=lambda row: row.f1)]
+
+
+def test_tuning_judges_each_fold_by_the_others_and_stores_the_winner(spark, tiny_dir, tmp_path):
+    path, folder = table_path(tiny_dir, "corpus_lines"), str(tmp_path / "model")
+    rows = tuning.tune_classifier(spark, path, folder).collect()
+    lines, fold_of = sorted(brute_force.corpus_documents(tiny_dir, "train")), {}
+    for line_no, doc_id, _ in lines:
+        fold_of.setdefault(doc_id, line_no % 3)
+    for row in (row for row in rows if row.learning_rate == row.penalty == 0.05):
+        splits = {key: "test" if fold == row.fold else "train" for key, fold in fold_of.items()}
+        resplit = [(line_no, splits[key], tagged(key, text)) for line_no, key, text in lines]
+        data_dir = write_tables(tmp_path / f"fold-{row.fold}", corpus_lines=resplit)
+        dense = brute_force.DenseClassifier(data_dir)
+        margins = dense.held_out_margins(dense.train("rmsprop")[0], data_dir)
+        labels, verdicts = zip(*(("AU" in key, margin > 0) for key, margin in margins.items()))
+        assert list(row[3:7]) == brute_force.outcome_counts(labels, verdicts)
+
+    winner = min(rows, key=lambda row: (-round(row.mean_f1, 9), row))
+    chosen = [row for row in rows if row.best]
+    assert len(rows) == 12 and [row[:2] for row in chosen] == [winner[:2]] * 3
+    assert winner.mean_f1 == pytest.approx(np.mean([r.f1 for r in chosen if r.f1 is not None]))
+    stored = StoredTable(spark, folder).read()
+    assert stored.select("learning_rate", "penalty").distinct().collect() == [winner[:2]]
+
+
 def test_optimizers_are_compared_on_equal_terms(spark, small_dir, dense):
     rows = classifiers.optimizer_comparison(spark, small_dir).collect()
     assert sorted(row.optimizer for row in rows) == sorted(RULES)
