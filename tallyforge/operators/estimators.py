@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.features import assemble_features
-from tallyforge.runtime import materialize, parallelism
+from tallyforge.runtime import materialize
 
 SEED = 200
 
 # Fitting takes many short passes, in which a task with fewer rows is mostly overhead.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Beyond this many tasks, they grow to their full size before there are more of them.
+MAX_SMALL_TASKS = 64
 
 
 def logistic_regression(iterations: int) -> LogisticRegression:
@@ -58,8 +60,9 @@ def training_set(examples: DataFrame, key: str, n: int) -> DataFrame:
     """Store ``n`` examples for repeated passes, spread evenly and ordered by a unique ``key``.
 
     Trees choose their thresholds from a sample, so a model is repeatable only on a fixed layout.
+    The layout therefore follows from ``n`` alone, and not from the size of the cluster.
     """
-    worthwhile = min(math.ceil(n / MIN_ROWS_PER_TASK), parallelism(examples.sparkSession))
+    worthwhile = min(math.ceil(n / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
     tasks = max(worthwhile, math.ceil(n / MAX_ROWS_PER_TASK), 1)
     return materialize(examples.repartition(tasks, key).sortWithinPartitions(key))
 

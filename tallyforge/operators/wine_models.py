@@ -32,11 +32,11 @@ ESTIMATORS = {
 }
 
 
-def wine_examples(wines: DataFrame) -> DataFrame:
-    """``(sample_id, label, features)`` of the samples with a 0/1 label and every measurement."""
+def wine_examples(wines: DataFrame, *keep: str) -> DataFrame:
+    """``(sample_id, label, *keep, features)`` of the complete samples with a 0/1 label."""
     labelled = wines.where(F.col("label").isin(0, 1))
     examples = estimators.with_dense_features(labelled, FEATURES)
-    return examples.select("sample_id", "label", "features")
+    return examples.select("sample_id", "label", *keep, "features")
 
 
 class WineTrainer:
@@ -48,10 +48,10 @@ class WineTrainer:
         weighted = with_class_weights(examples, self.classes.complement_weights())
         self._examples = estimators.training_set(weighted, "sample_id", self.classes.total)
 
-    def classify(self, kind: str, wines: DataFrame) -> DataFrame:
+    def classify(self, kind: str, wines: DataFrame, *keep: str) -> DataFrame:
         """Fit one of ``ESTIMATORS``, and give ``(sample_id, label, score, prediction)`` per wine.
 
-        There are no rows if a class has no training sample.
+        The columns ``keep`` are carried along. There are no rows if a class has no training sample.
         """
         model = ESTIMATORS[kind]().fit(self._examples) if self.classes.both_present else None
-        return estimators.classify(model, wine_examples(wines))
+        return estimators.classify(model, wine_examples(wines, *keep))

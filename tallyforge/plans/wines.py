@@ -54,15 +54,13 @@ def wine_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_metrics_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores of the logistic classifier for red and white wines, to see if it serves both."""
-    colours = _split(spark, data_dir, "test").select("sample_id", "red")
-    verdicts = _classify(spark, data_dir, "logistic").join(colours, "sample_id")
-    return metrics.classification_metrics(verdicts, "red")
+    return metrics.classification_metrics(_classify(spark, data_dir, "logistic", "red"), "red")
 
 
 def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return read_wines(spark, table_path(data_dir, WINES), split)
 
 
-def _classify(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _classify(spark: SparkSession, data_dir: str, kind: str, *keep: str) -> DataFrame:
     trainer = WineTrainer(_split(spark, data_dir, "train"))
-    return trainer.classify(kind, _split(spark, data_dir, "test"))
+    return trainer.classify(kind, _split(spark, data_dir, "test"), *keep)
