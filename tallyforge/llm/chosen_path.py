@@ -65,7 +65,8 @@ def near_duplicates(
 
     sketches = materialize(map_rows(texts, sketch, SKETCH_SCHEMA))
     equal_sets = sketches.where("size > 0").groupBy("digest", "size", "tokens")
-    items = equal_sets.agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("least"))
+    least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
+    items = equal_sets.agg(least.alias("least"))
     item = F.monotonically_increasing_id().alias("item")
     items = materialize(items.select(item, "*", "least.doc_id", "least.text_hash").drop("least"))
 

@@ -54,6 +54,7 @@ def sample_texts(labelled: DataFrame, counts: Mapping[object, int], size: int) -
     """
     label_type = labelled.schema["label"].dataType.simpleString()
     totals = local_frame(labelled.sparkSession, counts.items(), f"label {label_type}, n long")
-    drawn = labelled.join(F.broadcast(totals), "label").where(F.pmod(F.xxhash64("text"), "n") < size)
+    lucky = F.pmod(F.xxhash64("text"), "n") < size
+    drawn = labelled.join(F.broadcast(totals), "label").where(lucky)
     distinct = drawn.select("label", "text").distinct()
     return top_k_per_group(distinct, "label", size, F.hash("text"), "text").drop("rank")

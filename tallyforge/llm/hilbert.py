@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import numbered, total_before, unused_name
-from tallyforge.runtime import materialize
 
 INDEX_BITS = 62
 
@@ -26,17 +25,16 @@ def hilbert_shards(
     Shards differ by at most one row, however many rows share a cell. Such rows are ordered by
     the dimensions and then by ``ties``; rows equal in all of those take consecutive slots. Null
     is the least value of a dimension. Other columns are carried along, except that those named
-    like the new ones are replaced. An empty table stays empty.
+    like the new ones are replaced. An empty table stays empty. The dimensions are read twice.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= INDEX_BITS:
         raise ValueError(f"a curve needs a shard, a dimension, and {INDEX_BITS} bits at most")
-    rows = materialize(df)
-    total = max(rows.count(), 1)
-    cuts = _cut_points(rows, dimensions, total, bits)
+    total = max(df.count(), 1)
+    cuts = _cut_points(df, dimensions, total, bits)
     cells = [_cell(F.col(name), cut, bits) for name, cut in zip(dimensions, cuts)]
-    position = unused_name(rows, "position")
+    position = unused_name(df, "position")
     order = ["curve_index", *dimensions, *ties]
-    ordered = numbered(with_curve_index(rows, cells, bits), order, position)
+    ordered = numbered(with_curve_index(df, cells, bits), order, position)
     shard = F.expr(f"int({position} * {shards} div {total})")
     slot = F.expr(f"{position} - (shard * {total}L + {shards - 1}) div {shards}")
     return ordered.withColumn("shard", shard).withColumn("slot", slot).drop(position)
@@ -51,7 +49,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Per shard, ``n_rows`` and each dimension's ``min_`` and ``max_``, to prune shards by."""
     ends = {"min": F.min, "max": F.max}
-    bounds = [find(name).alias(f"{end}_{name}") for name in dimensions for end, find in ends.items()]
+    bounds = [ends[end](name).alias(f"{end}_{name}") for name in dimensions for end in ends]
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 

@@ -62,7 +62,8 @@ class Linker:
         linked = moved.union(moved.select("label", "label").distinct())
         linked = materialize(linked.join(items.select("item", "doc_id"), "item"))
         names = materialize(linked.groupBy("label").agg(F.min("doc_id").alias("component_id")))
-        named = items.join(linked.join(names, "label").select("item", "component_id"), "item", "left")
+        renamed = linked.join(names, "label").select("item", "component_id")
+        named = items.join(renamed, "item", "left")
         return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     def _home_cells(self, members: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def fair_mix(
         F.xxhash64(key, F.lit(seed)).alias("draw"),
     )
     shuffled = ["draw", "key", "size"]
-    queues = materialize(total_before(materialize(sized), ["source", *shuffled], "size", "before"))
+    queues = materialize(total_before(sized, ["source", *shuffled], "size", "before"))
 
     totals = queues.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.min("before").alias("queue_start")

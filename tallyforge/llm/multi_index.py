@@ -101,7 +101,7 @@ class MultiIndex:
                 ids, block = zip(*chunk)
                 yield from zip(ids, block, codebooks.cells_of(np.array(block)).tolist())
 
-        entries = materialize(map_task(usable, assign, "vec_id long, vector array<double>, cell int"))
+        entries = materialize(map_task(usable, assign, ENTRY_SCHEMA))
         counts = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(centroids**2, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -171,11 +171,12 @@ class MultiIndex:
             for shard, visited in zip(shards[cuts].tolist(), np.split(cells, cuts[1:])):
                 yield shard, query_id, query, visited
 
-        visits = map_rows(queries, route, "shard int, vec_id long, vector array<double>, cells array<int>")
+        visits = map_rows(queries, route, VISIT_SCHEMA)
         cells = zip(range(len(sizes)), starts.tolist(), sizes.tolist())
         layout = local_frame(spark, cells, "cell int, start long, size long")
         shard = F.expr(f"(start + pmod(xxhash64(vec_id), size)) div {shard_rows}").alias("shard")
-        entries = self.entries.join(F.broadcast(layout), "cell").select(shard, *self.entries.columns)
+        entries = self.entries.join(F.broadcast(layout), "cell")
+        entries = entries.select(shard, *self.entries.columns)
         both = entries.unionByName(visits, allowMissingColumns=True)
         dealt = deal_out(both, "shard", math.ceil(total / shard_rows))
         return dealt.sortWithinPartitions("shard", F.col("cell").asc_nulls_last())
@@ -195,7 +196,12 @@ def _rerank(rows: Iterator[tuple], k: int) -> Iterator[tuple]:
 
 
 def _best(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int
+    query_id: int,
+    query: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    cells: np.ndarray,
+    k: int,
 ) -> Iterator[tuple]:
     # Unlike a BLAS product, this sums every row in the same order, so that equal vectors tie.
     scores = np.einsum("nd,d->n", vectors, query)

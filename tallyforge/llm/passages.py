@@ -85,7 +85,8 @@ class PassageFinder:
 
         own, origin = ["doc_id", "low", "high"], ["source_id", "source_low", "source_high"]
         requests = chains.select(*own).union(chains.select(*origin)).distinct()
-        requests = requests.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("at"))
+        ranges = F.collect_list(F.struct("low", "high")).alias("at")
+        requests = requests.groupBy("doc_id").agg(ranges)
         asked = texts.join(measured(requests, F.size("at")), "doc_id")
         asked = asked.select("doc_id", F.xxhash64("text"), utf8("text"), "at.low", "at.high")
         excerpts = materialize(map_rows(asked, _excerpts, EXCERPT_SCHEMA))

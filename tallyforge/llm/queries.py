@@ -16,7 +16,9 @@ from tallyforge.llm.spot_signatures import SpotSignatures
 from tallyforge.llm.tables import read_columns
 from tallyforge.llm.token_pieces import token_pieces
 from tallyforge.llm.toxicity import ToxicityModel
+from tallyforge.runtime import materialize
 
+SHARDS = 16
 WINDOW_TOKENS, END_ID = 1024, 0
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_EPOCHS = (3.0, 1.0, 2.0), 1.5, 2
 
@@ -77,9 +79,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
     size = (F.octet_length(utf8("text")).cast("long") + 1).alias("size")
     facts = docs.select("doc_id", "lang", "source", size, F.crc32(utf8("text")).alias("text_crc32"))
-    sharded = hilbert_shards(facts, ["source", "lang", "size"], 16, ties=["text_crc32", "doc_id"])
+    dimensions, ties = ["source", "lang", "size"], ["text_crc32", "doc_id"]
+    sharded = hilbert_shards(materialize(facts), dimensions, SHARDS, ties)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
+    places = ["shard", "slot", grown, "curve_index"]
+    return sharded.select("doc_id", "size", "text_crc32", law, *places)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

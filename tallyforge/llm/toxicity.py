@@ -110,7 +110,7 @@ class ToxicityModel:
                     yield sentence, label
 
     def _worst_sentences(self, rows: Iterator[tuple], count: int) -> Iterator[tuple[tuple, list]]:
-        """Each row, whose first field is a text, with ``(margin, words)`` of that many sentences."""
+        """Each row, which starts with a text, and ``(margin, words)`` of that many sentences."""
         for chunk in _chunks(rows):
             sentences = Sentences.of([row[0] for row in chunk])
             values = self.kernel.combine(sentences.words, self.coefficients)

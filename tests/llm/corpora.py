@@ -42,7 +42,7 @@ def edited(text, seed, edits):
     return " ".join(parts)
 
 
-LONG_TEXT = prose("long", 60_000)
+LONG_TEXT = speech("one", "long", 60_000)
 ODD_ROWS = [
     (1, None, None, None, None),
     (2, "", "en", "web", 0),

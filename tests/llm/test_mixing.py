@@ -32,7 +32,8 @@ def test_the_sample_corpus_meets_its_targets_without_python(spark, small_dir):
         sizes[doc["source"]] += len(doc["text"].encode().split())
     rows, targets = mix.collect(), plain_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     longest = max(row.size for row in rows)
@@ -66,7 +67,7 @@ def test_odd_rows(odd_docs, no_docs):
         weights = cyclic_weights(docs, (3.0, 1.0, 2.0))
         return fair_mix(docs, weights, word_count("text"), 1.5, 2).documents().collect()
 
-    sized = [(key, source, len((text or "").encode().split())) for key, text, _, source, _ in ODD_ROWS]
+    sized = [(row[0], row[3], len((row[1] or "").encode().split())) for row in ODD_ROWS]
     rows, sizes = mix(odd_docs), Counter()
     assert_same_rows((row[:3] for row in rows), sized)
     for _, source, size in sized:

@@ -34,12 +34,13 @@ def test_likeness_is_the_jaccard_index_of_the_chains(spark):
     frame = local_frame(spark, pairs, "text string, earlier string")
     for row in SpotSignatures().fingerprint(frame, against=["earlier"]).collect():
         own, other = plain_signatures(row.text), plain_signatures(row.earlier)
-        assert (row.n_signatures, row.near_earlier) == (len(own), len(own & other) / len(own | other))
+        assert row.n_signatures == len(own)
+        assert row.near_earlier == len(own & other) / len(own | other)
         assert (row.fingerprint == row.earlier_fingerprint) == (own == other)
 
 
 def test_menus_hardly_count_and_sizes_far_apart_are_pruned(spark):
-    pairs = [(story(1, 300), f"Home News Sport Login {story(1, 300)}"), (story(1, 9), story(1, 9000))]
+    pairs = [(story(1, 300), f"Home News Login {story(1, 300)}"), (story(1, 9), story(1, 9000))]
     frame = local_frame(spark, pairs, "text string, other string")
     framed, dwarfed = SpotSignatures().fingerprint(frame, against=["other"], floor=0.5).collect()
     assert framed.near_other > 0.95 and dwarfed.near_other == 0
