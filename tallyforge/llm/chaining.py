@@ -50,7 +50,7 @@ def minimizers(words: np.ndarray, seed_words: int, window: int) -> tuple[np.ndar
     """The positions and hashes of the least k-mer of every ``window`` consecutive ones.
 
     Texts that share ``seed_words + window - 1`` words therefore share a seed. Where one k-mer
-    repeats without a break, it is kept about once per window.
+    repeats without a break, it is kept twice per window.
     """
     kmers = hash_runs(words, seed_words)
     least, width = (kmers & ~POSITION_MASK) | np.arange(len(kmers), dtype=np.uint64), 1
@@ -58,7 +58,7 @@ def minimizers(words: np.ndarray, seed_words: int, window: int) -> tuple[np.ndar
         step = min(width, window - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
     positions = (least[run_starts(least)] & POSITION_MASK).astype(np.int32)
-    positions = positions[run_starts(kmers[positions]) | run_starts(positions // window)]
+    positions = positions[run_starts(kmers[positions]) | run_starts(2 * positions // window)]
     return positions, kmers[positions].view(np.int64)
 
 

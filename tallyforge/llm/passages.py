@@ -4,12 +4,15 @@
    passage in n documents yields n matches rather than n squared.
 2. Chain: each document orders its matches into collinear chains, one source at a time.
 3. Align: only the words around a chain are fetched from both texts and aligned word by word.
+4. Patchworks: a passage pieced together from older phrases has no seed of its own. Where matched
+   seeds lie close together but nothing aligned, whole runs of words are therefore joined as well.
 
 No group is larger than one document. Seeds and excerpts that very many documents share are
 pre-aggregated on one side of their join and split by the skew join on the other.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.chaining import align_chain, collinear_chains, minimizers
 from tallyforge.llm.frames import measured, utf8, without_repeats
 from tallyforge.llm.tasks import annotate, map_rows
-from tallyforge.llm.words import text_words
+from tallyforge.llm.words import hash_runs, text_words
 from tallyforge.runtime import materialize, parallelism
 
 WORD = re.compile(rb"\S+")
@@ -28,8 +31,9 @@ WORD = re.compile(rb"\S+")
 EXCERPT_GRID = 16
 
 CHAIN_SCHEMA = """doc_id long, low int, high int, source_id long, source_low int, source_high int,
-    positions array<int>, origins array<int>"""
+    positions array<int>, origins array<int>, dense_low int, dense_high int"""
 EXCERPT_SCHEMA = "doc_id long, low int, high int, text_hash long, words binary"
+RUN_SCHEMA = "doc_id long, text_hash long, start int, run long"
 PASSAGE_SCHEMA = """doc_id long, text_hash long, start int, end int, source_id long,
     source_start int, source_end int, edits int"""
 
@@ -39,9 +43,8 @@ class PassageFinder:
     """Finds passages of ``min_words`` words that match an earlier document with that ``identity``.
 
     Words are the runs between ASCII white space, with A to Z in lower case, and earlier means a
-    smaller ``doc_id``. An exact repeat is found unless each of its seeds first occurs elsewhere,
-    as in a patchwork of common phrases. Where edits break up its seeds, a repeat is likely to be
-    found. Nothing is reported that the alignment has not confirmed.
+    smaller ``doc_id``. No run of ``min_words`` stays whole in two documents. A repeat with edits
+    is found if some of its seeds survive them. Nothing is reported without comparing its words.
     """
 
     min_words: int = 50
@@ -51,8 +54,8 @@ class PassageFinder:
     max_gap: int = 48
 
     def __post_init__(self) -> None:
-        if not 0 < self.identity < 1 or self.min_words < self.seed_words + 3 * self.window:
-            raise ValueError("the identity must lie in (0, 1), and a passage must span 3 windows")
+        if not 0 < self.identity < 1 or self.min_words < self.seed_words + 3.5 * self.window:
+            raise ValueError("the identity must lie in (0, 1), and a passage must span 3.5 windows")
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Cut the repeated passages out of ``text``, and add ``passages`` and ``removed_words``.
@@ -92,9 +95,11 @@ class PassageFinder:
         excerpts = materialize(map_rows(asked, _excerpts, EXCERPT_SCHEMA))
 
         sources = excerpts.drop("text_hash").toDF(*origin, "source_words")
-        pairs = chains.join(sources, origin).join(excerpts, own).drop("high", "source_high")
+        pairs = chains.where("source_id < doc_id").join(sources, origin).join(excerpts, own)
         inputs = ["doc_id", "text_hash", "source_id", "low", "source_low", "words", "source_words"]
-        found = map_rows(pairs.select(*inputs, "positions", "origins"), self._align, PASSAGE_SCHEMA)
+        pairs = pairs.select(*inputs, "positions", "origins")
+        aligned = materialize(map_rows(pairs, self._align, PASSAGE_SCHEMA))
+        found = aligned.unionByName(self._patchworks(chains, excerpts, aligned))
 
         order = ["start", F.desc("end"), "edits", "source_id", "source_start", "source_end"]
         earlier = Window.partitionBy("doc_id").orderBy(*order)
@@ -115,12 +120,43 @@ class PassageFinder:
             F.count("*").alias("n"),
         )
         shared = materialize(firsts.where("n > 1").drop("n"))
-        matches = seeds.join(shared, "seed").where("source_id < doc_id")
+        matches = seeds.join(shared, "seed").where("source_id < doc_id OR origin < position")
         anchors = F.sort_array(F.collect_list(F.struct("position", "source_id", "origin")))
         dealt = matches.repartition(parallelism(texts.sparkSession), "doc_id")
         listed = dealt.groupBy("doc_id").agg(anchors.alias("anchors"))
         return listed.select("doc_id", "anchors.position", "anchors.source_id", "anchors.origin")
 
+    def _patchworks(self, chains: DataFrame, excerpts: DataFrame, aligned: DataFrame) -> DataFrame:
+        """The exact repeats among the densely matched stretches that no alignment covers."""
+        cuts = aligned.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+        covered = "forall(positions, at -> exists(cuts, cut -> at >= cut.start AND at < cut.end))"
+        dense = chains.where(F.col("dense_high") - F.col("dense_low") >= self.min_words)
+        uncovered = dense.join(cuts, "doc_id", "left").where(f"cuts IS NULL OR NOT {covered}")
+        wanted = measured(uncovered.select("doc_id", "low", "high", "dense_low", "dense_high"))
+        stretches = excerpts.join(wanted, ["doc_id", "low", "high"]).drop("high")
+        runs = materialize(map_rows(stretches, self._runs, RUN_SCHEMA))
+
+        firsts = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        repeats = runs.join(materialize(firsts), "run").where("first.doc_id < doc_id")
+        pair = ["doc_id", "text_hash", F.col("first.doc_id").alias("source_id")]
+        streak = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+        streaks = repeats.withColumn("streak", streak).groupBy(*pair, "streak")
+        return streaks.agg(
+            F.min("start").alias("start"),
+            (F.max("start") + self.min_words).alias("end"),
+            F.min("first.start").alias("source_start"),
+            (F.max("first.start") + self.min_words).alias("source_end"),
+            F.lit(0).alias("edits"),
+        ).drop("streak")
+
+    def _runs(
+        self, doc_id: int, low: int, text_hash: int, words: bytes, dense_low: int, dense_high: int
+    ) -> Iterator[tuple]:
+        start = max(low, dense_low)
+        stretch = np.frombuffer(words, np.uint32)[start - low : dense_high - low]
+        runs = hash_runs(stretch.astype(np.uint64), self.min_words).view(np.int64)
+        return ((doc_id, text_hash, *run) for run in enumerate(runs.tolist(), start))
+
     def _seeds(self, doc_id: int, text: bytes) -> Iterator[tuple]:
         words = text_words(text)
         if len(words) >= self.min_words * self.identity:
@@ -134,6 +170,10 @@ class PassageFinder:
     ) -> Iterator[tuple]:
         """Chain the anchors of each stretch in which they are too many for a mere phrase."""
         breaks = np.flatnonzero(np.diff(positions) > self.max_gap) + 1
+        # Neighbouring seeds are at most this far apart, so a longer step passes an unmatched one.
+        step = 3 * self.window // 2
+        dense_starts = positions[np.diff(positions, prepend=-step - 1) > step].tolist()
+        dense_ends = positions[np.diff(positions, append=positions[-1] + step + 1) > step].tolist()
         for stretch in np.split(np.column_stack([positions, sources, origins]), breaks):
             if stretch[-1, 0] - stretch[0, 0] < self.window:
                 continue
@@ -143,7 +183,10 @@ class PassageFinder:
             for source_id, anchors in by_source.items():
                 for chain in collinear_chains(anchors, self.max_gap):
                     here, there = map(list, zip(*chain))
-                    yield doc_id, *self._around(here), source_id, *self._around(there), here, there
+                    low = dense_starts[bisect_right(dense_starts, here[0]) - 1] - self.window
+                    high = dense_ends[bisect_left(dense_ends, here[-1])] + self.seed_words + step
+                    excerpts = doc_id, *self._around(here), source_id, *self._around(there)
+                    yield *excerpts, here, there, low, high
 
     def _around(self, positions: list[int]) -> tuple[int, int]:
         low = max(positions[0] - self.min_words, 0)

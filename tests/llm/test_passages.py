@@ -13,7 +13,7 @@ from tallyforge.llm.passages import PassageFinder
 from tallyforge.llm.queries import repeated_passages
 from tallyforge.llm.words import hash_runs, text_words
 from tallyforge.runtime import BROADCAST_ROWS_SETTING
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, prose, table
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, prose, table, words
 from tests.support import assert_same_rows, rows_of
 
 
@@ -21,8 +21,8 @@ def covered_by_earlier_runs(docs, length):
     """Per document, the positions in a run of that many words that an earlier document has."""
     seen, covered = set(), {}
     for doc in sorted(docs, key=lambda doc: doc["doc_id"]):
-        words = doc["text"].encode().lower().split()
-        runs = [hash(tuple(words[i : i + length])) for i in range(len(words) - length + 1)]
+        parts = doc["text"].encode().lower().split()
+        runs = [hash(tuple(parts[i : i + length])) for i in range(len(parts) - length + 1)]
         starts = [i for i, run in enumerate(runs) if run in seen]
         covered[doc["doc_id"]] = {i + j for i in starts for j in range(length)}
         seen.update(runs)
@@ -43,17 +43,17 @@ def test_the_first_chain_is_the_best_of_all(origins):
 
 
 def test_every_window_has_its_least_kmer_as_a_seed():
-    words = text_words(prose(0, 500).encode())
-    kmers = hash_runs(words, 6)
+    hashes = text_words(prose(0, 500).encode())
+    kmers = hash_runs(hashes, 6)
     expected = {start + kmers[start : start + 12].argmin() for start in range(len(kmers) - 11)}
-    assert minimizers(words, 6, 12)[0].tolist() == sorted(expected)
+    assert minimizers(hashes, 6, 12)[0].tolist() == sorted(expected)
 
 
 def test_an_alignment_counts_replaced_inserted_and_deleted_words():
     source = list(range(100))
-    words = [-1, -2, *source[10:30], -3, *source[31:50], -4, *source[50:70], *source[72:90], -5]
-    assert align_chain(words, source, [(32, 40)], 50, 0.8) == [Alignment(2, 81, 10, 90, 4)]
-    assert align_chain(words, source, [(32, 40)], 80, 0.8) == []
+    copy = [-1, -2, *source[10:30], -3, *source[31:50], -4, *source[50:70], *source[72:90], -5]
+    assert align_chain(copy, source, [(32, 40)], 50, 0.8) == [Alignment(2, 81, 10, 90, 4)]
+    assert align_chain(copy, source, [(32, 40)], 80, 0.8) == []
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6], ids=["shuffled", "broadcast"])
@@ -78,6 +78,17 @@ def test_later_copies_are_cut_and_all_else_stays(spark, configure, broadcast_row
     assert found == [text if left is None else left for text, left in cases]
 
 
+def test_a_patchwork_of_older_phrases_is_cut_where_it_repeats(spark):
+    patchwork = words("patchwork", 70)
+    phrases = [f"{prose(n, 60)} {' '.join(patchwork[n : n + 25])}" for n in (0, 15, 30, 45)]
+    own = [prose(f"own {n}", 60) for n in range(5)]
+    texts = [*phrases, *(" ".join([text, *patchwork]) for text in own[:2])]
+    texts += [text + " spam" * count for text, count in zip(own[2:], (20, 300, 200))]
+    cut = PassageFinder().remove(documents(spark, texts))
+    found = [text for _, text in rows_of(cut.select("doc_id", "text"))]
+    assert found == [*texts[:5], own[1], *texts[6:8], own[4]]
+
+
 def test_passages_with_scattered_edits_are_found(spark):
     sources = [prose(n, 120) for n in range(40)]
     copies = [f"{prose(-n - 0.5, 30)} {edited(text, n, 6)}" for n, text in enumerate(sources)]
