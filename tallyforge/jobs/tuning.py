@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 TRIAL_COLUMNS = """learning_rate double, penalty double, fold int, tp long, fp long, fn long,
     tn long, f1 double, mean_f1 double, best boolean"""
+NO_OUTCOMES = (0, 0, 0, 0, None)
 
 
 def trace_thresholds(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
