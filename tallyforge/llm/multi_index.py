@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 ENTRIES_PER_CELL, MAX_CENTROIDS, LLOYD_STEPS = 16, 512, 12
 SHARD_VALUES = 1 << 22
 VECTORS_AT_A_TIME = 4096
+
+ENTRY_SCHEMA = "vec_id long, vector array<double>, cell int"
+VISIT_SCHEMA = "shard int, vec_id long, vector array<double>, cells array<int>"
 MATCH_SCHEMA = "query_id long, vec_id long, score double, cell int"
 
 
