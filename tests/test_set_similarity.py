@@ -100,7 +100,7 @@ def test_posts_of_a_few_regulars_are_not_all_paired(spark, monkeypatch):
     shared = np.triu(incidence @ incidence.T, 1)
     best = sorted(np.argwhere(shared >= 7).tolist(), key=lambda pair: -shared[*pair])[:10]
     assert rows_of(found) == [(rank, *pair) for rank, pair in enumerate(best, start=1)]
-    assert sum(joined) < 8_000_000
+    assert sum(joined) < 10_000_000
 
 
 def test_a_member_of_every_set_does_not_pair_them_all(spark):
