@@ -4,7 +4,8 @@ Pairs never become rows. Sets travel to cells of bounded size, where one matrix
 them in full, and only a spanning forest comes back. This happens in two waves. The first sends
 each set to one of its groups, which already joins most true copies, in time linear in their
 number. The second settles what is left: in each group that still spans several classes, the
-members outside the largest class meet all members, block by block.
+members outside the largest class meet all members, block by block. Before that, a large group
+loses the members that have too much of their own to match anyone, like forms filled in differently.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.components import connected_components
-from tallyforge.llm.tasks import map_groups
+from tallyforge.llm.tasks import map_groups, map_rows
 from tallyforge.llm.words import run_starts
 from tallyforge.runtime import materialize
 
@@ -56,7 +57,7 @@ class Linker:
         members = members.withColumn("weight", F.col("size") + SET_OVERHEAD)
         early = connected_components(self._links(self._home_cells(members), payloads))
         labelled = materialize(_follow(members.withColumn("label", F.col("item")), early))
-        late = connected_components(self._links(self._open_cells(labelled), payloads))
+        late = connected_components(self._links(self._open_cells(labelled, payloads), payloads))
 
         moved = _follow(early.toDF("item", "label"), late).union(late.toDF("item", "label"))
         linked = moved.union(moved.select("label", "label").distinct())
@@ -82,14 +83,13 @@ class Linker:
             "group", block.alias("low"), block.alias("high"), "item", F.col("item").alias("label")
         )
 
-    def _open_cells(self, labelled: DataFrame) -> DataFrame:
+    def _open_cells(self, labelled: DataFrame, payloads: DataFrame) -> DataFrame:
         """Every pair of a group's blocks in which at least one lies outside its largest class."""
-        shares = labelled.groupBy("group", "label").agg(F.sum("weight").alias("share"))
-        groups = shares.groupBy("group").agg(
-            F.max(F.struct("share", "label")).alias("main"), F.sum("share").alias("total")
-        )
-        rows = labelled.join(materialize(groups.where("main.share < total")), "group")
-        outer = self._blocks(F.col("total") - F.col("main.share"))
+        groups, outer = _open_groups(labelled), self._blocks(F.col("total") - F.col("main.share"))
+        if groups.where(outer > 1).count():
+            labelled = self._without_loners(labelled, groups.where(outer > 1), payloads)
+            groups = _open_groups(labelled)
+        rows = labelled.join(groups, "group")
         inner = self._blocks(F.col("main.share"))
         settled, draw = F.col("label") == F.col("main.label"), F.xxhash64("item")
         own = F.when(settled, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -98,6 +98,32 @@ class Linker:
         low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
         return rows.where("own != other").select("group", low, high, "item", "label")
 
+    def _without_loners(
+        self, members: DataFrame, large: DataFrame, payloads: DataFrame
+    ) -> DataFrame:
+        """Drop those members of ``large`` groups that cannot share enough with even the smallest.
+
+        An element that no other member of these groups has is shared with no one.
+        """
+        members = members.join(large.select("group", "smallest"), "group", "left")
+        items = members.where("smallest IS NOT NULL").select("item").distinct()
+
+        def listed(item: int, payload: bytes) -> Iterator[tuple]:
+            yield item, self.to_set(payload).view(np.int64)
+
+        sets = map_rows(payloads.join(items, "item"), listed, "item long, elements array<long>")
+        holders = sets.select("item", F.explode("elements").alias("element")).groupBy("element")
+        private = holders.agg(F.min("item").alias("item"), F.count("*").alias("n")).where("n = 1")
+        counted = members.join(private.groupBy("item").count(), "item", "left")
+        size, ratio = F.col("size"), self._ratio()
+        shareable = size - F.zeroifnull("count")
+        least_union = size + F.greatest(F.col("smallest") - shareable, F.lit(0))
+        hopeful = shareable * ratio.denominator >= least_union * ratio.numerator
+        return materialize(counted.where(F.isnull("smallest") | hopeful).drop("smallest", "count"))
+
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_elements)
 
@@ -110,7 +136,7 @@ class Linker:
         labels = np.array([label for label, _ in cell])
         sets = [self.to_set(payload) for _, payload in cell]
         sizes, shared = np.array([len(elements) for elements in sets]), overlaps(sets)
-        ratio = Fraction(self.threshold).limit_denominator()
+        ratio = self._ratio()
         linked = shared * ratio.denominator >= (sizes[:, None] + sizes - shared) * ratio.numerator
         unseen = np.ones(len(cell), bool)
         for first in np.argsort(labels):
@@ -140,6 +166,19 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def _open_groups(labelled: DataFrame) -> DataFrame:
+    """Groups of several classes: their ``total`` weight, ``main`` class and ``smallest`` size."""
+    classes = labelled.groupBy("group", "label").agg(
+        F.sum("weight").alias("share"), F.min("size").alias("size")
+    )
+    groups = classes.groupBy("group").agg(
+        F.sum("share").alias("total"),
+        F.max(F.struct("share", "label")).alias("main"),
+        F.min("size").alias("smallest"),
+    )
+    return materialize(groups.where("main.share < total"))
+
+
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``label`` with its component, if it has one."""
     joined = rows.join(components.toDF("label", "component"), "label", "left")

@@ -34,7 +34,8 @@ def test_no_link_is_lost_in_dense_nodes_that_span_many_blocks(spark):
     assert rows_of(found.select("doc_id", "component_id")) == list(enumerate(expected))
 
 
-def test_a_large_family_is_joined_in_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "classes"), [(1, 1), (14, 6000)], ids=["copies", "forms"])
+def test_a_large_family_is_settled_in_linear_work(spark, monkeypatch, own_words, classes):
     shipped, links = [], linking.Linker._links
 
     def counted(linker, cells, payloads):
@@ -42,10 +43,11 @@ def test_a_large_family_is_joined_in_linear_work(spark, monkeypatch):
         return links(linker, cells, payloads)
 
     monkeypatch.setattr(linking.Linker, "_links", counted)
-    text = F.concat(F.lit(prose("hot", 100) + " "), F.col("id") % 6000)
+    own = (F.format_string(f"%d-{place}", F.col("id") % 6000) for place in range(own_words))
+    text = F.concat_ws(" ", F.lit(prose("hot", 100)), *own)
     docs = spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text"))
     found = near_duplicates(docs, block_elements=100_000)
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 9000)]
+    assert found.where(f"component_id = doc_id % {classes}").count() == 9000
     assert sum(shipped) < 3 * 6000
 
 
