@@ -78,7 +78,8 @@ def host_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     share = F.when(inside, max(ARTICLE_SHARE, min_share)).otherwise(min_share)
     is_layout = F.col("evidence") == int(Evidence.LAYOUT)
     is_content = is_layout & (F.col("n_leading") > CONTENT_LEAD * F.col("n"))
-    recurring = counts.where((F.col("n") >= min_pages) & ~is_content).join(totals, "host")
+    recurring = materialize(counts.where((F.col("n") >= min_pages) & ~is_content))
+    recurring = sized_join(recurring, totals, "host", totals.count())
     recurring = recurring.where(F.col("n") >= share * F.col("n_pages"))
     template = F.collect_list(F.struct("subtree", "evidence")).alias("template")
     return recurring.groupBy("host").agg(template)
