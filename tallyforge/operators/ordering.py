@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.runtime import deal_out, materialize
-from tallyforge.sources.local import local_frame
 
 # A monotonically increasing id holds the row's place in its partition in this many low bits.
 PLACE_BITS = 33
@@ -27,12 +26,10 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, each row's position from 0. Rows that tie get consecutive positions."""
-    part, start = unused_name(df, "range_id"), unused_name(df, "range_start")
+    part = unused_name(df, "range_id")
     ranges = _sorted_ranges(df, order, part, name)
-    starts = _range_starts(ranges, part, F.count("*"))
-    place = F.col(name).bitwiseAND((1 << PLACE_BITS) - 1)
-    placed = _with_starts(ranges, starts, part, start)
-    return placed.withColumn(name, F.col(start) + place).drop(part, start)
+    start, _ = _range_start(ranges, part, F.count("*"))
+    return ranges.withColumn(name, start + F.col(name).bitwiseAND((1 << PLACE_BITS) - 1)).drop(part)
 
 
 def numbered_per_group(
@@ -47,13 +44,12 @@ def numbered_per_group(
 
 def total_before(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
     """Add ``name``, the sum of the non-null integer column ``value`` over all earlier rows."""
-    part, start = unused_name(df, "range_id"), unused_name(df, "range_start")
+    part = unused_name(df, "range_id")
     ranges = _sorted_ranges(df, order, part, name)
-    starts = _range_starts(ranges, part, F.sum(value))
+    start, n_ranges = _range_start(ranges, part, F.sum(value))
     so_far = Window.partitionBy(part).orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col(start) + F.sum(value).over(so_far) - F.col(value)
-    placed = _with_starts(deal_out(ranges, part, max(len(starts), 1)), starts, part, start)
-    return placed.withColumn(name, before).drop(part, start)
+    before = start + F.sum(value).over(so_far) - F.col(value)
+    return deal_out(ranges, part, n_ranges).withColumn(name, before).drop(part)
 
 
 def _sorted_ranges(
@@ -70,14 +66,9 @@ def _sorted_ranges(
     return materialize(ranges.withColumns(marks))
 
 
-def _range_starts(ranges: DataFrame, part: str, total: Column) -> list[tuple[int, int]]:
-    totals = sorted(ranges.groupBy(part).agg(total).collect())
-    starts = accumulate((size for _, size in totals), initial=0)
-    return [(number, start) for (number, _), start in zip(totals, starts)]
-
-
-def _with_starts(
-    ranges: DataFrame, starts: list[tuple[int, int]], part: str, start: str
-) -> DataFrame:
-    table = local_frame(ranges.sparkSession, starts, f"{part} int, {start} long")
-    return ranges.join(F.broadcast(table), part)
+def _range_start(ranges: DataFrame, part: str, total: Column) -> tuple[Column, int]:
+    """The ``total`` of all ranges before a row's own, and the number of ranges."""
+    totals = dict(ranges.groupBy(part).agg(total).collect())
+    starts = [0, *accumulate(totals.get(number, 0) for number in range(max(totals, default=0)))]
+    literals = ", ".join(f"{start}L" for start in starts)
+    return F.expr(f"array({literals})")[F.col(part)], len(starts)
