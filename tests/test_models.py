@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyforge.jobs import comparisons
+from tallyforge.operators import estimators
 from tallyforge.plans import classifiers, prices, wines
 from tests import delivered_files as files
 from tests.brute_force import corpus_documents, mean_recall, outcome_counts
@@ -52,6 +53,16 @@ def test_price_trees_beat_the_mean(spark, small_dir, query):
     assert np.mean(squared_errors) < 0.4 * np.var([row.label for row in held_out])
 
 
+def test_a_tree_does_not_depend_on_the_parallelism_of_the_session(spark, configure):
+    rows = spark.range(90_000).selectExpr("id", "sin(id) AS x", "sin(id) * cos(id % 7) AS label")
+    examples, trees = estimators.with_dense_features(rows, ("x",)), set()
+    for partitions in (2, 8, 40):
+        configure("spark.sql.shuffle.partitions", partitions)
+        train = estimators.training_set(examples.repartition(partitions), "id", 90_000)
+        trees.add(estimators.tree_regression().fit(train).toDebugString.partition("\n")[2])
+    assert len(trees) == 1
+
+
 def test_each_leaf_predicts_the_mean_of_its_training_labels(spark, small_dir):
     leaves = defaultdict(list)
     for row in prices.tree_regression(spark, small_dir).where("is_train").collect():
