@@ -13,7 +13,7 @@ from tallyforge.llm.packing import packing_plan
 from tallyforge.llm.passages import PassageFinder
 from tallyforge.llm.site_templates import extract_main_text
 from tallyforge.llm.spot_signatures import SpotSignatures
-from tallyforge.llm.tables import read_columns
+from tallyforge.llm.tables import read_columns, read_table
 from tallyforge.llm.token_pieces import token_pieces
 from tallyforge.llm.toxicity import ToxicityModel
 from tallyforge.runtime import materialize
@@ -62,7 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen a fifth of the labels."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = _in_fold(0, folds=5)
     model = ToxicityModel.fit(docs.join(measured(labels.where(~held_out).distinct()), "doc_id"))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -76,7 +76,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of equally many documents, clustered by source, language and size."""
-    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
+    docs = read_table(spark, data_dir, "documents")
     size = (F.octet_length(utf8("text")).cast("long") + 1).alias("size")
     facts = docs.select("doc_id", "lang", "source", size, F.crc32(utf8("text")).alias("text_crc32"))
     dimensions, ties = ["source", "lang", "size"], ["text_crc32", "doc_id"]
@@ -88,7 +88,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
-    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "source")
+    docs = read_table(spark, data_dir, "documents")
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     mixed = fair_mix(docs, weights, word_count("text"), BUDGET_SHARE, MAX_EPOCHS).documents()
     doc_id, taken = F.col("key").alias("doc_id"), F.expr("size * copies AS taken")

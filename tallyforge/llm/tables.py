@@ -8,6 +8,11 @@ from tallyforge.sources.tables import table_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of a data folder, as it is stored."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Some columns of all rows of a table, in enough partitions to occupy every core."""
-    return spread(spark.read.parquet(table_path(data_dir, table)).select(*columns))
+    return spread(read_table(spark, data_dir, table).select(*columns))
