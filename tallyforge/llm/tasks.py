@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,10 @@ from tallyforge.runtime import parallelism
 
 ROWS_AT_A_TIME = 256
 
+# A batch is held several times over, by the executor and by its worker. Unless the session sets
+# its own limit, this one replaces Spark's 64 MB, which batches of whole texts would fill.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
     """The rows that ``function`` yields for the fields of each row. Arrays arrive as NumPy."""
@@ -41,13 +45,13 @@ def map_task(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str
 ) -> DataFrame:
     """The rows that ``function`` yields for the stream of each task's rows."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+    schema, arrow_schema = _prepare(df.sparkSession, ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in _rows(batch.columns))
         for rows in batched(function(given), ROWS_AT_A_TIME):
             yield _batch(rows, arrow_schema)
+        release_memory()
 
     return df.mapInArrow(apply, schema)
 
@@ -59,13 +63,14 @@ def annotate(
     ddl: str,
 ) -> DataFrame:
     """Add or replace the columns of ``ddl``. ``function`` yields a tuple per tuple of inputs."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+    schema, arrow_schema = _prepare(docs.sparkSession, ddl)
 
     @F.arrow_udf(schema)
     def annotated(*columns: pa.Array) -> pa.Array:
         made = batched(function(_rows(columns)), ROWS_AT_A_TIME)
-        return pa.concat_arrays([_batch(rows, arrow_schema).to_struct_array() for rows in made])
+        parts = [_batch(rows, arrow_schema).to_struct_array() for rows in made]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     # The mark keeps a later filter on the new columns from running the function a second time.
     result = unused_name(docs, "annotation")
@@ -86,6 +91,19 @@ def by_weight[T](items: Iterable[T], weight: Callable[[T], int], limit: int) ->
         yield chunk
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession, ddl: str) -> tuple[StructType, pa.Schema]:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    schema = StructType.fromDDL(ddl)
+    return schema, to_arrow_schema(schema)
+
+
 def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), ROWS_AT_A_TIME):
         yield from zip(*(_values(column.slice(start, ROWS_AT_A_TIME)) for column in columns))

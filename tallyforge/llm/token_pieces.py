@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyforge.llm.frames import utf8
-from tallyforge.llm.tasks import by_weight, map_task
+from tallyforge.llm.tasks import by_weight, map_task, release_memory
 from tallyforge.llm.words import ranges
 
 ID_TYPE = np.dtype("<u4")
@@ -68,16 +68,18 @@ class Encoder:
             yield from (self._ids([text.decode()]) for text in texts)
             return
         words, first_words = _split_before_spaces(texts)
-        coded = words.dictionary_encode()
-        codes = coded.indices.to_numpy()
-        ids, bounds = self._word_ids(coded.dictionary)
+        words = words.dictionary_encode()
+        release_memory()
+        codes = words.indices.to_numpy()
+        ids, bounds = self._word_ids(words.dictionary)
         for first, last in pairwise(first_words):
             starts, ends = bounds[codes[first:last]], bounds[codes[first:last] + 1]
             yield ids[ranges(starts, ends - starts)]
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where those of each word begin and end."""
-        calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        slices = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
+        calls = (part.to_numpy(zero_copy_only=False) for part in slices)
         ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._ids, calls)])
         word_ends = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
         return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
