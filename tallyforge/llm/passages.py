@@ -44,7 +44,7 @@ class PassageFinder:
 
     Words are the runs between ASCII white space, with A to Z in lower case, and earlier means a
     smaller ``doc_id``. No run of ``min_words`` stays whole in two documents. A repeat with edits
-    is found if some of its seeds survive them. Nothing is reported without comparing its words.
+    is found if some of its seeds survive them. Nothing is reported on seeds alone.
     """
 
     min_words: int = 50

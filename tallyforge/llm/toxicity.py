@@ -51,7 +51,7 @@ class ToxicityModel:
         label: str = "toxic",
         sample_size: int = 2000,
         landmarks: int = 256,
-        cost: float = 4.0,
+        cost: float = 3.0,
     ) -> Self:
         """Learn from at most ``sample_size`` whole texts of each label: 1 is toxic, 0 is clean.
 
