@@ -12,7 +12,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyforge.llm.frames import utf8
 from tallyforge.llm.tasks import by_weight, map_task, release_memory
-from tallyforge.llm.words import ranges
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -21,7 +20,10 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binar
 # Each distinct word of this much text is tokenized once.
 CHUNK_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 100
-WORDS_PER_CALL = 2000
+SCAN_BYTES = 1 << 16
+WORDS_PER_CALL = 256
+# After a letter, these marks start a word of their own, so that "end" and "end." share their work.
+MARKS = ".,"
 
 
 def token_pieces(
@@ -60,38 +62,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = self._byte_lengths() if self._splits_before_spaces() else None
+        self._token_bytes = self._byte_lengths() if self._splits_after_words() else None
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text."""
         if self._token_bytes is None:
             yield from (self._ids([text.decode()]) for text in texts)
             return
-        words, first_words = _split_before_spaces(texts)
+        words, first_words = _split_into_words(texts)
         words = words.dictionary_encode()
         release_memory()
-        codes = words.indices.to_numpy()
-        ids, bounds = self._word_ids(words.dictionary)
-        for first, last in pairwise(first_words):
-            starts, ends = bounds[codes[first:last]], bounds[codes[first:last] + 1]
-            yield ids[ranges(starts, ends - starts)]
-
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and where those of each word begin and end."""
-        slices = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
-        calls = (part.to_numpy(zero_copy_only=False) for part in slices)
-        ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._ids, calls)])
-        word_ends = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
-        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-
-    def _ids(self, parts: Sequence[str]) -> np.ndarray:
+        codes, ids = words.indices, self._word_ids(words.dictionary)
+        for first, last in pairwise(first_words.tolist()):
+            yield ids.take(codes[first:last]).values.to_numpy()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word.
+
+        The tokenizer pays for every part that it is given, so neighbours in ``words`` reach it as
+        one part wherever it would split them anyway.
+        """
+        _, offsets, data = words.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
+        apart = ~_certain_cuts(np.frombuffer(data, np.uint8, bounds[-1]))[bounds]
+        apart[::WORDS_PER_CALL] = True
+        parts = _strings(data, bounds[apart])
+        calls = pairwise([*(np.cumsum(apart)[:-1:WORDS_PER_CALL] - 1), len(parts)])
+        encoded = (self._ids(parts[first:last].to_pylist()) for first, last in calls)
+        ids = np.concatenate([np.empty(0, ID_TYPE), *encoded])
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return pa.ListArray.from_arrays(id_bounds, ids)
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(parts)], is_pretokenized=True, add_special_tokens=False
+            [parts], is_pretokenized=True, add_special_tokens=False
         )
         return np.array(encoding.ids, ID_TYPE)
 
-    def _splits_before_spaces(self) -> bool:
-        """Whether ids cover the text byte for byte, and none joins a word to the space after it."""
+    def _splits_after_words(self) -> bool:
+        """Whether ids cover the text byte for byte, and none joins a word to what follows it."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
@@ -101,6 +110,7 @@ class Encoder:
             and not splitter.add_prefix_space
             and all(self._tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
             and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+            and not any(mark in t.content for t in added for mark in MARKS)
         )
 
     def _byte_lengths(self) -> np.ndarray:
@@ -110,21 +120,38 @@ class Encoder:
         return np.array([len(tokens.get(i, "")) for i in range(max(tokens) + 1)], np.int32)
 
 
-def _split_before_spaces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All words with the white space before them, and the first word of each text.
-
-    A cut needs a character before it that is surely no white space: a printable ASCII one, or
-    one from U+00C0 to U+07FF.
-    """
-    joined = b"".join(texts)
-    data = np.frombuffer(joined, np.uint8)
+def _split_into_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All words with the white space before them, and the first word of each text."""
+    joined = pa.py_buffer(b"".join(texts))
     text_starts = np.cumsum([0, *map(len, texts)])
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[2:-1] = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    cuts[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    cuts[:-1] &= (data == ord(" ")) | (data == ord("\n"))
+    cuts = _certain_cuts(np.frombuffer(joined, np.uint8))
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
-    return words, np.searchsorted(starts, text_starts)
+    return _strings(joined, starts), np.searchsorted(starts, text_starts)
+
+
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 ``data``, whether a byte-level tokenizer is sure to split there.
+
+    It does so before a mark that follows an ASCII letter, and before white space that follows a
+    character which is surely none: a printable ASCII one, or one from U+00C0 to U+07FF.
+    """
+    cuts = np.zeros(len(data) + 1, bool)
+    for start in range(0, len(data), SCAN_BYTES):
+        scanned = data[start : start + SCAN_BYTES + 2]
+        lead, last, following = scanned[:-2], scanned[1:-1], scanned[2:]
+        visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+        letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+        found = visible & _among(following, " \n") | letter & _among(following, MARKS)
+        cuts[start + 2 : start + 2 + len(found)] = found
+    return cuts
+
+
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.logical_or.reduce([data == ord(character) for character in characters])
+
+
+def _strings(data: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The strings between consecutive ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), data]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)

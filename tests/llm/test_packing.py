@@ -1,6 +1,7 @@
 """Tokenizing against the plain tokenizer, and packing by an exact round trip."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -16,7 +17,7 @@ from tallyforge.llm import packing
 from tallyforge.llm.queries import packed_sequences
 from tallyforge.llm.token_pieces import DEFAULT_TOKENIZER, ID_TYPE, Encoder, token_pieces
 from tallyforge.sources.local import local_frame
-from tests.llm.corpora import ODD_ROWS, table, with_clashes
+from tests.llm.corpora import ODD_ROWS, table, with_clashes, words
 from tests.support import rows_of
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 4), max_size=5)
@@ -36,7 +37,7 @@ def plain_ids():
 def test_encoding_word_by_word_changes_no_id(name):
     tokenizer = load(name)
     encoder = Encoder(tokenizer.to_str())
-    parts = st.sampled_from([*" \n\t\r\x1c\x85\xa0 aé漢1.'s\U0001f642", "<|endoftext|>", "the"])
+    parts = st.sampled_from([*" \n\t\r\x1c\x85\xa0 aZé×漢1.,'s\U0001f642", "<|endoftext|>", "the"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
@@ -47,6 +48,15 @@ def test_encoding_word_by_word_changes_no_id(name):
     check()
 
 
+def test_many_distinct_words_in_long_texts_keep_their_ids():
+    tokenizer, draw = load(DEFAULT_TOKENIZER), random.Random(0)
+    gaps = [" ", "  ", ", ", ".\n", "...", "\n\n", "é. ", "'s ", ",1", " <|endoftext|>."]
+    texts = ["".join(word + draw.choice(gaps) for word in words(n, n)) for n in (20_000, 0, 1, 256)]
+    found = Encoder(tokenizer.to_str()).encode([text.encode() for text in texts])
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_the_subset_is_the_fullest_of_all(counts, room):
