@@ -57,6 +57,8 @@ def compare_text_classifiers(
         name = f"{kind} on {feature_set} terms"
         with _timed(f"fitting {name}"):
             model = None if train is None else TEXT_ESTIMATORS[kind](iterations).fit(view(train))
+        if model is not None:
+            log.info("%s: %d iterations, loss %.4g", name, *estimators.training_progress(model))
         with _timed(f"evaluating {name}"):
             predictions = estimators.classify(model, view(test))
             return _score_card(predictions, model=kind, feature_set=feature_set)

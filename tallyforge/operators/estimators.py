@@ -3,7 +3,13 @@
 import math
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LinearSVCModel,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -67,6 +73,12 @@ def training_set(examples: DataFrame, key: str, n: int) -> DataFrame:
     return materialize(examples.repartition(tasks, key).sortWithinPartitions(key))
 
 
+def training_progress(model: LogisticRegressionModel | LinearSVCModel) -> tuple[int, float]:
+    """The iterations that a fit used and its last loss, which show whether it gave up early."""
+    summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
+    return summary.totalIterations, summary.objectiveHistory[-1]
+
+
 def classify(model: Model | None, examples: DataFrame) -> DataFrame:
     """Replace ``features`` with ``score`` and a ``prediction`` of 0 or 1.
 

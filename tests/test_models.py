@@ -113,3 +113,5 @@ def test_text_classifier_comparison(spark, small_dir, tmp_path, reported):
         assert mean_recall(card.tp, card.fp, card.fn, card.tn) > 0.7
     assert "first vocabulary terms" in reported.text
     assert sum(" took " in message for message in reported.messages) == 9
+    fits = [record.args for record in reported.records if "iterations, loss" in record.msg]
+    assert len(fits) == 4 and all(used > 0 and 0 <= loss < 0.5 for _, used, loss in fits)
