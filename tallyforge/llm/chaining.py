@@ -1,6 +1,7 @@
 """Seeding, chaining and aligning sequences of hashed words, for one document at a time."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -92,19 +93,26 @@ def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[A
 
 
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], min_words: int, identity: float
+    words: list[int],
+    source: list[int],
+    chain: Sequence[Anchor],
+    min_words: int,
+    identity: float,
+    stops: set[Anchor] | None = None,
 ) -> list[Alignment]:
     """The aligned stretches along a chain that belong to a passage of ``min_words`` or more.
 
     Each anchor not yet covered is extended in both directions. Neighbouring stretches form one
     passage while, with the words between them counted as edits, they keep the ``identity``.
+    The points at which an extension runs out of words in either text are added to ``stops``.
     """
     edit_cost, passages, covered = 1 / (1 - identity), [], 0
+    extend = partial(_extend, words, source, edit_cost, set() if stops is None else stops)
     for position, origin in chain:
         if position < covered:
             continue
-        back = _extend(words, source, position - 1, origin - 1, -1, position - covered, edit_cost)
-        ahead = _extend(words, source, position, origin, 1, len(words) - position, edit_cost)
+        back = extend(position - 1, origin - 1, -1, position - covered)
+        ahead = extend(position, origin, 1, len(words) - position)
         covered = position + ahead[0]
         stretch = Alignment(
             position - back[0], covered, origin - back[1], origin + ahead[1], back[2] + ahead[2]
@@ -130,7 +138,14 @@ def _bridge(first: Alignment, second: Alignment) -> Alignment:
 
 
 def _extend(
-    words: list[int], source: list[int], at: int, origin: int, way: int, room: int, edit_cost: float
+    words: list[int],
+    source: list[int],
+    edit_cost: float,
+    stops: set[Anchor],
+    at: int,
+    origin: int,
+    way: int,
+    room: int,
 ) -> tuple[int, int, int]:
     """``(words, source words, edits)`` of the best alignment that leads away from a point.
 
@@ -148,12 +163,34 @@ def _extend(
             shifted = origin + way * diagonal
             while reach < limit and words[at + way * reach] == source[shifted + way * reach]:
                 reach += 1
+            if reach == limit:
+                stops.add((at + way * reach, shifted + way * reach))
             score = reach + min(diagonal, 0) - edit_cost * edits
             if score > best_score:
                 best_score, best = score, (reach, reach + diagonal, edits)
+            if not edits:
+                onward = at + way * reach, origin + way * reach, way, limit - reach
+                if _is_dead_end(words, source, edit_cost, *onward):
+                    return best
             if score > best_score - DROP_EDITS * edit_cost:
                 for turn, gain in ((0, 1), (-1, 1), (1, 0)):
                     if following.get(diagonal + turn, -1) < reach + gain:
                         following[diagonal + turn] = reach + gain
         wave, edits = following, edits + 1
     return best
+
+
+def _is_dead_end(
+    words: list[int], source: list[int], edit_cost: float, at: int, origin: int, way: int, room: int
+) -> bool:
+    """Whether every diagonal from a mismatch is sure to be given up without a better score.
+
+    An edit loses at least ``edit_cost - 1``. If the words ahead share no more than that many, no
+    path makes up for even one edit, and each is given up within ``span`` words.
+    """
+    loss = edit_cost - 1
+    span = int(DROP_EDITS * edit_cost / loss + loss) + 3
+    if room <= span:
+        return False
+    ahead = set(source[origin : origin + way * span : way])
+    return sum(map(ahead.__contains__, words[at : at + way * span : way])) <= loss

@@ -29,6 +29,7 @@ from tallyforge.runtime import materialize, parallelism
 WORD = re.compile(rb"\S+")
 # Excerpts start and end at multiples of this, so that similar requests for a source coincide.
 EXCERPT_GRID = 16
+EXCERPT_GROWTH = 32
 
 CHAIN_SCHEMA = """doc_id long, low int, high int, source_id long, source_low int, source_high int,
     positions array<int>, origins array<int>, dense_low int, dense_high int"""
@@ -36,6 +37,8 @@ EXCERPT_SCHEMA = "doc_id long, low int, high int, text_hash long, words binary"
 RUN_SCHEMA = "doc_id long, text_hash long, start int, run long"
 PASSAGE_SCHEMA = """doc_id long, text_hash long, start int, end int, source_id long,
     source_start int, source_end int, edits int"""
+# A row without ``edits`` is a chain that ran into the edge of the excerpts with those bounds.
+TRACE_SCHEMA = f"{PASSAGE_SCHEMA}, positions array<int>, origins array<int>, stops array<int>"
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,17 @@ class PassageFinder:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
         texts = without_repeats(texts, "doc_id")
         chains = materialize(map_rows(self._anchors(texts), self._chains, CHAIN_SCHEMA))
+        excerpts, traced = self._trace(texts, chains)
+        patchworks = self._patchworks(chains, excerpts, _cuts(traced))
+        found = self._finish(texts, traced).unionByName(patchworks)
 
+        order = ["start", F.desc("end"), "edits", "source_id", "source_start", "source_end"]
+        earlier = Window.partitionBy("doc_id").orderBy(*order)
+        covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return found.withColumn("covered", covered).where("end > nvl(covered, 0)").drop("covered")
+
+    def _trace(self, texts: DataFrame, chains: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The excerpts around the chains, and what aligning them gives, as ``TRACE_SCHEMA``."""
         own, origin = ["doc_id", "low", "high"], ["source_id", "source_low", "source_high"]
         requests = chains.select(*own).union(chains.select(*origin)).distinct()
         ranges = F.collect_list(F.struct("low", "high")).alias("at")
@@ -96,15 +109,28 @@ class PassageFinder:
 
         sources = excerpts.drop("text_hash").toDF(*origin, "source_words")
         pairs = chains.where("source_id < doc_id").join(sources, origin).join(excerpts, own)
-        inputs = ["doc_id", "text_hash", "source_id", "low", "source_low", "words", "source_words"]
-        pairs = pairs.select(*inputs, "positions", "origins")
-        aligned = materialize(map_rows(pairs, self._align, PASSAGE_SCHEMA))
-        found = aligned.unionByName(self._patchworks(chains, excerpts, aligned))
+        inputs = [*own, *origin, "text_hash", "words", "source_words", "positions", "origins"]
+        return excerpts, materialize(map_rows(pairs.select(*inputs), self._align, TRACE_SCHEMA))
 
-        order = ["start", F.desc("end"), "edits", "source_id", "source_start", "source_end"]
-        earlier = Window.partitionBy("doc_id").orderBy(*order)
-        covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        return found.withColumn("covered", covered).where("end > nvl(covered, 0)").drop("covered")
+    def _finish(self, texts: DataFrame, traced: DataFrame) -> DataFrame:
+        """The aligned stretches, once excerpts have grown for the chains that outran them.
+
+        A chain is finished anyway if its anchors and the words at which it stopped are all cut.
+        """
+        latest, margin = traced, EXCERPT_GRID
+        while True:
+            margin *= EXCERPT_GROWTH
+            stopped = latest.where("edits IS NULL")
+            wider = _uncovered(stopped, _cuts(traced), "concat(stops, positions)").selectExpr(
+                *("doc_id", "source_id", "positions", "origins"),
+                *(f"greatest({side}start - {margin}, 0) AS {side}low" for side in ("", "source_")),
+                *(f"{side}end + {margin} AS {side}high" for side in ("", "source_")),
+            )
+            wider = materialize(wider)
+            if wider.isEmpty():
+                return traced.where("edits IS NOT NULL").drop("positions", "origins", "stops")
+            _, latest = self._trace(texts, wider)
+            traced = traced.union(latest)
 
     def _anchors(self, texts: DataFrame) -> DataFrame:
         """Per document, the positions of seeds seen earlier, with the source and position there."""
@@ -126,12 +152,10 @@ class PassageFinder:
         listed = dealt.groupBy("doc_id").agg(anchors.alias("anchors"))
         return listed.select("doc_id", "anchors.position", "anchors.source_id", "anchors.origin")
 
-    def _patchworks(self, chains: DataFrame, excerpts: DataFrame, aligned: DataFrame) -> DataFrame:
+    def _patchworks(self, chains: DataFrame, excerpts: DataFrame, cuts: DataFrame) -> DataFrame:
         """The exact repeats among the densely matched stretches that no alignment covers."""
-        cuts = aligned.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-        covered = "forall(positions, at -> exists(cuts, cut -> at >= cut.start AND at < cut.end))"
         dense = chains.where(F.col("dense_high") - F.col("dense_low") >= self.min_words)
-        uncovered = dense.join(cuts, "doc_id", "left").where(f"cuts IS NULL OR NOT {covered}")
+        uncovered = _uncovered(dense, cuts, "positions")
         wanted = measured(uncovered.select("doc_id", "low", "high", "dense_low", "dense_high"))
         stretches = excerpts.join(wanted, ["doc_id", "low", "high"]).drop("high")
         runs = materialize(map_rows(stretches, self._runs, RUN_SCHEMA))
@@ -168,15 +192,13 @@ class PassageFinder:
     def _chains(
         self, doc_id: int, positions: np.ndarray, sources: np.ndarray, origins: np.ndarray
     ) -> Iterator[tuple]:
-        """Chain the anchors of each stretch in which they are too many for a mere phrase."""
+        """Chain all anchors. Even a lone one may be all that edits have left of a passage."""
         breaks = np.flatnonzero(np.diff(positions) > self.max_gap) + 1
         # Neighbouring seeds are at most this far apart, so a longer step passes an unmatched one.
         step = 3 * self.window // 2
         dense_starts = positions[np.diff(positions, prepend=-step - 1) > step].tolist()
         dense_ends = positions[np.diff(positions, append=positions[-1] + step + 1) > step].tolist()
         for stretch in np.split(np.column_stack([positions, sources, origins]), breaks):
-            if stretch[-1, 0] - stretch[0, 0] < self.window:
-                continue
             by_source = {}
             for position, source_id, origin in stretch.tolist():
                 by_source.setdefault(source_id, []).append((position, origin))
@@ -196,10 +218,12 @@ class PassageFinder:
     def _align(
         self,
         doc_id: int,
-        text_hash: int,
-        source_id: int,
         low: int,
+        high: int,
+        source_id: int,
         source_low: int,
+        source_high: int,
+        text_hash: int,
         words: bytes,
         source_words: bytes,
         positions: np.ndarray,
@@ -207,10 +231,36 @@ class PassageFinder:
     ) -> Iterator[tuple]:
         excerpts = (np.frombuffer(data, np.uint32).tolist() for data in (words, source_words))
         chain = list(zip((positions - low).tolist(), (origins - source_low).tolist()))
-        for found in align_chain(*excerpts, chain, self.min_words, self.identity):
+        stops = set()
+        for found in align_chain(*excerpts, chain, self.min_words, self.identity, stops):
             here = found.start + low, found.end + low
             there = found.source_start + source_low, found.source_end + source_low
-            yield doc_id, text_hash, *here, source_id, *there, found.edits
+            yield doc_id, text_hash, *here, source_id, *there, found.edits, None, None, None
+        edges = {
+            at + low
+            for at, origin in stops
+            if _is_cropped(at + low, low, high)
+            or _is_cropped(origin + source_low, source_low, source_high)
+        }
+        if edges:
+            bounds = low, high, source_id, source_low, source_high
+            yield doc_id, text_hash, *bounds, None, positions, origins, sorted(edges)
+
+
+def _cuts(traced: DataFrame) -> DataFrame:
+    cuts = F.collect_set(F.struct("start", "end")).alias("cuts")
+    return traced.where("edits IS NOT NULL").groupBy("doc_id").agg(cuts)
+
+
+def _uncovered(rows: DataFrame, cuts: DataFrame, positions: str) -> DataFrame:
+    """The rows with any of those positions outside the cuts of their document."""
+    covered = f"forall({positions}, at -> exists(cuts, cut -> at >= cut.start AND at < cut.end))"
+    return rows.join(cuts, "doc_id", "left").where(f"cuts IS NULL OR NOT {covered}")
+
+
+def _is_cropped(position: int, low: int, high: int) -> bool:
+    """Whether a text may have a word there that its excerpt lacks."""
+    return 0 <= position < low or position >= high
 
 
 def _excerpts(

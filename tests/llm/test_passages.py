@@ -98,6 +98,35 @@ def test_passages_with_scattered_edits_are_found(spark):
     assert (removed[40:] >= 100).mean() >= 0.95
 
 
+def test_every_edited_copy_that_keeps_a_seed_and_aligns_is_cut(spark):
+    shapes = [(size, size * percent // 100) for size in (50, 60, 100) for percent in (10, 15, 20)]
+    sources, copies, expected = [], [], set()
+    for n, (size, edits) in enumerate(shapes * 30):
+        sources.append(prose(n, size))
+        copies.append(edited(sources[n], n, edits))
+        source, copy = (text_words(texts[n].encode()) for texts in (sources, copies))
+        origins = {seed: at for at, seed in zip(*minimizers(source, 6, 12))}
+        anchors = [(at, origins[s]) for at, s in zip(*minimizers(copy, 6, 12)) if s in origins]
+        chains = collinear_chains(anchors, max_gap=48)
+        if any(align_chain(copy.tolist(), source.tolist(), chain, 50, 0.8) for chain in chains):
+            expected.add(n)
+    found = PassageFinder().find(documents(spark, sources + copies)).collect()
+    assert len(expected) > 100
+    assert {row.doc_id - len(sources) for row in found} == expected
+
+
+def test_a_copy_with_a_lone_seed_is_cut_to_its_end(spark):
+    sizes = [60, 300, 3000]
+    sources = [words(size, size) for size in sizes]
+    copies = [
+        ["changed" if at % 6 == 0 and at >= 17 else word for at, word in enumerate(source)]
+        for source in sources
+    ]
+    texts = [" ".join(parts[::way]) for way in (1, -1) for parts in sources + copies]
+    cut = PassageFinder().remove(documents(spark, texts))
+    assert [n for _, n in rows_of(cut.select("doc_id", "removed_words"))] == [0, 0, 0, *sizes] * 2
+
+
 def test_a_passage_in_every_document_is_matched_once_for_each(spark):
     draw, passage = random.Random(0), prose("everywhere", 60)
     docs = documents(spark, [f"{draw.random()} {passage} {draw.random()}" for _ in range(3000)])
