@@ -4,8 +4,9 @@
    passage in n documents yields n matches rather than n squared.
 2. Chain: each document orders its matches into collinear chains, one source at a time.
 3. Align: only the words around a chain are fetched from both texts and aligned word by word.
-4. Patchworks: a passage pieced together from older phrases has no seed of its own. Where matched
-   seeds lie close together but nothing aligned, whole runs of words are therefore joined as well.
+4. Patchworks: a passage pieced together from older phrases has no seed of its own, but it does
+   combine them in its own way. Where nothing aligned, pairs and series of nearby seeds are
+   joined to their first occurrence, chained and aligned. Whole runs of words are joined as well.
 
 No group is larger than one document. Seeds and excerpts that very many documents share are
 pre-aggregated on one side of their join and split by the skew join on the other.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.chaining import align_chain, collinear_chains, minimizers
 from tallyforge.llm.frames import measured, utf8, without_repeats
 from tallyforge.llm.tasks import annotate, map_rows
-from tallyforge.llm.words import hash_runs, text_words
+from tallyforge.llm.words import MULTIPLIER, hash_runs, hash_words, text_words
 from tallyforge.runtime import materialize, parallelism
 
 WORD = re.compile(rb"\S+")
@@ -33,6 +34,7 @@ EXCERPT_GROWTH = 32
 
 CHAIN_SCHEMA = """doc_id long, low int, high int, source_id long, source_low int, source_high int,
     positions array<int>, origins array<int>, dense_low int, dense_high int"""
+COMBINATION_SCHEMA = "doc_id long, combination array<long>, head array<int>, tail array<int>"
 EXCERPT_SCHEMA = "doc_id long, low int, high int, text_hash long, words binary"
 RUN_SCHEMA = "doc_id long, text_hash long, start int, run long"
 PASSAGE_SCHEMA = """doc_id long, text_hash long, start int, end int, source_id long,
@@ -47,7 +49,8 @@ class PassageFinder:
 
     Words are the runs between ASCII white space, with A to Z in lower case, and earlier means a
     smaller ``doc_id``. No run of ``min_words`` stays whole in two documents. A repeat with edits
-    is found if some of its seeds survive them. Nothing is reported on seeds alone.
+    is aligned with the first document to hold each seed that survives them, and with the first to
+    hold each pair or series of nearby seeds. Nothing is reported on seeds alone.
     """
 
     min_words: int = 50
@@ -87,10 +90,14 @@ class PassageFinder:
         """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
         texts = without_repeats(texts, "doc_id")
-        chains = materialize(map_rows(self._anchors(texts), self._chains, CHAIN_SCHEMA))
+        anchors = materialize(self._anchors(texts))
+        chains = materialize(map_rows(anchors, self._chains, CHAIN_SCHEMA))
         excerpts, traced = self._trace(texts, chains)
         patchworks = self._patchworks(chains, excerpts, _cuts(traced))
-        found = self._finish(texts, traced).unionByName(patchworks)
+
+        anchors = self._combined_anchors(anchors, _cuts(traced))
+        _, retraced = self._trace(texts, materialize(map_rows(anchors, self._chains, CHAIN_SCHEMA)))
+        found = self._finish(texts, traced.union(retraced)).unionByName(patchworks)
 
         order = ["start", F.desc("end"), "edits", "source_id", "source_start", "source_end"]
         earlier = Window.partitionBy("doc_id").orderBy(*order)
@@ -147,10 +154,59 @@ class PassageFinder:
         )
         shared = materialize(firsts.where("n > 1").drop("n"))
         matches = seeds.join(shared, "seed").where("source_id < doc_id OR origin < position")
-        anchors = F.sort_array(F.collect_list(F.struct("position", "source_id", "origin")))
-        dealt = matches.repartition(parallelism(texts.sparkSession), "doc_id")
-        listed = dealt.groupBy("doc_id").agg(anchors.alias("anchors"))
-        return listed.select("doc_id", "anchors.position", "anchors.source_id", "anchors.origin")
+        return _per_document(matches)
+
+    def _combined_anchors(self, anchors: DataFrame, cuts: DataFrame) -> DataFrame:
+        """Anchors in the first document that combines the same seeds of different sources."""
+        marked = anchors.join(cuts, "doc_id", "left")
+        marked = marked.withColumn("cuts", F.coalesce("cuts", F.array()))
+        marked = marked.select(*anchors.columns, "cuts.start", "cuts.end")
+        listed = materialize(map_rows(marked, self._combinations, COMBINATION_SCHEMA))
+        held = listed.select("doc_id", F.inline(F.arrays_zip("combination", "head", "tail")))
+        firsts = held.groupBy("combination").agg(
+            F.min(F.struct("doc_id", "head", "tail")).alias("first"),
+            F.max("doc_id").alias("last_id"),
+        )
+        shared = materialize(firsts.where("first.doc_id < last_id").drop("last_id"))
+        matches = held.join(shared, "combination").where("first.doc_id < doc_id")
+        ends = F.expr("stack(2, head, first.head, tail, first.tail) AS (position, origin)")
+        return _per_document(matches.select("doc_id", F.expr("first.doc_id AS source_id"), ends))
+
+    def _combinations(
+        self,
+        doc_id: int,
+        positions: np.ndarray,
+        sources: np.ndarray,
+        origins: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+    ) -> Iterator[tuple]:
+        """Hash any two seeds within ``max_gap`` words, alone and with all seeds between them.
+
+        The pair outlasts edits between the two, while the series is rarer. Two seeds need neither
+        if one alignment covers both, or if their source has them as close, and so is the first.
+        """
+        cut_until = np.zeros_like(positions)
+        for end, start in sorted(zip(ends.tolist(), starts.tolist())):
+            cut_until[slice(*positions.searchsorted([start, end]))] = end
+        seeds = hash_words([*map(bytes, np.column_stack([sources, origins]))])
+        series, found = seeds, []
+        for step in range(1, len(positions)):
+            heads, tails = positions[:-step], positions[step:]
+            near = tails - heads <= self.max_gap
+            if not near.any():
+                break
+            apart = origins[step:] - origins[:-step]
+            together = (sources[step:] == sources[:-step]) & (apart > 0) & (apart <= self.max_gap)
+            at = np.flatnonzero(near & ~together & (tails >= cut_until[:-step]))
+            series = series[:-1] * MULTIPLIER + seeds[step:]
+            if len(at):
+                found.append((seeds[at] * MULTIPLIER + seeds[at + step], heads[at], tails[at]))
+                if step > 1:
+                    found.append((series[at], heads[at], tails[at]))
+        if found:
+            hashes, heads, tails = map(np.concatenate, zip(*found))
+            yield doc_id, hashes.view(np.int64), heads, tails
 
     def _patchworks(self, chains: DataFrame, excerpts: DataFrame, cuts: DataFrame) -> DataFrame:
         """The exact repeats among the densely matched stretches that no alignment covers."""
@@ -247,6 +303,16 @@ class PassageFinder:
             yield doc_id, text_hash, *bounds, None, positions, origins, sorted(edges)
 
 
+def _per_document(matches: DataFrame) -> DataFrame:
+    """The distinct anchors of each document, in order of position."""
+    # Origins of one position descend, so that no chain takes two of them.
+    anchor = F.struct("position", "source_id", (-F.col("origin")).alias("back"))
+    dealt = matches.repartition(parallelism(matches.sparkSession), "doc_id")
+    listed = dealt.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+    origins = F.transform("anchors.back", lambda back: -back).alias("origin")
+    return listed.select("doc_id", "anchors.position", "anchors.source_id", origins)
+
+
 def _cuts(traced: DataFrame) -> DataFrame:
     cuts = F.collect_set(F.struct("start", "end")).alias("cuts")
     return traced.where("edits IS NOT NULL").groupBy("doc_id").agg(cuts)

@@ -89,6 +89,22 @@ def test_a_patchwork_of_older_phrases_is_cut_where_it_repeats(spark):
     assert found == [*texts[:5], own[1], *texts[6:8], own[4]]
 
 
+def test_edited_copies_of_a_patchwork_are_aligned_with_its_first_holder(spark):
+    phrases, holders, copies = [], [], []
+    for n in range(30):
+        # The phrases reach past both ends of the copy, so that they hold all of its seeds.
+        whole = words(f"patchwork {n}", 110)
+        phrases += [" ".join(words(f"{n} {i}", 30) + whole[i : i + 30]) for i in range(0, 90, 10)]
+        holders.append(" ".join(whole))
+        middle = [["changed"], [], ["inserted", whole[55]]][n % 3]
+        copies.append(" ".join([*whole[20:55], *middle, *whole[56:90]]))
+    found = PassageFinder().find(documents(spark, phrases + holders + copies))
+    expected = [(n + 30, n, 1) for n in range(len(phrases), len(phrases) + 30)]
+    whole_copies = found.where("source_start = 20 AND source_end = 90")
+    assert rows_of(whole_copies.select("doc_id", "source_id", "edits")) == expected
+    assert found.count() == 30
+
+
 def test_passages_with_scattered_edits_are_found(spark):
     sources = [prose(n, 120) for n in range(40)]
     copies = [f"{prose(-n - 0.5, 30)} {edited(text, n, 6)}" for n, text in enumerate(sources)]
