@@ -1,6 +1,6 @@
 """Small DataFrame steps that several operators share. All of them stay in the JVM."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyforge.operators.ordering import unused_name
 from tallyforge.operators.ranking import top_k_per_group
 from tallyforge.runtime import fits_broadcast, materialize
-from tallyforge.sources.local import local_frame
 
 
 def utf8(text: Column | str) -> Column:
@@ -46,14 +45,14 @@ def without_repeats(df: DataFrame, key: str, *also: str) -> DataFrame:
     return null_safe_join(df, repeated, [key], "left_anti").union(chosen.select("row.*"))
 
 
-def sample_texts(labelled: DataFrame, counts: Mapping[object, int], size: int) -> DataFrame:
-    """At most ``size`` distinct texts of each label in ``counts``, as ``(label, text)``.
+def sample_texts(labelled: DataFrame, labels: Sequence[object], size: int) -> DataFrame:
+    """At most ``size`` distinct texts of each of the ``labels``, as ``(label, text)``.
 
-    ``counts`` holds the rows per label. The draw is a hash of the text, and it thins the rows
-    out before any of them is shuffled.
+    The draw is a hash of the text, and it thins the rows out before any text is shuffled. Its
+    rate follows from the number of distinct texts, so copies do not change the sample.
     """
-    label_type = labelled.schema["label"].dataType.simpleString()
-    totals = local_frame(labelled.sparkSession, counts.items(), f"label {label_type}, n long")
+    hashed = labelled.where(F.col("label").isin(*labels)).withColumn("text", F.xxhash64("text"))
+    totals = materialize(hashed.groupBy("label").agg(F.count_distinct("text").alias("n")))
     lucky = F.pmod(F.xxhash64("text"), "n") < size
     drawn = labelled.join(F.broadcast(totals), "label").where(lucky)
     distinct = drawn.select("label", "text").distinct()

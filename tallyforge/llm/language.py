@@ -54,15 +54,15 @@ class LanguageModel:
         """
         labelled = docs.select(F.col(lang).cast("string").alias("label"), F.col(text).alias("text"))
         ranking = sorted(most_frequent(labelled.dropna(), "label", max_languages).collect())
-        counts = {row.label: row.n for row in ranking}
-        sample = sample_texts(labelled.dropna(), counts, sample_size).select("label", utf8("text"))
+        labels = [row.label for row in ranking]
+        sample = sample_texts(labelled.dropna(), labels, sample_size).select("label", utf8("text"))
         words = map_rows(sample, _dictionary_entries, "label string, words array<binary>")
         usage = words.select("label", F.explode("words").alias("word")).groupBy("label", "word")
         best = top_k_per_group(usage.count(), "label", dictionary_words, F.desc("count"), "word")
         # The most frequent words go last, where references to them are shortest.
         entries = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
         learned = dict(best.groupBy("label").agg(entries).collect())
-        return cls({label: _spaced(learned[label]) for label in counts if label in learned})
+        return cls({label: _spaced(learned[label]) for label in labels if label in learned})
 
     def classify(self, docs: DataFrame, text: str = "text", min_margin: float = 0.02) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected``, replacing columns of those names.

@@ -64,11 +64,10 @@ class ToxicityModel:
         examples of both labels, or any word typical of the toxic ones, everything is clean.
         """
         rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
-        rows = rows.where(F.col("label").isin(0, 1))
-        counts = dict(rows.groupBy("label").count().collect())
         cores = labelled.sparkSession.sparkContext.defaultParallelism
-        sample = materialize(sample_texts(rows.dropna(), counts, sample_size).repartition(cores))
-        n_clean, n_toxic = (min(counts.get(value, 0), sample_size) for value in (0, 1))
+        sample = materialize(sample_texts(rows.dropna(), (0, 1), sample_size).repartition(cores))
+        counts = dict(sample.groupBy("label").count().collect())
+        n_clean, n_toxic = (counts.get(value, 0) for value in (0, 1))
         odds = _typical_words(sample, landmarks, MIN_LIFT * n_toxic / n_clean) if n_clean else {}
         kernel = LandmarkKernel(list(odds))
         if not odds:

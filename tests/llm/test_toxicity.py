@@ -80,6 +80,17 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert scored.where("doc_id = 7").first().evidence == "dunce"
 
 
+def test_copies_of_one_text_do_not_raise_the_bar_for_landmarks(spark):
+    rows = [(sentence(n), 0) for n in range(100)]
+    rows += [(sentence(n, INSULTS[n % 3]), 1) for n in range(100, 109)]
+    plain, copied = (
+        ToxicityModel.fit(local_frame(spark, rows + rows[-1:] * copies, "text string, toxic int"))
+        for copies in (0, 1500)
+    )
+    assert set(INSULTS) <= set(copied.kernel.landmarks)
+    np.testing.assert_allclose(copied.coefficients, plain.coefficients)
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table(medium_dir, "labels")}
     rows = toxicity_scores(spark, medium_dir).where("held_out").collect()
