@@ -40,14 +40,15 @@ class SpotSignatures:
     """Chains of ``chain_length`` content words, ``spot_distance`` apart, after each anchor.
 
     Words are compared in lower case and without ASCII punctuation. The start of a text is an
-    anchor too. In a text without any common word, every word is one. A text without words is
-    its own signature, and null counts as the empty text, so no set is empty and equal texts
-    always have equal fingerprints.
+    anchor too. Where a whole text or a run of ``long_run`` words has no common word, every word
+    of it is one. A text without words is its own signature, and null counts as the empty text,
+    so no set is empty and equal texts always have equal fingerprints.
     """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 3
     spot_distance: int = 1
+    long_run: int = 16
 
     def fingerprint(
         self, docs: DataFrame, text: str = "text", against: Sequence[str] = (), floor: float = 0.05
@@ -110,7 +111,9 @@ class SpotSignatures:
             return hash_words([text])
         hashes = hash_words(words)
         common = np.fromiter(map(anchors.__contains__, words), bool, len(words))
-        spots = common if common.any() else ~common
+        run = np.cumsum(common)
+        run_lengths = np.bincount(run[~common], minlength=run[-1] + 1)
+        spots = common | (run_lengths >= min(self.long_run, len(words)))[run]
         # Chains that run past the last content word read the zero that follows it.
         content = np.append(hashes[~common], np.uint64(0))
         before_chain = np.append(np.cumsum(~common)[spots], 0) - 1

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import filterfalse, islice
+from itertools import filterfalse, groupby, islice
 
 import pytest
 
@@ -15,7 +15,11 @@ from tests.support import rows_of
 
 def plain_signatures(text):
     tokens = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())
-    spots = [i for i, word in enumerate(tokens) if word in COMMON_WORDS] or range(len(tokens))
+    spots = []
+    for common, run in groupby(range(len(tokens)), lambda i: tokens[i] in COMMON_WORDS):
+        run = list(run)
+        if common or len(run) >= 16 or len(run) == len(tokens):
+            spots += run
 
     def chain(start):
         return tuple(islice(filterfalse(COMMON_WORDS.__contains__, tokens[start:]), 3))
@@ -39,6 +43,15 @@ def test_likeness_is_the_jaccard_index_of_the_chains(spark):
         assert (row.fingerprint == row.earlier_fingerprint) == (own == other)
 
 
+def test_a_stray_anchor_hides_no_change_in_the_long_runs_around_it(spark):
+    parts = [*words("before", 16), "the", *words("after", 100)]
+    changed = ([*parts[:at], "changed", *parts[at + 1 :]] for at in range(len(parts)))
+    pairs = [(" ".join(parts), " ".join(other)) for other in changed]
+    frame = local_frame(spark, pairs, "text string, other string")
+    for row in SpotSignatures().fingerprint(frame, against=["other"]).collect():
+        assert row.n_signatures == len(parts) + 1 and 0.9 < row.near_other < 1
+
+
 def test_menus_hardly_count_and_sizes_far_apart_are_pruned(spark):
     pairs = [(story(1, 300), f"Home News Login {story(1, 300)}"), (story(1, 9), story(1, 9000))]
     frame = local_frame(spark, pairs, "text string, other string")
