@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.chosen_path import drop_near_duplicates
 from tallyforge.llm.language import LanguageModel
 from tallyforge.llm.mixing import cyclic_weights, mixed_documents
-from tallyforge.llm.packing import packing_plan
+from tallyforge.llm.packing import pack_pieces
 from tallyforge.llm.passages import PassageFinder
 from tallyforge.llm.queries import BUDGET_SHARE, END_ID, MAX_EPOCHS, SOURCE_WEIGHTS, WINDOW_TOKENS
 from tallyforge.llm.tables import DOCUMENT_COLUMNS, read_columns
@@ -57,8 +57,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each row lies in the windows. A null text is just its end mark."""
-    return packing_plan(token_pieces(docs, WINDOW_TOKENS, END_ID), WINDOW_TOKENS)
+    """Return each piece of each row with its token ``ids`` and its place in the windows.
+
+    A null text is just its end mark.
+    """
+    packed = pack_pieces(token_pieces(docs, WINDOW_TOKENS, END_ID), WINDOW_TOKENS)
+    piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [

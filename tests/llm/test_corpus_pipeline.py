@@ -6,10 +6,13 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from tallyforge.llm.packing import assemble_sequences
+from tallyforge.llm.queries import END_ID, WINDOW_TOKENS
 from tallyforge.llm.tables import DOCUMENT_COLUMNS
+from tallyforge.llm.token_pieces import ID_TYPE, token_pieces
 from tallyforge.runtime import run_together
 from tallyforge.sources.local import local_frame
-from tests.llm.corpora import DOCUMENT_SCHEMA, edited, speech
+from tests.llm.corpora import DOCUMENT_SCHEMA, documents, edited, speech
 
 ODD_IDS = [1, 2, 3, 4, 5, 5, 6, 7, 7, None, -8, 2**62]
 
@@ -48,6 +51,17 @@ def test_planted_cases_go_although_executors_are_lost_at_every_step(spark, tmp_p
     assert sorted(piece.doc_id for piece in pieces if not piece.start) == [row[0] for row in mixed]
 
 
+def test_the_packed_pieces_hold_the_tokens_of_the_windows(spark):
+    docs = documents(spark, [speech("one", size, size) for size in (5, 200, 1500)])
+    packed, found = corpus_pipeline.pack_windows(spark, docs, ""), {}
+    for window in assemble_sequences(packed, WINDOW_TOKENS, END_ID).collect():
+        for piece in window.pieces:
+            ids = window.ids[piece.offset * ID_TYPE.itemsize :]
+            found[piece.doc_id, piece.start] = ids[: piece.length * ID_TYPE.itemsize]
+    pieces = token_pieces(docs, WINDOW_TOKENS, END_ID).collect()
+    assert found == {(piece.doc_id, piece.start): piece.ids for piece in pieces}
+
+
 @pytest.mark.parametrize(
     ("name", "gone"),
     [
