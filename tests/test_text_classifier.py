@@ -101,6 +101,13 @@ def test_only_drawn_documents_become_vectors(corpus, dense, monkeypatch, example
     np.testing.assert_allclose(fits[0].state.coefficients, theta, atol=1e-9)
 
 
+def test_every_step_on_small_batches_is_summed_over_blocks(corpus, monkeypatch):
+    summed = mock.Mock(wraps=logistic._sum_over_blocks)
+    monkeypatch.setattr(logistic, "_sum_over_blocks", summed)
+    (fit,) = corpus.train([Optimizer("adam")], Schedule(iterations=3, batch_size=30))
+    assert summed.call_count == len(fit.history) == 3
+
+
 def test_an_empty_batch_is_skipped(corpus):
     schedule = Schedule(iterations=12, batch_size=1)
     fits = corpus.train([Optimizer()], schedule)
