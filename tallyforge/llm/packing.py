@@ -27,22 +27,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     result does not depend on the input's layout. Repeated rows are all packed. Other columns are
     carried along, except that those named like the new ones are replaced. No pieces give no
     rows. A length that is null or not between 1 and ``capacity`` is refused.
+
+    Only a key, the length and the hash of each piece are ranked. Its other columns, such as its
+    tokens, are stored once and shuffled once, to meet its place.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
+    pieces = pieces.drop("sequence_id", "offset")
+    key = unused_name(pieces, "piece_id")
+    stored = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
+    counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"pieces must have between 1 and {capacity} tokens")
 
-    rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    ranked = numbered(pieces, ["length", F.xxhash64(*pieces.columns, F.lit(seed))], rank)
+    draw = F.xxhash64(*pieces.columns, F.lit(seed)).alias("draw")
+    ranked = numbered(stored.select(key, "length", draw), ["length", "draw"], "rank")
     runs = local_frame(pieces.sparkSession, _runs(counts, capacity), RUN_SCHEMA)
-    placed = ranked.join(F.broadcast(runs.select("length", F.struct("*").alias(run))), "length")
-    turn = f"({rank} - {run}.first)"
-    return placed.where(f"{rank} BETWEEN {run}.first AND {run}.last").select(
-        *pieces.columns,
-        F.expr(f"{run}.sequence_id + {turn} div {run}.per_window").alias("sequence_id"),
-        F.expr(f"{run}.offset + {turn} % {run}.per_window * length").alias("offset"),
+    placed = ranked.join(F.broadcast(runs.select("length", F.struct("*").alias("run"))), "length")
+    turn = "(rank - run.first)"
+    places = placed.where("rank BETWEEN run.first AND run.last").select(
+        key,
+        F.expr(f"run.sequence_id + {turn} div run.per_window").alias("sequence_id"),
+        F.expr(f"run.offset + {turn} % run.per_window * length").alias("offset"),
     )
+    # A merge join would sort the pieces, and might spill another copy of them.
+    return stored.join(places.hint("shuffle_hash"), key).drop(key)
 
 
 def packing_plan(pieces: DataFrame, capacity: int) -> DataFrame:

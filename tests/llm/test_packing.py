@@ -117,6 +117,21 @@ def test_windows_ignore_the_layout_and_keep_other_columns(spark):
     assert rows_of(again.select("id", "sequence_id", "offset", "run")) == packed
 
 
+def test_the_tokens_are_stored_only_once(odd_docs, monkeypatch):
+    checkpoint, stored = type(odd_docs).checkpoint, []
+
+    def note_columns(df):
+        stored.extend(df.columns)
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(odd_docs), "checkpoint", note_columns)
+    pieces = token_pieces(odd_docs, 64, end_id=0).withColumn("piece_id", F.lit("extra"))
+    packed = packing.pack_pieces(pieces, 64)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert rows_of(packed.select(pieces.columns)) == rows_of(pieces)
+    assert stored.count("ids") == 1
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 8"):
