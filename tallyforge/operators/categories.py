@@ -12,7 +12,13 @@ from tallyforge.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join, sized_join
+from tallyforge.operators.skew import (
+    fan_out_join,
+    find_hot_keys,
+    lookup_join,
+    selective_join,
+    sized_join,
+)
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.runtime import materialize
 
@@ -69,8 +75,8 @@ def predict_categories(
 def tag_uncategorised_pages(index: TfIdfIndex, links: DataFrame, k: int = 10) -> DataFrame:
     """``(doc_id, rank, category, votes)`` for each page without a link, by its nearest pages."""
     pages, links = materialize(index.document_vectors()), materialize(links)
-    untagged = pages.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
-    queries = untagged.withColumnRenamed("doc_id", "query_id")
+    untagged = pages.select("doc_id").subtract(links.select("doc_id"))
+    queries = selective_join(pages, untagged, "doc_id").withColumnRenamed("doc_id", "query_id")
     neighbours = cosine_knn(pages, queries, k, exclude_self=True)
     return knn_categories(neighbours, links, k).withColumnRenamed("query_id", "doc_id")
 

@@ -13,14 +13,19 @@ from tallyforge.operators.ranking import SCORE_DECIMALS
 TILE = 1024
 
 
-def best_matches(queries: pa.Table, parts: Iterable[pa.Table], k: int) -> Iterator[pa.Table]:
+def best_matches(
+    queries: pa.Table, parts: Iterable[pa.Table], k: int, known: np.ndarray | None = None
+) -> Iterator[pa.Table]:
     """``(query_id, doc_id, cosine)`` rows that include each query's best ``k`` of all ``parts``.
 
-    The documents stream by, and one is passed on only if it ranks among the best so far.
+    The documents stream by, and one is passed on only if it ranks among the best so far. A search
+    can go on from the ``known`` leaders of :func:`leaders_from`, which are updated in place.
     """
+    if known is None:
+        known = leaders_from(np.zeros(len(queries)), k)
     searches = [
-        (tile["query_id"], SparseBlock.from_arrow(tile["vector"]), np.zeros((len(tile), k)))
-        for tile in tiles(queries)
+        (tile["query_id"], SparseBlock.from_arrow(tile["vector"]), known[n * TILE :][:TILE])
+        for n, tile in enumerate(tiles(queries))
     ]
     for documents in (tile.sort_by("doc_id") for part in parts for tile in tiles(part)):
         block = SparseBlock.from_arrow(documents["vector"])
@@ -31,6 +36,11 @@ def best_matches(queries: pa.Table, parts: Iterable[pa.Table], k: int) -> Iterat
             yield pa.table({**ids, "cosine": cosines[rows, columns]})
 
 
+def leaders_from(floors: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` scores to beat, if no cosine below its floor can be among its best."""
+    return np.floor(floors * 10**SCORE_DECIMALS)[:, np.newaxis].repeat(k, axis=1)
+
+
 def match_columns(queries: DataFrame, documents: DataFrame) -> str:
     """The schema of :func:`best_matches` for the ids of these DataFrames."""
     query_type, doc_type = dict(queries.dtypes)["query_id"], dict(documents.dtypes)["doc_id"]

@@ -31,7 +31,7 @@ def cosine_knn(
     """``(query_id, rank, doc_id, cosine)`` for the ``k`` nearest documents of each query.
 
     Queries that are few enough to broadcast are answered in one scan of the documents. More are
-    sent to the shards that can hold their matches. ``exclude_self`` skips a query's own id.
+    searched in the shards that can hold their matches. ``exclude_self`` skips a query's own id.
     """
     queries = materialize(queries).where(F.size("vector.indices") > 0)
     n_queries, n_different = queries.agg(F.count("*"), F.approx_count_distinct(_digest())).first()

@@ -3,38 +3,40 @@
 Documents are sharded by their strongest term, and each shard is summarised by the largest weight
 of every term in it. A query first visits the shard of its own strongest term, whose k-th best
 score is a floor for its result. It then visits only the shards whose summary can reach that floor.
-Documents are never copied: a task holds one shard while its visitors stream by.
+
+Shards and blocks of queries are stored once. A task reads one block and lets one directory of
+shards stream by, so a visit shuffles nothing: even if no shard can be skipped, each document is
+shuffled once and each query twice.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.sparse import SparseBlock, inner_products
-from tallyforge.functions.vectors import collect_vector, vector_entries
-from tallyforge.operators.matching import best_matches, match_columns, tiles
+from tallyforge.functions.sparse import SparseBlock
+from tallyforge.operators.matching import best_matches, leaders_from, match_columns
 from tallyforge.operators.ordering import total_before
 from tallyforge.operators.ranking import SCORE_DECIMALS, by_score, top_k_per_group
 from tallyforge.operators.skew import sized_join
-from tallyforge.runtime import deal_out, materialize, parallelism
+from tallyforge.runtime import full_waves, materialize
 
 log = logging.getLogger(__name__)
 
 # A search pays for every vector however short, so each counts as at least this many entries.
 MIN_ENTRIES = 32
 
-# The entries in one shard, about 50 MB, and the shards whose summaries one task holds.
-SHARD_ENTRIES = 4_000_000
+# The entries in a shard or a block of queries, about 6 MB, and the most shards that a task reads.
+SHARD_ENTRIES = 500_000
 SHARDS_PER_DIRECTORY = 200
 
-Visit = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+# Picks a shard's visitors, from its documents, the queries, which are at home, and their floors.
+Choice = Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
 def entry_count() -> Column:
@@ -46,18 +48,33 @@ def search_in_shards(documents: DataFrame, queries: DataFrame, k: int) -> DataFr
     """``(query_id, doc_id, cosine)`` rows that include each query's best ``k``."""
     columns = match_columns(queries, documents)
     documents, queries, shards = _assign_shards(documents, queries)
-
-    def search(shard: pa.Table, visitors: pa.Table) -> Iterator[pa.Table]:
-        return best_matches(visitors, [shard], k)
-
-    at_home = _visit(documents, queries, shards, search, columns)
-    at_home = materialize(top_k_per_group(at_home, "query_id", k, by_score("cosine"), "doc_id"))
+    directories = full_waves(documents.sparkSession, shards, SHARDS_PER_DIRECTORY)
+    hosts = _store_groups(documents, "shard", shards).coalesce(directories)
+    n_queries, size = queries.agg(F.count("*"), F.greatest(F.sum(entry_count()), F.lit(1))).first()
+    blocks = math.ceil(size / SHARD_ENTRIES)
+    block = F.pmod(F.xxhash64("query_id", "vector"), F.lit(blocks)).cast("int")
+    further = documents.sparkSession.sparkContext.accumulator(0)
+
+    def visit(visitors: DataFrame, choose: Choice) -> DataFrame:
+        guests = _store_groups(visitors.withColumn("block", block), "block", blocks)
+        guests = guests.toDF("block", "queries").hint("shuffle_replicate_nl")
+        meetings = hosts.toDF("shard", "documents").crossJoin(guests)
+        found = meetings.mapInArrow(partial(_search_directory, choose, k), columns)
+        return materialize(top_k_per_group(found, "query_id", k, by_score("cosine"), "doc_id"))
+
+    def promising(
+        shard: pa.Table, guests: pa.Table, is_home: np.ndarray, floors: np.ndarray
+    ) -> np.ndarray:
+        chosen = ~is_home & (_bounds(shard, guests) > floors)
+        further.add(int(chosen.sum()))
+        return chosen
+
+    newcomers = queries.withColumn("floor", F.lit(0.0))
+    at_home = visit(newcomers, lambda shard, guests, is_home, floors: is_home)
     floors = at_home.where(F.col("rank") == k).select("query_id", F.col("cosine").alias("floor"))
-    routes = materialize(_routes(documents, queries.join(floors, "query_id", "left"), shards))
-    further = routes.agg(F.sum(F.size("shards"))).first()[0] or 0
-    log.info("%d of %d further shard visits are needed", further, queries.count() * (shards - 1))
-    visitors = routes.select("query_id", "vector", F.explode("shards").alias("shard"))
-    return at_home.drop("rank").union(_visit(documents, visitors, shards, search, columns))
+    away = visit(queries.join(floors, "query_id", "left"), promising)
+    log.info("%d of %d further shard visits are needed", further.value, n_queries * (shards - 1))
+    return at_home.union(away).drop("rank")
 
 
 def _assign_shards(documents: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -67,7 +84,7 @@ def _assign_shards(documents: DataFrame, queries: DataFrame) -> tuple[DataFrame,
     widths = materialize(documents.groupBy("anchor").agg(F.sum(entry_count()).alias("width")))
     n_anchors, total = widths.agg(F.count("*"), F.greatest(F.sum("width"), F.lit(1))).first()
     layout = total_before(widths, ["anchor"], "width", "start")
-    shard_entries = min(SHARD_ENTRIES, math.ceil(total / parallelism(documents.sparkSession)))
+    shard_entries = math.ceil(total / full_waves(documents.sparkSession, total, SHARD_ENTRIES))
 
     def place(vectors: DataFrame, key: str) -> DataFrame:
         shard = F.expr(f"int(nvl((start + pmod(xxhash64({key}), width)) div {shard_entries}, 0))")
@@ -78,62 +95,43 @@ def _assign_shards(documents: DataFrame, queries: DataFrame) -> tuple[DataFrame,
     return place(documents, "doc_id"), queries, math.ceil(total / shard_entries)
 
 
-def _routes(documents: DataFrame, queries: DataFrame, shards: int) -> DataFrame:
-    """``(query_id, vector, shards)``: the other shards that may hold a document above the floor."""
-    entries = documents.select("shard", vector_entries(F.col("vector")))
-    peaks = entries.groupBy("shard", "term_index")
-    summaries = peaks.agg(F.max("value").alias("value")).groupBy("shard").agg(collect_vector())
-    # With few directories, each is held by several tasks, which share the queries between them.
-    directories = math.ceil(shards / SHARDS_PER_DIRECTORY)
-    copies = math.ceil(parallelism(documents.sparkSession) / directories)
-    last = F.lit(directories * copies - 1)
-    held_by = F.sequence(F.col("own") % directories, last, F.lit(directories))
-    first = (F.pmod(F.xxhash64("query_id"), copies) * directories).cast("int")
-    asked = F.sequence(first, first + directories - 1)
-    hosts = summaries.withColumnRenamed("shard", "own").withColumn("shard", F.explode(held_by))
-    guests = queries.withColumnRenamed("shard", "own").withColumn("shard", F.explode(asked))
-    columns = f"{queries.select('query_id', 'vector').schema.toDDL()}, shards array<int>"
-    return _visit(hosts, guests, directories * copies, _promising_shards, columns)
-
-
-def _promising_shards(summaries: pa.Table, queries: pa.Table) -> Iterator[pa.Table]:
+def _store_groups(vectors: DataFrame, key: str, groups: int) -> DataFrame:
+    """``(key, rows)``: each of the numbered groups as one binary value, in its own partition."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_table(rows.combine_chunks())
+        return pa.table({key: rows[key].slice(0, 1), "rows": [sink.getvalue().to_pybytes()]})
+
+    dealt = vectors.repartitionById(groups, F.col(key))
+    return materialize(dealt.groupBy(key).applyInArrow(pack, f"{key} int, rows binary"))
+
+
+def _search_directory(
+    choose: Choice, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Match ``(shard, documents, block, queries)`` rows, raising the floors from shard to shard."""
+    leaders_of = {}
+    for shard, documents, block, queries in (row for b in batches for row in zip(*b.columns)):
+        documents = pa.ipc.open_stream(documents.as_buffer()).read_all()
+        queries = pa.ipc.open_stream(queries.as_buffer()).read_all()
+        first_leaders = leaders_from(np.asarray(queries["floor"].fill_null(0)), k)
+        leaders = leaders_of.setdefault(block.as_py(), first_leaders)
+        floors = leaders[:, 0] / 10**SCORE_DECIMALS - 10 ** (1 - SCORE_DECIMALS)
+        is_home = np.asarray(queries["shard"]) == shard.as_py()
+        chosen = np.flatnonzero(choose(documents, queries, is_home, np.maximum(floors, 0)))
+        if len(chosen):
+            known = leaders[chosen]
+            for matches in best_matches(queries.take(chosen), [documents], k, known):
+                yield from matches.to_batches()
+            leaders[chosen] = known
+
+
+def _bounds(documents: pa.Table, queries: pa.Table) -> np.ndarray:
     """No cosine exceeds the query's product with a summary, or its length on the shard's terms."""
-    peaks, shards = SparseBlock.from_arrow(summaries["vector"]), np.asarray(summaries["own"])
-    for tile in tiles(queries):
-        block = SparseBlock.from_arrow(tile["vector"])
-        squares, present = block._replace(values=block.values**2), np.sign(peaks.values)
-        lengths = np.sqrt(inner_products(squares, peaks._replace(values=present)))
-        bounds = np.minimum(inner_products(block, peaks), lengths)
-        floors = np.asarray(tile["floor"].fill_null(0)) - 10 ** (1 - SCORE_DECIMALS)
-        away = shards != np.asarray(tile["own"])[:, np.newaxis]
-        rows, columns = np.nonzero(away & (bounds > np.maximum(floors, 0)[:, np.newaxis]))
-        offsets = np.searchsorted(rows, range(len(tile) + 1))
-        routed = tile.append_column("shards", pa.ListArray.from_arrays(offsets, shards[columns]))
-        yield routed.select(["query_id", "vector", "shards"]).take(np.unique(rows))
-
-
-def _visit(hosts: DataFrame, guests: DataFrame, shards: int, visit: Visit, ddl: str) -> DataFrame:
-    """Call ``visit`` with all hosts of each ``shard`` and one batch of its guests after another."""
-    both = hosts.withColumn("is_guest", F.lit(0)).unionByName(
-        guests.withColumn("is_guest", F.lit(1)), allowMissingColumns=True
-    )
-    dealt = deal_out(both, "shard", shards).sortWithinPartitions("shard", "is_guest")
-    return dealt.mapInArrow(partial(_receive, visit), ddl)
-
-
-def _receive(visit: Visit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = None
-    for (shard, is_guest), runs in groupby(_runs(batches), key=lambda run: run[0]):
-        if not is_guest:
-            held, hosts = shard, pa.Table.from_batches(rows for _, rows in runs)
-        elif held == shard:
-            for _, rows in runs:
-                for result in visit(hosts, pa.table(rows)):
-                    yield from result.to_batches()
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in batches:
-        keys = np.asarray(batch["shard"], np.int64) * 2 + np.asarray(batch["is_guest"])
-        for start, end in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
-            yield divmod(keys[start], 2), batch.slice(start, end - start)
+    shard, block = (SparseBlock.from_arrow(rows["vector"]) for rows in (documents, queries))
+    peaks = np.zeros(1 + max(shard.columns.max(initial=0), block.columns.max(initial=0)))
+    np.maximum.at(peaks, shard.columns, shard.values)
+    lengths = np.sqrt(block._replace(values=block.values**2).dot(np.sign(peaks)))
+    return np.minimum(block.dot(peaks), lengths)

@@ -1,5 +1,6 @@
 """The session, its shared folder, and small helpers that decide where and when work runs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -74,6 +75,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def full_waves(spark: SparkSession, size: int, most_per_task: int) -> int:
+    """The number of tasks for work of that ``size`` in which every further task has a price.
+
+    It is one per core, or the least multiple of that which keeps each within ``most_per_task``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(size / (cores * most_per_task)), 1)
+
+
 def rows_per_key(spark: SparkSession) -> int:
     """How many rows one join key may produce before it is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, "50000"))

@@ -16,7 +16,7 @@ from tallyforge.operators.related import related_documents
 from tallyforge.operators.term_matrix import TfIdfIndex
 from tallyforge.operators.vocabulary import Vocabulary
 from tallyforge.plans import corpus, corpus_sql, wiki, wiki_sql
-from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
+from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING, materialize
 from tallyforge.sources.datasets import read_pages
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import table_path
@@ -50,6 +50,26 @@ def test_queries_skip_the_shards_of_other_topics(spark, configure, monkeypatch,
     assert needed < 0.15 * possible
 
 
+def test_queries_that_need_every_shard_are_not_copied_to_them(spark, configure, monkeypatch):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", k=14)) for _ in range(400)]
+    index = TfIdfIndex.fit(local_frame(spark, enumerate(texts), "doc_id int, text string"))
+    pages = materialize(index.document_vectors())
+    queries = pages.where("doc_id % 4 = 0").withColumnRenamed("doc_id", "query_id")
+    expected = neighbours.cosine_knn(pages, queries, 5).collect()
+    deal, dealt = type(pages).repartitionById, []
+
+    def count_vectors(df, *layout):
+        dealt.append(df.count() if "vector" in df.columns else 0)
+        return deal(df, *layout)
+
+    configure(BROADCAST_ROWS_SETTING, 100)
+    monkeypatch.setattr(search_shards, "SHARD_ENTRIES", 1600)
+    monkeypatch.setattr(type(pages), "repartitionById", count_vectors)
+    assert_same_rows(neighbours.cosine_knn(pages, queries, 5).collect(), expected)
+    assert sum(dealt) == 400 + 2 * 100
+
+
 def test_category_accuracy_follows_from_the_related_pages(spark, small_dir):
     links, votes, judged = defaultdict(list), defaultdict(Counter), defaultdict(list)
     for _, page, category in run_sql(wiki_sql.CATEGORY_LINKS_INGEST, small_dir).fetchall():
