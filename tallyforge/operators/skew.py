@@ -6,7 +6,8 @@ aggregated on the key. These helpers count the keys first and salt only the hot
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from tallyforge.runtime import (
     PIECES_PER_TASK,
     fits_broadcast,
+    full_waves,
     materialize,
     parallelism,
     rows_per_key,
 )
 from tallyforge.sources.local import local_frame
 
+# The most rows that one task holds for repeated lookups.
+HELD_ROWS_PER_TASK = 2_000_000
+
 
 class HotKey(NamedTuple):
     """A join key with its number of rows on either side."""
@@ -72,6 +77,30 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop("cell")
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup_join` of the same stored ``rows`` to one table after another.
+
+    The rows are salted, partitioned and cached once, so each join shuffles only its lookup table.
+    They lie in few partitions, which lets an aggregation after the join combine much in its tasks.
+    """
+    hot = find_hot_keys(key, rows)
+    tasks = full_waves(rows.sparkSession, rows.count(), HELD_ROWS_PER_TASK)
+    salted, _, keys = _salt(rows, rows, key, hot)
+    held = salted.repartition(tasks, *keys).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        _, lookup, _ = _salt(rows, lookup, key, hot)
+        return held.join(lookup.repartition(tasks, *keys).hint("shuffle_hash"), keys).drop("cell")
+
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        held.count()
+        yield join
+    finally:
+        held.unpersist()
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, key: str, hot: Sequence[HotKey] | None = None
 ) -> DataFrame:

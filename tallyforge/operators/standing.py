@@ -1,11 +1,13 @@
 """Each person's influence in a directed graph, and how close-knit their circle is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.graph import ENDS, Ends, distinct_edges
 from tallyforge.operators.ranking import group_sizes
-from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join
+from tallyforge.operators.skew import fan_out_join, find_hot_keys, lookup_join, repeated_lookup
 from tallyforge.runtime import materialize
 
 STEPS_PER_CHECKPOINT = 6
@@ -19,6 +21,7 @@ def influence(
     The scores solve ``score = 1 + damping * (what those who know the person pass on)``, and are
     scaled to a sum of one at the end, which also shares out what people without friends hold.
     Once no score moves by more than e in a step, each is within a share e of the solution.
+    The edges stay where they are: a step shuffles only the scores and each task's sums per person.
     """
     edges = distinct_edges(knows, ends)
     both_ends = F.stack(F.lit(2), "person_id", F.lit(False), "friend_id", F.lit(True))
@@ -26,14 +29,24 @@ def influence(
     people = materialize(
         people.agg(F.count_if("known").alias("n_known_by"), F.expr("count_if(NOT known) AS out"))
     )
-    hot = find_hot_keys("person_id", edges)
+    with repeated_lookup(edges, "person_id") as along_edges:
+        shares = _settled_shares(people, along_edges, damping, tolerance)
+    return people.drop("out").join(shares, "person_id")
+
+
+def _settled_shares(
+    people: DataFrame,
+    along_edges: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """``(person_id, influence)``, after passing scores along the edges until they settle."""
     own_share = people.select("person_id", "out", F.lit(1.0).alias("score"))
 
     def step(scores: DataFrame) -> DataFrame:
-        passed_on = lookup_join(edges, scores, "person_id", hot=hot).select(
-            "friend_id", F.lit(0), damping * F.col("score") / F.col("out")
-        )
-        received = own_share.union(passed_on).groupBy("person_id")
+        gift = F.try_divide(damping * F.col("score"), "out").alias("gift")
+        gifts = along_edges(scores.select("person_id", gift))
+        received = own_share.union(gifts.select("friend_id", F.lit(0), "gift")).groupBy("person_id")
         return received.agg(F.sum("out").alias("out"), F.sum("score").alias("score"))
 
     scores = own_share
@@ -48,8 +61,7 @@ def influence(
             F.max(F.abs(F.col("score") - F.col("old"))), F.sum("score"), F.avg(kept_back)
         ).first()
         if move is None or move <= tolerance / 3:
-            shares = scores.select("person_id", (F.col("score") / (total or 1)).alias("influence"))
-            return people.drop("out").join(shares, "person_id")
+            return scores.select("person_id", (F.col("score") / (total or 1)).alias("influence"))
         # At the solution, people keep back one each on average. Scaling to that saves many steps.
         scores = scores.withColumn("score", F.col("score") / balance)
 

@@ -1,16 +1,24 @@
 """Graph operators against unpruned SQL, on graphs whose hubs take the special paths."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from tallyforge.operators import graph
+from tallyforge.operators import graph, standing
 from tallyforge.plans import social, social_sql
 from tallyforge.runtime import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
 from tallyforge.sources.local import local_frame
 from tallyforge.sources.tables import read_table
-from tests.support import assert_matches_sql, read_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    read_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(params=[1, 3, 11], ids=lambda hubs: f"{hubs} hubs")
@@ -75,6 +83,26 @@ def test_influence_solves_its_linear_system(spark, request, folder):
     np.testing.assert_allclose(influence, exact, rtol=1e-4)
 
 
+@pytest.mark.parametrize("rows_per_key", [10, 10**6], ids=["salted", "plain"])
+def test_no_step_of_influence_shuffles_the_edges(spark, configure, monkeypatch, rows_per_key):
+    configure(ROWS_PER_KEY_SETTING, rows_per_key)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    store, plans = standing.materialize, []
+
+    def note_plan(df):
+        plans.append(physical_plan(df))
+        return store(df)
+
+    monkeypatch.setattr(standing, "materialize", note_plan)
+    spokes = spark.range(1, 31).selectExpr("0L AS person_id", "id AS friend_id")
+    star = spokes.union(spokes.select("friend_id", "person_id"))
+    _, _, influence = zip(*rows_of(standing.influence(star, damping=0.05)))
+    hub = (1 + 0.05 * 30) / (31 * 1.05)
+    np.testing.assert_allclose(influence, [hub, *[(1 - hub) / 30] * 30], rtol=1e-4)
+    shuffled_for_a_join = r"Exchange\nInput.*person_id.*friend_id.*\n.*ENSURE_REQUIREMENTS"
+    assert len(plans) >= 3 and not re.search(shuffled_for_a_join, "".join(plans))
+
+
 def test_reach_estimates_are_close_and_ignore_repeats_and_layout(spark, medium_dir):
     knows = read_table(spark, medium_dir, "person_knows")
     estimates = rows_of(graph.estimate_two_hop_reach(knows))
