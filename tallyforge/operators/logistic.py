@@ -7,6 +7,7 @@ the whole training set. Several optimizers can share every pass.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 from tallyforge.functions.sparse import SparseBlock
 from tallyforge.operators.optimizers import Optimizer, TrainingState
 from tallyforge.operators.sampling import minibatch_sample
-from tallyforge.runtime import parallelism
+from tallyforge.runtime import full_waves
 
 EXAMPLES_PER_BLOCK = 1024
 BLOCKS_PER_TASK = 4
 
+# Starting a task costs more than summing several blocks, and every iteration pays for it. So a
+# core gets a second task only beyond this many blocks.
+MAX_BLOCKS_PER_TASK = 512
+
 # With more tasks than this, their sums are added up in a second stage before they are collected.
 MAX_COLLECTED_SUMS = 64
 
@@ -87,7 +92,8 @@ def train_logistic(examples: DataFrame, n: int, fits: Sequence[Fit], schedule: S
     sampled = batch_size < n
     batches = schedule.draw(examples, n) if sampled else examples.withColumn("iteration", F.lit(0))
     n_blocks = math.ceil(batch_size / EXAMPLES_PER_BLOCK)
-    tasks = min(math.ceil(n_blocks / BLOCKS_PER_TASK), parallelism(examples.sparkSession))
+    most_tasks = full_waves(examples.sparkSession, n_blocks, MAX_BLOCKS_PER_TASK)
+    tasks = min(math.ceil(n_blocks / BLOCKS_PER_TASK), most_tasks)
     blocks = (
         batches.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
         .repartitionById(tasks, F.col("block"))
@@ -116,12 +122,20 @@ def _step(
 
 
 def _pack(examples: pa.Table) -> pa.Table:
-    """One block as a single binary value, which reaches Python without any work per row."""
-    ordered = examples.sort_by("doc_id").select(["label", "weight", "vector"])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, ordered.schema) as writer:
-        writer.write_table(ordered)
-    packed = [sink.getvalue().to_pybytes()]
+    """One block as a single binary value, which reaches Python without any work per row.
+
+    Every iteration reads it, so each distinct value is kept once and whole numbers are narrowed.
+    """
+    ordered = examples.sort_by("doc_id")
+    x = SparseBlock.from_arrow(ordered["vector"])
+    coded = pa.array(x.values).dictionary_encode()
+    lengths = np.bincount(x.rows, minlength=x.height)
+    narrow = [
+        numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+        for numbers in (lengths, x.columns, np.asarray(coded.indices))
+    ]
+    others = map(np.asarray, (ordered["label"], ordered["weight"], coded.dictionary))
+    packed = [pickle.dumps([*others, *narrow])]
     return pa.table({"iteration": examples["iteration"].slice(0, 1), "examples": packed})
 
 
@@ -130,7 +144,7 @@ def _sum_over_blocks(blocks: DataFrame, tasks: int, models: np.ndarray) -> np.nd
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = (value.as_buffer() for batch in batches for value in batch["examples"])
-        return _total(_block_sums(pa.ipc.open_stream(data).read_all(), models) for data in packed)
+        return _total(_block_sums(block, models) for block in packed)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _total(np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"])
@@ -150,15 +164,18 @@ def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [sum(parts, first).tobytes()]})
 
 
-def _block_sums(examples: pa.Table, models: np.ndarray) -> np.ndarray:
-    x = SparseBlock.from_arrow(examples["vector"])
-    labels, weights = np.asarray(examples["label"]), np.asarray(examples["weight"])
+def _block_sums(block: pa.Buffer, models: np.ndarray) -> np.ndarray:
+    labels, weights, distinct_values, *narrow = pickle.loads(block)
+    lengths, columns, codes = (numbers.astype(np.intp) for numbers in narrow)
+    values, filled = distinct_values.take(codes), np.flatnonzero(lengths)
+    starts = (np.cumsum(lengths) - lengths)[filled]
     sums = []
     for model in models:
-        margins = x.dot(model) + model[-1]
+        margins = np.full(len(labels), model[-1])
+        margins[filled] += np.add.reduceat(values * model.take(columns), starts)
         softplus = np.logaddexp(0, margins)
         errors = weights * (np.exp(margins - softplus) - labels)
-        slopes = np.bincount(x.columns, x.values * errors[x.rows], len(model) - 1)
+        slopes = np.bincount(columns, values * errors.repeat(lengths), len(model) - 1)
         loss = weights @ (softplus - labels * margins)
-        sums.append(np.concatenate([[x.height, loss], slopes, [errors.sum()]]))
+        sums.append(np.concatenate([[len(labels), loss], slopes, [errors.sum()]]))
     return np.array(sums)

@@ -1,7 +1,7 @@
 """Counting terms, and numbering the most frequent ones as a vocabulary."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -26,11 +26,15 @@ SKETCH_GROUPS = 256
 
 
 def word_counts(
-    docs: DataFrame, tokenizer: Tokenizer = letter_tokens, *, text: str = "text"
+    docs: DataFrame,
+    tokenizer: Tokenizer = letter_tokens,
+    *,
+    text: str = "text",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(term, n)``: the occurrences of every token in the column ``text``."""
-    words = docs.select(F.explode(tokenizer(F.col(text))).alias("term"))
-    return words.groupBy("term").agg(F.count("*").alias("n"))
+    """``(*by, term, n)``: the occurrences of every token in the column ``text``."""
+    words = docs.select(*by, F.explode(tokenizer(F.col(text))).alias("term"))
+    return words.groupBy(*by, "term").agg(F.count("*").alias("n"))
 
 
 def word_and_line_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:

@@ -77,6 +77,20 @@ def test_sums_of_many_tasks_are_added_up_in_two_stages(corpus, dense, monkeypatc
     np.testing.assert_allclose(fit.state.coefficients, theta, atol=1e-10)
 
 
+def test_a_step_starts_one_task_per_core(spark, corpus, dense, request, monkeypatch):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    request.addfinalizer(lambda: spark.conf.set(setting, usual))
+    spark.conf.set(setting, 3 * cores)
+    monkeypatch.setattr(logistic, "EXAMPLES_PER_BLOCK", 1)
+    summed = mock.Mock(wraps=logistic._sum_over_blocks)
+    monkeypatch.setattr(logistic, "_sum_over_blocks", summed)
+    (fit,) = corpus.train([Optimizer("adam")], Schedule(iterations=2, batch_size=None))
+    assert [call.args[1] for call in summed.call_args_list] == [cores] * 2
+    theta, _ = dense.train("adam", [dense.ids] * 2)
+    np.testing.assert_allclose(fit.state.coefficients, theta, atol=1e-10)
+
+
 def test_training_survives_the_loss_of_its_cached_blocks(spark, corpus, dense):
     class Forgetful(Optimizer):
         def step(self, state, gradient):
